@@ -1,0 +1,216 @@
+"""The command line: publish the report, follow or land the dumps, or run any query by name."""
+
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from viewcrest.jobs.arguments import bucket_location, checked_location, format_hour, parse_hour
+from viewcrest.jobs.hourly_report import ExistingOutput, MissingInputError, backfill, run_report
+from viewcrest.jobs.landing import land_dumps, landed_table
+from viewcrest.jobs.quality_gate import run_gated_report
+from viewcrest.plans.line_quality import MAX_INVALID_SHARE
+from viewcrest.plans.report import TOP_N, report_statement
+from viewcrest.queries import catalog
+from viewcrest.streaming.report import start_report
+
+log = logging.getLogger(__name__)
+
+# The exit status of a run that left a requested hour unpublished.
+INCOMPLETE = 1
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("viewcrest").setLevel(logging.INFO)
+    return arguments.run(arguments)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. `@FILE` reads arguments, such as an environment's, from a file."""
+    parser = ArgumentParser("viewcrest", description=__doc__, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Namespace], int]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    report = command("report", _report)
+    _add_report_options(report)
+    _add_range_options(report, required=False)
+    _add_existing_option(report)
+    report.add_argument(
+        "--stop-at-missing", action="store_true", help="write no hour after one without a dump"
+    )
+
+    gated = command("gated-report", _gated_report)
+    _add_report_options(gated)
+    _add_range_options(gated, required=False)
+    _add_existing_option(gated)
+    gated.add_argument("--audit", required=True, type=_location, help="where invalid lines go")
+    gated.add_argument("--max-invalid-share", type=float, default=MAX_INVALID_SHARE)
+
+    catch_up = command("backfill", _backfill)
+    _add_report_options(catch_up)
+    _add_range_options(catch_up, required=True)
+
+    follow = command("follow", _follow)
+    _add_report_options(follow)
+    follow.add_argument("--every", help='such as "5 minutes"; without it, end when caught up')
+
+    land = command("land", _land)
+    land.add_argument("--source", required=True, type=_location, help="root of the dump folders")
+    land.add_argument("--output", required=True, type=_location, help="folder of the table")
+    _add_range_options(land, required=True)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=list(catalog()), metavar="NAME", help="see: list")
+    query.add_argument("--data", required=True, type=_location, help="folder of the input tables")
+    query.add_argument("--output", type=_location, help="new Parquet folder; else print some rows")
+
+    command("list", _list)
+    command("sql", _sql)
+    return parser
+
+
+def _add_report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, type=_location, help="root of the dump folders")
+    parser.add_argument("--blacklist", required=True, type=_location, help="text file of pages")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", type=_location, help="folder of the hour folders")
+    target.add_argument(
+        "-b",
+        "--bucket-name",
+        dest="output",
+        metavar="BUCKET",
+        type=_checked(bucket_location),
+        help="short for --output s3a://BUCKET/pageviews",
+    )
+    parser.add_argument("--top", type=int, default=TOP_N, help="rows per domain and hour")
+
+
+def _add_range_options(parser: ArgumentParser, required: bool) -> None:
+    hour = _checked(lambda text: format_hour(parse_hour(text)))
+    start, end = "first hour, as yyyy-MM-dd-HH in UTC", "the hour after the last"
+    if not required:
+        start, end = f"{start}; default: this hour yesterday", f"{end}; default: the start plus one"
+    parser.add_argument("-s", "--start-date", required=required, type=hour, help=start)
+    parser.add_argument(
+        "-e", "--end-date", required=required, type=lambda text: text and hour(text), help=end
+    )
+
+
+def _add_existing_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--existing",
+        choices=[policy.value for policy in ExistingOutput],
+        default=ExistingOutput.SKIP,
+        help="what to do with an hour that has a folder; default: skip",
+    )
+
+
+def _checked(convert: Callable[[str], str]) -> Callable[[str], str]:
+    """Let the usage message show why `convert` rejects a value."""
+
+    def argument(text: str) -> str:
+        try:
+            return convert(text)
+        except ValueError as error:
+            raise ArgumentTypeError(str(error)) from error
+
+    return argument
+
+
+_location = _checked(checked_location)
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("viewcrest").getOrCreate()
+
+
+def _report(args: Namespace) -> int:
+    """Publish the report of each requested hour that has none yet."""
+    try:
+        work = run_report(
+            _session(),
+            args.source,
+            args.blacklist,
+            args.output,
+            args.start_date,
+            args.end_date,
+            top_n=args.top,
+            existing=args.existing,
+            stop_at_missing=args.stop_at_missing,
+        )
+    except MissingInputError as error:
+        log.error("Stopped. %s", error)
+        return INCOMPLETE
+    return INCOMPLETE if work.missing else 0
+
+
+def _gated_report(args: Namespace) -> int:
+    """Publish the report from valid lines only, and fail hours with too many invalid ones."""
+    result = run_gated_report(
+        _session(),
+        args.source,
+        args.blacklist,
+        args.output,
+        args.audit,
+        args.start_date,
+        args.end_date,
+        top_n=args.top,
+        existing=args.existing,
+        max_invalid_share=args.max_invalid_share,
+    )
+    return INCOMPLETE if result.missing or result.failed else 0
+
+
+def _backfill(args: Namespace) -> int:
+    """Publish every unfinished hour of a range and print an account of each hour."""
+    locations = (args.source, args.blacklist, args.output)
+    account = backfill(_session(), *locations, args.start_date, args.end_date, top_n=args.top)
+    hours = sorted(account.collect())
+    for line in (account.columns, *hours):
+        print(*line, sep="\t")
+    return INCOMPLETE if any(hour.status == "missing" for hour in hours) else 0
+
+
+def _follow(args: Namespace) -> int:
+    """Publish each hour as its dump lands."""
+    locations = (args.source, args.blacklist, args.output)
+    start_report(_session(), *locations, top_n=args.top, every=args.every).awaitTermination()
+    return 0
+
+
+def _land(args: Namespace) -> int:
+    """Load dumps into a typed table partitioned by hour."""
+    table = landed_table(_session(), args.output)
+    work = land_dumps(table, args.source, args.start_date, args.end_date)
+    return INCOMPLETE if work.missing else 0
+
+
+def _query(args: Namespace) -> int:
+    """Run a query over the input tables."""
+    result = catalog()[args.name](_session(), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
+def _list(_args: Namespace) -> int:
+    """List the queries."""
+    for name, query in catalog().items():
+        print(f"{name:38}{query.__doc__.splitlines()[0]}")
+    return 0
+
+
+def _sql(_args: Namespace) -> int:
+    """Print the report as one SQL statement."""
+    print(report_statement())
+    return 0

@@ -13,3 +13,8 @@ def total(column: str, where: Column | None = None) -> Column:
 def wide(value: Column) -> Column:
     """A 64-bit number as a decimal, so that multiplying it stays exact."""
     return value.cast("decimal(20,0)")
+
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

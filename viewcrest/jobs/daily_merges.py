@@ -64,7 +64,7 @@ def catch_up(table: PartitionedTable, records: DataFrame, merge: Merge) -> list[
 def running_report_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The report with each row's time of arrival, partitioned by hour."""
     schema = extended(ARRIVED_VIEW, datetime=TEXT)
-    return PartitionedTable(spark, location, schema, "datetime", file_order())
+    return PartitionedTable(spark, location, schema, "datetime", file_order(), single_files=True)
 
 
 def merge_report_rows(

@@ -21,7 +21,9 @@ def report_table(spark: SparkSession, location: str, compression: str = "lz4") -
 
     A single text partition column lets any engine prune hours with a plain comparison.
     """
-    return PartitionedTable(spark, location, REPORT_ROW, "datetime", file_order(), compression)
+    return PartitionedTable(
+        spark, location, REPORT_ROW, "datetime", file_order(), compression, single_files=True
+    )
 
 
 def store_report(

@@ -1,21 +1,21 @@
 """Scores that tell how much each viewed page resembles those on the blacklist."""
 
-from functools import reduce
-
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcrest.functions.aggregates import array_sum
 from viewcrest.functions.domains import is_mobile, language_of, project_of
+from viewcrest.functions.literals import array_literal
 from viewcrest.functions.titles import namespace_of
-from viewcrest.models.classifier import fit_classifier
+from viewcrest.models.classifier import LinearModel, fit_classifier, probability
 from viewcrest.operators.exclusion import flag_listed
 from viewcrest.plans.records import counted
 from viewcrest.schemas import PAGE_KEY
 from viewcrest.storage import materialize
 
 FOLDS = 4
-FEATURE_SLOTS = 1 << 14
+FEATURE_SLOTS = 4096
 
 # Marks of tool pages and of probes for scripts and files, raw or percent-encoded.
 _TITLE_MARKS = {
@@ -43,7 +43,7 @@ def candidate_scores(records: DataFrame, blacklist: DataFrame, folds: int = FOLD
         *PAGE_KEY,
         "views",
         "listed",
-        F.pmod(F.xxhash64("page_title"), F.lit(folds)).alias("fold"),
+        F.pmod(F.hash("page_title"), F.lit(folds)).alias("fold"),
         _traits().alias("traits"),
     )
     pages = materialize(described, "page-traits")
@@ -51,30 +51,40 @@ def candidate_scores(records: DataFrame, blacklist: DataFrame, folds: int = FOLD
     encoder = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="traits", outputCol="features")
     examples = encoder.transform(materialize(kinds.agg(F.count("*").alias("weight")), "page-kinds"))
 
-    def score_fold(fold: int) -> DataFrame:
-        predict = fit_classifier(examples.where(F.col("fold") != fold))
-        return predict(encoder.transform(pages.where(F.col("fold") == fold)))
+    models = [
+        fit_classifier(examples.where(F.col("fold") != fold), FEATURE_SLOTS) for fold in range(folds)
+    ]
+    return pages.select(*PAGE_KEY, "views", "listed", _score(models).alias("score"))
+
+
+def feature_slot(trait: Column) -> Column:
+    """The position that `HashingTF` gives a whole-number trait. Both use the same Murmur3 hash."""
+    return F.pmod(F.hash(trait), F.lit(FEATURE_SLOTS))
+
 
-    scored = reduce(DataFrame.unionByName, map(score_fold, range(folds)))
-    return scored.select(*PAGE_KEY, "views", "listed", F.col("probability").alias("score"))
+def _score(models: list[LinearModel]) -> Column:
+    fold = F.col("fold")
+    intercept = array_literal([model.intercept for model in models], "double")[fold]
+    weights = array_literal([model.coefficients for model in models], "array<double>")[fold]
+    terms = F.transform("traits", lambda trait: weights[feature_slot(trait)])
+    return probability(intercept + array_sum(terms))
 
 
 def _traits() -> Column:
+    """What a page's title, domain and traffic look like, as one number per trait and its value."""
     title, code = F.col("page_title"), F.col("domain_code")
-    mean = F.col("views") / F.col("records")
-    marks = [F.when(title.rlike(pattern), name) for name, pattern in _TITLE_MARKS.items()]
-    presence = F.floor(F.log2("records"))
-    # Readers come and go with the day; a machine's counts vary no more than chance makes them.
-    steady = (F.col("records") >= 48) & (mean >= 5) & (F.col("variance") < 1.5 * mean)
+    records, mean = F.col("records"), F.col("views") / F.col("records")
+    marks = {name: title.rlike(pattern) for name, pattern in _TITLE_MARKS.items()}
     traits = {
-        "shape": F.concat_ws("+", *marks),
+        **marks,
+        "shape": F.hash(*marks.values()),
         "namespace": namespace_of(title),
         "language": language_of(code),
         "project": project_of(code),
         "mobile": is_mobile(code),
-        "presence": presence,
+        "presence": F.floor(F.log2(records)),
         "level": F.floor(F.log2(mean) / 2),
-        "steady": steady,
+        # Readers come and go with the day; a machine's counts vary little more than by chance.
+        "steady": (records >= 48) & (mean >= 5) & (F.col("variance") < 1.5 * mean),
     }
-    named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
-    return F.array_compact(F.array(*named, *marks))
+    return F.array(*[F.hash(F.lit(name), value) for name, value in traits.items()])

@@ -1,10 +1,14 @@
-"""Logistic regression that also copes with training data of one outcome, or none."""
+"""Logistic regression that also copes with training data of one outcome, or none.
 
-from collections.abc import Callable
+Only the coefficients are kept and applied as column expressions. A fitted Spark model holds on to
+its session, and cannot be sent to a task once that session has used an `Observation`.
+"""
+
+from math import log
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
@@ -13,26 +17,32 @@ MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
 
-def fit_classifier(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn from `features`, a boolean `label` and a `weight`; return what adds a `probability`.
+class LinearModel(NamedTuple):
+    """The log-odds of a case are `intercept` plus its features weighted by `coefficients`."""
+
+    intercept: float
+    coefficients: list[float]
+
+
+def fit_classifier(examples: DataFrame, feature_count: int) -> LinearModel:
+    """Learn from a vector of `features`, a boolean `label` and a `weight`.
 
     The penalty equals a standard normal prior on each coefficient, so it reins in rare features and
     fades as the examples grow. With nothing to tell apart, every case gets the smoothed base rate.
     """
     weight, positive = examples.agg(total("weight"), total("weight", F.col("label"))).first()
     if positive in (0, weight):
-        return lambda cases: cases.withColumn("probability", F.lit((positive + 1) / (weight + 2)))
-
-    model = LogisticRegression(
+        return LinearModel(log((positive + 1) / (weight - positive + 1)), [0.0] * feature_count)
+    fitted = LogisticRegression(
         weightCol="weight",
         regParam=1 / weight,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(examples.withColumn("label", F.col("label").cast("double")))
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
-    def predict(cases: DataFrame) -> DataFrame:
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        return model.transform(cases).select(*cases.columns, probability)
 
-    return predict
+def probability(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -6,7 +6,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcrest.functions.aggregates import array_sum
 from viewcrest.functions.hours import HOURS_PER_DAY
+from viewcrest.functions.literals import array_literal
 from viewcrest.plans.records import page_totals
 from viewcrest.plans.traffic import peak_hour, views_by_hour_of_day
 from viewcrest.schemas import PAGE_KEY
@@ -36,7 +38,8 @@ def rhythm_clusters(
 
     fits = [(*_scatter_and_centres(grouping, clusters), grouping) for grouping in groupings]
     _, centres, tightest = min(fits, key=lambda fit: fit[0])
-    distance = _squared_distance(F.col("profile"), F.lit(centres)[F.col("cluster_id")])
+    centre = array_literal(centres, "array<double>")[F.col("cluster_id")]
+    distance = _squared_distance(F.col("profile"), centre)
     return tightest.select(*PAGE_KEY, "peak_hour", "cluster_id", distance.alias("distance"))
 
 
@@ -69,5 +72,4 @@ def _scatter_and_centres(grouping: DataFrame, clusters: int) -> tuple[float, lis
 
 
 def _squared_distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return array_sum(F.zip_with(one, other, lambda x, y: (x - y) * (x - y)))

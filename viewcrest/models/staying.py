@@ -5,13 +5,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcrest.functions.hours import HOURS_PER_DAY, day_of, hour_number, hours
-from viewcrest.models.classifier import fit_classifier
+from viewcrest.models.classifier import fit_classifier, probability
 from viewcrest.operators.ranges import last_hour
 from viewcrest.plans.records import names_page
 from viewcrest.plans.report import TOP_N, hourly_report
 from viewcrest.schemas import LIST_KEY, PAGE_KEY
 from viewcrest.storage import materialize
 
+FEATURES = (
+    "level",
+    "depth",
+    "list_is_full",
+    "lead_over_last",
+    "level_if_unrivalled",
+    "listed_hour_before",
+    "listed_lately",
+    "listed_past_day",
+    "listed_then_yesterday",
+)
+
 
 def backtest_staying(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Learn from the days before the last; give the last day's `probability` and outcome `stays`.
@@ -22,28 +34,27 @@ def backtest_staying(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_
     recorded = records.select(hour).distinct()
     followed = recorded.select((hour - hours(1)).alias("view_hour"))
     listings = listing_features(hourly_report(records, blacklist, top_n), top_n)
-    cases = materialize(
-        listings.join(followed, "view_hour", "left_semi").withColumn(
-            "last_day", day_of(last_hour(recorded))
-        ),
-        "listings",
-    ).withColumn("features", array_to_vector(F.col("features")))
+    known = listings.join(followed, "view_hour", "left_semi")
+    cases = materialize(known.withColumn("last_day", day_of(last_hour(recorded))), "listings")
 
-    settled = cases.where(day_of(next_hour) < F.col("last_day"))
-    predict = fit_classifier(
-        settled.select("features", F.col("stays").alias("label"), F.lit(1).alias("weight"))
+    examples = cases.where(day_of(next_hour) < F.col("last_day")).select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        F.col("stays").alias("label"),
+        F.lit(1).alias("weight"),
     )
-    predictions = predict(cases.where(day_of(hour) == F.col("last_day")))
-    return predictions.select(hour, *PAGE_KEY, "stays", "probability")
+    model = fit_classifier(examples, len(FEATURES))
+    terms = [F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients)]
+    chance = probability(sum(terms, F.lit(model.intercept))).alias("probability")
+    return cases.where(day_of(hour) == F.col("last_day")).select(hour, *PAGE_KEY, "stays", chance)
 
 
 def listing_features(report: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Each listed page and hour with `features` known by that hour, and whether it `stays`."""
+    """Each listed page and hour with the `FEATURES` known by that hour, and whether it `stays`."""
     whole_list = Window.partitionBy(*LIST_KEY)
-    level = F.log1p(F.greatest("count_views", F.lit(0)))
     listings = (
-        report.withColumn("level", level)
-        .withColumns({"length": F.max("place").over(whole_list), "floor": F.min("level").over(whole_list)})
+        report.withColumn("level", F.log1p(F.greatest("count_views", F.lit(0))))
+        .withColumn("length", F.max("place").over(whole_list))
+        .withColumn("floor", F.min("level").over(whole_list))
         .where(names_page())
         .groupBy("view_hour", *PAGE_KEY, "length", "floor")
         .agg(F.min("place").alias("place"), F.max("level").alias("level"))
@@ -54,20 +65,18 @@ def listing_features(report: DataFrame, top_n: int = TOP_N) -> DataFrame:
     def share_listed(since: int, until: int) -> Column:
         return F.count("*").over(in_order.rangeBetween(-since, -until)) / (since - until + 1)
 
-    full = F.col("length") == top_n
-    lead_over_floor = F.when(full, F.col("level") - F.col("floor")).otherwise(0.0)
-    features = [
-        F.col("level"),
-        F.col("place") / top_n,
-        full.cast("double"),
-        lead_over_floor,
-        F.when(full, 0.0).otherwise(F.col("level")),
-        share_listed(1, 1),
-        share_listed(4, 1),
-        share_listed(HOURS_PER_DAY, 1),
-        share_listed(HOURS_PER_DAY, HOURS_PER_DAY - 2),
-    ]
-    stays = F.lead("hour").over(in_order).eqNullSafe(F.col("hour") + 1)
-    return listings.select(
-        "view_hour", *PAGE_KEY, F.array(*features).alias("features"), stays.alias("stays")
+    full, level = F.col("length") == top_n, F.col("level")
+    described = listings.withColumns(
+        {
+            "depth": F.col("place") / top_n,
+            "list_is_full": full.cast("double"),
+            "lead_over_last": F.when(full, level - F.col("floor")).otherwise(0.0),
+            "level_if_unrivalled": F.when(full, 0.0).otherwise(level),
+            "listed_hour_before": share_listed(1, 1),
+            "listed_lately": share_listed(4, 1),
+            "listed_past_day": share_listed(HOURS_PER_DAY, 1),
+            "listed_then_yesterday": share_listed(HOURS_PER_DAY, HOURS_PER_DAY - 2),
+            "stays": F.lead("hour").over(in_order).eqNullSafe(F.col("hour") + 1),
+        }
     )
+    return described.select("view_hour", *PAGE_KEY, *FEATURES, "stays")

@@ -45,7 +45,7 @@ def step_correlation_links(series: DataFrame, length: int, threshold: float) ->
 
 
 def _link_tile(tile: pa.Table, length: int, threshold: float) -> pa.Table:
-    tile = tile.take(pc.sort_indices(tile["node"]))
+    tile = tile.sort_by("node")
     steps = np.diff(_dense(tile["points"].combine_chunks(), length))
     varies = (steps != steps[:, :1]).any(axis=1)
     block = tile["block"].to_numpy()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from viewcrest.functions.literals import array_literal
 from viewcrest.schemas import COUNT, TEXT, record
-from viewcrest.sources.tables import empty_table, text_array
+from viewcrest.sources.tables import empty_table
 from viewcrest.storage import materialize
 
 _OVERLAP = record(first=TEXT, second=TEXT, shared=COUNT, jaccard=DoubleType())
@@ -47,7 +48,7 @@ def set_overlaps(members: DataFrame, set_name: str, element: str) -> DataFrame:
     cells = matrix.select("first", "first_size", F.posexplode("row").alias("position", "shared"))
     pairs = (
         cells.where(F.col("shared") > 0)
-        .withColumn("second", F.get(text_array(names), F.col("position")))
+        .withColumn("second", F.get(array_literal(names), F.col("position")))
         .where(F.col("first") < F.col("second"))
     )
     sizes = (

@@ -4,3 +4,32 @@ A query that stores something does so in a new place in the session's shared fol
 stored rows. Beside a query stands, where SQL can state it, an independent definition of its result
 in DuckDB's dialect, which the tests hold it to.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewcrest.queries import (
+    blacklist,
+    incremental,
+    models,
+    quality,
+    rankings,
+    report,
+    scheduling,
+    streams,
+    traffic,
+)
+
+MODULES = (report, scheduling, quality, blacklist, incremental, rankings, traffic, streams, models)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: query
+        for module in MODULES
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

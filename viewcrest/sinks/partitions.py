@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcrest import storage
 from viewcrest.sources.delimited import Options
+from viewcrest.sources.tables import empty_table
 
 
 def partition_folder(location: str, column: str, value: str) -> str:
@@ -38,17 +39,20 @@ def replace_partitions(
     a retried task or a rerun after a crash doubles nothing. It passes over partitions that get no
     rows; those in `expected` are written empty, so that no old row survives in them.
     """
-    written = Observation()
-    if expected:
-        rows = rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("values"))
+    folders = [partition_folder(location, column, value) for value in expected]
+
+    # File names carry the id of the job that wrote them, so one file tells if a folder is new.
+    def a_data_file(folder: str) -> str | None:
+        return storage.first_match(rows.sparkSession, f"{folder}/part-*")
+
+    before = {folder: a_data_file(folder) for folder in folders}
     (
         rows.sortWithinPartitions(column, *order)
         .write.partitionBy(column)
         .options(partitionOverwriteMode="dynamic", **options)
         .save(location, file_format, "overwrite")
     )
-    if expected:
-        no_rows = rows.drop(column).limit(0)
-        for value in sorted(set(expected) - set(written.get["values"])):
-            folder = partition_folder(location, column, value)
+    for folder in folders:
+        if a_data_file(folder) == before[folder]:
+            no_rows = empty_table(rows.sparkSession, rows.drop(column).schema)
             no_rows.write.options(**options).save(folder, file_format, "overwrite")

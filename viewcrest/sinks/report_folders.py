@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewcrest import storage
 from viewcrest.functions.fields import SEPARATOR, split_fields, typed_fields
 from viewcrest.functions.hours import HOUR_KEY_PATTERN
+from viewcrest.operators.partitioning import spread
 from viewcrest.plans.report import file_order
 from viewcrest.schemas import PAGE_KEY, PAGE_VIEW, REPORT_ROW
 from viewcrest.sinks.partitions import list_partitions, partition_folder, replace_partitions
@@ -56,7 +57,7 @@ class ReportFolders:
         """
         lines = report.select("datetime", *map(_plain, PAGE_KEY), "count_views")
         replace_partitions(
-            lines.repartition("datetime"),
+            spread(lines, "datetime"),
             self.location,
             "datetime",
             expected=hours,

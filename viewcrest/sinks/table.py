@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewcrest import storage
+from viewcrest.operators.partitioning import spread
 from viewcrest.sinks.partitions import list_partitions, partition_folder, replace_partitions
 from viewcrest.sources.tables import empty_table
 
@@ -32,6 +33,7 @@ class PartitionedTable:
     partition_by: str
     order: Sequence[Column | str] = ()
     compression: str = "snappy"
+    single_files: bool = False
 
     def partitions(self) -> list[str]:
         """The stored partitions."""
@@ -57,10 +59,12 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of `partitions`.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
+        Rebalancing gives a small partition one file and splits a large one over many tasks. With
+        `single_files`, which suits partitions of bounded size, each is written by one task.
         """
+        rows, partition = rows.select(*self.schema.names), F.col(self.partition_by)
         replace_partitions(
-            rows.select(*self.schema.names).hint("rebalance", F.col(self.partition_by)),
+            spread(rows, partition) if self.single_files else rows.hint("rebalance", partition),
             self.location,
             self.partition_by,
             expected=set(partitions).intersection(self.partitions()) if partitions else (),

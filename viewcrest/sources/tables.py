@@ -1,12 +1,12 @@
 """The input tables, each stored as NAME.parquet (a file or a folder) in one data folder."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewcrest.functions.literals import array_literal
 from viewcrest.schemas import TABLES
 
 # A file stream ignores files much older than the newest it has seen. No input is too old here.
@@ -47,11 +47,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A list of names as one array literal, built in a single call to the JVM."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def text_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A short list, such as a run's hours, as a one-column table that needs no Python worker."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(text_array(values)).alias(name))
+    return spark.range(0, 1, numPartitions=1).select(F.explode(array_literal(values)).alias(name))

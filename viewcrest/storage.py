@@ -29,6 +29,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The first of the `matching` paths, if any, without fetching the others."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path)
+    return found[0].getPath().toString() if found else None
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with its parent folders, unless it is there already."""
     file_system, path = _resolve(spark, location)
