@@ -6,7 +6,8 @@ in DuckDB's dialect, which the tests hold it to.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +25,14 @@ from viewcrest.queries import (
 
 MODULES = (report, scheduling, quality, blacklist, incremental, rankings, traffic, streams, models)
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """All queries by name."""
+
+def catalog(modules: Sequence[ModuleType] = MODULES) -> dict[str, Query]:
+    """The queries that `modules` define, by name."""
     return {
         name: query
-        for module in MODULES
+        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
