@@ -12,21 +12,26 @@ FIRST = datetime(2024, 3, 9, 20)
 HOURS = [FIRST + timedelta(hours=step) for step in range(54) if step not in (9, 30, 31)]
 LOOKUP_HOURS = [datetime(2024, 2, 26, 17), datetime(2024, 2, 26, 18), datetime(2024, 2, 27, 18)]
 
-DOMAINS = ["aa", "aa", "aa", "aa", "aa.m", "aa.m.d", "aa.d", "AA", "#aa", "aa.M", "aa.m.", ".m", "", None]
+DOMAINS = [*["aa"] * 4, "aa.m", "aa.m.d", "aa.d", "AA", "#aa", "aa.M", "aa.m.", ".m", "", None]
 TITLES = [
     *(f"Page_{number}" for number in range(14)),
     *["", "-", "NULL", "\\N", "0471", "#", "a,b", '"open', '"Q"', 'In"ner', "Back\\", "tab\t"],
     *["Café", "Cafe\u0301", "Caf%C3%A9", "Caf%c3%a9", "Caf%25C3%25A9", "Caf%C3", "%25FF", "100%"],
-    *["a+b", "a%2Bb", "\uffee", "\U0001f600", "\u00a0", "Tool:x", "Tool:y:z", "Saga:_2", ":x", "x:"],
+    *["a+b", "a%2Bb", "\uffee", "\U0001f600", "\u00a0"],
+    *["Tool:x", "Tool:y:z", "Saga:_2", ":x", "x:"],
     "long" * 2000,
     None,
 ]
 UNSPLITTABLE_TITLES = [" padded ", "two words", "line\nbreak", "carriage\r\nreturn"]
 COUNTS = [1, 1, 1, 2, 2, 3, 7, 49, 50, 60, 400, 0, -4, None, 2**53 + 1]
-COUNT_TEXTS = ["+7", "007", "-3", "-0", "1.5", "1e3", "", "5\t", "\u0663", "+", str(2**63), str(2**40)]
+COUNT_TEXTS = [
+    *["+7", "007", "-3", "-0", "1.5", "1e3", "", "5\t", "\u0663", "+"],
+    *[str(2**63), str(2**40)],
+]
 ODD_LINES = ["", " ", "    ", "\t", "   0", "aa", "aa Only_two", " aa Shifted 4", "aa\tTabs\t4"]
 DATES = [
-    *[None, "", "2024-03-10-01", "2024-03-10-02", "2024-03-10-05", "2023-02-29-00", "2024-02-29-23"],
+    *[None, "", "2024-03-10-01", "2024-03-10-02", "2024-03-10-05"],
+    *["2023-02-29-00", "2024-02-29-23"],
     *["2024-03-10-24", "2024-3-1-2", " 2024-03-10-01", "2024-03-10-01\n", "0000-01-01-00", "soon"],
 ]
 BUCKETS = [
@@ -136,7 +141,8 @@ def _run_requests(random):
 
 
 def _output_listing(random):
-    names = ["", "_SUCCESS", "_success", "a.csv.gz", "b.csv.gz", "_temporary/0/c.csv.gz", "d\n.csv.gz"]
+    data_names = ["a.csv.gz", "b.csv.gz", "_temporary/0/c.csv.gz", "d\n.csv.gz"]
+    names = ["", "_SUCCESS", "_success", *data_names]
     folders = [
         *(f"pageviews/datetime={hour:%Y-%m-%d-%H}/" for hour in HOURS[::5]),
         *["pageviews/datetime=2024-03-10-00.old/", "pageviews/datetime=2024-02-30-00/"],

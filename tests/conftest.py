@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import DumpSite, setting, write_tables
+from viewcrest.operators import sizes
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +16,13 @@ def spark():
     """A local session in a zone with daylight saving, which no result may depend on."""
     return (
         SparkSession.builder.master("local[*]")
+        .config("spark.default.parallelism", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.log.level", "ERROR")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -33,6 +36,12 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def pruning(monkeypatch):
+    """Make every table count as large enough to be pruned before it is ranked."""
+    monkeypatch.setattr(sizes, "PRUNING_FROM_BYTES", 0)
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request):
     """Run a test once with each join strategy."""

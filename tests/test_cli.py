@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, key, sql_rows
-from viewcrest.cli import INCOMPLETE, build_parser, main
+from tests.support import assert_matches_sql, assert_rows, hour, key, sql_rows, write_tables
+from viewcrest.cli import build_parser, main
+from viewcrest.cli.common import INCOMPLETE
 from viewcrest.queries.report import REPORT_ROWS_SQL, TOP_ROWS_PER_DOMAIN_SQL
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -19,6 +20,21 @@ def environment(site, tmp_path):
     return f"@{path}"
 
 
+@pytest.fixture
+def tables(tmp_path):
+    """The options for two records that arrived on different days, and for a table to store."""
+    rows = {
+        "page_views": [(hour(0), "aa", "A", 60, hour(1)), (hour(0), "aa", "B", 70, hour(5))],
+        "restated_views": [(hour(1), "aa", "C", 3, hour(9))],
+        "blacklist_edits": [(1, hour(9), "add", "aa", "B")],
+    }
+    return ["--data", write_tables(tmp_path, rows), "--table", str(tmp_path / "table")]
+
+
+def titles(spark, location):
+    return sorted(row.page_title for row in spark.read.parquet(location).collect())
+
+
 def test_report_publishes_and_fails_only_for_a_missing_hour(site, environment):
     assert main(["report", environment, "-s", key(0), "--top", "1"]) == 0
     assert site.published(0) == ["aa A 2"]
@@ -43,6 +59,57 @@ def test_follow_ends_when_caught_up(site, environment):
     assert len(site.published(0)) == 3
 
 
+def test_fetched_dumps_can_be_landed(spark, site, tmp_path):
+    site.add_dump(0, ["aa A 2 0"])
+    copied = ["--source", str(tmp_path / "copy"), "-s", key(0), "-e", key(1)]
+    assert main(["fetch", "--origin", site.source.as_uri(), *copied]) == 0
+    assert main(["land", "--table", str(site.output), *copied]) == 0
+    assert titles(spark, str(site.output)) == ["A"]
+
+
+def test_a_stored_report_is_corrected_queried_and_compared(spark, tables, tmp_path):
+    table, first, listed = tables[-1], str(tmp_path / "first"), str(tmp_path / "listed")
+    compare = ["compare", "--production", first, "--staging", table]
+    assert main(["store-report", *tables]) == main(["store-report", *tables[:-1], first]) == 0
+    assert main(compare) == 0
+    assert main(["refresh-report", *tables]) == main(["restate-report", *tables]) == 0
+    assert titles(spark, table) == ["A", "C"]
+    assert main(compare) == INCOMPLETE
+    assert main(["lookup", "--table", table, "-s", key(1), "-e", key(2), "--output", listed]) == 0
+    assert titles(spark, listed) == ["C"]
+
+
+@pytest.mark.parametrize("kind", ["report", "page-totals", "latest-records"])
+def test_a_merge_leaves_an_unfinished_day_to_the_next_run(spark, tables, kind):
+    assert main(["merge", kind, *tables, "--before", "2024-03-01"]) == 0
+    assert titles(spark, tables[-1]) == ["A"]
+    assert main(["merge", kind, *tables]) == 0
+    assert titles(spark, tables[-1]) == ["A", "B"]
+
+
+@pytest.mark.parametrize(
+    ("command", "row_count"),
+    [
+        ("merge-blacklist", 1),
+        ("compact series", 2),
+        ("compact sketches", 1),
+        ("stream totals", 1),
+        ("stream leaderboard", 2),
+        ("stream periods", 2),
+        ("stream unique", 2),
+        ("stream routes", 2),
+    ],
+)
+def test_a_table_command_leaves_plain_parquet(spark, tables, command, row_count):
+    assert main([*command.split(), *tables]) == 0
+    assert spark.read.parquet(tables[-1]).count() == row_count
+
+
+def test_an_export_takes_the_callers_options(spark, tables):
+    assert main(["export", *tables, "--files", "1", "--option", "sep=;"]) == 0
+    assert_rows(spark.read.csv(tables[-1], sep=";").select("_c2"), [("A",), ("B",)])
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "top_rows_per_domain", "--data", awkward_dir, "--output", output]) == 0
@@ -67,6 +134,8 @@ def test_a_bucket_name_stands_for_its_location():
         ("-b reports -e tomorrow", "Invalid date"),
         ("-b Reports", "Invalid bucket name"),
         ("-s 2024-02-29-00", "required"),
+        ("-b reports --top 0", "at least 1"),
+        ("-b reports --conf spark.master", "Expected NAME=VALUE"),
     ],
 )
 def test_invalid_arguments_are_explained(arguments, complaint, capsys):

@@ -24,13 +24,15 @@ def test_only_exact_keys_of_real_hours_parse(spark):
         "2021-07-04-23": datetime(2021, 7, 4, 23),
         "2024-02-29-00": datetime(2024, 2, 29, 0),
         "2024-03-10-02": datetime(2024, 3, 10, 2),
-        **dict.fromkeys(["2021-07-04-24", "2023-02-29-00", "2021-7-4-2", "2021-07-04-23\n", "", None]),
+        **dict.fromkeys(["2021-07-04-24", "2023-02-29-00", "2021-7-4-2", "2021-07-04-23\n"]),
+        **dict.fromkeys(["", None]),
     }
     assert evaluate(spark, cases, "string", hours.parse_hour_key) == cases
 
 
 def test_hour_arithmetic_ignores_daylight_saving_and_the_epoch(spark):
-    times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59), datetime(1969, 12, 31, 23, 1)]
+    clock_changes = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59)]
+    times = [*clock_changes, datetime(1969, 12, 31, 23, 1)]
     whole_hours = {time: time.replace(minute=0) for time in times}
     assert evaluate(spark, times, "timestamp_ntz", hours.start_of_hour) == whole_hours
     keys = {time: format_hour(time) for time in times}

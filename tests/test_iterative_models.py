@@ -28,7 +28,8 @@ def components(links):
 
 def test_consensus_scores(spark, data_dir):
     lists = defaultdict(list)
-    for view_hour, domain, title, _ in sql_rows(data_dir, f"WITH {PLACES} FROM places ORDER BY place"):
+    places = sql_rows(data_dir, f"WITH {PLACES} FROM places ORDER BY place")
+    for view_hour, domain, title, _ in places:
         lists[view_hour, domain].append((domain, title))
     listings = Counter(page for pages in lists.values() for page in pages)
     sizes = Counter(domain for domain, _ in listings)
@@ -75,7 +76,7 @@ def test_a_value_exactly_at_the_limit_stays_however_large(spark):
 @pytest.mark.parametrize("block_series", [2048, 150])
 def test_co_trending_groups(spark, data_dir, monkeypatch, block_series):
     monkeypatch.setattr(correlation, "BLOCK_SERIES", block_series)
-    hours = [row[0] for row in sql_rows(data_dir, "SELECT DISTINCT view_hour FROM page_views ORDER BY 1")]
+    hours = sorted({row[0] for row in sql_rows(data_dir, "SELECT view_hour FROM page_views")})
     banned, series = set(sql_rows(data_dir, "FROM blacklist")), hourly_page_views(data_dir)
     domains = defaultdict(list)
     for page, views in series.items():
@@ -92,7 +93,8 @@ def test_co_trending_groups(spark, data_dir, monkeypatch, block_series):
 
 def series_table(spark, steps):
     rows = [
-        (node, list(enumerate(np.cumsum([100, *changes]).tolist()))) for node, changes in steps.items()
+        (node, list(enumerate(np.cumsum([100, *changes]).tolist())))
+        for node, changes in steps.items()
     ]
     return frame(spark, rows, "node string, points array<struct<position: int, value: long>>")
 

@@ -77,7 +77,7 @@ def test_every_known_domain_gets_24_finite_forecasts(spark, data_dir):
 
 def test_forecasts_beat_each_domains_flat_mean_without_seeing_the_day(spark, sample_dir):
     midnight = last_midnight(sample_dir)
-    earlier = {slot: views for slot, views in domain_views(sample_dir).items() if slot[1] < midnight}
+    earlier = {slot: n for slot, n in domain_views(sample_dir).items() if slot[1] < midnight}
     hours, level = len({view_hour for _, view_hour in earlier}), Counter()
     for (domain, _), views in earlier.items():
         level[domain] += views / hours
@@ -141,7 +141,8 @@ def test_a_page_is_scored_even_if_only_one_label_occurs(spark, blacklist):
 
 def test_scoring_and_training_agree_on_the_slot_of_a_trait(spark):
     traits = spark.range(50).select(F.array(F.hash("id")).alias("traits"))
-    encoded = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="traits", outputCol="v").transform(traits)
+    encoder = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="traits", outputCol="v")
+    encoded = encoder.transform(traits)
     for vector, slot in encoded.select("v", feature_slot(F.col("traits")[0])).collect():
         assert list(vector.indices) == [slot]
 
@@ -150,14 +151,15 @@ def test_rhythm_clusters_are_tighter_than_quarters_of_the_day(spark, data_dir):
     totals = {}
     for page, series in hourly_page_views(data_dir).items():
         if len(series) >= 24:
-            totals[page] = [sum(n for time, n in series.items() if time.hour == h) for h in range(24)]
+            totals[page] = [sum(n for t, n in series.items() if t.hour == h) for h in range(24)]
     rows = models.page_rhythm_clusters(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(totals)
     views = np.array([totals[row[:2]] for row in rows])
     profiles = pd.DataFrame(views / views.sum(axis=1, keepdims=True))
 
     def distances(clusters):
-        return ((profiles - profiles.groupby(np.array(clusters)).transform("mean")) ** 2).sum(axis=1)
+        centres = profiles.groupby(np.array(clusters)).transform("mean")
+        return ((profiles - centres) ** 2).sum(axis=1)
 
     found = distances([row.cluster_id for row in rows])
     assert [row.peak_hour for row in rows] == list(views.argmax(axis=1))
@@ -179,14 +181,16 @@ def test_pollers_and_crawled_pages_are_found_and_readers_are_not(spark):
         records.append((time, "aa", "Polled", random.randint(18, 22)))
         records.append((time, "aa", "Polled_and_banned", 20))
         if step % 30 == 0:
-            records += [(time, "aa.d", "Seldom_read", 1), (time, None, "A", 5), (time, "aa", None, 5)]
+            records.append((time, "aa.d", "Seldom_read", 1))
+            records += [(time, None, "A", 5), (time, "aa", None, 5)]
         if step == crawl:
             records += [(time, "aa.d", f"Unread_{number:02}", 1) for number in range(60)]
             records += [(time, "aa.d", "Seldom_read", 1), (time, "aa.d", "News", 500)]
 
     tables = frame(spark, records, HOURLY_VIEW), frame(spark, [("aa", "Polled_and_banned")], PAGE)
     crawled = [(f"Unread_{number:02}", "crawled") for number in range(23)]
-    assert_rows(automated_pages(*tables).select("page_title", "pattern"), [("Polled", "flat"), *crawled])
+    found = automated_pages(*tables).select("page_title", "pattern")
+    assert_rows(found, [("Polled", "flat"), *crawled])
 
 
 def test_automated_pages_are_a_small_part_of_the_listed_ones(spark, data_dir):

@@ -16,7 +16,7 @@ from viewcrest.jobs.blacklist_table import (
     merge_edits,
     seed_blacklist,
 )
-from viewcrest.jobs.daily_merges import catch_up, merge_page_totals
+from viewcrest.jobs.daily_merges import merge_page_totals
 from viewcrest.schemas import ARRIVED_VIEW, PAGE, TABLES
 from viewcrest.sinks.table import PartitionedTable
 
@@ -28,7 +28,7 @@ TOTALS = [("A", 12, 2), ("B", 1, 1), ("C", 2, 1)]
 @pytest.fixture
 def totals(spark, tmp_path):
     table = daily_merges.page_totals_table(spark, str(tmp_path / "totals"))
-    assert catch_up(table, frame(spark, FIRST_DAY, ARRIVED_VIEW), merge_page_totals) == ["2024-02-29"]
+    assert merge_page_totals(table, frame(spark, FIRST_DAY, ARRIVED_VIEW)) == ["2024-02-29"]
     return table
 
 
@@ -38,17 +38,17 @@ def assert_totals(table, expected):
 
 def test_catching_up_merges_only_new_days_and_a_batch_never_counts_twice(spark, totals):
     both_days = frame(spark, FIRST_DAY + SECOND_DAY, ARRIVED_VIEW)
-    assert catch_up(totals, both_days, merge_page_totals) == ["2024-03-01"]
+    assert merge_page_totals(totals, both_days) == ["2024-03-01"]
     before = file_states(totals.location)
-    assert catch_up(totals, both_days, merge_page_totals) == []
+    assert merge_page_totals(totals, both_days) == []
     merge_page_totals(totals, frame(spark, FIRST_DAY, ARRIVED_VIEW), "2024-02-29")
     assert file_states(totals.location) == before
     assert_totals(totals, TOTALS)
     assert spark.read.parquet(totals.location).count() == len(TOTALS)
-    assert not any(Path(totals.location, "_staged").iterdir())
+    assert not any(Path(totals.location, "_backup").iterdir())
 
 
-def stop_while_staging(patch):
+def stop_while_saving(patch):
     def fail(*_):
         raise ConnectionError
 
@@ -56,7 +56,7 @@ def stop_while_staging(patch):
 
 
 def stop_between_removing_and_moving_a_partition(patch):
-    def fail(table, _rows, partitions):
+    def fail(table, _rows, partitions, **_):
         for value in partitions:
             shutil.rmtree(Path(table.location, f"bucket={value}"), ignore_errors=True)
         raise ConnectionError
@@ -67,26 +67,41 @@ def stop_between_removing_and_moving_a_partition(patch):
 def stop_before_the_receipt(patch):
     replace = PartitionedTable.replace
 
-    def fail(*arguments):
-        replace(*arguments)
+    def fail(*arguments, **options):
+        replace(*arguments, **options)
         raise ConnectionError
 
     patch.setattr(PartitionedTable, "replace", fail)
 
 
 @pytest.mark.parametrize(
-    "stop", [stop_while_staging, stop_between_removing_and_moving_a_partition, stop_before_the_receipt]
+    "stop",
+    [stop_while_saving, stop_between_removing_and_moving_a_partition, stop_before_the_receipt],
 )
 def test_a_stopped_merge_loses_and_repeats_nothing(spark, totals, monkeypatch, stop):
     second_day = frame(spark, SECOND_DAY, ARRIVED_VIEW)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         stop(patch)
-        catch_up(totals, second_day, merge_page_totals)
-    merge_page_totals(totals, frame(spark, [(hour(0), "aa", "A", 100, hour(50))], ARRIVED_VIEW), "x")
-    catch_up(totals, second_day, merge_page_totals)
+        merge_page_totals(totals, second_day)
+    another_batch = frame(spark, [(hour(0), "aa", "A", 100, hour(50))], ARRIVED_VIEW)
+    merge_page_totals(totals, another_batch, "x")
+    merge_page_totals(totals, second_day)
     assert_totals(totals, [("A", 112, 3), *TOTALS[1:]])
 
 
+def test_stops_in_the_first_batch_and_in_its_recovery_count_nothing_twice(
+    spark, tmp_path, monkeypatch
+):
+    table = daily_merges.page_totals_table(spark, str(tmp_path / "totals"))
+    both_days = frame(spark, FIRST_DAY + SECOND_DAY, ARRIVED_VIEW)
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            stop_before_the_receipt(patch)
+            merge_page_totals(table, both_days)
+    assert merge_page_totals(table, both_days) == ["2024-02-29", "2024-03-01"]
+    assert_totals(table, TOTALS)
+
+
 def test_a_batch_id_cannot_lead_out_of_the_table(spark, totals):
     with pytest.raises(ValueError, match="batch id"):
         merge_page_totals(totals, frame(spark, SECOND_DAY, ARRIVED_VIEW), "../elsewhere")
@@ -96,7 +111,8 @@ def test_late_rows_push_stored_rows_out_of_their_own_hour_only(spark, tmp_path):
     table = daily_merges.running_report_table(spark, str(tmp_path / "report"))
     merge = partial(daily_merges.merge_report_rows, blacklist=frame(spark, [], PAGE), top_n=2)
     tied = (hour(0), "aa", "A", 5, hour(6))
-    merge(table, frame(spark, [*FIRST_DAY, (hour(0), "aa", "Out", 1, hour(1))], ARRIVED_VIEW), "one")
+    pushed_out = (hour(0), "aa", "Out", 1, hour(1))
+    merge(table, frame(spark, [*FIRST_DAY, pushed_out], ARRIVED_VIEW), "one")
     before = file_states(table.location)
     for _ in range(2):
         merge(table, frame(spark, [*SECOND_DAY, tied], ARRIVED_VIEW), "two")

@@ -5,13 +5,23 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, hour, physical_plan, plain_report, setting
-from viewcrest.operators import joins
+from tests.support import (
+    assert_rows,
+    frame,
+    hour,
+    partition_sizes,
+    physical_plan,
+    plain_report,
+    setting,
+    sql_rows,
+)
+from viewcrest.operators import sizes
 from viewcrest.operators.comparison import row_differences
 from viewcrest.operators.exclusion import SHORTLIST_FACTOR, exclude_listed, flag_listed
 from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import CHUNK_SIZE, expand_range
-from viewcrest.operators.ranking import top_n_per_group
+from viewcrest.operators.ranking import contenders, top_n_per_group
+from viewcrest.plans.rankings import sliding_lists
 from viewcrest.plans.report import hourly_report
 from viewcrest.schemas import HOURLY_VIEW, PAGE
 from viewcrest.sources.tables import views_and_blacklist
@@ -25,16 +35,40 @@ RECORDS = st.builds(
 )
 
 
-def partition_sizes(rows):
-    return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-
-
 @pytest.mark.usefixtures("either_join")
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(RECORDS, max_size=60), st.lists(PAGES, max_size=6), st.integers(1, 4))
 def test_the_report_equals_sorting_each_list(spark, records, blacklist, top_n):
     tables = frame(spark, records, HOURLY_VIEW), frame(spark, blacklist, PAGE)
-    assert_rows(hourly_report(*tables, top_n).drop("place"), plain_report(records, blacklist, top_n))
+    report = hourly_report(*tables, top_n).drop("place")
+    assert_rows(report, plain_report(records, blacklist, top_n))
+
+
+@pytest.mark.usefixtures("either_join", "pruning")
+@pytest.mark.parametrize("top_n", [1, 3])
+def test_pruning_changes_no_report(spark, awkward_dir, top_n):
+    records = [row[:4] for row in sql_rows(awkward_dir, "FROM page_views")]
+    expected = plain_report(records, sql_rows(awkward_dir, "FROM blacklist"), top_n)
+    report = hourly_report(*views_and_blacklist(spark, awkward_dir), top_n)
+    assert_rows(report.drop("place"), expected)
+
+
+def test_contenders_include_ties_and_all_of_a_group_that_lacks_n_positive_rows(spark):
+    kept = [("a", 2**63 - 1), ("a", 40), ("a", 40), (None, 1), (None, 1)]
+    kept += [("b", 5), ("b", 0), ("b", -1), ("b", None)]
+    beaten = [("a", 9), ("a", 0), ("a", -(2**63)), ("a", None), (None, 0)]
+    rows = frame(spark, kept + beaten, "key string, value long")
+    assert_rows(contenders(rows, ["key"], "value", 2), kept)
+
+
+@pytest.mark.usefixtures("pruning")
+def test_pruning_keeps_a_steady_page_that_leads_a_span_but_none_of_its_hours(spark):
+    records = [(hour(0), "aa", "Hit", 11), (hour(0), "aa", "Faint", 1)]
+    records += [(hour(offset), "aa", f"Hit_{offset}", 10) for offset in (1, 2)]
+    records += [(hour(offset), "aa", "Steady", 4) for offset in range(3)]
+    tables = frame(spark, records, HOURLY_VIEW), frame(spark, [], PAGE)
+    leaders = sliding_lists(*tables, span_hours=3, top_n=1).select("last_hour", "page_title")
+    assert_rows(leaders, [(hour(0), "Hit"), (hour(1), "Hit"), (hour(2), "Steady")])
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -54,7 +88,8 @@ def test_the_blacklist_matches_exact_pages_and_never_null(spark):
     blacklist = frame(spark, [("aa", "x"), ("aa", "x"), ("aa", None), (None, "x")], PAGE)
     assert_rows(exclude_listed(rows, blacklist), kept)
     assert_rows(exclude_listed(exclude_listed(rows, blacklist), blacklist), kept)
-    assert_rows(flag_listed(rows, blacklist), [*((*page, False) for page in kept), ("aa", "x", True)])
+    flagged = [(*page, False) for page in kept] + [("aa", "x", True)]
+    assert_rows(flag_listed(rows, blacklist), flagged)
 
 
 def test_the_report_shuffles_only_rows_that_can_be_listed(spark, sample_dir):
@@ -69,7 +104,7 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, sample_dir,
     records, blacklist = views_and_blacklist(spark, sample_dir)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
         assert "Broadcast" in physical_plan(exclude_listed(records, blacklist))
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+        monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 1000)
         assert "Broadcast" not in physical_plan(exclude_listed(records, blacklist))
 
 
@@ -79,8 +114,8 @@ def test_copies_of_one_row_are_spread_over_the_reducers_of_a_join(spark):
         F.lit("aa").alias("domain_code"), F.when(F.col("id") >= 0, "Hot").alias("page_title")
     )
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        sizes = partition_sizes(exclude_listed(copies, frame(spark, [("aa", "Other")], PAGE)))
-    assert sum(sizes) == 3200 and max(sizes) < 1600
+        loads = partition_sizes(exclude_listed(copies, frame(spark, [("aa", "Other")], PAGE)))
+    assert sum(loads) == 3200 and max(loads) < 1600
 
 
 def test_a_list_longer_than_sparks_group_limit_is_still_cut_per_task(spark):
@@ -113,5 +148,6 @@ def test_periods_merge_through_spans_that_contain_others(spark):
 def test_differences_count_repeats_and_treat_nulls_as_equal(spark):
     first = frame(spark, [("a", None), ("a", None), (None, None), ("b", "x")], PAGE)
     second = frame(spark, [("a", None), (None, None), ("c", "x")], PAGE)
-    assert_rows(row_differences(first, second), [("a", None, 2, 1), ("b", "x", 1, 0), ("c", "x", 0, 1)])
+    expected = [("a", None, 2, 1), ("b", "x", 1, 0), ("c", "x", 0, 1)]
+    assert_rows(row_differences(first, second), expected)
     assert row_differences(first, first).isEmpty()

@@ -24,9 +24,9 @@ def test_realistic_tables(spark, sample_dir, name):
     assert "NestedLoopJoin" not in physical_plan(result)
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("no_broadcast", "pruning")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_tables_with_nothing_broadcast(spark, awkward_dir, name):
+def test_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
 
 

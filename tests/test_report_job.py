@@ -5,7 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.support import assert_rows, changed_folders, file_states, frame, hour, key
+from tests.support import (
+    assert_rows,
+    changed_folders,
+    file_states,
+    frame,
+    hour,
+    key,
+    partition_sizes,
+    physical_plan,
+)
 from viewcrest import storage
 from viewcrest.jobs.hourly_report import (
     ExistingOutput,
@@ -18,6 +27,7 @@ from viewcrest.jobs.landing import land_dumps, landed_table
 from viewcrest.jobs.quality_gate import quality_table, quarantine_table, run_gated_report
 from viewcrest.schemas import REPORT_ROW
 from viewcrest.sinks.report_folders import ReportFolders
+from viewcrest.sources import dumps
 
 
 @pytest.mark.usefixtures("either_join")
@@ -35,7 +45,8 @@ def test_each_hour_is_one_sorted_file_without_blacklisted_pages(spark, site):
 def test_odd_values_are_published_and_read_back_unchanged(spark, site):
     site.add_dump(0, ['#aa "open 5', "aa \tA\\\t 4", "aa \0 3", "aa NULL n/a", "aa  2", "   0"])
     run_report(spark, *site.locations, key(0))
-    assert site.published(0) == ["  ", '#aa "open 5', "aa \tA\\\t 4", "aa \0 3", "aa  2", "aa NULL "]
+    lines = ["  ", '#aa "open 5', "aa \tA\\\t 4", "aa \0 3", "aa  2", "aa NULL "]
+    assert site.published(0) == lines
     rows = [("#aa", '"open', 5), ("aa", "\tA\\\t", 4), ("aa", "\0", 3), ("aa", "NULL", None)]
     stored = ReportFolders(spark, str(site.output)).read()
     assert_rows(stored.drop("datetime"), [*rows, ("aa", None, 2), (None, None, None)])
@@ -149,6 +160,22 @@ def test_all_hours_at_once_equal_one_run_per_hour(spark, site):
     assert_rows(ReportFolders(spark, output).read(), singly)
 
 
+@pytest.mark.parametrize("small_hours", [[], [1, 2]])
+def test_a_swollen_dump_is_parsed_by_many_tasks(spark, site, monkeypatch, small_hours):
+    site.add_dump(0, [f"aa P{number} {number} 0" for number in range(40_000)])
+    expected = [(hour(0), "aa", f"P{number}", number) for number in range(40_000)]
+    for offset in small_hours:
+        site.add_dump(offset, ["aa A 1 0"])
+        expected.append((hour(offset), "aa", "A", 1))
+    hours = [hour(offset) for offset in (0, *small_hours)]
+    assert "hashpartitioning" not in physical_plan(dumps.read_dumps(spark, site.source, hours))
+
+    monkeypatch.setattr(dumps, "MIN_TASK_BYTES", 1000)
+    records = dumps.read_dumps(spark, site.source, hours)
+    assert_rows(records, expected)
+    assert max(partition_sizes(records)) < 20_000
+
+
 def test_a_backfill_accounts_for_every_hour(spark, site):
     site.blacklist.write_text("aa Banned\n")
     site.add_dump(0, ["aa A 1 0"])

@@ -58,11 +58,12 @@ def test_restating_replaces_adds_and_empties_only_the_delivered_hours(spark, tab
     ]
     restated = frame(spark, deliveries, TABLES["restated_views"])
     untouched = [(key(0), "aa", "A", 5), (key(0), None, "A", 1)]
+    delivered = [(key(1), "aa", "New", 1), (key(4), "aa", "Added", 1)]
     for _ in range(2):
         before = file_states(table.location)
         assert overwrite_restated(table, restated, inputs[1]) == [key(1), key(3), key(4)]
         assert changed_folders(before, file_states(table.location)) == folders(1, 3, 4)
-        assert_rows(table.read(), [*untouched, (key(1), "aa", "New", 1), (key(4), "aa", "Added", 1)])
+        assert_rows(table.read(), untouched + delivered)
 
 
 @pytest.mark.usefixtures("either_join")

@@ -25,8 +25,8 @@ def test_distinct_pages_are_within_five_percent(spark, data_dir):
 
 
 def test_heavy_pages_include_all_above_one_percent_and_none_below_half(spark, data_dir):
-    sql = f"WITH {PAGE_TOTALS} SELECT *, sum(views) OVER (PARTITION BY domain_code) FROM page_totals"
-    exact = {row[:2]: row[2:] for row in sql_rows(data_dir, sql)}
+    shares = "SELECT *, sum(views) OVER (PARTITION BY domain_code) FROM page_totals"
+    exact = {row[:2]: row[2:] for row in sql_rows(data_dir, f"WITH {PAGE_TOTALS} {shares}")}
     reported = approx_heavy_pages(spark, data_dir).collect()
     pages = {row[:2] for row in reported}
     assert len(pages) == len(reported)

@@ -20,17 +20,17 @@ _PAGE_STATE = extended(PAGE, edited_at=TIME, edit_id=COUNT, listed=BooleanType()
 
 def blacklist_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The state of every page that was ever listed or edited, partitioned by a hash of the page."""
-    return PartitionedTable(spark, location, _PAGE_STATE, "bucket")
+    return PartitionedTable(spark, location, _PAGE_STATE, "bucket", derived_from=page_bucket())
 
 
 def seed_blacklist(table: PartitionedTable, blacklist: DataFrame) -> None:
     """Enter the pages that were listed before any edit."""
-    _merge_states(table, initial_states(blacklist))
+    table.merge(initial_states(blacklist), deciding_states)
 
 
 def merge_edits(table: PartitionedTable, edits: DataFrame) -> None:
     """Merge one batch of the edit log."""
-    _merge_states(table, edit_states(edits))
+    table.merge(edit_states(edits), deciding_states)
 
 
 def current_blacklist(table: PartitionedTable) -> DataFrame:
@@ -46,10 +46,3 @@ def edit_batches(edits: DataFrame, count: int) -> Iterator[DataFrame]:
     width = (high - low) // count + 1
     for start in range(low, high + 1, width):
         yield edits.where(F.col("edit_id").between(start, min(start + width - 1, high)))
-
-
-def _merge_states(table: PartitionedTable, states: DataFrame) -> None:
-    def decide(rows: DataFrame) -> DataFrame:
-        return deciding_states(rows).withColumn("bucket", page_bucket())
-
-    table.merge(states.withColumn("bucket", page_bucket()), decide)

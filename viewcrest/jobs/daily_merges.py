@@ -1,35 +1,33 @@
-"""Tables that are kept current by merging each day's newly arrived records into them.
+"""Tables that are kept current by merging newly arrived records into them, batch by batch.
 
-A record may arrive days after its hour. Each `merge_` function takes one batch of arrivals and
-reads nothing but that batch and the stored partitions it falls in. A batch id is applied once,
-however often it is merged and wherever an earlier run stopped.
+A record may arrive days after its hour. Each `merge_` function takes `records` as one batch with
+the given `batch_id` or, without an id, as one batch per day of arrival, in order. It returns the
+ids it merged. A batch reads only the stored partitions it falls in, and its id is applied once,
+however often it is merged and wherever an earlier run stopped. So pass only days that are over.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from viewcrest.functions.hours import day_of, hour_key
+from viewcrest.functions.hours import day_of
+from viewcrest.operators.exclusion import top_unlisted
 from viewcrest.operators.ranking import top_n_per_group
-from viewcrest.plans.records import counted, names_page, page_bucket, view_day
-from viewcrest.plans.report import TOP_N, file_order, hourly_report, list_order
+from viewcrest.plans.records import counted, hour_text, names_page, page_bucket, view_day
+from viewcrest.plans.report import TOP_N, file_order, list_order
 from viewcrest.schemas import (
     ARRIVED_VIEW,
     BUCKET,
+    BY_LIST,
+    BY_PAGE,
     COUNT,
-    LIST_KEY,
+    DAY,
     PAGE,
     PAGE_KEY,
     TEXT,
     TIME,
     extended,
 )
-from viewcrest.sinks.table import PartitionedTable
-from viewcrest.storage import cached, scratch_folder
-
-Merge = Callable[[PartitionedTable, DataFrame, str], None]
+from viewcrest.sinks.table import PartitionedTable, checked_batch_id
 
 _PAGE_TOTAL = extended(
     PAGE,
@@ -42,63 +40,54 @@ _PAGE_TOTAL = extended(
 )
 
 
-def catch_up(table: PartitionedTable, records: DataFrame, merge: Merge) -> list[str]:
-    """Merge `records` into `table`, one batch per day of arrival, in order; return the new days.
-
-    A day is the id of its batch, so pass only days that are over. Days that the table holds are
-    passed over. The input is split by day in one pass, since Spark cannot skip Parquet row groups
-    by a zone-less time and would otherwise scan all of it for every day.
-    """
-    dated = records.withColumn("arrival_day", day_of(F.col("arrived_at")))
-    if applied := table.applied_batches():
-        dated = dated.where(~F.col("arrival_day").cast("string").isin(*applied))
-    with scratch_folder(table.spark, "arrivals") as folder:
-        arrivals = PartitionedTable(table.spark, f"{folder}/days", dated.schema, "arrival_day")
-        dated.write.partitionBy("arrival_day").parquet(arrivals.location)
-        days = arrivals.partitions()
-        for day in days:
-            merge(table, arrivals.read([day]).drop("arrival_day"), day)
-    return days
-
-
 def running_report_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The report with each row's time of arrival, partitioned by hour."""
-    schema = extended(ARRIVED_VIEW, datetime=TEXT)
-    return PartitionedTable(spark, location, schema, "datetime", file_order(), single_files=True)
+    return PartitionedTable(
+        spark,
+        location,
+        extended(ARRIVED_VIEW, datetime=TEXT),
+        "datetime",
+        derived_from=hour_text(),
+        order=file_order(),
+        single_files=True,
+    )
 
 
 def merge_report_rows(
     table: PartitionedTable,
-    batch: DataFrame,
-    batch_id: str,
+    records: DataFrame,
+    batch_id: str | None = None,
     *,
     blacklist: DataFrame,
     top_n: int = TOP_N,
-) -> None:
-    """Let a batch compete with the stored rows of its hours; ties go to the earlier arrival.
+) -> list[str]:
+    """Let each batch compete with the stored rows of its hours; ties go to the earlier arrival.
 
-    Rows are never summed, so one that has lost its place cannot regain it, and the stored top rows
-    stand in for all earlier input.
+    Rows are never summed, so one that has lost its place cannot regain it: the stored top rows
+    stand in for all earlier input, and a batch's own top rows for the whole batch.
     """
+    order = list_order("arrived_at")
+    batches, keys = _new_batches(table, records, batch_id), [*BY_LIST, "batch_id"]
+    challengers = top_unlisted(batches, blacklist, keys, order, top_n, prune_by="count_views")
 
     def best(rows: DataFrame) -> DataFrame:
-        return top_n_per_group(rows, LIST_KEY, list_order("arrived_at"), top_n)
+        return top_n_per_group(rows, BY_LIST, order, top_n)
 
-    report = hourly_report(batch, blacklist, top_n, tie_breakers=["arrived_at"])
-    with cached(report.withColumn("datetime", hour_key(F.col("view_hour")))) as contenders:
-        table.merge(contenders, best, batch_id)
+    return table.merge_batches(challengers, best)
 
 
 def page_totals_table(spark: SparkSession, location: str) -> PartitionedTable:
     """All-time totals with one row per page, partitioned by a hash of the page."""
-    return PartitionedTable(spark, location, _PAGE_TOTAL, "bucket")
+    return PartitionedTable(spark, location, _PAGE_TOTAL, "bucket", derived_from=page_bucket())
 
 
-def merge_page_totals(table: PartitionedTable, batch: DataFrame, batch_id: str) -> None:
-    """Add a batch to the totals of known pages and insert the new pages."""
+def merge_page_totals(
+    table: PartitionedTable, records: DataFrame, batch_id: str | None = None
+) -> list[str]:
+    """Add each batch to the totals of known pages and insert the new pages."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", *PAGE_KEY).agg(
+    def add_up(rows: DataFrame, *within: str) -> DataFrame:
+        return rows.groupBy(*PAGE_KEY, *within).agg(
             F.sum("total_views").alias("total_views"),
             F.sum("row_count").alias("row_count"),
             F.min("first_hour").alias("first_hour"),
@@ -106,23 +95,22 @@ def merge_page_totals(table: PartitionedTable, batch: DataFrame, batch_id: str)
             F.max("peak_views").alias("peak_views"),
         )
 
-    single_totals = counted(batch).withColumns(
+    single_totals = counted(_new_batches(table, records, batch_id)).withColumns(
         {
             "total_views": F.col("count_views"),
-            "row_count": F.lit(1).cast(COUNT),
+            "row_count": F.lit(1),
             "first_hour": F.col("view_hour"),
             "last_hour": F.col("view_hour"),
             "peak_views": F.col("count_views"),
-            "bucket": page_bucket(),
         }
     )
-    table.merge(single_totals, add_up, batch_id)
+    return table.merge_batches(add_up(single_totals, "batch_id"), add_up)
 
 
 def latest_records_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The current record of each page and hour, partitioned by day."""
-    schema = extended(ARRIVED_VIEW, versions=COUNT, view_day=DateType())
-    return PartitionedTable(spark, location, schema, "view_day")
+    schema = extended(ARRIVED_VIEW, versions=COUNT, view_day=DAY)
+    return PartitionedTable(spark, location, schema, "view_day", derived_from=view_day())
 
 
 def keyless_records_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -131,18 +119,30 @@ def keyless_records_table(spark: SparkSession, location: str) -> PartitionedTabl
 
 
 def merge_latest_records(
-    table: PartitionedTable, batch: DataFrame, batch_id: str, *, quarantine: PartitionedTable
-) -> None:
-    """Upsert a batch by hour and page: the latest arrival wins, then the greatest count."""
+    table: PartitionedTable,
+    records: DataFrame,
+    batch_id: str | None = None,
+    *,
+    quarantine: PartitionedTable,
+) -> list[str]:
+    """Upsert each batch by hour and page: the latest arrival wins, then the greatest count."""
+    keys = [*BY_PAGE, "view_hour"]
 
     def latest(rows: DataFrame) -> DataFrame:
-        keys = ["view_day", "view_hour", *PAGE_KEY]
         winners = rows.groupBy(*keys).agg(
             F.max(F.struct("arrived_at", "count_views")).alias("winner"),
             F.sum("versions").alias("versions"),
         )
         return winners.select(*keys, "winner.*", "versions")
 
-    quarantine.replace(batch.where(~names_page()).withColumn("batch_id", F.lit(batch_id)))
-    keyed = batch.where(names_page()).select("*", F.lit(1).cast(COUNT).alias("versions"), view_day())
-    table.merge(keyed, latest, batch_id)
+    batches = _new_batches(table, records, batch_id)
+    quarantine.replace(batches.where(~names_page()))
+    keyed = batches.where(names_page()).withColumn("versions", F.lit(1).cast(COUNT))
+    return table.merge_batches(keyed, latest)
+
+
+def _new_batches(table: PartitionedTable, records: DataFrame, batch_id: str | None) -> DataFrame:
+    """The records of the batches that the table lacks, each with its `batch_id`."""
+    arrival_day = day_of(F.col("arrived_at")).cast(TEXT)
+    batch = arrival_day if batch_id is None else F.lit(checked_batch_id(batch_id))
+    return records.withColumn("batch_id", batch).where(~batch.isin(*table.applied_batches()))

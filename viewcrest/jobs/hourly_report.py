@@ -5,6 +5,7 @@ hours are what gives the scan its parallelism.
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
-from viewcrest.functions.hours import hour_key
 from viewcrest.jobs.arguments import checked_location, format_hour, requested_hours
 from viewcrest.operators.exclusion import flag_listed
+from viewcrest.plans.records import hour_text
 from viewcrest.plans.report import TOP_N, as_stored, hourly_report
 from viewcrest.sinks.report_folders import ReportFolders
 from viewcrest.sources.dumps import published_hours, read_blacklist, read_dumps
@@ -75,6 +76,15 @@ def plan_work(
     return work
 
 
+def publish_hours(
+    folders: ReportFolders, hours: Collection[str], records: DataFrame, blacklist: str, top_n: int
+) -> None:
+    """Write the report of `hours`, whose parsed dumps are `records`, to their folders."""
+    banned = read_blacklist(folders.spark, blacklist)
+    folders.write(as_stored(hourly_report(records, banned, top_n, single_pass=True)), hours)
+    log.info("Wrote %d hours to %s.", len(hours), folders.location)
+
+
 def run_report(
     spark: SparkSession,
     source: str,
@@ -104,10 +114,7 @@ def run_report(
     if stops:
         work = replace(work, due=[hour for hour in work.due if hour < work.missing[0]])
     if work.due:
-        records = read_dumps(spark, source, work.due)
-        report = hourly_report(records, read_blacklist(spark, blacklist), top_n)
-        folders.write(as_stored(report), work.due_keys)
-        log.info("Wrote %d hours to %s.", len(work.due), folders.location)
+        publish_hours(folders, work.due_keys, read_dumps(spark, source, work.due), blacklist, top_n)
     if stops:
         raise MissingInputError(work.missing[0], work)
     return work
@@ -143,7 +150,7 @@ def backfill(
         flag_listed(records, read_blacklist(spark, blacklist))
         .groupBy("view_hour")
         .agg(F.count("*").alias("rows_read"), F.count_if("listed").alias("rows_blacklisted"))
-        .select(hour_key(F.col("view_hour")).alias("datetime"), "rows_read", "rows_blacklisted")
+        .select(hour_text(), "rows_read", "rows_blacklisted")
     )
     written = (
         ReportFolders(spark, checked_location(output))

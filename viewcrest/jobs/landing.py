@@ -1,49 +1,52 @@
 """Typed tables that spare later jobs the parsing and the bulk of the raw input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DateType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from viewcrest.functions.hours import hour_key
 from viewcrest.jobs.arguments import checked_location, requested_hours
 from viewcrest.jobs.hourly_report import WorkList
-from viewcrest.plans.records import view_day
+from viewcrest.plans.records import hour_text, view_day
 from viewcrest.plans.summaries import daily_page_sketches
 from viewcrest.plans.traffic import daily_series
-from viewcrest.schemas import COUNT, HOURLY_VIEW, PAGE_KEY, TEXT, extended, record
+from viewcrest.schemas import COUNT, DAY, HOURLY_VIEW, PAGE_KEY, TEXT, extended, record
 from viewcrest.sinks.table import PartitionedTable
 from viewcrest.sources.dumps import published_hours, read_dumps
 
 _DAILY_SERIES = record(
-    view_day=DateType(),
+    view_day=DAY,
     domain_code=TEXT,
     page_title=TEXT,
     views=COUNT,
     peak_hour=IntegerType(),
     hourly_views=ArrayType(COUNT),
 )
-_PAGE_SKETCH = record(domain_code=TEXT, view_day=DateType(), row_count=COUNT, sketch=BinaryType())
+_PAGE_SKETCH = record(domain_code=TEXT, view_day=DAY, row_count=COUNT, sketch=BinaryType())
 
 
 def landed_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The table of parsed dump lines, partitioned by hour."""
-    return PartitionedTable(spark, location, extended(HOURLY_VIEW, datetime=TEXT), "datetime")
+    schema = extended(HOURLY_VIEW, datetime=TEXT)
+    return PartitionedTable(spark, location, schema, "datetime", derived_from=hour_text())
 
 
 def land_dumps(table: PartitionedTable, source: str, start: str, end: str) -> WorkList:
-    """Load the dumps of a range of hours. Loading an hour again replaces it."""
+    """Load the dumps of a range of hours. Loading an hour again replaces it.
+
+    A dump is one partition already, so its records are written by the task that parsed them.
+    """
     source, hours = checked_location(source), requested_hours(start, end)
     due = published_hours(table.spark, source, hours)
     work = WorkList(due, skipped=[], missing=sorted(set(hours) - set(due)))
     if due:
-        records = read_dumps(table.spark, source, due)
-        table.replace(records.withColumn("datetime", hour_key(F.col("view_hour"))), work.due_keys)
+        table.replace(read_dumps(table.spark, source, due), work.due_keys, rebalance=False)
     return work
 
 
 def daily_series_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The long-term table with one row per page and day, partitioned by day."""
-    return PartitionedTable(spark, location, _DAILY_SERIES, "view_day", PAGE_KEY, "zstd")
+    return PartitionedTable(
+        spark, location, _DAILY_SERIES, "view_day", order=PAGE_KEY, compression="zstd"
+    )
 
 
 def compact_days(table: PartitionedTable, records: DataFrame) -> None:
@@ -53,7 +56,7 @@ def compact_days(table: PartitionedTable, records: DataFrame) -> None:
 
 def page_sketch_table(spark: SparkSession, location: str) -> PartitionedTable:
     """One sketch of the viewed titles per domain and day, partitioned by day."""
-    return PartitionedTable(spark, location, _PAGE_SKETCH, "view_day", ["domain_code"])
+    return PartitionedTable(spark, location, _PAGE_SKETCH, "view_day", order=["domain_code"])
 
 
 def sketch_days(table: PartitionedTable, records: DataFrame) -> None:

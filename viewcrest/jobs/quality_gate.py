@@ -3,22 +3,23 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from viewcrest.functions.hours import hour_key
 from viewcrest.jobs.arguments import checked_location, format_hour, requested_hours
-from viewcrest.jobs.hourly_report import ExistingOutput, plan_work
+from viewcrest.jobs.hourly_report import ExistingOutput, plan_work, publish_hours
 from viewcrest.plans.line_quality import CAUSES, MAX_INVALID_SHARE, classify_lines, file_quality
-from viewcrest.plans.records import is_invalid
-from viewcrest.plans.report import TOP_N, as_stored, hourly_report
+from viewcrest.plans.records import hour_text, is_invalid
+from viewcrest.plans.report import TOP_N
 from viewcrest.schemas import COUNT, TEXT, record
+from viewcrest.session import run_together
 from viewcrest.sinks.report_folders import ReportFolders
 from viewcrest.sinks.table import PartitionedTable
-from viewcrest.sources.dumps import dump_path, read_blacklist, read_dump_lines, read_dumps
-from viewcrest.storage import cached
+from viewcrest.sources.dumps import dump_path, read_dump_lines, read_dumps
+from viewcrest.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +46,22 @@ class GateResult:
 
 
 def quarantine_table(spark: SparkSession, audit: str) -> PartitionedTable:
-    """Each distinct invalid line of each hour, with its file, its cause and its number of copies."""
-    return PartitionedTable(spark, f"{audit}/quarantine", _QUARANTINED_LINE, "datetime")
+    """Each distinct invalid line of each hour, with its file, its cause and how often it came."""
+    return PartitionedTable(
+        spark, f"{audit}/quarantine", _QUARANTINED_LINE, "datetime", derived_from=hour_text()
+    )
 
 
 def quality_table(spark: SparkSession, audit: str) -> PartitionedTable:
     """The line counts and the share of invalid lines of each hour that met the gate."""
-    return PartitionedTable(spark, f"{audit}/quality", _HOUR_QUALITY, "datetime")
+    return PartitionedTable(
+        spark,
+        f"{audit}/quality",
+        _HOUR_QUALITY,
+        "datetime",
+        derived_from=hour_text(),
+        single_files=True,
+    )
 
 
 def run_gated_report(
@@ -89,8 +99,7 @@ def run_gated_report(
     sound = sorted(set(work.due) - set(failed))
     if sound:
         records = read_dumps(spark, source, sound).where(~is_invalid())
-        report = hourly_report(records, read_blacklist(spark, blacklist), top_n)
-        folders.write(as_stored(report), [format_hour(hour) for hour in sound])
+        publish_hours(folders, [format_hour(hour) for hour in sound], records, blacklist, top_n)
     return GateResult(sound, failed, work.skipped, work.missing)
 
 
@@ -101,11 +110,13 @@ def _audit_lines(
     spark = lines.sparkSession
     invalid = F.col("verdict").isin(*CAUSES)
     text_if_invalid = F.when(invalid, F.col("line_text")).alias("line_text")
-    key = hour_key(F.col("view_hour"))
     grouped = classify_lines(lines).groupBy("view_hour", "file_name", "verdict", text_if_invalid)
-    with cached(grouped.agg(F.count("*").alias("lines"))) as tally:
-        quality = file_quality(tally, max_invalid_share)
-        quarantined = tally.where(invalid).withColumn("datetime", key)
-        quarantine_table(spark, audit).replace(quarantined, hours)
-        quality_table(spark, audit).replace(quality.withColumn("datetime", key), hours)
-        return sorted(row[0] for row in quality.where("over_limit").select("view_hour").collect())
+    tally = materialize(grouped.agg(F.count("*").alias("lines")), "line-tally")
+    quality = file_quality(tally, max_invalid_share)
+    jobs = [
+        quality.where("over_limit").select("view_hour").collect,
+        partial(quality_table(spark, audit).replace, quality, hours),
+        partial(quarantine_table(spark, audit).replace, tally.where(invalid), hours),
+    ]
+    over_limit, *_ = run_together(spark, jobs)
+    return sorted(hour for (hour,) in over_limit)

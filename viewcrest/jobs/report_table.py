@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
-from viewcrest.functions.hours import hour_key
 from viewcrest.jobs.arguments import format_hour, requested_hours
 from viewcrest.operators.comparison import row_differences
+from viewcrest.operators.exclusion import only_listed
 from viewcrest.operators.joins import join_lookup
 from viewcrest.plans.blacklist import changed_pages, edited_blacklist
-from viewcrest.plans.records import latest_deliveries
+from viewcrest.plans.records import hour_text, latest_deliveries
 from viewcrest.plans.report import TOP_N, as_stored, file_order, hourly_report
 from viewcrest.schemas import LIST_KEY, PAGE_KEY, REPORT_ROW
 from viewcrest.sinks.table import PartitionedTable
@@ -22,7 +22,13 @@ def report_table(spark: SparkSession, location: str, compression: str = "lz4") -
     A single text partition column lets any engine prune hours with a plain comparison.
     """
     return PartitionedTable(
-        spark, location, REPORT_ROW, "datetime", file_order(), compression, single_files=True
+        spark,
+        location,
+        REPORT_ROW,
+        "datetime",
+        order=file_order(),
+        compression=compression,
+        single_files=True,
     )
 
 
@@ -58,11 +64,11 @@ def refresh_after_edits(
     Only lists with a record of a page whose listing changed are ranked again. The other lists of
     their hours are carried over from the table.
     """
-    affected = join_lookup(records, changed_pages(blacklist, edits), PAGE_KEY, "left_semi")
+    affected = only_listed(records, changed_pages(blacklist, edits))
     lists = materialize(affected.select(*LIST_KEY).distinct(), "stale-lists")
     their_records = join_lookup(records, lists, LIST_KEY, "left_semi", nulls_match=True)
     remade = hourly_report(their_records, edited_blacklist(blacklist, edits), top_n)
-    stale = lists.select(hour_key(F.col("view_hour")).alias("datetime"), "domain_code")
+    stale = lists.select(hour_text(), "domain_code")
 
     def swap_lists(stored: DataFrame) -> DataFrame:
         kept = join_lookup(stored, stale, stale.columns, "left_anti", nulls_match=True, salts=1)
@@ -78,8 +84,8 @@ def listed_between(table: PartitionedTable, start: str, end: str) -> DataFrame:
 
     Folders outside the range are neither read nor listed.
     """
-    hours = {format_hour(hour) for hour in requested_hours(start, end)}
-    per_hour = table.read(hours).groupBy(*PAGE_KEY, "datetime").agg(total("count_views").alias("views"))
+    rows = table.read([format_hour(hour) for hour in requested_hours(start, end)])
+    per_hour = rows.groupBy(*PAGE_KEY, "datetime").agg(total("count_views").alias("views"))
     return per_hour.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("hours_listed"),
         F.min("datetime").alias("first_listed"),
@@ -94,5 +100,4 @@ def compare_versions(production: PartitionedTable, staging: PartitionedTable) ->
 
 
 def _hours_of(table: PartitionedTable, records: DataFrame) -> list[str]:
-    hours = records.select("view_hour").distinct()
-    return table.partitions_of(hours.select(hour_key(F.col("view_hour")).alias("datetime")))
+    return table.partitions_of(records.select("view_hour").distinct().select(hour_text()))

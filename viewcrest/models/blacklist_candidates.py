@@ -1,5 +1,7 @@
 """Scores that tell how much each viewed page resembles those on the blacklist."""
 
+from functools import partial
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from viewcrest.models.classifier import LinearModel, fit_classifier, probability
 from viewcrest.operators.exclusion import flag_listed
 from viewcrest.plans.records import counted
 from viewcrest.schemas import PAGE_KEY
+from viewcrest.session import run_together
 from viewcrest.storage import materialize
 
 FOLDS = 4
@@ -37,7 +40,9 @@ def candidate_scores(records: DataFrame, blacklist: DataFrame, folds: int = FOLD
     count = F.col("count_views")
     traffic = counted(records).groupBy(*PAGE_KEY)
     totals = traffic.agg(
-        F.sum(count).alias("views"), F.count("*").alias("records"), F.var_pop(count).alias("variance")
+        F.sum(count).alias("views"),
+        F.count("*").alias("records"),
+        F.var_pop(count).alias("variance"),
     )
     described = flag_listed(totals, blacklist, salts=1).select(
         *PAGE_KEY,
@@ -51,9 +56,11 @@ def candidate_scores(records: DataFrame, blacklist: DataFrame, folds: int = FOLD
     encoder = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="traits", outputCol="features")
     examples = encoder.transform(materialize(kinds.agg(F.count("*").alias("weight")), "page-kinds"))
 
-    models = [
-        fit_classifier(examples.where(F.col("fold") != fold), FEATURE_SLOTS) for fold in range(folds)
+    fits = [
+        partial(fit_classifier, examples.where(F.col("fold") != fold), FEATURE_SLOTS)
+        for fold in range(folds)
     ]
+    models = run_together(records.sparkSession, fits)
     return pages.select(*PAGE_KEY, "views", "listed", _score(models).alias("score"))
 
 

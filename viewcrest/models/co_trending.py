@@ -39,17 +39,18 @@ def co_trending_groups(
     top = most_viewed(exclude_listed(regular, blacklist, salts=1), "domain_code", top_n=top_n)
     leaders = materialize(top.select(*PAGE_KEY), "leaders")
 
-    in_order = records.select("view_hour").distinct().agg(F.collect_list("view_hour").alias("hours"))
-    numbered = in_order.select(F.posexplode(F.sort_array("hours")).alias("position", "view_hour"))
+    hours = records.select("view_hour").distinct().agg(F.collect_list("view_hour").alias("hours"))
+    numbered = hours.select(F.posexplode(F.sort_array("hours")).alias("position", "view_hour"))
     positions = materialize(numbered, "hours")
-    series = (
+    series = materialize(
         page_totals(join_lookup(records, leaders, PAGE_KEY, "left_semi"), "view_hour")
         .join(positions, "view_hour")
         .groupBy(F.struct(*PAGE_KEY).alias("node"))
-        .agg(F.collect_list(F.struct("position", "views")).alias("points"))
+        .agg(F.collect_list(F.struct("position", "views")).alias("points")),
+        "series",
     )
 
-    links = step_correlation_links(materialize(series, "series"), positions.count(), min_correlation)
+    links = step_correlation_links(series, positions.count(), min_correlation)
     members = connected_components(links)
     sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
     return join_lookup(members, sizes, ["root"], "inner").select(

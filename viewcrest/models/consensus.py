@@ -19,6 +19,8 @@ from viewcrest.schemas import COUNT, PAGE, extended
 STEPS = 20
 DAMPING = 0.85
 
+_PAGE_SCORE = extended(PAGE, hours_listed=COUNT, score=DoubleType())
+
 
 def consensus_scores(report: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The `score` of each page ever listed. A domain's scores add up to 1.
@@ -32,7 +34,7 @@ def consensus_scores(report: DataFrame, steps: int = STEPS, damping: float = DAM
 
     entries = page_places(report).withColumn("view_hour", hour_number(F.col("view_hour")))
     domains = spread(entries, "domain_code").groupBy("domain_code")
-    return domains.applyInPandas(score_domain, extended(PAGE, hours_listed=COUNT, score=DoubleType()))
+    return domains.applyInPandas(score_domain, _PAGE_SCORE)
 
 
 def _walk(entries: pd.DataFrame, steps: int, damping: float) -> pd.DataFrame:

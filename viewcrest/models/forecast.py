@@ -39,8 +39,8 @@ def forecast_day(traffic: DataFrame, day: Column) -> DataFrame:
             F.avg("typical").alias("level"),
         )
     )
-    hour = F.col("hour")
-    return rhythms.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))).select(
+    hour, whole_day = F.col("hour"), F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+    return rhythms.withColumn("hour", F.explode(whole_day)).select(
         "domain_code",
         (midnight + hours(hour)).alias("view_hour"),
         F.coalesce(F.try_element_at("rhythm", hour), "level").alias("forecast_views"),

@@ -1,8 +1,8 @@
 """Listed pages that owe their place to machines rather than readers.
 
-Two patterns give machines away. A poller fetches one page evenly around the clock, while the readers
-of its language sleep and wake. A crawler fetches all pages a few times within one hour, which lifts
-pages that nobody reads into the lists of small domains.
+Two patterns give machines away. A poller fetches one page evenly around the clock, while the
+readers of its language sleep and wake. A crawler fetches all pages a few times within one hour,
+which lifts pages that nobody reads into the lists of small domains.
 """
 
 from pyspark.sql import DataFrame, Window

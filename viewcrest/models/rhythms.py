@@ -30,8 +30,8 @@ def rhythm_clusters(
     """
     profiles = materialize(_profiles(records, min_hours), "rhythms")
     pages = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    by_peak = pages.withColumn("cluster_id", (F.col("peak_hour") * clusters / HOURS_PER_DAY).cast("int"))
-    groupings = [by_peak]
+    part_of_day = (F.col("peak_hour") * clusters / HOURS_PER_DAY).cast("int")
+    groupings = [pages.withColumn("cluster_id", part_of_day)]
     if not profiles.isEmpty():
         k_means = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id")
         groupings.append(k_means.fit(pages).transform(pages))
@@ -64,8 +64,9 @@ def _profiles(records: DataFrame, min_hours: int) -> DataFrame:
 def _scatter_and_centres(grouping: DataFrame, clusters: int) -> tuple[float, list[list[float]]]:
     """The summed squared distances within the clusters, and each cluster's mean profile."""
     moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
+    summaries = grouping.groupBy("cluster_id").agg(moments).collect()
     scatter, centres = 0.0, [[0.0] * HOURS_PER_DAY] * clusters
-    for cluster_id, (count, mean, variance) in grouping.groupBy("cluster_id").agg(moments).collect():
+    for cluster_id, (count, mean, variance) in summaries:
         scatter += (count - 1) * variance.toArray().sum()
         centres[cluster_id] = mean.toArray().tolist()
     return scatter, centres

@@ -9,7 +9,7 @@ from viewcrest.models.classifier import fit_classifier, probability
 from viewcrest.operators.ranges import last_hour
 from viewcrest.plans.records import names_page
 from viewcrest.plans.report import TOP_N, hourly_report
-from viewcrest.schemas import LIST_KEY, PAGE_KEY
+from viewcrest.schemas import BY_LIST, BY_PAGE, PAGE_KEY, PAGE_KEY
 from viewcrest.storage import materialize
 
 FEATURES = (
@@ -50,7 +50,7 @@ def backtest_staying(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_
 
 def listing_features(report: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each listed page and hour with the `FEATURES` known by that hour, and whether it `stays`."""
-    whole_list = Window.partitionBy(*LIST_KEY)
+    whole_list = Window.partitionBy(*BY_LIST)
     listings = (
         report.withColumn("level", F.log1p(F.greatest("count_views", F.lit(0))))
         .withColumn("length", F.max("place").over(whole_list))
@@ -60,7 +60,7 @@ def listing_features(report: DataFrame, top_n: int = TOP_N) -> DataFrame:
         .agg(F.min("place").alias("place"), F.max("level").alias("level"))
         .withColumn("hour", hour_number(F.col("view_hour")))
     )
-    in_order = Window.partitionBy(*PAGE_KEY).orderBy("hour")
+    in_order = Window.partitionBy(*BY_PAGE).orderBy("hour")
 
     def share_listed(since: int, until: int) -> Column:
         return F.count("*").over(in_order.rangeBetween(-since, -until)) / (since - until + 1)

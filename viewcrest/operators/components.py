@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _downward(links: DataFrame) -> DataFrame:
     """Distinct edges from the `high` to the `low` end of each link."""
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
     return materialize(edges.distinct(), "edges")
 
 

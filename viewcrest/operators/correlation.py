@@ -60,8 +60,8 @@ def _link_tile(tile: pa.Table, length: int, threshold: float) -> pa.Table:
             linked[row, column] = _reaches(steps[left[row]], steps[right[column]], threshold)
         rows, columns = np.nonzero(linked)
         roots = _least_connected(roots, left[rows], right[columns])
-    members = np.flatnonzero(roots != np.arange(len(tile)))
-    return pa.table({"node": tile["node"].take(members), "other": tile["node"].take(roots[members])})
+    nodes, members = tile["node"], np.flatnonzero(roots != np.arange(len(tile)))
+    return pa.table({"node": nodes.take(members), "other": nodes.take(roots[members])})
 
 
 def _dense(points: pa.ListArray, length: int) -> np.ndarray:

@@ -4,12 +4,14 @@ Text is compared exactly, null matches nothing, and repeated blacklist rows chan
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcrest.operators.joins import SALTS, fits_broadcast, join_lookup
+from viewcrest.operators.joins import SALTS, join_lookup
 from viewcrest.operators.ranking import top_n_per_group
+from viewcrest.operators.sizes import fits_broadcast
 from viewcrest.schemas import PAGE_KEY
 from viewcrest.storage import materialize
 
@@ -22,9 +24,20 @@ def listed_pages(blacklist: DataFrame) -> DataFrame:
     return blacklist.select(*PAGE_KEY).dropna().distinct()
 
 
-def exclude_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) -> DataFrame:
-    """The rows whose page is not on the blacklist, unchanged and with their repeats."""
-    return join_lookup(rows, blacklist.select(*PAGE_KEY), PAGE_KEY, "left_anti", salts=salts)
+def exclude_listed(
+    rows: DataFrame, blacklist: DataFrame, *, applies: Column | None = None, salts: int = SALTS
+) -> DataFrame:
+    """The rows whose page is not on the blacklist, unchanged and with their repeats.
+
+    `applies` is a condition on a row and an entry, for entries that ban a page only at times.
+    """
+    entries = blacklist.select(*PAGE_KEY) if applies is None else blacklist
+    return join_lookup(rows, entries, PAGE_KEY, "left_anti", condition=applies, salts=salts)
+
+
+def only_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) -> DataFrame:
+    """The rows that `exclude_listed` drops."""
+    return join_lookup(rows, blacklist.select(*PAGE_KEY), PAGE_KEY, "left_semi", salts=salts)
 
 
 def flag_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) -> DataFrame:
@@ -35,30 +48,35 @@ def flag_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) ->
 
 
 def top_unlisted(
-    rows: DataFrame, blacklist: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
+    rows: DataFrame,
+    blacklist: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int,
+    *,
+    applies: Column | None = None,
+    prune_by: str | None = None,
 ) -> DataFrame:
-    """The first `n` rows of each group that are not blacklisted, numbered in a column `place`.
+    """`top_n_per_group` of the rows that `exclude_listed` leaves.
 
     A blacklist too large to broadcast would force a shuffle of all rows. Instead the rows are
     ranked first, into a longer shortlist per group, and only the shortlists are joined. A group
     whose shortlist the blacklist uses up is ranked again from all its rows, so the result is exact.
     """
+    allowed = partial(exclude_listed, blacklist=blacklist, applies=applies)
     if fits_broadcast(blacklist):
-        return top_n_per_group(exclude_listed(rows, blacklist), keys, order, n)
+        return top_n_per_group(allowed(rows), keys, order, n, prune_by=prune_by)
 
     length = n * SHORTLIST_FACTOR
-    shortlists = materialize(
-        flag_listed(top_n_per_group(rows, keys, order, length), blacklist, salts=1), "shortlists"
-    )
-    candidates = shortlists.where(~F.col("listed")).select(*rows.columns)
-    used_up = (
-        shortlists.groupBy(*keys)
-        .agg(F.count("*").alias("taken"), F.count_if(~F.col("listed")).alias("left"))
-        .where((F.col("taken") == length) & (F.col("left") < n))
-        .select(*keys)
-    )
+    ranked = top_n_per_group(rows, keys, order, length, prune_by=prune_by)
+    shortlists = materialize(ranked, "shortlists")
+    candidates = materialize(allowed(shortlists, salts=1).select(*rows.columns), "candidates")
+
+    by_group = partial(join_lookup, keys=keys, nulls_match=True)
+    cut_off = shortlists.where(F.col("place") == length).select(*keys)
+    filled = candidates.groupBy(*keys).count().where(F.col("count") >= n).select(*keys)
+    used_up = by_group(cut_off, filled, how="left_anti", salts=1)
     if not used_up.isEmpty():
-        settled = join_lookup(candidates, used_up, keys, "left_anti", nulls_match=True, salts=1)
-        unsettled = join_lookup(rows, used_up, keys, "left_semi", nulls_match=True)
-        candidates = settled.unionByName(exclude_listed(unsettled, blacklist))
+        settled = by_group(candidates, used_up, how="left_anti", salts=1)
+        candidates = settled.unionByName(allowed(by_group(rows, used_up, how="left_semi")))
     return top_n_per_group(candidates, keys, order, n)

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcrest.storage import materialize
+
 _ROWS_PER_STEP = 500_000
 
 
@@ -24,7 +26,9 @@ def weight_summary(rows: DataFrame, group: str, item: str, weight: str, counters
     """
     weighted = rows.select(group, item, weight).toDF("group", "item", "weight")
     summaries = weighted.mapInArrow(partial(_summarize, counters=counters), weighted.schema)
-    return summaries.groupBy("group", "item").agg(F.sum("weight")).toDF(group, item, weight)
+    # A summary depends on the order of its rows. Stored, it cannot be mixed with that of a retry.
+    stored = materialize(summaries, "weight-summaries")
+    return stored.groupBy("group", "item").agg(F.sum("weight")).toDF(group, item, weight)
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:

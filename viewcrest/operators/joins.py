@@ -2,41 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# Largest measured size, uncompressed, at which a lookup table is still broadcast.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-SALTS = 16
-
-_BYTES_PER_VALUE = 24
 
+from viewcrest.operators.sizes import fits_broadcast
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor.
-
-    It is if Spark's estimate is within `spark.sql.autoBroadcastJoinThreshold`; a table estimated
-    above that is measured. A negative threshold turns broadcasting off here too.
-    """
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
-        return True
-    return _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    text_sizes = [
-        F.coalesce(F.octet_length(column.name), F.lit(0))
-        for column in rows.schema
-        if isinstance(column.dataType, StringType)
-    ]
-    row_size = reduce(add, text_sizes, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    return rows.agg(F.sum(row_size)).first()[0] or 0
+SALTS = 16
 
 
 def join_lookup(

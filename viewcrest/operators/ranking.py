@@ -5,25 +5,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcrest.operators.histograms import cumulative_histogram
+from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.sizes import fits_broadcast, worth_pruning
+from viewcrest.storage import materialize
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_BANDS_PER_DOUBLING = 2
 
 
 def top_n_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int,
+    *,
+    prune_by: str | None = None,
 ) -> DataFrame:
     """Keep the first `n` rows of each group by `order`, numbered from 1 in a column `place`.
 
     No group reaches one task whole. Up to the session's group-limit threshold Spark keeps `n` rows
-    per group in each map task before the shuffle; above it the same cut is made explicitly.
+    per group in each map task before the shuffle; above it the same cut is made explicitly. That
+    cut sorts each task's rows, which is fastest if the key that varies most comes first.
+
+    If `rows` are cheap to read twice, name in `prune_by` the column that `order` starts with,
+    descending. A large table is then reduced to its `contenders` before anything is sorted.
     """
     if n < 1:
         raise ValueError(f"A top list needs at least one place, not {n}.")
+    if prune_by and worth_pruning(rows):
+        rows = contenders(rows, keys, prune_by, n)
     if n > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         sliced = rows.withColumn("_slice", F.spark_partition_id())
         rows = _first_rows(sliced, [*keys, "_slice"], order, n).drop("_slice")
     return _first_rows(rows, keys, order, n)
 
 
+def contenders(
+    rows: DataFrame, keys: Sequence[str], measure: str, n: int, *, slack: int = 1
+) -> DataFrame:
+    """Leave out rows that `n` others of their group beat even at `slack` times their `measure`.
+
+    A first pass counts each group's rows in logarithmic bands of the measure, of which there are at
+    most 128. The least value of the band that holds the `n`th row is the group's floor. Rows tied
+    with the floor stay, so any ranking of the result has the same first `n` rows as one of all.
+    """
+    value = F.col(measure)
+    banded = rows.where(value > 0).withColumn("_band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
+    bands = cumulative_histogram(banded, keys, "_band", F.min(value).alias("least"))
+    higher = F.col("group_size") - F.col("at_most")
+    holds_nth = (higher < n) & (higher + F.col("frequency") >= n)
+    floor = F.call_function("div", F.col("least"), F.lit(slack)).alias("_floor")
+    floors = materialize(bands.where(holds_nth).select(*keys, floor), "floors")
+    if not fits_broadcast(floors):
+        return rows
+    beaten = value.isNull() | (value < F.col("_floor"))
+    return join_lookup(rows, floors, keys, "left_anti", condition=beaten, nulls_match=True)
+
+
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.hours import hours, start_of_hour
 from viewcrest.functions.titles import decoded_title
-from viewcrest.operators.exclusion import listed_pages
+from viewcrest.operators.exclusion import listed_pages, only_listed, top_unlisted
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import names_page, unlisted_page_totals
 from viewcrest.plans.report import TOP_N, list_order
-from viewcrest.schemas import COUNT, LIST_KEY, PAGE_KEY, TIME, VIEW_COLUMNS
+from viewcrest.schemas import BY_LIST, BY_PAGE, COUNT, PAGE_KEY, TIME, VIEW_COLUMNS
 
 
 def initial_states(blacklist: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def listing_periods(blacklist: DataFrame, edits: DataFrame) -> DataFrame:
     states = initial_states(blacklist).unionByName(edit_states(edits))
     hourly = deciding_states(states.withColumn("listed_from", takes_effect), "listed_from")
 
-    in_order = Window.partitionBy(*PAGE_KEY).orderBy(F.asc_nulls_first("listed_from"))
+    in_order = Window.partitionBy(*BY_PAGE).orderBy(F.asc_nulls_first("listed_from"))
     turns = hourly.withColumn("before", F.lag("listed", default=False).over(in_order)).where(
         F.col("listed") != F.col("before")
     )
@@ -90,14 +90,15 @@ def report_as_of_hour(
     hour = F.col("view_hour")
     begun = F.col("listed_from").isNull() | (F.col("listed_from") <= hour)
     not_over = F.col("listed_until").isNull() | (hour < F.col("listed_until"))
-    allowed = join_lookup(
+    return top_unlisted(
         records.select(*VIEW_COLUMNS),
         listing_periods(blacklist, edits),
-        PAGE_KEY,
-        "left_anti",
-        condition=begun & not_over,
+        BY_LIST,
+        list_order(),
+        top_n,
+        applies=begun & not_over,
+        prune_by="count_views",
     )
-    return top_n_per_group(allowed, LIST_KEY, list_order(), top_n)
 
 
 def entry_impact(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -105,19 +106,16 @@ def entry_impact(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -
 
     Entries with nothing but zeros match no traffic.
     """
-    entries = blacklist.where(names_page()).groupBy(*PAGE_KEY).agg(F.count("*").alias("times_listed"))
-
-    def of_entries(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, blacklist.select(*PAGE_KEY), PAGE_KEY, "left_semi", salts=1)
-
-    removed = records.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("rows_removed"), total("count_views").alias("views_removed")
+    rows, row_count = records.select(*VIEW_COLUMNS), F.count("*")
+    entries = blacklist.where(names_page()).groupBy(*PAGE_KEY).agg(row_count.alias("times_listed"))
+    removed = rows.groupBy(*PAGE_KEY).agg(
+        row_count.alias("rows_removed"), total("count_views").alias("views_removed")
     )
-    unfiltered_top = top_n_per_group(records.select(*VIEW_COLUMNS), LIST_KEY, list_order(), top_n)
-    displaced = unfiltered_top.groupBy(*PAGE_KEY).agg(F.count("*").alias("top_rows_removed"))
+    unfiltered_top = top_n_per_group(rows, BY_LIST, list_order(), top_n, prune_by="count_views")
+    displaced = unfiltered_top.groupBy(*PAGE_KEY).agg(row_count.alias("top_rows_removed"))
     return (
-        entries.join(of_entries(removed), list(PAGE_KEY), "left")
-        .join(of_entries(displaced), list(PAGE_KEY), "left")
+        entries.join(only_listed(removed, blacklist, salts=1), list(PAGE_KEY), "left")
+        .join(only_listed(displaced, blacklist, salts=1), list(PAGE_KEY), "left")
         .fillna(0)
     )
 

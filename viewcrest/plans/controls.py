@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.hours import hours, seconds_between
-from viewcrest.operators.exclusion import flag_listed
+from viewcrest.operators.exclusion import flag_listed, top_unlisted
 from viewcrest.operators.histograms import cumulative_histogram, percentile_of
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import clock_hours
 from viewcrest.plans.records import is_late, latest_deliveries
-from viewcrest.plans.report import TOP_N, hourly_report
-from viewcrest.schemas import LIST_KEY, PAGE_VIEW, VIEW_COLUMNS
+from viewcrest.plans.report import TOP_N, hourly_report, list_order
+from viewcrest.schemas import BY_LIST, LIST_KEY, PAGE_VIEW, VIEW_COLUMNS
 
 # An hour is unusual if it has this many times more, or fewer, rows than is typical.
 UNUSUAL_FACTOR = 2
@@ -19,14 +19,14 @@ UNUSUAL_FACTOR = 2
 
 def stage_totals(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Per hour, the row count, views and first row of the stages `read`, `filtered` and `top`."""
-    listed = F.col("listed")
+    of_all_rows = _summary(F.lit(True))
     before_ranking = (
         flag_listed(records.select(*VIEW_COLUMNS), blacklist)
         .groupBy("view_hour")
-        .agg(_summary(F.lit(True)).alias("read"), _summary(~listed).alias("filtered"))
+        .agg(of_all_rows.alias("read"), _summary(~F.col("listed")).alias("filtered"))
     )
     ranked = hourly_report(records, blacklist, top_n).groupBy("view_hour")
-    stages = before_ranking.join(ranked.agg(_summary(F.lit(True)).alias("top")), "view_hour", "left")
+    stages = before_ranking.join(ranked.agg(of_all_rows.alias("top")), "view_hour", "left")
     return stages.unpivot("view_hour", ["read", "filtered", "top"], "stage", "summary").select(
         "view_hour",
         "stage",
@@ -59,8 +59,8 @@ def restatement_changes(records: DataFrame, restated: DataFrame) -> DataFrame:
 
     Both sides are summed per page in one aggregation, which takes the place of a full outer join.
     """
-    restated_hours = restated.select("view_hour").distinct()
-    replaced = join_lookup(records.select(*VIEW_COLUMNS), restated_hours, ["view_hour"], "left_semi")
+    delivered = restated.select("view_hour").distinct()
+    replaced = join_lookup(records.select(*VIEW_COLUMNS), delivered, ["view_hour"], "left_semi")
     sides = replaced.withColumn("is_new", F.lit(False)).unionByName(
         latest_deliveries(restated).withColumn("is_new", F.lit(True))
     )
@@ -102,6 +102,26 @@ def arrival_delays(records: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Per reported hour, when its report stopped changing and what the scheduled run lacks of it.
+
+    A late record matters only if it wins a place. `late_places` counts those that do, `late_lists`
+    the lists they are in, and `settled_after` the seconds from the hour's end to the last of all
+    winners' arrivals.
+    """
+    order = list_order("arrived_at")
+    final = top_unlisted(records, blacklist, BY_LIST, order, top_n, prune_by="count_views")
+    lists = final.groupBy(*BY_LIST).agg(
+        F.count_if(is_late()).alias("late_places"), F.max("arrived_at").alias("settled_at")
+    )
+    return lists.groupBy("view_hour").agg(
+        F.count("*").alias("list_count"),
+        F.count_if(F.col("late_places") > 0).alias("late_lists"),
+        F.sum("late_places").alias("late_places"),
+        seconds_between(F.col("view_hour") + hours(1), F.max("settled_at")).alias("settled_after"),
+    )
+
+
 def hour_volumes(records: DataFrame, factor: int = UNUSUAL_FACTOR) -> DataFrame:
     """Each clock hour's number of rows against the median of the same hour on all days."""
     per_domain = records.groupBy(*LIST_KEY).agg(F.count("*").alias("rows"))

@@ -1,12 +1,14 @@
 """Checks on listings of the source's files and of the output buckets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.hours import hours, seconds_between
 from viewcrest.functions.locations import REPORT_PREFIX, dump_folder, dump_hour, split_output_key
+from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import clock_hours
+from viewcrest.plans.records import hour_text
 from viewcrest.storage import SUCCESS_MARKER
 
 
@@ -14,7 +16,8 @@ def published_dumps(source_files: DataFrame) -> DataFrame:
     """The dumps in the source's log, with their `view_hour` and whether they are `in_place`."""
     hour = F.col("view_hour")
     dumps = source_files.withColumn("view_hour", dump_hour(F.col("file_name")))
-    return dumps.where(hour.isNotNull()).withColumn("in_place", F.col("folder") == dump_folder(hour))
+    in_place = F.col("folder") == dump_folder(hour)
+    return dumps.where(hour.isNotNull()).withColumn("in_place", in_place)
 
 
 def source_coverage(source_files: DataFrame) -> DataFrame:
@@ -45,8 +48,7 @@ def hour_objects(listing: DataFrame, prefix: str = REPORT_PREFIX) -> DataFrame:
 
 def folder_states(listing: DataFrame, prefix: str = REPORT_PREFIX) -> DataFrame:
     """The state of every hour folder. Runs skip existing folders, so broken ones must be found."""
-    name = F.col("name")
-    is_data = name.endswith(".csv.gz") & ~name.contains("/")
+    name, is_data = F.col("name"), _is_data_file()
     folders = (
         hour_objects(listing, prefix)
         .groupBy("bucket_name", "datetime")
@@ -67,3 +69,30 @@ def folder_states(listing: DataFrame, prefix: str = REPORT_PREFIX) -> DataFrame:
     return folders.select(
         "bucket_name", "datetime", status, "data_files", "data_bytes", "has_leftovers"
     )
+
+
+def outdated_folders(
+    listing: DataFrame, source_files: DataFrame, prefix: str = REPORT_PREFIX
+) -> DataFrame:
+    """The hour folders whose newest data file is older than the last publication of their dump.
+
+    Runs skip such a folder, so it keeps showing input that the source has since replaced.
+    """
+    written = (
+        hour_objects(listing, prefix)
+        .where(_is_data_file())
+        .groupBy("bucket_name", "datetime")
+        .agg(F.max("modified_at").alias("written_at"))
+    )
+    published = (
+        published_dumps(source_files)
+        .where("in_place")
+        .groupBy(hour_text())
+        .agg(F.max("published_at").alias("published_at"))
+    )
+    outdated = F.col("written_at") < F.col("published_at")
+    return join_lookup(written, published, ["datetime"], "inner", condition=outdated)
+
+
+def _is_data_file() -> Column:
+    return F.col("name").endswith(".csv.gz") & ~F.col("name").contains("/")

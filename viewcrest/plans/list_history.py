@@ -12,7 +12,7 @@ from viewcrest.operators.exclusion import flag_listed
 from viewcrest.plans.rankings import daily_lists, most_viewed
 from viewcrest.plans.records import page_totals, view_day
 from viewcrest.plans.report import TOP_N, hourly_report, page_places
-from viewcrest.schemas import LIST_KEY, PAGE_KEY
+from viewcrest.schemas import BY_PAGE, LIST_KEY, PAGE_KEY
 
 
 def movements(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -46,7 +46,7 @@ def _beside_previous_hour(rows: DataFrame, value: str) -> DataFrame:
 
 def streaks(report: DataFrame) -> DataFrame:
     """For each page ever listed: its hours, its best place and its longest unbroken run."""
-    in_order = Window.partitionBy(*PAGE_KEY).orderBy("view_hour")
+    in_order = Window.partitionBy(*BY_PAGE).orderBy("view_hour")
     runs = (
         page_places(report)
         .withColumn("run", hour_number(F.col("view_hour")) - F.row_number().over(in_order))
@@ -82,10 +82,9 @@ def coverage(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> Da
         F.when(F.col("place") == top_n, count).alias("cutoff_views"),
     )
     sums = ["all_views", "blacklisted_views", "listed_views"]
-    lists = (
-        traffic.unionByName(kept, allowMissingColumns=True)
-        .groupBy(*LIST_KEY)
-        .agg(*[total(name).alias(name) for name in sums], F.max("cutoff_views").alias("cutoff_views"))
+    both = traffic.unionByName(kept, allowMissingColumns=True)
+    lists = both.groupBy(*LIST_KEY).agg(
+        *[total(name).alias(name) for name in sums], F.max("cutoff_views").alias("cutoff_views")
     )
     share = F.try_divide("listed_views", F.col("all_views") - F.col("blacklisted_views"))
     return lists.select(*LIST_KEY, *sums, share.alias("listed_share"), "cutoff_views")

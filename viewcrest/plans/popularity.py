@@ -57,7 +57,8 @@ def power_law_fit(
     Domains with too few pages, or whose pages all have the same total, are left out.
     """
     frequency, pages = F.col("frequency"), F.col("group_size")
-    fittable = _totals_histogram(records, blacklist).where((pages >= min_pages) & (frequency < pages))
+    histogram = _totals_histogram(records, blacklist)
+    fittable = histogram.where((pages >= min_pages) & (frequency < pages))
     best_rank = pages - F.col("at_most") + 1
     ranked = expand_range(fittable, best_rank, best_rank + frequency, "rank")
     points = ranked.select("domain_code", F.ln("views").alias("y"), F.ln("rank").alias("x"))
@@ -70,7 +71,7 @@ def power_law_fit(
 
 
 def title_overlap(records: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """For each two domains that share a viewed title: how many they share, and the Jaccard index."""
+    """For each two domains that share viewed titles: how many, and their Jaccard index."""
     overlaps = set_overlaps(unlisted_page_totals(records, blacklist), "domain_code", "page_title")
     return overlaps.toDF("domain_a", "domain_b", "shared_titles", "jaccard")
 

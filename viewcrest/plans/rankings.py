@@ -14,7 +14,8 @@ from viewcrest.functions.titles import decoded_title
 from viewcrest.operators.exclusion import exclude_listed, listed_pages, top_unlisted
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import first_hour, last_hour
-from viewcrest.operators.ranking import top_n_per_group
+from viewcrest.operators.ranking import contenders, top_n_per_group
+from viewcrest.operators.sizes import worth_pruning
 from viewcrest.plans.records import (
     counted,
     daily_page_totals,
@@ -23,7 +24,7 @@ from viewcrest.plans.records import (
     view_day,
 )
 from viewcrest.plans.report import TOP_N
-from viewcrest.schemas import PAGE_KEY
+from viewcrest.schemas import BY_LIST, BY_PAGE, PAGE_KEY
 from viewcrest.storage import materialize
 
 
@@ -34,22 +35,27 @@ def most_viewed(totals: DataFrame, *keys: str, top_n: int = TOP_N) -> DataFrame:
 
 def daily_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each domain's most viewed pages of each day, with the hours in which they were viewed."""
-    totals = daily_page_totals(records)
-    keys = ["view_day", "domain_code"]
-    top = top_unlisted(totals, blacklist, keys, [F.desc("views"), F.asc("page_title")], top_n)
-    return top.select(*keys, "place", "page_title", "views", "active_hours")
+    keys, order = ["domain_code", "view_day"], [F.desc("views"), F.asc("page_title")]
+    top = top_unlisted(daily_page_totals(records), blacklist, keys, order, top_n)
+    return top.select("view_day", "domain_code", "place", "page_title", "views", "active_hours")
 
 
 def sliding_lists(
     records: DataFrame, blacklist: DataFrame, span_hours: int = HOURS_PER_DAY, top_n: int = TOP_N
 ) -> DataFrame:
-    """At every clock hour, each domain's most viewed pages of the `span_hours` that end with it."""
+    """At every clock hour, each domain's most viewed pages of the `span_hours` that end with it.
+
+    A page's total changes only when one of its hours enters or leaves the span, so it is a running
+    sum over those events, repeated for the hours between them.
+    """
     hourly = unlisted_page_totals(records, blacklist, "view_hour")
+    if worth_pruning(records):
+        hourly = _of_possible_leaders(materialize(hourly, "page-hours"), span_hours, top_n)
     hour, views = hour_number(F.col("view_hour")), F.col("views")
     enters = F.struct(hour.alias("hour"), views.alias("change"))
     leaves = F.struct((hour + span_hours).alias("hour"), (-views).alias("change"))
     changes = hourly.select(*PAGE_KEY, F.inline(F.array(enters, leaves)))
-    in_order = Window.partitionBy(*PAGE_KEY).orderBy("hour")
+    in_order = Window.partitionBy(*BY_PAGE).orderBy("hour")
     steady = changes.select(
         *PAGE_KEY,
         "hour",
@@ -59,9 +65,20 @@ def sliding_lists(
     totals = steady.where((views > 0) & (F.col("hour") <= F.col("through"))).select(
         *PAGE_KEY, "views", F.explode(F.sequence("hour", "through")).alias("hour")
     )
-    return most_viewed(totals, "hour", "domain_code", top_n=top_n).select(
-        numbered_hour(F.col("hour")).alias("last_hour"), "domain_code", "place", "page_title", "views"
-    )
+    top = most_viewed(totals, "hour", "domain_code", top_n=top_n)
+    span_end = numbered_hour(F.col("hour")).alias("last_hour")
+    return top.select(span_end, "domain_code", "place", "page_title", "views")
+
+
+def _of_possible_leaders(hourly: DataFrame, span_hours: int, top_n: int) -> DataFrame:
+    """The hourly totals of those pages that can make the list of some span.
+
+    Suppose that in each of a page's hours, `top_n` other pages have over `span_hours` times its
+    views. Then those of its best hour in any span outdo, in that hour alone, its total for it.
+    """
+    pages = contenders(hourly, BY_LIST, "views", top_n, slack=span_hours).select(*PAGE_KEY)
+    possible = materialize(pages.distinct(), "possible-leaders")
+    return join_lookup(hourly, possible, PAGE_KEY, "left_semi", salts=1)
 
 
 def site_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -75,7 +92,7 @@ def site_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) ->
             total("count_views", is_mobile(code)).alias("mobile_views"),
         )
     )
-    top = most_viewed(totals, "view_hour", "site", top_n=top_n)
+    top = most_viewed(totals, "site", "view_hour", top_n=top_n)
     return top.select("view_hour", "site", "place", "page_title", "views", "mobile_views")
 
 
@@ -117,13 +134,13 @@ def readable_title_lists(records: DataFrame, blacklist: DataFrame, top_n: int =
 def growth_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each domain's pages that gained the most views since the day before."""
     day = F.col("view_day")
-    day_before = Window.partitionBy(*PAGE_KEY).orderBy(F.unix_date(day)).rangeBetween(-1, -1)
+    day_before = Window.partitionBy(*BY_PAGE).orderBy(F.unix_date(day)).rangeBetween(-1, -1)
     gains = (
         unlisted_page_totals(records, blacklist, view_day())
         .withColumn("previous_views", F.coalesce(F.sum("views").over(day_before), F.lit(0)))
         .withColumn("gain", F.col("views") - F.col("previous_views"))
         .where((F.col("gain") > 0) & (day > day_of(first_hour(records))))
     )
-    keys = ["view_day", "domain_code"]
-    top = top_n_per_group(gains, keys, [F.desc("gain"), F.asc("page_title")], top_n)
-    return top.select(*keys, "place", "page_title", "views", "previous_views", "gain")
+    order = [F.desc("gain"), F.asc("page_title")]
+    top = top_n_per_group(gains, ["domain_code", "view_day"], order, top_n)
+    return top.select(day, "domain_code", "place", "page_title", "views", "previous_views", "gain")

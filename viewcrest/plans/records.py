@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
-from viewcrest.functions.hours import HOURS_PER_DAY, day_of, hours
+from viewcrest.functions.hours import HOURS_PER_DAY, day_of, hour_key, hours
 from viewcrest.operators.exclusion import exclude_listed
 from viewcrest.operators.joins import join_lookup
 from viewcrest.schemas import LIST_KEY, PAGE_KEY, VIEW_COLUMNS
@@ -41,8 +41,16 @@ def view_day() -> Column:
     return day_of(F.col("view_hour")).alias("view_day")
 
 
+def hour_text() -> Column:
+    """A record's hour as the `datetime` that reports are stored under."""
+    return hour_key(F.col("view_hour")).alias("datetime")
+
+
 def page_bucket() -> Column:
-    """The partition of a page in tables that have no time to be partitioned by."""
+    """The partition of a page in tables that have no time to be partitioned by.
+
+    Spark shuffles by the same hash, so a task that has just grouped by page holds few buckets.
+    """
     return F.pmod(F.hash(*PAGE_KEY), F.lit(PAGE_BUCKETS)).alias("bucket")
 
 
@@ -64,7 +72,7 @@ def page_totals(records: DataFrame, *periods: Column | str) -> DataFrame:
 
 
 def daily_page_totals(records: DataFrame) -> DataFrame:
-    """The `views` of each page on each `view_day`, and the number of `active_hours` they fell in."""
+    """The `views` of each page on each `view_day`, and in how many `active_hours` they fell."""
     # One bit per hour of the day counts distinct hours without a second shuffle.
     active_hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(view_hour))")))
     return (

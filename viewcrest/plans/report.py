@@ -5,16 +5,13 @@ form one list, and rows without a count come last. Ties go to the title that sor
 makes the report independent of the order of its input.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcrest.functions.hours import hour_key
 from viewcrest.operators.exclusion import top_unlisted
 from viewcrest.operators.ranking import top_n_per_group
-from viewcrest.plans.records import names_page
-from viewcrest.schemas import LIST_KEY, PAGE_KEY, PAGE_VIEW, VIEW_COLUMNS
+from viewcrest.plans.records import hour_text, names_page
+from viewcrest.schemas import BY_LIST, PAGE_KEY, PAGE_VIEW, VIEW_COLUMNS
 
 TOP_N = 25
 
@@ -50,20 +47,21 @@ def file_order() -> list[Column]:
 
 
 def hourly_report(
-    records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N, tie_breakers: Sequence[str] = ()
+    records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N, *, single_pass: bool = False
 ) -> DataFrame:
     """The report rows of all hours in `records`, with their `place`.
 
-    Columns named in `tie_breakers` are kept, and decide between otherwise equal rows.
+    A large table is read twice, which spares most rows the sort. Ask for a `single_pass` if the
+    records are costly to produce, as those parsed from compressed text are.
     """
-    rows = records.select(*VIEW_COLUMNS, *tie_breakers)
-    return top_unlisted(rows, blacklist, LIST_KEY, list_order(*tie_breakers), top_n)
+    rows, prune_by = records.select(*VIEW_COLUMNS), None if single_pass else "count_views"
+    return top_unlisted(rows, blacklist, BY_LIST, list_order(), top_n, prune_by=prune_by)
 
 
 def summed_hourly_report(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """A variant of the report that adds up the rows of a page and hour before ranking."""
     summed = records.groupBy("view_hour", *PAGE_KEY).agg(F.sum("count_views").alias("count_views"))
-    return hourly_report(summed, blacklist, top_n)
+    return hourly_report(summed, blacklist, top_n, single_pass=True)
 
 
 def report_statement(
@@ -75,7 +73,7 @@ def report_statement(
 
 def as_stored(report: DataFrame) -> DataFrame:
     """Report rows as they are stored: keyed by the text `datetime`, and without their place."""
-    return report.select(hour_key(F.col("view_hour")).alias("datetime"), *PAGE_VIEW.names)
+    return report.select(hour_text(), *PAGE_VIEW.names)
 
 
 def page_places(report: DataFrame) -> DataFrame:
@@ -86,5 +84,6 @@ def page_places(report: DataFrame) -> DataFrame:
 
 def record_counts(records: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each domain's highest hourly counts of all time, with no blacklist."""
-    top = top_n_per_group(records, ["domain_code"], list_order("view_hour"), top_n)
+    rows, order = records.select(*VIEW_COLUMNS), list_order("view_hour")
+    top = top_n_per_group(rows, ["domain_code"], order, top_n, prune_by="count_views")
     return top.select("domain_code", "place", "page_title", "view_hour", "count_views")

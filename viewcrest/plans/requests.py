@@ -1,14 +1,15 @@
 """Submitted report runs as a table: their validity, their hours and the work still open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcrest.functions.hours import hour_key, hour_number, hours, parse_hour_key, start_of_hour
 from viewcrest.functions.locations import dump_file_name, dump_folder, is_bucket_name
 from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import expand_hours
 from viewcrest.plans.inventory import hour_objects, published_dumps
-from viewcrest.plans.records import REPORT_DELAY_HOURS
+from viewcrest.plans.records import REPORT_DELAY_HOURS, hour_text
 
 
 def with_bounds(requests: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def request_hours(requests: DataFrame) -> DataFrame:
     return expand_hours(ranges, "start_hour", "end_hour").select(
         "request_id",
         hour,
-        hour_key(hour).alias("datetime"),
+        hour_text(),
         dump_folder(hour).alias("source_folder"),
         dump_file_name(hour).alias("source_file"),
     )
@@ -63,22 +64,52 @@ def request_hours(requests: DataFrame) -> DataFrame:
 
 def open_hours(requests: DataFrame, listing: DataFrame, source_files: DataFrame) -> DataFrame:
     """The requested hours that have no folder in their bucket, and whether their dump is out."""
-    ranges = (
-        with_bounds(requests.where(F.col("bucket_name").isNotNull()))
-        .groupBy("bucket_name", "start_hour", "end_hour")
-        .agg(F.count("*").alias("requests"))
-    )
-    asked = (
-        expand_hours(ranges, "start_hour", "end_hour")
-        .groupBy("bucket_name", hour_key(F.col("view_hour")).alias("datetime"))
-        .agg(F.sum("requests").alias("request_count"))
-    )
     done = hour_objects(listing).select("bucket_name", "datetime").distinct()
     ready = (
         published_dumps(source_files)
         .where("in_place")
-        .select(hour_key(F.col("view_hour")).alias("datetime"), F.lit(True).alias("source_ready"))
+        .select(hour_text(), F.lit(True).alias("source_ready"))
         .distinct()
     )
-    pending = join_lookup(asked.join(done, done.columns, "left_anti"), ready, ["datetime"], "left")
+    undone = _demand(requests).join(done, done.columns, "left_anti")
+    pending = join_lookup(undone, ready, ["datetime"], "left")
     return pending.withColumn("source_ready", F.col("source_ready").isNotNull())
+
+
+def runs_to_submit(pending: DataFrame) -> DataFrame:
+    """The fewest ranges per bucket that cover exactly those `open_hours` whose dump is out.
+
+    `start_date` and `end_date` are in the form that a run takes them.
+    """
+    hour = parse_hour_key(F.col("datetime"))
+    ready = pending.where("source_ready").withColumns({"first_hour": hour, "last_hour": hour})
+    return merge_periods(ready, ["bucket_name"], 1, F.count("*").alias("hour_count")).select(
+        "bucket_name",
+        hour_key(F.col("first_hour")).alias("start_date"),
+        hour_key(F.col("last_hour") + hours(1)).alias("end_date"),
+        "hour_count",
+    )
+
+
+def _demand(requests: DataFrame) -> DataFrame:
+    """The `request_count` of every `datetime` that is asked for in a bucket.
+
+    The count changes only where a range starts or ends, so it is a running sum over those hours.
+    An hour is thus written out once per bucket, however many requests overlap in it.
+    """
+    start, end = F.col("start_hour"), F.col("end_hour")
+    opens = F.struct(start.alias("since"), F.lit(1).alias("change"))
+    closes = F.struct(end.alias("since"), F.lit(-1).alias("change"))
+    in_order = Window.partitionBy("bucket_name").orderBy("since")
+    stretches = (
+        with_bounds(requests)
+        .select("bucket_name", F.inline(F.when(start < end, F.array(opens, closes))))
+        .where(F.col("bucket_name").isNotNull())
+        .groupBy("bucket_name", "since")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("request_count", F.sum("change").over(in_order))
+        .withColumn("until", F.lead("since").over(in_order))
+        .where(F.col("request_count") > 0)
+    )
+    asked = expand_hours(stretches, "since", "until")
+    return asked.select("bucket_name", hour_text(), "request_count")

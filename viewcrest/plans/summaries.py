@@ -12,7 +12,6 @@ from viewcrest.operators.histograms import cumulative_histogram, percentile_of
 from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import counted, is_invalid, names_page, view_day
 from viewcrest.schemas import PAGE_KEY
-from viewcrest.storage import materialize
 
 # 2^14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -51,9 +50,8 @@ def heavy_pages(records: DataFrame, blacklist: DataFrame, share: float = HEAVY_S
     views, and never high.
     """
     allowed = exclude_listed(counted(records), blacklist)
-    summary = materialize(
-        weight_summary(allowed, *PAGE_KEY, "count_views", counters=ceil(4 / share)), "heavy-pages"
-    ).withColumnRenamed("count_views", "estimated_views")
+    counters = weight_summary(allowed, *PAGE_KEY, "count_views", counters=ceil(4 / share))
+    summary = counters.withColumnRenamed("count_views", "estimated_views")
     estimate = F.col("estimated_views")
     domains = summary.groupBy("domain_code").agg(F.sum(estimate).alias("domain_views"))
     # No more pages than this can each hold half of `share`.

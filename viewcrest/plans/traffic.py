@@ -10,14 +10,14 @@ from viewcrest.functions.titles import namespace_of
 from viewcrest.operators.exclusion import flag_listed
 from viewcrest.operators.ranges import fill_hours, first_hour, last_hour
 from viewcrest.plans.records import counted, page_totals, unlisted_page_totals, view_day
-from viewcrest.schemas import PAGE_KEY
+from viewcrest.schemas import BY_PAGE, PAGE_KEY
 
 SPIKE_MIN_VIEWS = 50
 SPIKE_FACTOR = 5
 
 
 def domain_series(records: DataFrame) -> DataFrame:
-    """Each domain's views and pages for every clock hour, beside the day before and the last day."""
+    """Each domain's views and pages in every clock hour, beside the day before and the last day."""
     per_hour = (
         page_totals(records, "view_hour")
         .groupBy("domain_code", "view_hour")
@@ -36,7 +36,9 @@ def domain_series(records: DataFrame) -> DataFrame:
 def daily_subtotals(records: DataFrame) -> DataFrame:
     """Each day's views and distinct titles by language, project and access, with subtotals.
 
-    `depth` tells how many of the three a row is split by.
+    `depth` tells how many of the three a row is split by. A distinct count per subtotal would
+    shuffle every page four times. Instead a title's pages of one day, at most one per domain, are
+    put in order, and each counts the title for the groups that it is the first to bring it to.
     """
     code = F.col("domain_code")
     levels = {
@@ -46,18 +48,25 @@ def daily_subtotals(records: DataFrame) -> DataFrame:
     }
     names = list(levels)
     groupings = [["view_day", *names[:depth]] for depth in range(len(names) + 1)]
-    depth = len(names) - sum(F.grouping(name).cast("int") for name in names)
+    in_order = Window.partitionBy("page_title", "view_day").orderBy(*names)
+    first_difference = [
+        F.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+        for depth, name in enumerate(groupings[-1])
+    ]
+    titles = [F.count_if(F.col("new_from") <= depth) for depth in range(len(groupings))]
     subtotals = (
         page_totals(records, view_day())
         .withColumns(levels)
+        .withColumn("new_from", F.coalesce(*first_difference))
         .groupingSets(groupings, "view_day", *names)
         .agg(
-            depth.alias("depth"),
+            (len(names) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("views").alias("views"),
-            F.count_distinct("page_title").alias("title_count"),
+            F.array(*titles).alias("titles"),
         )
     )
-    return subtotals.select("view_day", "depth", *names, "views", "title_count")
+    title_count = F.get("titles", F.col("depth")).alias("title_count")
+    return subtotals.select("view_day", "depth", *names, "views", title_count)
 
 
 def views_by_hour_of_day() -> Column:
@@ -93,7 +102,7 @@ def spikes(
     The first day has no full day before it and reports nothing.
     """
     hour, views = F.col("view_hour"), F.col("views")
-    in_order = Window.partitionBy(*PAGE_KEY).orderBy(hour_number(hour))
+    in_order = Window.partitionBy(*BY_PAGE).orderBy(hour_number(hour))
 
     def views_until(hours_ago: int) -> Column:
         frame = in_order.rangeBetween(Window.unboundedPreceding, -hours_ago)

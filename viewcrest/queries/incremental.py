@@ -1,11 +1,8 @@
 """Stored tables built up one day of arrivals at a time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from viewcrest.jobs.daily_merges import (
-    catch_up,
     keyless_records_table,
     latest_records_table,
     merge_latest_records,
@@ -23,7 +20,7 @@ def report_merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after each day's arrivals, late ones included, have been merged in."""
     records, blacklist = views_and_blacklist(spark, data_dir)
     table = running_report_table(spark, new_location(spark, "running-report"))
-    catch_up(table, records, partial(merge_report_rows, blacklist=blacklist))
+    merge_report_rows(table, records, blacklist=blacklist)
     return table.read().drop("datetime")
 
 
@@ -37,7 +34,7 @@ QUALIFY 25 >= row_number() OVER (
 def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored all-time totals of each page after each day's arrivals have been added."""
     table = page_totals_table(spark, new_location(spark, "page-totals"))
-    catch_up(table, read_table(spark, data_dir, "page_views"), merge_page_totals)
+    merge_page_totals(table, read_table(spark, data_dir, "page_views"))
     return table.read().drop("bucket")
 
 
@@ -53,8 +50,7 @@ def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each page and hour after each day's arrivals have been upserted."""
     table = latest_records_table(spark, new_location(spark, "latest-records"))
     quarantine = keyless_records_table(spark, new_location(spark, "keyless-records"))
-    records = read_table(spark, data_dir, "page_views")
-    catch_up(table, records, partial(merge_latest_records, quarantine=quarantine))
+    merge_latest_records(table, read_table(spark, data_dir, "page_views"), quarantine=quarantine)
     return table.read().drop("view_day")
 
 

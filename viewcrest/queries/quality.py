@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewcrest.plans.controls import arrival_delays, hour_volumes, restatement_changes, stage_totals
+from viewcrest.plans.controls import (
+    arrival_delays,
+    hour_volumes,
+    restatement_changes,
+    settling_times,
+    stage_totals,
+)
 from viewcrest.plans.line_quality import invalid_line_shares
 from viewcrest.queries.shared_sql import CLOCK, DUMP_LINES, LIST_ORDER, NEWEST_DELIVERIES, REPORT
 from viewcrest.sources.tables import read_table, read_tables, views_and_blacklist
@@ -76,7 +82,8 @@ SELECT view_hour, domain_code,
        count(*) - count(old_sum) AS pages_added, count(*) - count(new_sum) AS pages_dropped,
        count(*) FILTER (old_sum <> new_sum) AS pages_changed,
        count(*) FILTER (old_sum = new_sum) AS pages_same,
-       coalesce(sum(old_sum), 0)::BIGINT AS old_views, coalesce(sum(new_sum), 0)::BIGINT AS new_views
+       coalesce(sum(old_sum), 0)::BIGINT AS old_views,
+       coalesce(sum(new_sum), 0)::BIGINT AS new_views
 FROM earlier FULL JOIN later USING (view_hour, domain_code, page_title) GROUP BY ALL
 """
 
@@ -100,6 +107,27 @@ FROM hours
 """
 
 
+def report_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hour's report became final, and how many of its places the usual run gets wrong."""
+    return settling_times(*views_and_blacklist(spark, data_dir))
+
+
+REPORT_SETTLING_TIMES_SQL = f"""
+WITH winners AS (
+    SELECT *, arrived_at > view_hour + INTERVAL 24 HOUR AS late
+    FROM page_views ANTI JOIN blacklist USING (domain_code, page_title)
+    QUALIFY 25 >= row_number() OVER (
+        PARTITION BY view_hour, domain_code ORDER BY {LIST_ORDER}, arrived_at)
+)
+SELECT view_hour, count(DISTINCT [domain_code]) AS list_count,
+       count(DISTINCT [domain_code]) FILTER (late) AS late_lists,
+       count(*) FILTER (late) AS late_places,
+       floor((epoch_us(max(arrived_at)) - epoch_us(view_hour)) / 1e6)::BIGINT - 3600
+           AS settled_after
+FROM winners GROUP BY view_hour
+"""
+
+
 def unusual_hour_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clock hour as missing, low, high or normal for its time of day."""
     return hour_volumes(read_table(spark, data_dir, "page_views"))

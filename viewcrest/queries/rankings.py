@@ -71,7 +71,9 @@ def global_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GLOBAL_TOP_TITLES_SQL = f"""
 WITH {ALLOWED},
-pages AS (SELECT view_hour, page_title, domain_code, sum(count_views) AS n FROM allowed GROUP BY ALL)
+pages AS (
+    SELECT view_hour, page_title, domain_code, sum(count_views) AS n FROM allowed GROUP BY ALL
+)
 SELECT view_hour,
        row_number() OVER (PARTITION BY view_hour ORDER BY sum(n) DESC, page_title)::INT AS place,
        page_title, sum(n)::BIGINT AS views, count(*) AS domain_count,
@@ -118,7 +120,8 @@ def rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_MOVEMENTS_SQL = f"""
 WITH {PLACES},
 earlier AS (
-    SELECT view_hour + INTERVAL 1 HOUR AS view_hour, domain_code, page_title, place AS previous_place
+    SELECT view_hour + INTERVAL 1 HOUR AS view_hour, domain_code, page_title,
+           place AS previous_place
     FROM places
 )
 SELECT view_hour, domain_code, page_title, place, previous_place,
@@ -174,7 +177,8 @@ SELECT t.view_hour, t.domain_code, all_views, blacklisted_views,
        listed_views / nullif(all_views - blacklisted_views, 0) AS listed_share,
        max(count_views) FILTER (place = 25) AS cutoff_views
 FROM traffic AS t
-LEFT JOIN report AS r ON r.view_hour = t.view_hour AND r.domain_code IS NOT DISTINCT FROM t.domain_code
+LEFT JOIN report AS r
+  ON r.view_hour = t.view_hour AND r.domain_code IS NOT DISTINCT FROM t.domain_code
 GROUP BY t.view_hour, t.domain_code, all_views, blacklisted_views
 """
 

@@ -1,5 +1,7 @@
 """The hourly report over the table of records: its steps, its stored forms and its corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from viewcrest.queries.shared_sql import (
     report_of,
 )
 from viewcrest.schemas import HOURLY_VIEW, LIST_KEY, VIEW_COLUMNS
+from viewcrest.session import run_together
 from viewcrest.sinks.delimited import write_delimited
 from viewcrest.sinks.table import PartitionedTable
 from viewcrest.sources.delimited import read_delimited
@@ -153,8 +156,10 @@ SELECT {HOUR_KEY} AS datetime, domain_code, page_title, count_views FROM report
 def report_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would change in the report if a page's rows of one hour were summed before ranking."""
     staging = report_table(spark, new_location(spark, "staging-report"))
-    staging.replace(as_stored(summed_hourly_report(*views_and_blacklist(spark, data_dir))))
-    differences = compare_versions(_stored_report(spark, data_dir), staging)
+    summed = as_stored(summed_hourly_report(*views_and_blacklist(spark, data_dir)))
+    jobs = [partial(_stored_report, spark, data_dir), partial(staging.replace, summed)]
+    production, _ = run_together(spark, jobs)
+    differences = compare_versions(production, staging)
     timed = differences.withColumn("datetime", parse_hour_key(F.col("datetime")))
     return timed.withColumnRenamed("datetime", "view_hour")
 
@@ -177,7 +182,8 @@ def sorted_views_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records as read back from sorted, tab-separated gzip files with a header."""
     location, options = new_location(spark, "export"), {"sep": "\t", "header": True}
     records = read_table(spark, data_dir, "page_views").select(*VIEW_COLUMNS)
-    write_delimited(records, location, shuffle_partitions(spark), order=file_order(), options=options)
+    file_count = shuffle_partitions(spark)
+    write_delimited(records, location, file_count, order=file_order(), options=options)
     return read_delimited(spark, location, HOURLY_VIEW, options)
 
 

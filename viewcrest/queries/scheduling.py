@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewcrest.plans.inventory import folder_states, source_coverage
-from viewcrest.plans.requests import open_hours, request_hours, validate_requests
+from viewcrest.plans.inventory import folder_states, outdated_folders, source_coverage
+from viewcrest.plans.requests import open_hours, request_hours, runs_to_submit, validate_requests
 from viewcrest.queries.shared_sql import DUMP_END, HOUR_KEY, exact_hour
 from viewcrest.sources.tables import read_table, read_tables
 
@@ -89,6 +89,23 @@ GROUP BY bucket_name, datetime
 """
 
 
+def backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest runs per bucket that would write all pending hours whose input is there."""
+    return runs_to_submit(pending_hours(spark, data_dir))
+
+
+BACKFILL_RANGES_SQL = f"""
+WITH ready AS (
+    SELECT bucket_name, strptime(datetime, '%Y-%m-%d-%H') AS view_hour,
+           row_number() OVER (PARTITION BY bucket_name ORDER BY datetime) AS position
+    FROM ({PENDING_HOURS_SQL}) WHERE source_ready
+)
+SELECT bucket_name, min({HOUR_KEY}) AS start_date,
+       strftime(max(view_hour) + INTERVAL 1 HOUR, '%Y-%m-%d-%H') AS end_date, count(*) AS hour_count
+FROM ready GROUP BY bucket_name, view_hour - to_hours(position)
+"""
+
+
 def source_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour, whether its dump is in place, misfiled or missing, and how late it came."""
     return source_coverage(read_table(spark, data_dir, "source_files"))
@@ -135,3 +152,21 @@ SELECT bucket_name, datetime,
 FROM objects WHERE {exact_hour("datetime")} IS NOT NULL
 GROUP BY bucket_name, datetime
 """
+
+
+def outdated_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour folders to overwrite because their dump was published after they were written."""
+    return outdated_folders(*read_tables(spark, data_dir, "output_listing", "source_files"))
+
+
+OUTDATED_REPORT_HOURS_SQL = f"""
+WITH files AS (
+    SELECT published_at, {DUMP_END} AS hour_end, hour_end - INTERVAL 1 HOUR AS view_hour
+    FROM source_files WHERE folder = strftime(hour_end, '%Y/%Y-%m')
+)
+SELECT bucket_name, {HOUR_KEY} AS datetime, max(modified_at) AS written_at,
+       max(files.published_at) AS published_at
+FROM output_listing JOIN files ON left(object_key, 33) = 'pageviews/datetime=' || {HOUR_KEY} || '/'
+WHERE ends_with(object_key, '.csv.gz') AND NOT contains(object_key[34:], '/')
+GROUP BY bucket_name, view_hour HAVING max(modified_at) < max(files.published_at)
+"""

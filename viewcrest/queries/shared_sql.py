@@ -47,7 +47,8 @@ def report_of(records: str, blacklist: str = "blacklist", name: str = "report")
     """The expression `name` that holds the hourly report of a table, with each row's place."""
     return f"""{name} AS (
     SELECT view_hour, domain_code, page_title, count_views,
-           row_number() OVER (PARTITION BY view_hour, domain_code ORDER BY {LIST_ORDER})::INT AS place
+           row_number() OVER (PARTITION BY view_hour, domain_code ORDER BY {LIST_ORDER})::INT
+               AS place
     FROM {records} ANTI JOIN {blacklist} USING (domain_code, page_title)
     QUALIFY place <= 25
 )"""
@@ -56,7 +57,8 @@ def report_of(records: str, blacklist: str = "blacklist", name: str = "report")
 def exact_hour(text: str, layout: str = "%Y-%m-%d-%H") -> str:
     """The time that `text` spells in exactly the given layout, or null."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN strftime({parsed}, '{layout}') = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    exact = f"strftime({parsed}, '{layout}') = {text} AND year({parsed}) > 0"
+    return f"CASE WHEN {exact} THEN {parsed} END"
 
 
 REPORT = report_of("page_views")

@@ -128,7 +128,8 @@ WITH {PAGE_TOTALS},
 ranked AS (
     SELECT domain_code, views::HUGEINT AS x,
            row_number() OVER (PARTITION BY domain_code ORDER BY views, page_title) AS i,
-           sum(views) OVER (PARTITION BY domain_code ORDER BY views DESC, page_title DESC) AS reached,
+           sum(views) OVER (PARTITION BY domain_code ORDER BY views DESC, page_title DESC)
+               AS reached,
            count(*) OVER (PARTITION BY domain_code) AS n,
            sum(views) OVER (PARTITION BY domain_code) AS whole
     FROM page_totals

@@ -5,6 +5,7 @@ All times are zone-less and mean UTC. A page is an exact pair of domain code and
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 COUNT = LongType()
 TIME = TimestampNTZType()
+DAY = DateType()
 BUCKET = IntegerType()
 
 
@@ -33,6 +35,11 @@ PAGE_KEY = ("domain_code", "page_title")
 LIST_KEY = ("view_hour", "domain_code")
 VIEW_COLUMNS = ("view_hour", "domain_code", "page_title", "count_views")
 
+# The keys of pages and lists in the order to sort them by. Spark compares the first sort key far
+# faster than the others, and the rows of one task differ most in title and least in hour.
+BY_PAGE = ("page_title", "domain_code")
+BY_LIST = ("domain_code", "view_hour")
+
 # Lines of the text files: the blacklist, and both the hourly dumps and the published report.
 PAGE = record(domain_code=TEXT, page_title=TEXT)
 PAGE_VIEW = record(domain_code=TEXT, page_title=TEXT, count_views=COUNT)
@@ -52,8 +59,6 @@ TABLES = {
     "run_requests": record(
         request_id=COUNT, submitted_at=TIME, start_date=TEXT, end_date=TEXT, bucket_name=TEXT
     ),
-    "output_listing": record(
-        bucket_name=TEXT, object_key=TEXT, size_bytes=COUNT, modified_at=TIME
-    ),
+    "output_listing": record(bucket_name=TEXT, object_key=TEXT, size_bytes=COUNT, modified_at=TIME),
     "source_files": record(file_name=TEXT, folder=TEXT, published_at=TIME),
 }

@@ -3,7 +3,6 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewcrest import storage
 from viewcrest.sources.delimited import Options
@@ -20,7 +19,7 @@ def list_partitions(
 ) -> list[str]:
     """The values of the partition folders in which the glob `column=pattern` finds anything."""
     paths = storage.matching(spark, partition_folder(location, column, pattern))
-    return [path.rpartition(f"/{column}=")[2].partition("/")[0] for path in paths]
+    return [_partition_of(path, column) for path in paths]
 
 
 def replace_partitions(
@@ -39,20 +38,25 @@ def replace_partitions(
     a retried task or a rerun after a crash doubles nothing. It passes over partitions that get no
     rows; those in `expected` are written empty, so that no old row survives in them.
     """
-    folders = [partition_folder(location, column, value) for value in expected]
+    spark = rows.sparkSession
 
-    # File names carry the id of the job that wrote them, so one file tells if a folder is new.
-    def a_data_file(folder: str) -> str | None:
-        return storage.first_match(rows.sparkSession, f"{folder}/part-*")
+    def data_files() -> set[str]:
+        any_expected = partition_folder(location, column, f"{{{','.join(expected)}}}")
+        return set(storage.matching(spark, f"{any_expected}/part-*")) if expected else set()
 
-    before = {folder: a_data_file(folder) for folder in folders}
+    # File names carry the id of the job that wrote them, so a new name marks a written partition.
+    before = data_files()
     (
         rows.sortWithinPartitions(column, *order)
         .write.partitionBy(column)
         .options(partitionOverwriteMode="dynamic", **options)
         .save(location, file_format, "overwrite")
     )
-    for folder in folders:
-        if a_data_file(folder) == before[folder]:
-            no_rows = empty_table(rows.sparkSession, rows.drop(column).schema)
-            no_rows.write.options(**options).save(folder, file_format, "overwrite")
+    written = {_partition_of(path, column) for path in data_files() - before}
+    for value in set(expected) - written:
+        no_rows = empty_table(spark, rows.drop(column).schema).write.options(**options)
+        no_rows.save(partition_folder(location, column, value), file_format, "overwrite")
+
+
+def _partition_of(path: str, column: str) -> str:
+    return path.rpartition(f"/{column}=")[2].partition("/")[0]

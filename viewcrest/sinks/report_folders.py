@@ -3,7 +3,8 @@
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
-from os.path import commonprefix
+from functools import partial
+from posixpath import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from viewcrest.functions.hours import HOUR_KEY_PATTERN
 from viewcrest.operators.partitioning import spread
 from viewcrest.plans.report import file_order
 from viewcrest.schemas import PAGE_KEY, PAGE_VIEW, REPORT_ROW
+from viewcrest.session import run_together
 from viewcrest.sinks.partitions import list_partitions, partition_folder, replace_partitions
 from viewcrest.sources.tables import empty_table
 
@@ -65,8 +67,8 @@ class ReportFolders:
             file_format="csv",
             options=_PLAIN_TEXT,
         )
-        for hour in hours:
-            storage.touch(self.spark, f"{self.folder(hour)}/{storage.SUCCESS_MARKER}")
+        markers = [f"{self.folder(hour)}/{storage.SUCCESS_MARKER}" for hour in hours]
+        run_together(self.spark, [partial(storage.touch, self.spark, path) for path in markers])
 
     def read(self, hours: Collection[str] | None = None) -> DataFrame:
         """The rows of `hours`, by default of all finished ones. No other folder is opened."""

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +18,32 @@ from viewcrest.sources.tables import empty_table
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
+def checked_batch_id(batch_id: str) -> str:
+    """A batch id, which must be usable as the name of a file."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
+        raise ValueError(f"A batch id must be usable as a file name: {batch_id!r}")
+    return batch_id
+
+
+@dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """A Parquet table with one partition column, readable by any query engine.
 
     Partitions are hours, days or hash buckets, named by their text, so a list of them stays short
-    however large the table grows. The hidden folders `_staged` and `_applied` make updates safe to
-    repeat and to interrupt. A table has one writer at a time.
+    however large the table grows. `derived_from` computes the partition column from the others, if
+    rows do not bring it along. Files are sorted by `order`, and with `single_files`, which suits
+    partitions of bounded size, each partition is one file.
+
+    The hidden folders `_backup` and `_applied` make updates safe to interrupt and to repeat. A
+    table has one writer at a time.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     partition_by: str
+    _: KW_ONLY
+    derived_from: Column | None = None
     order: Sequence[Column | str] = ()
     compression: str = "snappy"
     single_files: bool = False
@@ -41,33 +54,40 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in."""
-        values = rows.select(self.partition_by).distinct()
-        return sorted(row[0] for row in values.select(values[0].cast("string")).collect())
+        values = rows.select(self._partition_value()).distinct()
+        return sorted(str(value) for (value,) in values.collect())
+
+    def applied_batches(self) -> set[str]:
+        """The ids of the batches that the table already holds."""
+        return {basename(path) for path in storage.matching(self.spark, self._receipt("*"))}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `partitions`, by default of all. No other folder is opened."""
-        folders = [
-            partition_folder(self.location, self.partition_by, value)
-            for value in self.partitions()
-            if partitions is None or value in partitions
-        ]
-        if not folders:
+        stored = self.partitions() if partitions is None else self._stored_among(partitions)
+        if not stored:
             return empty_table(self.spark, self.schema)
+        folders = [partition_folder(self.location, self.partition_by, value) for value in stored]
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] = (), *, rebalance: bool = True
+    ) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of `partitions`.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks. With
-        `single_files`, which suits partitions of bounded size, each is written by one task.
+        Rebalancing gives a small partition one file and splits a large one over many tasks. It
+        costs a shuffle, which rows can do without if each task holds few partitions anyway.
         """
-        rows, partition = rows.select(*self.schema.names), F.col(self.partition_by)
+        rows, partition = self._conform(rows), F.col(self.partition_by)
+        if self.single_files:
+            rows = spread(rows, partition)
+        elif rebalance:
+            rows = rows.hint("rebalance", partition)
         replace_partitions(
-            spread(rows, partition) if self.single_files else rows.hint("rebalance", partition),
+            rows,
             self.location,
             self.partition_by,
-            expected=set(partitions).intersection(self.partitions()) if partitions else (),
+            expected=self._stored_among(partitions),
             order=self.order,
             file_format="parquet",
             options={"compression": self.compression},
@@ -78,49 +98,71 @@ class PartitionedTable:
 
         `combine` reduces the stored and the new rows, given as one table, to those to keep.
         """
+        self.update(self.partitions_of(rows), self._combined_with(rows, combine), batch_id)
 
-        def with_new_rows(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(rows.select(*self.schema.names)))
+    def merge_batches(self, rows: DataFrame, combine: Transform) -> list[str]:
+        """`merge` the rows of each `batch_id` in turn, in the order of the ids, and return those.
 
-        self.update(self.partitions_of(rows), with_new_rows, batch_id)
+        The rows are computed and split once, so that a batch reads its own share and no more.
+        """
+        rows = self._conform(rows, "batch_id")
+        with storage.scratch_folder(self.spark, "batches") as folder:
+            rows.write.partitionBy("batch_id").parquet(f"{folder}/rows")
+            batches = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            touched = batches.groupBy("batch_id").agg(F.collect_set(self.partition_by)).collect()
+            for batch_id, values in sorted(touched):
+                batch = batches.where(F.col("batch_id") == batch_id)
+                self.update([*map(str, values)], self._combined_with(batch, combine), batch_id)
+        return sorted(batch_id for batch_id, _ in touched)
 
     def update(
         self, partitions: Collection[str], change: Transform, batch_id: str | None = None
     ) -> None:
         """Replace the rows of `partitions` with `change` of them, at most once per `batch_id`.
 
-        The new rows are staged in full before any stored file is replaced. If a run stops while
-        replacing, the next update finishes from the staged copy, so rows are neither lost nor
-        counted twice.
+        The old rows are saved before any file is replaced, and the batch gets its receipt last. If
+        a run stops in between, the next update first puts the saved rows back, so rows are neither
+        lost nor counted twice.
         """
-        batch_id = batch_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch_id):
-            raise ValueError(f"A batch id must be usable as a folder name: {batch_id!r}")
+        batch_id = checked_batch_id(batch_id or uuid.uuid4().hex)
         self.recover()
         if not partitions or storage.exists(self.spark, self._receipt(batch_id)):
             return
-        with storage.scratch_folder(self.spark, batch_id, f"{self.location}/_staged") as staged:
-            change(self.read(partitions)).select(*self.schema.names).write.parquet(f"{staged}/rows")
-            storage.write_lines(self.spark, f"{staged}/partitions", partitions)
-            storage.touch(self.spark, f"{staged}/ready")
-            self._publish(staged, batch_id)
-
-    def applied_batches(self) -> set[str]:
-        """The ids of the batches that the table already holds."""
-        return {basename(path) for path in storage.matching(self.spark, self._receipt("*"))}
+        with storage.scratch_folder(self.spark, batch_id, f"{self.location}/_backup") as backup:
+            if self._stored_among(partitions):
+                self.read(partitions).write.parquet(f"{backup}/rows")
+            storage.write_lines(self.spark, f"{backup}/partitions", partitions)
+            storage.touch(self.spark, f"{backup}/saved")
+            self.replace(change(self._saved_rows(backup)), partitions, rebalance=False)
+            storage.touch(self.spark, self._receipt(batch_id))
 
     def recover(self) -> None:
-        """Finish an update that was staged but not fully applied."""
-        for marker in storage.matching(self.spark, f"{self.location}/_staged/*/ready"):
-            staged = dirname(marker)
-            batch_id = basename(staged).rpartition("-")[0]
-            if not storage.exists(self.spark, self._receipt(batch_id)):
-                self._publish(staged, batch_id)
-
-    def _publish(self, staged: str, batch_id: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        self.replace(rows, storage.read_lines(self.spark, f"{staged}/partitions"))
-        storage.touch(self.spark, self._receipt(batch_id))
+        """Undo an update that began to replace partitions but did not finish."""
+        for marker in storage.matching(self.spark, f"{self.location}/_backup/*/saved"):
+            backup = dirname(marker)
+            endings = (self._receipt(basename(backup).rpartition("-")[0]), f"{backup}/restored")
+            if not any(storage.exists(self.spark, ending) for ending in endings):
+                partitions = storage.read_lines(self.spark, f"{backup}/partitions")
+                self.replace(self._saved_rows(backup), partitions)
+                storage.touch(self.spark, f"{backup}/restored")
+
+    def _partition_value(self) -> Column:
+        return F.col(self.partition_by) if self.derived_from is None else self.derived_from
+
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        placed = rows.withColumn(self.partition_by, self._partition_value())
+        return placed.select(*self.schema.names, *extra)
+
+    def _combined_with(self, rows: DataFrame, combine: Transform) -> Transform:
+        return lambda stored: combine(stored.unionByName(self._conform(rows)))
+
+    def _stored_among(self, partitions: Collection[str]) -> list[str]:
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
+
+    def _saved_rows(self, backup: str) -> DataFrame:
+        if not storage.exists(self.spark, f"{backup}/rows"):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{backup}/rows")
 
     def _receipt(self, batch_id: str) -> str:
         return f"{self.location}/_applied/{batch_id}"

@@ -6,8 +6,8 @@ end of the hour.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from os.path import commonprefix
-from posixpath import basename, dirname
+from math import ceil
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,12 @@ from viewcrest.functions.fields import is_blank, split_fields, typed_fields
 from viewcrest.functions.locations import dump_hour
 from viewcrest.schemas import PAGE, PAGE_VIEW
 from viewcrest.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH, text_column
+from viewcrest.sources.web import download_lines, is_web_address
 
+# The least compressed input that is worth a task of its own.
+MIN_TASK_BYTES = 256 * 1024
+
+_LINES_PER_RUN = 1024
 _DUMP_GLOB = "pageviews-????????-??0000.gz"
 
 
@@ -28,17 +33,9 @@ def dump_path(source: str, hour: datetime) -> str:
 
 
 def published_hours(spark: SparkSession, source: str, hours: Sequence[datetime]) -> list[datetime]:
-    """Those of `hours` whose dump is in its place, found with one listing per month."""
-    paths = {hour: dump_path(source, hour) for hour in hours}
-    by_month: dict[str, list[str]] = {}
-    for path in paths.values():
-        by_month.setdefault(dirname(path), []).append(path)
-    present = {
-        basename(found)
-        for wanted in by_month.values()
-        for found in storage.matching(spark, f"{commonprefix(wanted)}*")
-    }
-    return [hour for hour, path in paths.items() if basename(path) in present]
+    """Those of `hours` whose dump is in its place."""
+    present = storage.file_sizes(spark, [dump_path(source, hour) for hour in hours])
+    return [hour for hour in hours if dump_path(source, hour) in present]
 
 
 def read_dumps(spark: SparkSession, source: str, hours: Sequence[datetime]) -> DataFrame:
@@ -57,8 +54,7 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # names has one short row per hour.
     names = text_column(spark, "file_name", [basename(path) for path in paths])
     files = names.withColumn("view_hour", dump_hour(F.col("file_name")))
-    text = spark.read.schema("line_text string").text(list(paths))
-    return text.select("_metadata.file_name", "line_text").join(F.broadcast(files), "file_name")
+    return _balanced_lines(spark, paths).join(F.broadcast(files), "file_name")
 
 
 def watch_dumps(
@@ -80,7 +76,10 @@ def watch_dumps(
 
 
 def read_blacklist(spark: SparkSession, location: str) -> DataFrame:
-    """A blacklist file, or a folder of them, with one `domain title` line per page."""
+    """A blacklist with one `domain title` line per page: a file, a folder or a web address."""
+    if is_web_address(location):
+        downloaded = parse_lines(download_lines(spark, [location]), PAGE)
+        return storage.materialize(downloaded, "blacklist")
     return parse_lines(spark.read.text(location).toDF("line_text"), PAGE)
 
 
@@ -89,3 +88,26 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
     line = F.col("line_text")
     fields = lines.where(~is_blank(line)).select(*keep, split_fields(line, schema).alias("fields"))
     return fields.select(*keep, *typed_fields(F.col("fields"), schema))
+
+
+def _balanced_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of gzip files, with no task left to parse much more than its share of them.
+
+    A gzip file cannot be split. If it holds over twice a core's share of the input, as a swollen
+    hour or the only hour of a run does, its task just unpacks it and deals the lines out in runs.
+    A line's run depends only on its position, so a retried task deals the same way.
+    """
+
+    def scan(files: set[str]) -> DataFrame:
+        text = spark.read.schema("line_text string").text(sorted(files))
+        return text.select("_metadata.file_name", "line_text")
+
+    sizes = storage.file_sizes(spark, paths)
+    share = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, MIN_TASK_BYTES)
+    oversized = {path for path, size in sizes.items() if size > 2 * share}
+    lines = scan(set(paths) - oversized)
+    if not oversized:
+        return lines
+    tasks = ceil(sum(sizes[path] for path in oversized) / share)
+    run = F.floor(F.monotonically_increasing_id() / _LINES_PER_RUN)
+    return scan(oversized).repartition(tasks, run).union(lines)

@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from posixpath import basename, commonprefix, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or ()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists. Storage errors are raised, never taken for a no."""
     file_system, path = _resolve(spark, location)
@@ -25,15 +36,35 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob; none if the folder does not exist."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The first of the `matching` paths, if any, without fetching the others."""
-    file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[0].getPath().toString() if found else None
+    found = _glob(spark, pattern)
+    if not found:
+        return []
+    # Joined in the JVM, the paths reach Python in one call instead of several each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
+
+
+def file_sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
+    """The size in bytes of each of `paths` that exists, found with one listing per folder."""
+    by_folder = defaultdict(dict)
+    for path in paths:
+        by_folder[dirname(path)][basename(path)] = path
+    return {
+        wanted[name]: status.getLen()
+        for wanted in by_folder.values()
+        for status in _glob(spark, f"{commonprefix(list(wanted.values()))}*")
+        if (name := status.getPath().getName()) in wanted
+    }
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a finished file its final name, which must be free, on the same file system."""
+    file_system, path = _resolve(spark, location)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(path, destination):
+        raise OSError(f"Could not move {location} to {target}.")
 
 
 def touch(spark: SparkSession, location: str) -> None:

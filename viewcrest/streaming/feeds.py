@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from viewcrest.functions.aggregates import total
 from viewcrest.operators.exclusion import flag_listed
 from viewcrest.plans.records import is_invalid, is_late, view_day
-from viewcrest.schemas import ARRIVED_VIEW, COUNT, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
+from viewcrest.schemas import ARRIVED_VIEW, COUNT, DAY, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
 from viewcrest.sinks.table import PartitionedTable
 from viewcrest.streaming.launch import launch
 
 
 def unique_records_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Distinct records, partitioned by day and, below that, by the batch that first saw them."""
-    schema = extended(HOURLY_VIEW, view_day=DateType(), batch_no=COUNT)
+    schema = extended(HOURLY_VIEW, view_day=DAY, batch_no=COUNT)
     return PartitionedTable(spark, location, schema, "view_day")
 
 
@@ -47,8 +46,8 @@ def start_deduplication(
 
 def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct `rows` that are not `known`. Unlike EXCEPT, this reduces before it shuffles."""
-    both = rows.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
-    distinct = both.groupBy(*rows.columns).agg(F.bool_or("known").alias("known"))
+    new, old = rows.withColumn("known", F.lit(False)), known.withColumn("known", F.lit(True))
+    distinct = new.unionByName(old).groupBy(*rows.columns).agg(F.bool_or("known").alias("known"))
     return distinct.where(~F.col("known")).drop("known")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewcrest.functions.hours import hour_key
 from viewcrest.jobs.arguments import checked_location
-from viewcrest.plans.report import TOP_N, as_stored, hourly_report
+from viewcrest.jobs.hourly_report import publish_hours
+from viewcrest.plans.records import hour_text
+from viewcrest.plans.report import TOP_N
 from viewcrest.sinks.report_folders import ReportFolders
-from viewcrest.sources.dumps import read_blacklist, read_dump_files, watch_dumps
+from viewcrest.sources.dumps import read_dump_files, watch_dumps
 from viewcrest.sources.tables import FILES_PER_BATCH
 from viewcrest.streaming.launch import launch
 
@@ -33,11 +34,10 @@ def start_report(
     def publish(files: DataFrame, _batch_no: int) -> None:
         session = files.sparkSession
         newest = F.max_by("path", F.struct("modified_at", "path"))
-        paths = dict(files.groupBy(hour_key(F.col("view_hour"))).agg(newest).collect())
+        paths = dict(files.groupBy(hour_text()).agg(newest).collect())
         if paths:
             records = read_dump_files(session, list(paths.values()))
-            report = hourly_report(records, read_blacklist(session, blacklist), top_n)
-            ReportFolders(session, output).write(as_stored(report), list(paths))
+            publish_hours(ReportFolders(session, output), list(paths), records, blacklist, top_n)
 
     writer = watch_dumps(spark, source, files_per_batch).writeStream.foreachBatch(publish)
     return launch(spark, writer, output, every)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from viewcrest.functions.aggregates import total
 from viewcrest.operators.exclusion import exclude_listed
@@ -18,7 +18,7 @@ from viewcrest.plans.records import (
     view_day,
 )
 from viewcrest.plans.report import TOP_N
-from viewcrest.schemas import BUCKET, COUNT, LIST_KEY, PAGE, PAGE_KEY, TEXT, TIME, extended, record
+from viewcrest.schemas import BUCKET, COUNT, DAY, LIST_KEY, PAGE_KEY, TEXT, TIME, record
 from viewcrest.sinks.table import PartitionedTable, Transform
 from viewcrest.storage import cached
 from viewcrest.streaming.launch import launch
@@ -28,17 +28,25 @@ BUSY_MAX_STEP_HOURS = 2
 
 _MEASURES = ("row_count", "invalid_rows", "views", "max_views")
 _DOMAIN_TOTAL = record(
-    view_hour=TIME, domain_code=TEXT, **dict.fromkeys(_MEASURES, COUNT), view_day=DateType()
+    view_hour=TIME, domain_code=TEXT, **dict.fromkeys(_MEASURES, COUNT), view_day=DAY
 )
 _LEADER = record(domain_code=TEXT, place=IntegerType(), page_title=TEXT, views=COUNT, bucket=BUCKET)
-_BUSY_PERIOD = extended(
-    PAGE, first_hour=TIME, last_hour=TIME, views=COUNT, peak_views=COUNT, bucket=BUCKET
+_BUSY_PERIOD = record(
+    domain_code=TEXT,
+    page_title=TEXT,
+    first_hour=TIME,
+    last_hour=TIME,
+    views=COUNT,
+    peak_views=COUNT,
+    bucket=BUCKET,
 )
 
 
 def domain_totals_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Records, invalid records and views per hour and domain, partitioned by day."""
-    return PartitionedTable(spark, location, _DOMAIN_TOTAL, "view_day", LIST_KEY)
+    return PartitionedTable(
+        spark, location, _DOMAIN_TOTAL, "view_day", derived_from=view_day(), order=LIST_KEY
+    )
 
 
 def start_domain_totals(
@@ -52,20 +60,20 @@ def start_domain_totals(
         F.max("count_views").alias("max_views"),
     )
 
-    def dated(changed: DataFrame) -> DataFrame:
-        return changed.select("*", view_day())
-
     def newest(rows: DataFrame) -> DataFrame:
         # Of two versions of a total, the newer has counted more rows.
-        groups = rows.groupBy("view_day", *LIST_KEY).agg(F.max(F.struct(*_MEASURES)).alias("newest"))
-        return groups.select("view_day", *LIST_KEY, "newest.*")
+        groups = rows.groupBy(*LIST_KEY).agg(F.max(F.struct(*_MEASURES)).alias("newest"))
+        return groups.select(*LIST_KEY, "newest.*")
 
-    return _start_merging(totals, table, dated, newest, every)
+    return _start_merging(totals, table, lambda changed: changed, newest, every)
 
 
 def leaderboard_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Each domain's most viewed pages of all time, partitioned by a hash of the domain."""
-    return PartitionedTable(spark, location, _LEADER, "bucket", ["domain_code", "place"])
+    bucket = F.pmod(F.hash("domain_code"), F.lit(PAGE_BUCKETS))
+    return PartitionedTable(
+        spark, location, _LEADER, "bucket", derived_from=bucket, order=["domain_code", "place"]
+    )
 
 
 def start_leaderboard(
@@ -81,14 +89,13 @@ def start_leaderboard(
     The state store keeps every page's total. Totals only grow, so a page that the batch leaves
     alone cannot climb: ranking the changed pages against the published board is enough.
     """
-    bucket = F.pmod(F.hash("domain_code"), F.lit(PAGE_BUCKETS))
 
     def challengers(changed: DataFrame) -> DataFrame:
         allowed = exclude_listed(changed, blacklist, salts=1)
-        return most_viewed(allowed, "domain_code", top_n=top_n).withColumn("bucket", bucket)
+        return most_viewed(allowed, "domain_code", top_n=top_n)
 
     def rank(rows: DataFrame) -> DataFrame:
-        current = rows.groupBy("bucket", *PAGE_KEY).agg(F.max("views").alias("views"))
+        current = rows.groupBy(*PAGE_KEY).agg(F.max("views").alias("views"))
         return most_viewed(current, "domain_code", top_n=top_n)
 
     return _start_merging(page_totals(records), table, challengers, rank, every)
@@ -96,7 +103,10 @@ def start_leaderboard(
 
 def busy_periods_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The periods of heavy traffic of each page, partitioned by a hash of the page."""
-    return PartitionedTable(spark, location, _BUSY_PERIOD, "bucket", [*PAGE_KEY, "first_hour"])
+    order = [*PAGE_KEY, "first_hour"]
+    return PartitionedTable(
+        spark, location, _BUSY_PERIOD, "bucket", derived_from=page_bucket(), order=order
+    )
 
 
 def start_busy_periods(
@@ -120,11 +130,11 @@ def start_busy_periods(
             F.sum("count_views").alias("views"), F.max("count_views").alias("peak_views")
         )
         allowed = exclude_listed(per_hour, blacklist, salts=1)
-        return allowed.select("*", F.col("first_hour").alias("last_hour"), page_bucket())
+        return allowed.withColumn("last_hour", F.col("first_hour"))
 
     def join_up(spans: DataFrame) -> DataFrame:
         views, peak = F.sum("views").alias("views"), F.max("peak_views").alias("peak_views")
-        return merge_periods(spans, ["bucket", *PAGE_KEY], max_step, views, peak)
+        return merge_periods(spans, PAGE_KEY, max_step, views, peak)
 
     return _start_merging(busy, table, busy_hours, join_up, every)
 
