@@ -21,8 +21,8 @@ from viewcrest.operators.exclusion import SHORTLIST_FACTOR, exclude_listed, flag
 from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import CHUNK_SIZE, expand_range
 from viewcrest.operators.ranking import contenders, top_n_per_group
-from viewcrest.plans.rankings import sliding_lists
 from viewcrest.plans.report import hourly_report
+from viewcrest.plans.sliding import sliding_lists
 from viewcrest.schemas import HOURLY_VIEW, PAGE
 from viewcrest.sources.tables import views_and_blacklist
 

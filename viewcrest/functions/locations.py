@@ -4,8 +4,6 @@ A dump is named after the end of the hour it counts, so the last hour of a month
 month's folder. An output folder is named after the start of its hour.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ BUCKET_NAME_PATTERN = (
     r"(?![0-9]{1,3}(?:\.[0-9]{1,3}){3}$)(?!.*\.[.-])[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"
 )
 
+_KEY_LENGTH = len("yyyy-MM-dd-HH")
 _DUMP_NAME = r"\Apageviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\.gz\z"
 
 
@@ -53,9 +52,12 @@ def split_output_key(object_key: Column, prefix: str = REPORT_PREFIX) -> tuple[C
 
     The hour key is null for objects outside the folders of real hours.
     """
-    pattern = rf"(?s)\A{re.escape(prefix)}/datetime=([^/]*)/(.*)"
-    key = F.regexp_extract(object_key, pattern, 1)
-    return F.when(parse_hour_key(key).isNotNull(), key), F.regexp_extract(object_key, pattern, 2)
+    lead = f"{prefix}/datetime="
+    slash_at = len(lead) + _KEY_LENGTH + 1
+    key = F.substring(object_key, len(lead) + 1, _KEY_LENGTH)
+    in_folder = object_key.startswith(lead) & (F.substring(object_key, slash_at, 1) == "/")
+    name = F.substr(object_key, F.lit(slash_at + 1))
+    return F.when(in_folder & parse_hour_key(key).isNotNull(), key), name
 
 
 def is_bucket_name(name: Column) -> Column:

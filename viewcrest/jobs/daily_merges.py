@@ -18,7 +18,6 @@ from viewcrest.schemas import (
     ARRIVED_VIEW,
     BUCKET,
     BY_LIST,
-    BY_PAGE,
     COUNT,
     DAY,
     PAGE,
@@ -126,10 +125,11 @@ def merge_latest_records(
     quarantine: PartitionedTable,
 ) -> list[str]:
     """Upsert each batch by hour and page: the latest arrival wins, then the greatest count."""
-    keys = [*BY_PAGE, "view_hour"]
+    keys = ["view_hour", *PAGE_KEY]
 
     def latest(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*keys).agg(
+        # Spark sorts to find the greatest struct, and sorts fastest by a number that rarely ties.
+        winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(
             F.max(F.struct("arrived_at", "count_views")).alias("winner"),
             F.sum("versions").alias("versions"),
         )

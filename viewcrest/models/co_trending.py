@@ -8,7 +8,7 @@ from viewcrest.operators.correlation import step_correlation_links
 from viewcrest.operators.exclusion import exclude_listed
 from viewcrest.operators.joins import join_lookup
 from viewcrest.plans.rankings import most_viewed
-from viewcrest.plans.records import daily_page_totals, page_totals
+from viewcrest.plans.records import daily_page_totals, page_totals, records_of
 from viewcrest.plans.report import TOP_N
 from viewcrest.schemas import PAGE_KEY
 from viewcrest.storage import materialize
@@ -37,13 +37,12 @@ def co_trending_groups(
         .where(F.col("active_hours") >= min_hours)
     )
     top = most_viewed(exclude_listed(regular, blacklist, salts=1), "domain_code", top_n=top_n)
-    leaders = materialize(top.select(*PAGE_KEY), "leaders")
 
     hours = records.select("view_hour").distinct().agg(F.collect_list("view_hour").alias("hours"))
     numbered = hours.select(F.posexplode(F.sort_array("hours")).alias("position", "view_hour"))
     positions = materialize(numbered, "hours")
     series = materialize(
-        page_totals(join_lookup(records, leaders, PAGE_KEY, "left_semi"), "view_hour")
+        page_totals(records_of(records, top), "view_hour")
         .join(positions, "view_hour")
         .groupBy(F.struct(*PAGE_KEY).alias("node"))
         .agg(F.collect_list(F.struct("position", "views")).alias("points")),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.operators.joins import SALTS, join_lookup
-from viewcrest.operators.ranking import top_n_per_group
-from viewcrest.operators.sizes import fits_broadcast
+from viewcrest.operators.ranking import contenders, top_n_per_group
+from viewcrest.operators.sizes import fits_broadcast, worth_pruning
 from viewcrest.schemas import PAGE_KEY
 from viewcrest.storage import materialize
 
@@ -65,7 +65,9 @@ def top_unlisted(
     """
     allowed = partial(exclude_listed, blacklist=blacklist, applies=applies)
     if fits_broadcast(blacklist):
-        return top_n_per_group(allowed(rows), keys, order, n, prune_by=prune_by)
+        if prune_by and worth_pruning(rows):
+            rows = contenders(rows, keys, prune_by, n, rivals=allowed(rows))
+        return top_n_per_group(allowed(rows), keys, order, n)
 
     length = n * SHORTLIST_FACTOR
     ranked = top_n_per_group(rows, keys, order, length, prune_by=prune_by)

@@ -42,21 +42,21 @@ def top_n_per_group(
 
 
 def contenders(
-    rows: DataFrame, keys: Sequence[str], measure: str, n: int, *, slack: int = 1
+    rows: DataFrame, keys: Sequence[str], measure: str, n: int, rivals: DataFrame | None = None
 ) -> DataFrame:
-    """Leave out rows that `n` others of their group beat even at `slack` times their `measure`.
+    """Leave out rows whose `measure` is beaten by `n` rows, or `rivals`, of their group.
 
-    A first pass counts each group's rows in logarithmic bands of the measure, of which there are at
-    most 128. The least value of the band that holds the `n`th row is the group's floor. Rows tied
-    with the floor stay, so any ranking of the result has the same first `n` rows as one of all.
+    A first pass counts each group's rivals in logarithmic bands of the measure, of which there are
+    at most 128. The least value of the band that holds the `n`th is the group's floor. Rows tied
+    with the floor stay, so a ranking of the result has the same first `n` rows as one of all.
     """
     value = F.col(measure)
-    banded = rows.where(value > 0).withColumn("_band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
-    bands = cumulative_histogram(banded, keys, "_band", F.min(value).alias("least"))
+    band = F.floor(F.log2(value) * _BANDS_PER_DOUBLING)
+    banded = (rows if rivals is None else rivals).where(value > 0).withColumn("_band", band)
+    bands = cumulative_histogram(banded, keys, "_band", F.min(value).alias("_floor"))
     higher = F.col("group_size") - F.col("at_most")
     holds_nth = (higher < n) & (higher + F.col("frequency") >= n)
-    floor = F.call_function("div", F.col("least"), F.lit(slack)).alias("_floor")
-    floors = materialize(bands.where(holds_nth).select(*keys, floor), "floors")
+    floors = materialize(bands.where(holds_nth).select(*keys, "_floor"), "floors")
     if not fits_broadcast(floors):
         return rows
     beaten = value.isNull() | (value < F.col("_floor"))

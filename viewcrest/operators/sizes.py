@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
 # Stored size from which an extra pass to prune rows saves more than its jobs cost.
-PRUNING_FROM_BYTES = 24 * 1024 * 1024
+PRUNING_FROM_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_VALUE = 24
 

@@ -1,11 +1,13 @@
 """Control figures that show whether the input, and so the report, can be trusted."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.hours import hours, seconds_between
-from viewcrest.operators.exclusion import flag_listed, top_unlisted
+from viewcrest.operators.exclusion import only_listed, top_unlisted
 from viewcrest.operators.histograms import cumulative_histogram, percentile_of
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import clock_hours
@@ -18,27 +20,40 @@ UNUSUAL_FACTOR = 2
 
 
 def stage_totals(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Per hour, the row count, views and first row of the stages `read`, `filtered` and `top`."""
-    of_all_rows = _summary(F.lit(True))
-    before_ranking = (
-        flag_listed(records.select(*VIEW_COLUMNS), blacklist)
-        .groupBy("view_hour")
-        .agg(of_all_rows.alias("read"), _summary(~F.col("listed")).alias("filtered"))
-    )
-    ranked = hourly_report(records, blacklist, top_n).groupBy("view_hour")
-    stages = before_ranking.join(ranked.agg(of_all_rows.alias("top")), "view_hour", "left")
-    return stages.unpivot("view_hour", ["read", "filtered", "top"], "stage", "summary").select(
-        "view_hour",
-        "stage",
-        F.coalesce("summary.row_count", F.lit(0)).alias("row_count"),
-        F.coalesce("summary.total_views", F.lit(0)).alias("total_views"),
-        F.col("summary.first.domain_code").alias("first_domain"),
-        F.col("summary.first.page_title").alias("first_title"),
-        F.bitwise_not("summary.first.inverted_count").alias("first_views"),
+    """Per hour, the row count, views and first row of the stages `read`, `filtered` and `top`.
+
+    Finding a first row takes a sort, so the records are only counted. The first row of the report
+    is also the first that the blacklist leaves, and only a blacklisted row can come before it.
+    """
+    rows = records.select(*VIEW_COLUMNS)
+
+    def per_hour(part: DataFrame, name: str, *first: Column) -> DataFrame:
+        summary = F.struct(F.count("*").alias("rows"), total("count_views").alias("views"), *first)
+        return part.groupBy("view_hour").agg(summary.alias(name))
+
+    def stage(name: str, figure: Callable[[str], Column], first: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("stage"),
+            figure("rows").alias("row_count"),
+            figure("views").alias("total_views"),
+            first["domain_code"].alias("first_domain"),
+            first["page_title"].alias("first_title"),
+            F.bitwise_not(first["inverted_count"]).alias("first_views"),
+        )
+
+    top_first = F.col("top.first")
+    stages = F.array(
+        stage("read", F.col("read").getField, F.least("banned.first", top_first)),
+        stage("filtered", lambda of: F.col("read")[of] - F.zeroifnull(f"banned.{of}"), top_first),
+        stage("top", lambda of: F.zeroifnull(f"top.{of}"), top_first),
     )
+    banned = per_hour(only_listed(rows, blacklist), "banned", _first_in_file())
+    top = per_hour(hourly_report(rows, blacklist, top_n), "top", _first_in_file())
+    parts = per_hour(rows, "read").join(banned, "view_hour", "left").join(top, "view_hour", "left")
+    return parts.select("view_hour", F.inline(stages))
 
 
-def _summary(included: Column) -> Column:
+def _first_in_file() -> Column:
     # Structs compare ascending with nulls first. Inverting the bits of a count reverses its order
     # and, unlike negation, cannot overflow.
     position = F.struct(
@@ -47,11 +62,7 @@ def _summary(included: Column) -> Column:
         F.bitwise_not("count_views").alias("inverted_count"),
         "page_title",
     )
-    return F.struct(
-        F.count_if(included).alias("row_count"),
-        total("count_views", included).alias("total_views"),
-        F.min(F.when(included, position)).alias("first"),
-    )
+    return F.min(position).alias("first")
 
 
 def restatement_changes(records: DataFrame, restated: DataFrame) -> DataFrame:

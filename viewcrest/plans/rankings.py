@@ -1,4 +1,4 @@
-"""Top lists of summed views: by day, by sliding day, by site, by title and by growth.
+"""Top lists of summed views: by day, by site, by title and by growth.
 
 Unlike the hourly report these add up a page's records, and use only those that name a page and
 have a positive count. Ties go to the title that sorts first.
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.domains import is_mobile, site_of
-from viewcrest.functions.hours import HOURS_PER_DAY, day_of, hour_number, numbered_hour
+from viewcrest.functions.hours import day_of
 from viewcrest.functions.titles import decoded_title
 from viewcrest.operators.exclusion import exclude_listed, listed_pages, top_unlisted
 from viewcrest.operators.joins import join_lookup
-from viewcrest.operators.ranges import first_hour, last_hour
-from viewcrest.operators.ranking import contenders, top_n_per_group
-from viewcrest.operators.sizes import worth_pruning
+from viewcrest.operators.ranges import first_hour
+from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import (
     counted,
     daily_page_totals,
@@ -24,7 +23,7 @@ from viewcrest.plans.records import (
     view_day,
 )
 from viewcrest.plans.report import TOP_N
-from viewcrest.schemas import BY_LIST, BY_PAGE, PAGE_KEY
+from viewcrest.schemas import BY_PAGE, PAGE_KEY
 from viewcrest.storage import materialize
 
 
@@ -40,47 +39,6 @@ def daily_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) ->
     return top.select("view_day", "domain_code", "place", "page_title", "views", "active_hours")
 
 
-def sliding_lists(
-    records: DataFrame, blacklist: DataFrame, span_hours: int = HOURS_PER_DAY, top_n: int = TOP_N
-) -> DataFrame:
-    """At every clock hour, each domain's most viewed pages of the `span_hours` that end with it.
-
-    A page's total changes only when one of its hours enters or leaves the span, so it is a running
-    sum over those events, repeated for the hours between them.
-    """
-    hourly = unlisted_page_totals(records, blacklist, "view_hour")
-    if worth_pruning(records):
-        hourly = _of_possible_leaders(materialize(hourly, "page-hours"), span_hours, top_n)
-    hour, views = hour_number(F.col("view_hour")), F.col("views")
-    enters = F.struct(hour.alias("hour"), views.alias("change"))
-    leaves = F.struct((hour + span_hours).alias("hour"), (-views).alias("change"))
-    changes = hourly.select(*PAGE_KEY, F.inline(F.array(enters, leaves)))
-    in_order = Window.partitionBy(*BY_PAGE).orderBy("hour")
-    steady = changes.select(
-        *PAGE_KEY,
-        "hour",
-        F.sum("change").over(in_order).alias("views"),
-        (F.lead("hour").over(in_order) - 1).alias("through"),
-    ).withColumn("through", F.least("through", hour_number(last_hour(records))))
-    totals = steady.where((views > 0) & (F.col("hour") <= F.col("through"))).select(
-        *PAGE_KEY, "views", F.explode(F.sequence("hour", "through")).alias("hour")
-    )
-    top = most_viewed(totals, "hour", "domain_code", top_n=top_n)
-    span_end = numbered_hour(F.col("hour")).alias("last_hour")
-    return top.select(span_end, "domain_code", "place", "page_title", "views")
-
-
-def _of_possible_leaders(hourly: DataFrame, span_hours: int, top_n: int) -> DataFrame:
-    """The hourly totals of those pages that can make the list of some span.
-
-    Suppose that in each of a page's hours, `top_n` other pages have over `span_hours` times its
-    views. Then those of its best hour in any span outdo, in that hour alone, its total for it.
-    """
-    pages = contenders(hourly, BY_LIST, "views", top_n, slack=span_hours).select(*PAGE_KEY)
-    possible = materialize(pages.distinct(), "possible-leaders")
-    return join_lookup(hourly, possible, PAGE_KEY, "left_semi", salts=1)
-
-
 def site_lists(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each site's most viewed titles of each hour, with desktop and mobile views added up."""
     code = F.col("domain_code")

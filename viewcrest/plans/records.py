@@ -8,6 +8,7 @@ from viewcrest.functions.hours import HOURS_PER_DAY, day_of, hour_key, hours
 from viewcrest.operators.exclusion import exclude_listed
 from viewcrest.operators.joins import join_lookup
 from viewcrest.schemas import LIST_KEY, PAGE_KEY, VIEW_COLUMNS
+from viewcrest.storage import materialize
 
 # The scheduled run reports on an hour this many hours after the hour began.
 REPORT_DELAY_HOURS = HOURS_PER_DAY
@@ -59,6 +60,12 @@ def counted(records: DataFrame) -> DataFrame:
     return records.where(is_counted())
 
 
+def records_of(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """The records of the pages that another table names. That table is computed once."""
+    wanted = materialize(pages.select(*PAGE_KEY).distinct(), "pages")
+    return join_lookup(records, wanted, PAGE_KEY, "left_semi")
+
+
 def domain_hours(records: DataFrame) -> DataFrame:
     """The counted `views` and `records` of every hour and domain that has any record at all."""
     return records.groupBy(*LIST_KEY).agg(

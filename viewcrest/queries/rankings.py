@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewcrest.plans import list_history, rankings
+from viewcrest.plans import list_history, rankings, sliding
 from viewcrest.plans.report import hourly_report
 from viewcrest.queries.shared_sql import ALLOWED, CLOCK, PLACES, REPORT
 from viewcrest.sources.tables import views_and_blacklist
@@ -26,7 +26,7 @@ FROM allowed GROUP BY view_day, domain_code, page_title QUALIFY place <= 25
 
 def rolling_day_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every hour, each domain's 25 most viewed pages of the last 24 hours."""
-    return rankings.sliding_lists(*views_and_blacklist(spark, data_dir))
+    return sliding.sliding_lists(*views_and_blacklist(spark, data_dir))
 
 
 ROLLING_DAY_TOP_PAGES_SQL = f"""

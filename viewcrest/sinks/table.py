@@ -17,6 +17,9 @@ from viewcrest.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A batch may come from a few tasks. Small row groups let many tasks share the reading of it.
+_SPLITTABLE = {"parquet.block.size": 4 * 1024 * 1024}
+
 
 def checked_batch_id(batch_id: str) -> str:
     """A batch id, which must be usable as the name of a file."""
@@ -107,7 +110,7 @@ class PartitionedTable:
         """
         rows = self._conform(rows, "batch_id")
         with storage.scratch_folder(self.spark, "batches") as folder:
-            rows.write.partitionBy("batch_id").parquet(f"{folder}/rows")
+            rows.write.partitionBy("batch_id").options(**_SPLITTABLE).parquet(f"{folder}/rows")
             batches = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
             touched = batches.groupBy("batch_id").agg(F.collect_set(self.partition_by)).collect()
             for batch_id, values in sorted(touched):
