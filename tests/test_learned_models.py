@@ -178,6 +178,7 @@ def test_pollers_and_crawled_pages_are_found_and_readers_are_not(spark):
         for number in range(10):
             views = round(60 / (number + 1) * awake * random.uniform(0.7, 1.3))
             records.append((time, "aa", f"Read_{number}", views))
+        records.append((time, "aa", "Read_at_night", round(15 * (2 - awake))))
         records.append((time, "aa", "Polled", random.randint(18, 22)))
         records.append((time, "aa", "Polled_and_banned", 20))
         if step % 30 == 0:
@@ -193,6 +194,13 @@ def test_pollers_and_crawled_pages_are_found_and_readers_are_not(spark):
     assert_rows(found, [("Polled", "flat"), *crawled])
 
 
+def test_flat_pages_found_without_the_blacklist_are_mostly_on_it(spark, sample_dir):
+    records, blacklist = views_and_blacklist(spark, sample_dir)
+    flat = automated_pages(records, frame(spark, [], PAGE)).where(F.col("pattern") == "flat")
+    found, banned = {row[:2] for row in flat.collect()}, set(map(tuple, blacklist.collect()))
+    assert len(found & banned) > len(found) / 2
+
+
 def test_automated_pages_are_a_small_part_of_the_listed_ones(spark, data_dir):
     listed = set(sql_rows(data_dir, f"WITH {PLACES} SELECT domain_code, page_title FROM places"))
     suspects = [row[:2] for row in models.automated_traffic_detection(spark, data_dir).collect()]

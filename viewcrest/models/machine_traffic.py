@@ -1,14 +1,15 @@
 """Listed pages that owe their place to machines rather than readers.
 
-Two patterns give machines away. A poller fetches one page evenly around the clock, while the
-readers of its language sleep and wake. A crawler fetches all pages a few times within one hour,
-which lifts pages that nobody reads into the lists of small domains.
+Two patterns give machines away. A poller fetches one page evenly around the clock, whereas readers
+sleep and wake. A crawler fetches all pages a few times within one hour, which lifts pages that
+nobody reads into the lists of small domains.
 """
 
+from math import tau
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcrest.functions.domains import language_of
 from viewcrest.functions.hours import HOURS_PER_DAY
 from viewcrest.operators.joins import join_lookup
 from viewcrest.plans.records import counted, domain_hours, page_totals
@@ -16,9 +17,10 @@ from viewcrest.plans.report import TOP_N, hourly_report
 from viewcrest.schemas import LIST_KEY, PAGE_KEY
 from viewcrest.storage import materialize
 
-# A page is flat if, with this many standard errors to spare, it has under half the usual rhythm.
-MAX_RHYTHM = 0.5
-STANDARD_ERRORS = 3
+# Readers make a page's views rise and fall over the day by at least this share of their mean. A
+# page is flat if it stays below that with this many standard errors to spare.
+LEAST_READER_SWING = 1 / 3
+STANDARD_ERRORS = 2
 
 # A crawl multiplies the number of pages seen in an hour, and fetches each only a few times.
 CRAWL_FACTOR = 3
@@ -29,9 +31,9 @@ CRAWL_MAX_VIEWS = 3
 def automated_pages(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The suspect pages of the report, each with a `pattern` (flat or crawled) and the evidence.
 
-    `rhythm` is 1 for a page that follows its language through the day and 0 for one that ignores
-    it, give or take `rhythm_error`. `crawled_hours` counts the listings that a crawl explains; a
-    page is `crawled` if it has no others.
+    `daily_swing` is how far a page's views rise and fall over the day, as a share of their mean,
+    give or take `swing_error`. `crawled_hours` counts the listings that a crawl explains; a page is
+    `crawled` if it has no others.
     """
     traffic = materialize(domain_hours(counted(records)), "domain-hours")
     listings = (
@@ -50,12 +52,12 @@ def automated_pages(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N
         "listed-pages",
     )
     their_records = join_lookup(records, listed.select(*PAGE_KEY), PAGE_KEY, "left_semi")
-    evidence = listed.join(_page_rhythms(their_records, traffic), list(PAGE_KEY))
+    evidence = listed.join(_daily_swings(their_records, traffic), list(PAGE_KEY))
 
-    flat = F.col("rhythm") + STANDARD_ERRORS * F.col("rhythm_error") < MAX_RHYTHM
+    flat = F.col("daily_swing") + STANDARD_ERRORS * F.col("swing_error") < LEAST_READER_SWING
     crawled = F.col("crawled_hours") == F.col("hours_listed")
     pattern = F.when(flat, "flat").when(crawled, "crawled").alias("pattern")
-    measures = ["hours_listed", "best_place", "crawled_hours", "views", "rhythm", "rhythm_error"]
+    measures = evidence.drop(*PAGE_KEY).columns
     return evidence.select(*PAGE_KEY, pattern, *measures).where(F.col("pattern").isNotNull())
 
 
@@ -74,47 +76,26 @@ def _crawls(traffic: DataFrame) -> DataFrame:
     )
 
 
-def _page_rhythms(records: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Regress each page's hourly views, over their mean, on its language's daily `swing`.
+def _daily_swings(records: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The amplitude of the 24-hour wave in each page's views, as a share of their mean.
 
-    The swing averages 0 over a language's hours, so hours without views add nothing to the sums and
-    need no rows.
+    The wave may peak at any hour, since pages of one domain are read at different times of day. It
+    is centred on the recorded hours, so gaps in the input fake no swing and hours without views
+    need no rows. Under two days of records give no estimate.
     """
-    language = language_of(F.col("domain_code")).alias("language")
-    whole_language = Window.partitionBy("language")
-    typical = F.median("views").over(Window.partitionBy("language", F.hour("view_hour")))
-    swings = (
-        traffic.groupBy(language, "view_hour")
-        .agg(F.sum("views").alias("views"))
-        .withColumn("typical", typical)
-        .withColumn("swing", F.col("typical") / F.avg("typical").over(whole_language) - 1)
-        .select(
-            "language",
-            "view_hour",
-            "swing",
-            F.count("*").over(whole_language).alias("hours"),
-            F.sum(F.col("swing") ** 2).over(whole_language).alias("swing_squares"),
-        )
-    )
-    hourly = page_totals(records, "view_hour").select("*", language)
-    views, hours, swing_squares = F.col("views"), F.col("hours"), F.col("swing_squares")
-    sums = (
-        join_lookup(hourly, swings, ["language", "view_hour"], "inner")
-        .groupBy(*PAGE_KEY, "hours", "swing_squares")
-        .agg(
-            F.sum(views).alias("views"),
-            F.sum(views**2).alias("squares"),
-            F.sum(views * F.col("swing")).alias("products"),
-        )
-    )
-    mean = views / hours
-    slope = F.try_divide(F.col("products") / mean, swing_squares)
-    residual = F.greatest(F.col("squares") / mean**2 - hours - slope**2 * swing_squares, F.lit(0.0))
-    error = F.sqrt(F.try_divide(residual, (hours - 2) * swing_squares))
-    long_enough = hours >= 2 * HOURS_PER_DAY
-    return sums.select(
-        *PAGE_KEY,
-        views,
-        F.when(long_enough, slope).alias("rhythm"),
-        F.when(long_enough, error).alias("rhythm_error"),
+    angle = F.hour("view_hour") * (tau / HOURS_PER_DAY)
+    waves = (F.cos(angle), F.sin(angle))
+    recorded = traffic.select("view_hour").distinct()
+    hours, *centres = recorded.agg(F.count("*"), *map(F.avg, waves)).first()
+
+    views = F.col("views")
+    components = [F.sum(views * (wave - centre)) for wave, centre in zip(waves, centres)]
+    swing = 2 * F.hypot(*components) / F.sum(views)
+    relative_variance = F.greatest(hours * F.sum(views**2) / F.sum(views) ** 2 - 1, F.lit(0.0))
+    long_enough = F.lit(hours >= 2 * HOURS_PER_DAY)
+    pages = page_totals(records, "view_hour").groupBy(*PAGE_KEY)
+    return pages.agg(
+        F.sum(views).alias("views"),
+        F.when(long_enough, swing).alias("daily_swing"),
+        F.when(long_enough, F.sqrt(2 * relative_variance / hours)).alias("swing_error"),
     )
