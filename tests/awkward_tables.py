@@ -72,7 +72,24 @@ def _page_views(random):
     only_unusable = (HOURS[0], None, None, None, HOURS[1])
     only_banned = (HOURS[-1], "aa", "Page_0", 9, HOURS[-1])
     long_ago = [(hour, "aa", title, 5, FIRST) for hour in LOOKUP_HOURS for title in ("Old", None)]
-    return [*rows, *random.sample(rows, 300), only_unusable, only_banned, *long_ago]
+    repeats = random.sample(rows, 300)
+    return [*rows, *repeats, *_regular_pages(), only_unusable, only_banned, *long_ago]
+
+
+def _regular_pages():
+    """Pages seen in just under, exactly and over 24 hours, with level, outlying and huge counts."""
+    series = {
+        "Too_few": [3] * 23,
+        "": [3] * 24,
+        "Outliers": [1, 2] * 20 + [9, 400, 2**53 + 1],
+        "Rising": range(1, 40),
+        "Falling": range(40, 0, -1),
+    }
+    return [
+        (hour, "bb", title, count, hour + timedelta(hours=2))
+        for title, counts in series.items()
+        for hour, count in zip(HOURS[1:], counts)
+    ]
 
 
 def _restated_views(random):

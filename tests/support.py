@@ -73,7 +73,7 @@ def assert_rows(result, expected):
         return repr([float if isinstance(value, float) else value for value in row])
 
     def floats(rows):
-        in_order = sorted(rows, key=exact_part)
+        in_order = sorted((row for row in rows if float in map(type, row)), key=exact_part)
         return [value for row in in_order for value in row if isinstance(value, float)]
 
     actual = result.collect()

@@ -41,14 +41,17 @@ def test_every_value_but_empty_text_survives_a_write_and_a_read(spark, tmp_path,
     assert_rows(read_delimited(spark, location, HOURLY_VIEW, options), expected)
 
 
-def test_files_in_name_order_are_one_sorted_sequence_even_through_a_run_of_copies(spark, tmp_path):
+@pytest.mark.parametrize(("partitions", "repeatable"), [(16, False), (1, True)])
+def test_files_in_name_order_are_one_sorted_sequence_even_through_a_run_of_copies(
+    spark, tmp_path, partitions, repeatable
+):
     number = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(500)
-    rows = spark.range(0, 4000, numPartitions=16).select(
+    rows = spark.range(0, 4000, numPartitions=partitions).select(
         F.concat(F.lit("d"), number % 3).alias("domain_code"),
         F.lit("A").alias("page_title"),
         number.alias("count_views"),
     )
-    write_delimited(rows, str(tmp_path / "out"), 4, order=file_order())
+    write_delimited(rows, str(tmp_path / "out"), 4, order=file_order(), repeatable=repeatable)
     files = file_lines(tmp_path / "out")
     fields = [line.split(" ") for lines in files for line in lines]
     assert len(fields) == 4000 and fields == sorted(fields, key=lambda row: (row[0], -int(row[2])))

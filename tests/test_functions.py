@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, physical_plan
 from viewcrest.functions import domains, hours, locations
 from viewcrest.functions.titles import namespace_of
 from viewcrest.jobs.arguments import format_hour
@@ -91,6 +91,11 @@ def test_a_bad_field_nulls_only_itself(spark):
     assert {row[0]: row[1:] for row in parsed} == cases
 
 
+def test_a_line_is_split_once_however_its_fields_are_filtered(spark):
+    lines = spark.range(3).select(F.col("id").cast("string").alias("line_text"))
+    assert physical_plan(parse_lines(lines, PAGE_VIEW).dropna()).count("split(") == 1
+
+
 def test_domain_codes_split_into_language_project_and_access(spark):
     cases = {
         "kelu": ("kelu", "kelu", "", False),

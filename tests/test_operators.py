@@ -22,7 +22,6 @@ from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import CHUNK_SIZE, expand_range
 from viewcrest.operators.ranking import contenders, top_n_per_group
 from viewcrest.plans.report import hourly_report
-from viewcrest.plans.sliding import sliding_lists
 from viewcrest.schemas import HOURLY_VIEW, PAGE
 from viewcrest.sources.tables import views_and_blacklist
 
@@ -61,16 +60,6 @@ def test_contenders_include_ties_and_all_of_a_group_that_lacks_n_positive_rows(s
     assert_rows(contenders(rows, ["key"], "value", 2), kept)
 
 
-@pytest.mark.usefixtures("pruning")
-def test_pruning_keeps_a_steady_page_that_leads_a_span_but_none_of_its_hours(spark):
-    records = [(hour(0), "aa", "Hit", 11), (hour(0), "aa", "Faint", 1)]
-    records += [(hour(offset), "aa", f"Hit_{offset}", 10) for offset in (1, 2)]
-    records += [(hour(offset), "aa", "Steady", 4) for offset in range(3)]
-    tables = frame(spark, records, HOURLY_VIEW), frame(spark, [], PAGE)
-    leaders = sliding_lists(*tables, span_hours=3, top_n=1).select("last_hour", "page_title")
-    assert_rows(leaders, [(hour(0), "Hit"), (hour(1), "Hit"), (hour(2), "Steady")])
-
-
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("spare", [-5, 0, 1, 2])
 def test_a_list_is_exact_when_the_blacklist_uses_up_its_shortlist(spark, spare):

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, frame, physical_plan, sql_rows
 from viewcrest.functions.titles import decoded_title
 from viewcrest.queries.blacklist import blacklist_spelling_misses
 from viewcrest.queries.rankings import decoded_title_top_pages
@@ -62,6 +62,13 @@ def test_spelling_misses(spark, data_dir):
     assert_rows(blacklist_spelling_misses(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("query", [decoded_title_top_pages, blacklist_spelling_misses])
+def test_python_decodes_pages_and_never_records(spark, sample_dir, query):
+    down_to_records = physical_plan(query(spark, sample_dir)).partition("FileScan")[0]
+    after_totals, _, before_totals = down_to_records.partition("partial_sum(count_views")
+    assert after_totals.count("EvalPython") == 1 and "EvalPython" not in before_totals
+
+
 @pytest.mark.usefixtures("either_join")
 def test_top_pages_by_readable_title(spark, data_dir):
     pages, entries = pages_and_entries(data_dir)

@@ -21,9 +21,7 @@ from viewcrest.cli.common import (
 )
 from viewcrest.functions.hours import day_of
 from viewcrest.jobs import blacklist_table, daily_merges, landing, report_table
-from viewcrest.plans.report import file_order
-from viewcrest.schemas import VIEW_COLUMNS
-from viewcrest.sinks.delimited import write_delimited
+from viewcrest.jobs.export import export_records
 from viewcrest.sources.tables import read_table, read_tables, stream_table
 from viewcrest.storage import cached
 from viewcrest.streaming import feeds, totals
@@ -169,5 +167,4 @@ def _stream(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Write page_views as sorted, compressed delimited files to a new folder."""
-    records = read_table(session(args), args.data, "page_views").select(*VIEW_COLUMNS)
-    write_delimited(records, args.table, args.files, order=file_order(), options=dict(args.option))
+    export_records(session(args), args.data, args.table, args.files, dict(args.option))

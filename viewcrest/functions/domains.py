@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MOBILE = r"\A([^.]*)\.m(?=\.|\z)"
+_MOBILE = ".m"
 
 
 def is_mobile(domain_code: Column) -> Column:
     """Whether the second piece of the code is exactly `m`."""
-    return domain_code.rlike(_MOBILE)
+    return F.substring_index(domain_code, ".", 2).endswith(_MOBILE)
 
 
 def site_of(domain_code: Column) -> Column:
     """The code without its mobile piece: `kelu.m.d` and `kelu.d` are both the site `kelu.d`."""
-    return F.regexp_replace(domain_code, _MOBILE, "$1")
+    after_language = F.length(language_of(domain_code)) + 1
+    desktop_code = F.overlay(domain_code, F.lit(""), after_language, len(_MOBILE))
+    return F.when(is_mobile(domain_code), desktop_code).otherwise(domain_code)
 
 
 def language_of(domain_code: Column) -> Column:
@@ -23,4 +25,4 @@ def language_of(domain_code: Column) -> Column:
 
 def project_of(domain_code: Column) -> Column:
     """What follows the language and the mobile piece; empty text for the main project."""
-    return F.regexp_replace(site_of(domain_code), r"\A[^.]*\.?", "")
+    return F.substr(site_of(domain_code), F.length(language_of(domain_code)) + 2)

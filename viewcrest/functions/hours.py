@@ -38,11 +38,14 @@ def start_of_hour(time: Column) -> Column:
     return numbered_hour(hour_number(time))
 
 
+def hour_digits(time: Column) -> Column:
+    """The hour of day as two digits."""
+    return F.lpad(F.hour(time).cast("string"), 2, "0")
+
+
 def hour_key(time: Column) -> Column:
     """A time as yyyy-MM-dd-HH, the form in which hours are requested and stored."""
-    return F.concat(
-        day_of(time).cast("string"), F.lit("-"), F.lpad(F.hour(time).cast("string"), 2, "0")
-    )
+    return F.concat(day_of(time).cast("string"), F.lit("-"), hour_digits(time))
 
 
 def parse_hour_key(text: Column) -> Column:

@@ -7,7 +7,7 @@ month's folder. An output folder is named after the start of its hour.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewcrest.functions.hours import hour_key, hours, parse_hour_key
+from viewcrest.functions.hours import day_of, hour_digits, hours, parse_hour_key
 
 # Where a bucket keeps its hour folders.
 REPORT_PREFIX = "pageviews"
@@ -25,14 +25,13 @@ _DUMP_NAME = r"\Apageviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\.gz\z"
 def dump_file_name(hour: Column) -> Column:
     """The name of an hour's dump: pageviews-yyyyMMdd-HH0000.gz."""
     end = hour + hours(1)
-    return F.format_string(
-        "pageviews-%04d%02d%02d-%02d0000.gz", F.year(end), F.month(end), F.day(end), F.hour(end)
-    )
+    day = F.replace(day_of(end).cast("string"), F.lit("-"))
+    return F.concat(F.lit("pageviews-"), day, F.lit("-"), hour_digits(end), F.lit("0000.gz"))
 
 
 def dump_folder(hour: Column) -> Column:
     """The folder of an hour's dump: yyyy/yyyy-MM."""
-    end = hour_key(hour + hours(1))
+    end = day_of(hour + hours(1)).cast("string")
     return F.concat(F.substring_index(end, "-", 1), F.lit("/"), F.substring_index(end, "-", 2))
 
 

@@ -23,7 +23,9 @@ def decoded_title(title: Column) -> Column:
     percent sign or a non-ASCII character. Apply it to distinct pages rather than to records.
     """
     may_change = title.contains("%") | (F.octet_length(title) != F.length(title))
-    decode = F.pandas_udf(_decode_all, "string")
+    # So marked, the call stays where it is put. Otherwise Spark copies it into any filter or join
+    # that it pushes toward the scan, and decodes every record after all.
+    decode = F.pandas_udf(_decode_all, "string").asNondeterministic()
     return F.coalesce(decode(F.when(may_change, title)), title)
 
 

@@ -143,6 +143,7 @@ def merge_latest_records(
 
 def _new_batches(table: PartitionedTable, records: DataFrame, batch_id: str | None) -> DataFrame:
     """The records of the batches that the table lacks, each with its `batch_id`."""
-    arrival_day = day_of(F.col("arrived_at")).cast(TEXT)
+    arrival_day = day_of(F.col("arrived_at"))
     batch = arrival_day if batch_id is None else F.lit(checked_batch_id(batch_id))
-    return records.withColumn("batch_id", batch).where(~batch.isin(*table.applied_batches()))
+    applied = batch.cast(TEXT).isin(*table.applied_batches())
+    return records.where(~applied).withColumn("batch_id", batch)

@@ -25,9 +25,12 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return _estimated_bytes(lookup) <= threshold or _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES
 
 
-def worth_pruning(rows: DataFrame) -> bool:
-    """Whether a table is large enough to repay a first pass that finds the rows that matter."""
-    return _estimated_bytes(rows) >= PRUNING_FROM_BYTES
+def worth_pruning(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether a table is large enough to repay a first pass that finds the rows that matter.
+
+    `growth` is about how many rows the work that would be spared makes of each one.
+    """
+    return _estimated_bytes(rows) * growth >= PRUNING_FROM_BYTES
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

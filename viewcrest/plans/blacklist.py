@@ -130,8 +130,5 @@ def spelling_misses(records: DataFrame, blacklist: DataFrame) -> DataFrame:
         .agg(F.min("page_title").alias("listed_title"))
     )
     pages = unlisted_page_totals(records, blacklist).withColumn("decoded_title", readable)
-    # No key is null; a null-safe join keeps Spark from decoding again just to check that.
-    matched = join_lookup(
-        pages, entries, ["domain_code", "decoded_title"], "inner", nulls_match=True, salts=1
-    )
+    matched = join_lookup(pages, entries, ["domain_code", "decoded_title"], "inner", salts=1)
     return matched.select(*PAGE_KEY, "decoded_title", "listed_title", "views")

@@ -21,6 +21,12 @@ from viewcrest.plans.report import TOP_N
 from viewcrest.schemas import BY_PAGE, PAGE_KEY
 from viewcrest.storage import materialize
 
+_SPAN_KEY = ("hour", "domain_code")
+_PERIOD_KEY = ("domain_code", "period")
+
+# About how many span totals a record leads to.
+_USUAL_GROWTH = 5
+
 
 @dataclass(frozen=True, eq=False)
 class _Spans:
@@ -49,18 +55,17 @@ def sliding_lists(
 ) -> DataFrame:
     """At every clock hour, each domain's most viewed pages of the `span_hours` that end with it."""
     spans = _Spans(span_hours, hour_number(first_hour(records)), hour_number(last_hour(records)))
-    if worth_pruning(records):
-        leaders = _possible_leaders(records, blacklist, spans, top_n)
-        hourly = page_totals(records_of(records, leaders), "view_hour")
+    if worth_pruning(records, growth=_USUAL_GROWTH):
+        totals = _totals_of_contenders(records, blacklist, spans, top_n)
     else:
-        hourly = unlisted_page_totals(records, blacklist, "view_hour")
+        totals = _span_totals(unlisted_page_totals(records, blacklist, "view_hour"), spans)
     span_end = numbered_hour(F.col("hour")).alias("last_hour")
-    top = _rank_spans(hourly, spans, top_n)
+    top = most_viewed(totals, *_SPAN_KEY, top_n=top_n)
     return top.select(span_end, "domain_code", "place", "page_title", "views")
 
 
-def _rank_spans(hourly: DataFrame, spans: _Spans, top_n: int) -> DataFrame:
-    """The lists of all spans, keyed by the number of the `hour` they end with.
+def _span_totals(hourly: DataFrame, spans: _Spans) -> DataFrame:
+    """The `views` of each page in each span, keyed by the number of the `hour` it ends with.
 
     A page's total changes only when one of its hours enters or leaves the span, so it is a running
     sum over those events, repeated for the hours between them.
@@ -76,32 +81,44 @@ def _rank_spans(hourly: DataFrame, spans: _Spans, top_n: int) -> DataFrame:
         F.sum("change").over(in_order).alias("views"),
         (F.lead("hour").over(in_order) - 1).alias("through"),
     ).withColumn("through", F.least("through", spans.last))
-    totals = steady.where((views > 0) & (F.col("hour") <= F.col("through"))).select(
+    return steady.where((views > 0) & (F.col("hour") <= F.col("through"))).select(
         *PAGE_KEY, "views", F.explode(F.sequence("hour", "through")).alias("hour")
     )
-    return most_viewed(totals, "hour", "domain_code", top_n=top_n)
 
 
-def _possible_leaders(
+def _totals_of_contenders(
     records: DataFrame, blacklist: DataFrame, spans: _Spans, top_n: int
 ) -> DataFrame:
-    """Unlisted pages, among which are all that make the list of any span.
+    """Those `_span_totals` of unlisted pages that may win a place.
 
-    A trial ranking of just the top pages of the periods shows what a place takes at the least. A
-    page that reaches that bar in a span gathers half of it in one of the span's periods.
+    A trial ranking of just the top pages of the periods sets a bar that a place takes at the least.
     """
-    keys, views = ["domain_code", "period"], F.col("views")
     period = spans.period_of(hour_number(F.col("view_hour"))).alias("period")
-    totals = materialize(unlisted_page_totals(records, blacklist, period), "period-totals")
-    favourites = records_of(records, most_viewed(totals, *keys, top_n=top_n))
-    bars = (
-        _rank_spans(page_totals(favourites, "view_hour"), spans, top_n)
-        .where(F.col("place") == top_n)
-        .withColumn("period", F.explode(spans.periods_overlapped(F.col("hour"))))
-        .groupBy(*keys)
-        .agg(F.min(views).alias("bar"), F.count("*").alias("full_lists"))
-        .where(F.col("full_lists") == spans.count_overlapping(F.col("period")))
+    per_period = materialize(unlisted_page_totals(records, blacklist, period), "period-totals")
+
+    def totals_of(pages: DataFrame) -> DataFrame:
+        return _span_totals(page_totals(records_of(records, pages), "view_hour"), spans)
+
+    favourites = most_viewed(per_period, *_PERIOD_KEY, top_n=top_n)
+    trial = most_viewed(totals_of(favourites), *_SPAN_KEY, top_n=top_n)
+    last_places = trial.where(F.col("place") == top_n)
+    bars = materialize(last_places.select(*_SPAN_KEY, F.col("views").alias("bar")), "bars")
+    totals = totals_of(_within_reach(per_period, bars, spans))
+    under_bar = F.col("views") < F.col("bar")
+    return join_lookup(totals, bars, _SPAN_KEY, "left_anti", condition=under_bar)
+
+
+def _within_reach(per_period: DataFrame, bars: DataFrame, spans: _Spans) -> DataFrame:
+    """The period totals of at least half the lowest bar among the spans that overlap the period.
+
+    A page that reaches the bar of a span gathers half of it in one of the span's periods. A span
+    whose trial list is not full has no bar, and lets all pages of its periods through.
+    """
+    lowest = (
+        bars.withColumn("period", F.explode(spans.periods_overlapped(F.col("hour"))))
+        .groupBy(*_PERIOD_KEY)
+        .agg(F.min("bar").alias("bar"), F.count("*").alias("spans"))
+        .where(F.col("spans") == spans.count_overlapping(F.col("period")))
     )
-    under_half = views < F.col("bar") - views
-    stored_bars = materialize(bars, "bars")
-    return join_lookup(totals, stored_bars, keys, "left_anti", condition=under_half, salts=1)
+    under_half = F.col("views") < F.col("bar") - F.col("views")
+    return join_lookup(per_period, lowest, _PERIOD_KEY, "left_anti", condition=under_half)

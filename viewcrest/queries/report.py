@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcrest.functions.hours import parse_hour_key
+from viewcrest.jobs.export import export_records, read_export
 from viewcrest.jobs.report_table import (
     compare_versions,
     listed_between,
@@ -18,7 +19,6 @@ from viewcrest.operators.exclusion import exclude_listed
 from viewcrest.operators.partitioning import shuffle_partitions
 from viewcrest.plans.report import (
     as_stored,
-    file_order,
     hourly_report,
     record_counts,
     report_statement,
@@ -32,11 +32,9 @@ from viewcrest.queries.shared_sql import (
     REPORT,
     report_of,
 )
-from viewcrest.schemas import HOURLY_VIEW, LIST_KEY, VIEW_COLUMNS
+from viewcrest.schemas import LIST_KEY
 from viewcrest.session import run_together
-from viewcrest.sinks.delimited import write_delimited
 from viewcrest.sinks.table import PartitionedTable
-from viewcrest.sources.delimited import read_delimited
 from viewcrest.sources.tables import read_table, read_tables, views_and_blacklist
 from viewcrest.storage import new_location
 
@@ -181,10 +179,8 @@ GROUP BY ALL HAVING rows_v1 <> rows_v2
 def sorted_views_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records as read back from sorted, tab-separated gzip files with a header."""
     location, options = new_location(spark, "export"), {"sep": "\t", "header": True}
-    records = read_table(spark, data_dir, "page_views").select(*VIEW_COLUMNS)
-    file_count = shuffle_partitions(spark)
-    write_delimited(records, location, file_count, order=file_order(), options=options)
-    return read_delimited(spark, location, HOURLY_VIEW, options)
+    export_records(spark, data_dir, location, shuffle_partitions(spark), options)
+    return read_export(spark, location, options)
 
 
 SORTED_VIEWS_EXPORT_SQL = """

@@ -22,20 +22,25 @@ def write_delimited(
     *,
     order: Sequence[Column] = (),
     options: Options | None = None,
+    repeatable: bool = False,
 ) -> None:
     """Write `rows` as at most `file_count` files to a location that must not exist yet.
 
     With an `order`, the files in name order form one sorted sequence. `options` are those of
     Spark's CSV writer, laid over the defaults: gzip, space-separated and without a header.
+
+    A long run of equal rows continues in the next file. It is cut between input partitions, or at
+    any row if `rows` are `repeatable`: if a retried task yields them in the same order, as a scan
+    of stored files does and a shuffle does not.
     """
     if file_count < 1:
         raise ValueError(f"An export needs at least one file, not {file_count}.")
     if order:
-        # The last range key lets a long run of equal rows continue in the next file.
+        position = F.monotonically_increasing_id() if repeatable else F.spark_partition_id()
         files = (
-            rows.withColumn("_slice", F.spark_partition_id())
-            .repartitionByRange(file_count, *order, "_slice")
-            .drop("_slice")
+            rows.withColumn("_position", position)
+            .repartitionByRange(file_count, *order, "_position")
+            .drop("_position")
             .sortWithinPartitions(*order)
         )
     else:

@@ -114,9 +114,9 @@ class PartitionedTable:
             batches = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
             touched = batches.groupBy("batch_id").agg(F.collect_set(self.partition_by)).collect()
             for batch_id, values in sorted(touched):
-                batch = batches.where(F.col("batch_id") == batch_id)
-                self.update([*map(str, values)], self._combined_with(batch, combine), batch_id)
-        return sorted(batch_id for batch_id, _ in touched)
+                change = self._combined_with(batches.where(F.col("batch_id") == batch_id), combine)
+                self.update([str(value) for value in values], change, str(batch_id))
+        return [str(batch_id) for batch_id, _ in sorted(touched)]
 
     def update(
         self, partitions: Collection[str], change: Transform, batch_id: str | None = None

@@ -14,6 +14,7 @@ DEFAULT_FORMAT: Options = {
     "header": False,
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

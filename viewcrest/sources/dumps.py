@@ -86,7 +86,10 @@ def read_blacklist(spark: SparkSession, location: str) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row of `schema` for each non-blank `line_text`, after the columns in `keep`."""
     line = F.col("line_text")
-    fields = lines.where(~is_blank(line)).select(*keep, split_fields(line, schema).alias("fields"))
+    # Spark pushes no filter through a generator. Through a plain projection it would, and split the
+    # line again for every field that the filter mentions.
+    unless_blank = F.explode(F.when(~is_blank(line), F.array(split_fields(line, schema))))
+    fields = lines.select(*keep, unless_blank.alias("fields"))
     return fields.select(*keep, *typed_fields(F.col("fields"), schema))
 
 
