@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, changed_folders, file_states, frame, hour, key
 from viewcrest import storage
@@ -61,17 +62,17 @@ def stop_between_removing_and_moving_a_partition(patch):
             shutil.rmtree(Path(table.location, f"bucket={value}"), ignore_errors=True)
         raise ConnectionError
 
-    patch.setattr(PartitionedTable, "replace", fail)
+    patch.setattr(PartitionedTable, "_write", fail)
 
 
 def stop_before_the_receipt(patch):
-    replace = PartitionedTable.replace
+    write = PartitionedTable._write
 
     def fail(*arguments, **options):
-        replace(*arguments, **options)
+        write(*arguments, **options)
         raise ConnectionError
 
-    patch.setattr(PartitionedTable, "replace", fail)
+    patch.setattr(PartitionedTable, "_write", fail)
 
 
 @pytest.mark.parametrize(
@@ -102,6 +103,16 @@ def test_stops_in_the_first_batch_and_in_its_recovery_count_nothing_twice(
     assert_totals(table, TOTALS)
 
 
+def test_undoing_a_stopped_merge_never_undoes_a_later_replacement(spark, totals, monkeypatch):
+    corrected = storage.materialize(totals.read().withColumn("total_views", F.lit(50)), "corrected")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_the_receipt(patch)
+        merge_page_totals(totals, frame(spark, SECOND_DAY, ARRIVED_VIEW))
+    totals.replace(corrected)
+    totals.recover()
+    assert_totals(totals, [("A", 50, 1), ("B", 50, 1)])
+
+
 def test_a_batch_id_cannot_lead_out_of_the_table(spark, totals):
     with pytest.raises(ValueError, match="batch id"):
         merge_page_totals(totals, frame(spark, SECOND_DAY, ARRIVED_VIEW), "../elsewhere")

@@ -21,7 +21,7 @@ def set_overlaps(members: DataFrame, set_name: str, element: str) -> DataFrame:
     `members` has one row per set and element. An element that lies in many sets is never expanded
     into pairs: it becomes one sparse 0/1 vector over the sets, equal vectors are counted together,
     and the sum of the vectors of a set's elements is that set's row of the overlap matrix. Only the
-    names of the sets are collected, and the result has up to the square of their number of rows.
+    names of intersecting sets are collected, and the result has at least half as many rows.
     """
     patterns = materialize(
         members.groupBy(element)
@@ -31,33 +31,27 @@ def set_overlaps(members: DataFrame, set_name: str, element: str) -> DataFrame:
         "set-patterns",
     )
     each_set = F.explode("sets").alias("first")
-    names = sorted(row[0] for row in patterns.select(each_set).distinct().collect())
+    in_several = patterns.where(F.size("sets") > 1)
+    names = sorted(row[0] for row in in_several.select(each_set).distinct().collect())
     if not names:
         return empty_table(members.sparkSession, _OVERLAP)
 
     encoder = CountVectorizerModel.from_vocabulary(names, inputCol="sets", outputCol="vector")
-    matrix = (
-        encoder.transform(patterns)
+    pairs = (
+        encoder.transform(in_several)
         .select(each_set, "vector", "elements")
         .groupBy("first")
-        .agg(
-            vector_to_array(Summarizer.sum(F.col("vector"), F.col("elements"))).alias("row"),
-            F.sum("elements").alias("first_size"),
-        )
-    )
-    cells = matrix.select("first", "first_size", F.posexplode("row").alias("position", "shared"))
-    pairs = (
-        cells.where(F.col("shared") > 0)
+        .agg(vector_to_array(Summarizer.sum(F.col("vector"), F.col("elements"))).alias("row"))
+        .select("first", F.posexplode("row").alias("position", "shared"))
+        .where(F.col("shared") > 0)
         .withColumn("second", F.get(array_literal(names), F.col("position")))
         .where(F.col("first") < F.col("second"))
     )
-    sizes = (
-        patterns.select(F.explode("sets").alias("second"), "elements")
-        .groupBy("second")
-        .agg(F.sum("elements").alias("second_size"))
-    )
+    sizes = patterns.select(each_set, "elements").groupBy("first").agg(F.sum("elements"))
     shared = F.round("shared").cast(COUNT)
     jaccard = shared / (F.col("first_size") + F.col("second_size") - shared)
-    return pairs.join(sizes, "second").select(
-        "first", "second", shared.alias("shared"), jaccard.alias("jaccard")
+    return (
+        pairs.join(sizes.toDF("first", "first_size"), "first")
+        .join(sizes.toDF("second", "second_size"), "second")
+        .select("first", "second", shared.alias("shared"), jaccard.alias("jaccard"))
     )

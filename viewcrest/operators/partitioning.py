@@ -8,10 +8,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition `rows` by `keys` over the whole cluster.
+def spread(rows: DataFrame, *keys: Column | str, at_most: int | None = None) -> DataFrame:
+    """Partition `rows` by `keys` over the whole cluster, or over `at_most` so many tasks.
 
     Adaptive execution merges partitions that are small in bytes, which is wrong for rows about to
     be expanded or computed on at length. It leaves an explicit number of partitions alone.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(min(tasks, at_most or tasks), *keys)

@@ -59,7 +59,7 @@ class ReportFolders:
         """
         lines = report.select("datetime", *map(_plain, PAGE_KEY), "count_views")
         replace_partitions(
-            spread(lines, "datetime"),
+            spread(lines, "datetime", at_most=len(hours)),
             self.location,
             "datetime",
             expected=hours,

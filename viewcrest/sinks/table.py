@@ -81,20 +81,8 @@ class PartitionedTable:
         Rebalancing gives a small partition one file and splits a large one over many tasks. It
         costs a shuffle, which rows can do without if each task holds few partitions anyway.
         """
-        rows, partition = self._conform(rows), F.col(self.partition_by)
-        if self.single_files:
-            rows = spread(rows, partition)
-        elif rebalance:
-            rows = rows.hint("rebalance", partition)
-        replace_partitions(
-            rows,
-            self.location,
-            self.partition_by,
-            expected=self._stored_among(partitions),
-            order=self.order,
-            file_format="parquet",
-            options={"compression": self.compression},
-        )
+        self.recover()
+        self._write(rows, partitions, rebalance)
 
     def merge(self, rows: DataFrame, combine: Transform, batch_id: str | None = None) -> None:
         """Upsert `rows`, rewriting only the partitions they fall in.
@@ -124,7 +112,7 @@ class PartitionedTable:
         """Replace the rows of `partitions` with `change` of them, at most once per `batch_id`.
 
         The old rows are saved before any file is replaced, and the batch gets its receipt last. If
-        a run stops in between, the next update first puts the saved rows back, so rows are neither
+        a run stops in between, the next write first puts the saved rows back, so rows are neither
         lost nor counted twice.
         """
         batch_id = checked_batch_id(batch_id or uuid.uuid4().hex)
@@ -136,7 +124,7 @@ class PartitionedTable:
                 self.read(partitions).write.parquet(f"{backup}/rows")
             storage.write_lines(self.spark, f"{backup}/partitions", partitions)
             storage.touch(self.spark, f"{backup}/saved")
-            self.replace(change(self._saved_rows(backup)), partitions, rebalance=False)
+            self._write(change(self._saved_rows(backup)), partitions, rebalance=False)
             storage.touch(self.spark, self._receipt(batch_id))
 
     def recover(self) -> None:
@@ -146,9 +134,25 @@ class PartitionedTable:
             endings = (self._receipt(basename(backup).rpartition("-")[0]), f"{backup}/restored")
             if not any(storage.exists(self.spark, ending) for ending in endings):
                 partitions = storage.read_lines(self.spark, f"{backup}/partitions")
-                self.replace(self._saved_rows(backup), partitions)
+                self._write(self._saved_rows(backup), partitions, rebalance=True)
                 storage.touch(self.spark, f"{backup}/restored")
 
+    def _write(self, rows: DataFrame, partitions: Collection[str], rebalance: bool) -> None:
+        rows, partition = self._conform(rows), F.col(self.partition_by)
+        if self.single_files:
+            rows = spread(rows, partition)
+        elif rebalance:
+            rows = rows.hint("rebalance", partition)
+        replace_partitions(
+            rows,
+            self.location,
+            self.partition_by,
+            expected=self._stored_among(partitions),
+            order=self.order,
+            file_format="parquet",
+            options={"compression": self.compression},
+        )
+
     def _partition_value(self) -> Column:
         return F.col(self.partition_by) if self.derived_from is None else self.derived_from
 
