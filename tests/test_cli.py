@@ -79,6 +79,11 @@ def test_a_stored_report_is_corrected_queried_and_compared(spark, tables, tmp_pa
     assert titles(spark, listed) == ["C"]
 
 
+def test_two_absent_reports_do_not_compare_as_equal(tmp_path):
+    with pytest.raises(FileNotFoundError, match="No report is stored"):
+        main(["compare", "--production", f"{tmp_path}/one", "--staging", f"{tmp_path}/other"])
+
+
 @pytest.mark.parametrize("kind", ["report", "page-totals", "latest-records"])
 def test_a_merge_leaves_an_unfinished_day_to_the_next_run(spark, tables, kind):
     assert main(["merge", kind, *tables, "--before", "2024-03-01"]) == 0
@@ -106,7 +111,8 @@ def test_a_table_command_leaves_plain_parquet(spark, tables, command, row_count)
 
 
 def test_an_export_takes_the_callers_options(spark, tables):
-    assert main(["export", *tables, "--files", "1", "--option", "sep=;"]) == 0
+    export = ["export", *tables[:2], "--output", tables[-1]]
+    assert main([*export, "--files", "1", "--option", "sep=;"]) == 0
     assert_rows(spark.read.csv(tables[-1], sep=";").select("_c2"), [("A",), ("B",)])
 
 

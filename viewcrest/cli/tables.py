@@ -22,6 +22,7 @@ from viewcrest.cli.common import (
 from viewcrest.functions.hours import day_of
 from viewcrest.jobs import blacklist_table, daily_merges, landing, report_table
 from viewcrest.jobs.export import export_records
+from viewcrest.sinks.table import PartitionedTable
 from viewcrest.sources.tables import read_table, read_tables, stream_table
 from viewcrest.storage import cached
 from viewcrest.streaming import feeds, totals
@@ -66,7 +67,9 @@ def add_commands(commands) -> None:
     stream.add_argument("kind", choices=["totals", "leaderboard", "periods", "unique", "routes"])
     stream.add_argument("--every", help='such as "5 minutes"; without it, end when caught up')
 
-    export = add_writer("export", _export)
+    export = add_command(commands, "export", _export)
+    add_location(export, "--data", "folder of the input tables")
+    add_location(export, "--output", "new folder for the files")
     export.add_argument("--files", type=positive, required=True, help="most files to write")
     add_pairs(export, "--option", "an option of Spark's CSV writer")
 
@@ -93,16 +96,23 @@ def _run_on_report(args: Namespace, job: Callable[..., object], *inputs: str) ->
     job(table, *read_tables(spark, args.data, *inputs), top_n=args.top)
 
 
+def _stored_report(args: Namespace, location: str) -> PartitionedTable:
+    """A report that must exist, lest a mistyped folder pass for an empty one."""
+    table = report_table.report_table(session(args), location)
+    if not table.partitions():
+        raise FileNotFoundError(f"No report is stored at {location}.")
+    return table
+
+
 def _lookup(args: Namespace) -> None:
     """Tell which pages a stored report lists in a range of hours, and how often."""
-    table = report_table.report_table(session(args), args.table)
+    table = _stored_report(args, args.table)
     deliver(report_table.listed_between(table, args.start_date, args.end_date), args)
 
 
 def _compare(args: Namespace) -> int:
     """List the rows in which two stored reports differ, and fail if there are any."""
-    spark = session(args)
-    versions = [report_table.report_table(spark, path) for path in (args.production, args.staging)]
+    versions = [_stored_report(args, location) for location in (args.production, args.staging)]
     with cached(report_table.compare_versions(*versions)) as differences:
         deliver(differences, args)
         return 0 if differences.isEmpty() else INCOMPLETE
@@ -167,4 +177,4 @@ def _stream(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Write page_views as sorted, compressed delimited files to a new folder."""
-    export_records(session(args), args.data, args.table, args.files, dict(args.option))
+    export_records(session(args), args.data, args.output, args.files, dict(args.option))

@@ -20,7 +20,7 @@ SELECT view_hour, domain_code, page_title, count_views
 FROM (
     SELECT v.view_hour, v.domain_code, v.page_title, v.count_views,
            row_number() OVER (
-               PARTITION BY v.view_hour, v.domain_code
+               PARTITION BY v.domain_code, v.view_hour
                ORDER BY v.count_views DESC NULLS LAST, v.page_title ASC NULLS FIRST
            ) AS place
     FROM {page_views} AS v
