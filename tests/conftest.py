@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.support import DumpSite, setting, write_tables
-from viewcrest.operators import sizes
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +35,6 @@ def no_broadcast(spark):
         yield
 
 
-@pytest.fixture
-def pruning(monkeypatch):
-    """Make every table count as large enough to be pruned before it is ranked."""
-    monkeypatch.setattr(sizes, "PRUNING_FROM_BYTES", 0)
-
-
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request):
     """Run a test once with each join strategy."""

@@ -43,9 +43,9 @@ def test_the_report_equals_sorting_each_list(spark, records, blacklist, top_n):
     assert_rows(report, plain_report(records, blacklist, top_n))
 
 
-@pytest.mark.usefixtures("either_join", "pruning")
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("top_n", [1, 3])
-def test_pruning_changes_no_report(spark, awkward_dir, top_n):
+def test_report_of_any_length_matches_plain_sorting(spark, awkward_dir, top_n):
     records = [row[:4] for row in sql_rows(awkward_dir, "FROM page_views")]
     expected = plain_report(records, sql_rows(awkward_dir, "FROM blacklist"), top_n)
     report = hourly_report(*views_and_blacklist(spark, awkward_dir), top_n)

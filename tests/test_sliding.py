@@ -9,8 +9,6 @@ from tests.support import assert_rows, frame, hour
 from viewcrest.plans.sliding import sliding_lists
 from viewcrest.schemas import HOURLY_VIEW, PAGE
 
-pytestmark = pytest.mark.usefixtures("pruning")
-
 
 def plain_lists(views, span, top_n):
     """The lists of (offset, domain, title, count) tuples, from a total for every page and span."""

@@ -67,7 +67,7 @@ def merge_report_rows(
     """
     order = list_order("arrived_at")
     batches, keys = _new_batches(table, records, batch_id), [*BY_LIST, "batch_id"]
-    challengers = top_unlisted(batches, blacklist, keys, order, top_n, prune_by="count_views")
+    challengers = top_unlisted(batches, blacklist, keys, order, top_n)
 
     def best(rows: DataFrame) -> DataFrame:
         return top_n_per_group(rows, BY_LIST, order, top_n)

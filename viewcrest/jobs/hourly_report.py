@@ -81,7 +81,7 @@ def publish_hours(
 ) -> None:
     """Write the report of `hours`, whose parsed dumps are `records`, to their folders."""
     banned = read_blacklist(folders.spark, blacklist)
-    folders.write(as_stored(hourly_report(records, banned, top_n, single_pass=True)), hours)
+    folders.write(as_stored(hourly_report(records, banned, top_n)), hours)
     log.info("Wrote %d hours to %s.", len(hours), folders.location)
 
 

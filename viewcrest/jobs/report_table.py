@@ -71,7 +71,7 @@ def refresh_after_edits(
     stale = lists.select(hour_text(), "domain_code")
 
     def swap_lists(stored: DataFrame) -> DataFrame:
-        kept = join_lookup(stored, stale, stale.columns, "left_anti", nulls_match=True, salts=1)
+        kept = join_lookup(stored, stale, stale.columns, "left_anti", nulls_match=True, hot_keys=False)
         return kept.unionByName(as_stored(remade))
 
     hours = table.partitions_of(stale)

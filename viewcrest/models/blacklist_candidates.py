@@ -44,7 +44,7 @@ def candidate_scores(records: DataFrame, blacklist: DataFrame, folds: int = FOLD
         F.count("*").alias("records"),
         F.var_pop(count).alias("variance"),
     )
-    described = flag_listed(totals, blacklist, salts=1).select(
+    described = flag_listed(totals, blacklist, hot_keys=False).select(
         *PAGE_KEY,
         "views",
         "listed",

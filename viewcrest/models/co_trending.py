@@ -36,7 +36,7 @@ def co_trending_groups(
         .agg(F.sum("views").alias("views"), F.sum("active_hours").alias("active_hours"))
         .where(F.col("active_hours") >= min_hours)
     )
-    top = most_viewed(exclude_listed(regular, blacklist, salts=1), "domain_code", top_n=top_n)
+    top = most_viewed(exclude_listed(regular, blacklist, hot_keys=False), "domain_code", top_n=top_n)
 
     hours = records.select("view_hour").distinct().agg(F.collect_list("view_hour").alias("hours"))
     numbered = hours.select(F.posexplode(F.sort_array("hours")).alias("position", "view_hour"))

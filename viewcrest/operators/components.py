@@ -4,11 +4,13 @@ The method takes a number of steps that grows with the logarithm of the graph, n
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.operators.joins import join_lookup
-from viewcrest.storage import materialize
+from viewcrest.storage import materialize, workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,18 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of any orderable type. Every step is written to the shared folder, so
     the plan stays short and a lost executor repeats one step at most.
     """
-    edges = _downward(links)
-    while not _are_stars(edges):
-        edges = _downward(_small_star(_downward(_large_star(edges))))
-    roots = edges.select("low", "low").distinct()
-    return edges.union(roots).toDF("node", "root")
+    with workspace(links.sparkSession, "components") as store:
+        edges = store(_downward(links), "edges")
+        steps = cycle([_large_star, _small_star])
+        while not _are_stars(edges):
+            edges = store(_downward(next(steps)(edges)), "edges")
+        roots = edges.select("low", "low").distinct()
+        return materialize(edges.union(roots).toDF("node", "root"), "components")
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """Distinct edges from the `high` to the `low` end of each link."""
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
-    return materialize(edges.distinct(), "edges")
+    return edges.distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,22 +1,17 @@
 """Applying a blacklist of pages.
 
 Text is compared exactly, null matches nothing, and repeated blacklist rows change nothing.
+`hot_keys=False` says that the rows are already aggregated by page; see `Lookup.join`.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcrest.operators.joins import SALTS, join_lookup
-from viewcrest.operators.ranking import contenders, top_n_per_group
-from viewcrest.operators.sizes import fits_broadcast, worth_pruning
+from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.schemas import PAGE_KEY
-from viewcrest.storage import materialize
-
-# How many times longer than the wanted list a shortlist is.
-SHORTLIST_FACTOR = 8
 
 
 def listed_pages(blacklist: DataFrame) -> DataFrame:
@@ -25,25 +20,25 @@ def listed_pages(blacklist: DataFrame) -> DataFrame:
 
 
 def exclude_listed(
-    rows: DataFrame, blacklist: DataFrame, *, applies: Column | None = None, salts: int = SALTS
+    rows: DataFrame, blacklist: DataFrame, *, applies: Column | None = None, hot_keys: bool = True
 ) -> DataFrame:
     """The rows whose page is not on the blacklist, unchanged and with their repeats.
 
     `applies` is a condition on a row and an entry, for entries that ban a page only at times.
     """
     entries = blacklist.select(*PAGE_KEY) if applies is None else blacklist
-    return join_lookup(rows, entries, PAGE_KEY, "left_anti", condition=applies, salts=salts)
+    return join_lookup(rows, entries, PAGE_KEY, "left_anti", condition=applies, hot_keys=hot_keys)
 
 
-def only_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) -> DataFrame:
+def only_listed(rows: DataFrame, blacklist: DataFrame, *, hot_keys: bool = True) -> DataFrame:
     """The rows that `exclude_listed` drops."""
-    return join_lookup(rows, blacklist.select(*PAGE_KEY), PAGE_KEY, "left_semi", salts=salts)
+    return join_lookup(rows, blacklist.select(*PAGE_KEY), PAGE_KEY, "left_semi", hot_keys=hot_keys)
 
 
-def flag_listed(rows: DataFrame, blacklist: DataFrame, *, salts: int = SALTS) -> DataFrame:
+def flag_listed(rows: DataFrame, blacklist: DataFrame, *, hot_keys: bool = True) -> DataFrame:
     """All rows, with a column `listed` that tells whether their page is on the blacklist."""
     flags = listed_pages(blacklist).withColumn("listed", F.lit(True))
-    joined = join_lookup(rows, flags, PAGE_KEY, "left", salts=salts)
+    joined = join_lookup(rows, flags, PAGE_KEY, "left", hot_keys=hot_keys)
     return joined.withColumn("listed", F.col("listed").isNotNull())
 
 
@@ -55,30 +50,6 @@ def top_unlisted(
     n: int,
     *,
     applies: Column | None = None,
-    prune_by: str | None = None,
 ) -> DataFrame:
-    """`top_n_per_group` of the rows that `exclude_listed` leaves.
-
-    A blacklist too large to broadcast would force a shuffle of all rows. Instead the rows are
-    ranked first, into a longer shortlist per group, and only the shortlists are joined. A group
-    whose shortlist the blacklist uses up is ranked again from all its rows, so the result is exact.
-    """
-    allowed = partial(exclude_listed, blacklist=blacklist, applies=applies)
-    if fits_broadcast(blacklist):
-        if prune_by and worth_pruning(rows):
-            rows = contenders(rows, keys, prune_by, n, rivals=allowed(rows))
-        return top_n_per_group(allowed(rows), keys, order, n)
-
-    length = n * SHORTLIST_FACTOR
-    ranked = top_n_per_group(rows, keys, order, length, prune_by=prune_by)
-    shortlists = materialize(ranked, "shortlists")
-    candidates = materialize(allowed(shortlists, salts=1).select(*rows.columns), "candidates")
-
-    by_group = partial(join_lookup, keys=keys, nulls_match=True)
-    cut_off = shortlists.where(F.col("place") == length).select(*keys)
-    filled = candidates.groupBy(*keys).count().where(F.col("count") >= n).select(*keys)
-    used_up = by_group(cut_off, filled, how="left_anti", salts=1)
-    if not used_up.isEmpty():
-        settled = by_group(candidates, used_up, how="left_anti", salts=1)
-        candidates = settled.unionByName(allowed(by_group(rows, used_up, how="left_semi")))
-    return top_n_per_group(candidates, keys, order, n)
+    """`top_n_per_group` of the rows that `exclude_listed` leaves."""
+    return top_n_per_group(exclude_listed(rows, blacklist, applies=applies), keys, order, n)

@@ -9,45 +9,51 @@ from pyspark.sql import functions as F
 
 from viewcrest.operators.sizes import fits_broadcast
 
-SALTS = 16
 
+class Lookup:
+    """A table to join on `keys`, measured once however often it is joined.
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    condition: Column | None = None,
-    nulls_match: bool = False,
-    salts: int = SALTS,
-) -> DataFrame:
-    """Join `rows` with `lookup` on `keys` and an optional further `condition`.
+    If it passes the size check it is broadcast and the other side stays where it is. Beyond that
+    both sides are shuffled, and adaptive execution splits the rows of a hot key among many tasks.
+    Either way a later filter still reaches the scan of the other side.
+    """
 
-    A lookup that passes the size check is broadcast and `rows` stay where they are. Beyond it both
-    sides are shuffled, with each key spread over `salts` reducers, which adaptive execution can
-    split further. The salt is the number of the input partition, so it also separates identical
-    rows and is the same when a task is retried. Pass `salts=1` for rows already aggregated by key.
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = table, keys
+        self.is_small = fits_broadcast(table)
+
+    def join(
+        self,
+        rows: DataFrame,
+        how: str,
+        *,
+        condition: Column | None = None,
+        nulls_match: bool = False,
+        hot_keys: bool = True,
+    ) -> DataFrame:
+        """Join `rows`, whose columns come first, on the keys and an optional further `condition`.
+
+        `how` is one of inner, left, left_semi and left_anti. Say `hot_keys=False` if no key has
+        many rows, so that a side already partitioned by the keys is not shuffled again.
+        """
+        renamed = {key: f"_lookup_{key}" for key in self.keys}
+        right = self.table.withColumnsRenamed(renamed)
+        pairs = [(F.col(left), F.col(other)) for left, other in renamed.items()]
+        matches = [one.eqNullSafe(other) if nulls_match else one == other for one, other in pairs]
+        if hot_keys and not self.is_small:
+            # Spark splits a skewed join only if the join shares its partitioning with no operator
+            # below or above it. This implied equality gives it a partitioning of its own.
+            one, other = (F.xxhash64(*(key.cast("string") for key in side)) for side in zip(*pairs))
+            matches.insert(0, one == other)
+        if condition is not None:
+            matches.append(condition)
+        right = right.hint("broadcast" if self.is_small else "merge")
+        return rows.join(right, reduce(and_, matches), how).drop(*renamed.values())
 
-    `how` is one of inner, left, left_semi and left_anti. The columns of `rows` come first.
-    """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    right = lookup.withColumnsRenamed(renamed)
-    if fits_broadcast(lookup):
-        right = F.broadcast(right)
-    else:
-        if how in ("left_semi", "left_anti"):
-            right = right.distinct()
-        if salts > 1:
-            renamed["_salt"] = "_lookup_salt"
-            rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-            right = right.withColumn(
-                "_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-            )
-    matches = [
-        F.col(left).eqNullSafe(F.col(other)) if nulls_match else F.col(left) == F.col(other)
-        for left, other in renamed.items()
-    ]
-    if condition is not None:
-        matches.append(condition)
-    return rows.join(right, reduce(and_, matches), how).drop("_salt", *renamed.values())
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, **options
+) -> DataFrame:
+    """One `Lookup.join`. Where repeats cannot matter they are dropped before the size check."""
+    table = lookup.distinct() if how in ("left_semi", "left_anti") else lookup
+    return Lookup(table, keys).join(rows, how, **options)

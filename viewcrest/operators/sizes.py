@@ -1,48 +1,47 @@
-"""The size checks that choose between a plan for small tables and one for large tables."""
+"""The size check that stands before every broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# Largest measured size, uncompressed, at which a lookup table is still broadcast.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+# Largest size, uncompressed, at which a lookup table is still broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Stored size from which an extra pass to prune rows saves more than its jobs cost.
-PRUNING_FROM_BYTES = 64 * 1024 * 1024
-
-_BYTES_PER_VALUE = 24
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 8
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor.
 
-    It is if Spark's estimate is within `spark.sql.autoBroadcastJoinThreshold`; a table estimated
-    above that is measured. A negative threshold turns broadcasting off here too.
+    The table is measured by a job, because the size of its files says little about its size in
+    memory. A negative `spark.sql.autoBroadcastJoinThreshold` turns broadcasting off here too.
     """
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if threshold < 0:
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return _estimated_bytes(lookup) <= threshold or _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES
-
-
-def worth_pruning(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether a table is large enough to repay a first pass that finds the rows that matter.
-
-    `growth` is about how many rows the work that would be spared makes of each one.
-    """
-    return _estimated_bytes(rows) * growth >= PRUNING_FROM_BYTES
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` prints. It comes from file sizes and starts no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    text_sizes = [
-        F.coalesce(F.octet_length(column.name), F.lit(0))
-        for column in rows.schema
-        if isinstance(column.dataType, StringType)
-    ]
-    row_size = sum(text_sizes, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    return rows.agg(F.sum(row_size)).first()[0] or 0
+    return measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory a hash table of `rows` takes, nested values included."""
+    sizes = (_value_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+    return rows.agg(F.sum(sum(sizes, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), nothing)
+        case ArrayType():
+            content = F.aggregate(
+                value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType)
+            )
+        case MapType():
+            keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            content = nothing
+    return F.coalesce(content, nothing) + _BYTES_PER_VALUE

@@ -97,7 +97,6 @@ def report_as_of_hour(
         list_order(),
         top_n,
         applies=begun & not_over,
-        prune_by="count_views",
     )
 
 
@@ -111,11 +110,11 @@ def entry_impact(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -
     removed = rows.groupBy(*PAGE_KEY).agg(
         row_count.alias("rows_removed"), total("count_views").alias("views_removed")
     )
-    unfiltered_top = top_n_per_group(rows, BY_LIST, list_order(), top_n, prune_by="count_views")
+    unfiltered_top = top_n_per_group(rows, BY_LIST, list_order(), top_n)
     displaced = unfiltered_top.groupBy(*PAGE_KEY).agg(row_count.alias("top_rows_removed"))
     return (
-        entries.join(only_listed(removed, blacklist, salts=1), list(PAGE_KEY), "left")
-        .join(only_listed(displaced, blacklist, salts=1), list(PAGE_KEY), "left")
+        entries.join(only_listed(removed, blacklist, hot_keys=False), list(PAGE_KEY), "left")
+        .join(only_listed(displaced, blacklist, hot_keys=False), list(PAGE_KEY), "left")
         .fillna(0)
     )
 
@@ -130,5 +129,5 @@ def spelling_misses(records: DataFrame, blacklist: DataFrame) -> DataFrame:
         .agg(F.min("page_title").alias("listed_title"))
     )
     pages = unlisted_page_totals(records, blacklist).withColumn("decoded_title", readable)
-    matched = join_lookup(pages, entries, ["domain_code", "decoded_title"], "inner", salts=1)
+    matched = join_lookup(pages, entries, ["domain_code", "decoded_title"], "inner", hot_keys=False)
     return matched.select(*PAGE_KEY, "decoded_title", "listed_title", "views")

@@ -83,7 +83,7 @@ def readable_title_lists(records: DataFrame, blacklist: DataFrame, top_n: int =
         .agg(F.sum("views").alias("views"), F.count("*").alias("spellings"))
     )
     banned = materialize(listed_pages(blacklist).withColumn("page_title", readable), "banned")
-    top = most_viewed(exclude_listed(totals, banned, salts=1), "domain_code", top_n=top_n)
+    top = most_viewed(exclude_listed(totals, banned, hot_keys=False), "domain_code", top_n=top_n)
     return top.select(
         "domain_code", "place", F.col("page_title").alias("decoded_title"), "views", "spellings"
     )

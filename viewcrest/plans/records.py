@@ -93,7 +93,7 @@ def unlisted_page_totals(
     records: DataFrame, blacklist: DataFrame, *periods: Column | str
 ) -> DataFrame:
     """`page_totals` without blacklisted pages. Summing first leaves no hot key for the join."""
-    return exclude_listed(page_totals(records, *periods), blacklist, salts=1)
+    return exclude_listed(page_totals(records, *periods), blacklist, hot_keys=False)
 
 
 def latest_deliveries(restated: DataFrame) -> DataFrame:

@@ -46,22 +46,15 @@ def file_order() -> list[Column]:
     return [F.asc_nulls_first("domain_code"), *list_order()]
 
 
-def hourly_report(
-    records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N, *, single_pass: bool = False
-) -> DataFrame:
-    """The report rows of all hours in `records`, with their `place`.
-
-    A large table is read twice, which spares most rows the sort. Ask for a `single_pass` if the
-    records are costly to produce, as those parsed from compressed text are.
-    """
-    rows, prune_by = records.select(*VIEW_COLUMNS), None if single_pass else "count_views"
-    return top_unlisted(rows, blacklist, BY_LIST, list_order(), top_n, prune_by=prune_by)
+def hourly_report(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """The report rows of all hours in `records`, with their `place`."""
+    return top_unlisted(records.select(*VIEW_COLUMNS), blacklist, BY_LIST, list_order(), top_n)
 
 
 def summed_hourly_report(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """A variant of the report that adds up the rows of a page and hour before ranking."""
     summed = records.groupBy("view_hour", *PAGE_KEY).agg(F.sum("count_views").alias("count_views"))
-    return hourly_report(summed, blacklist, top_n, single_pass=True)
+    return hourly_report(summed, blacklist, top_n)
 
 
 def report_statement(
@@ -85,5 +78,5 @@ def page_places(report: DataFrame) -> DataFrame:
 def record_counts(records: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Each domain's highest hourly counts of all time, with no blacklist."""
     rows, order = records.select(*VIEW_COLUMNS), list_order("view_hour")
-    top = top_n_per_group(rows, ["domain_code"], order, top_n, prune_by="count_views")
+    top = top_n_per_group(rows, ["domain_code"], order, top_n)
     return top.select("domain_code", "place", "page_title", "view_hour", "count_views")

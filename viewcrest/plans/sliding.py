@@ -1,9 +1,9 @@
 """Top lists over a span of hours that slides along the clock.
 
 Every page has a total in up to a span's worth of lists for each hour in which it is viewed, which
-is several times the input. A large table is therefore first narrowed to the pages that can be
-listed at all, in the manner of Cao and Wang, "Efficient Top-K Query Calculation in Distributed
-Networks" (PODC 2004). The result is exact either way.
+is several times the input. The table is therefore first narrowed to the pages that can be listed
+at all, in the manner of Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks"
+(PODC 2004). The result is exact.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from viewcrest.functions.hours import HOURS_PER_DAY, hour_number, numbered_hour
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import first_hour, last_hour
-from viewcrest.operators.sizes import worth_pruning
 from viewcrest.plans.rankings import most_viewed
 from viewcrest.plans.records import page_totals, records_of, unlisted_page_totals
 from viewcrest.plans.report import TOP_N
@@ -24,9 +23,6 @@ from viewcrest.storage import materialize
 _SPAN_KEY = ("hour", "domain_code")
 _PERIOD_KEY = ("domain_code", "period")
 
-# About how many span totals a record leads to.
-_USUAL_GROWTH = 5
-
 
 @dataclass(frozen=True, eq=False)
 class _Spans:
@@ -55,10 +51,7 @@ def sliding_lists(
 ) -> DataFrame:
     """At every clock hour, each domain's most viewed pages of the `span_hours` that end with it."""
     spans = _Spans(span_hours, hour_number(first_hour(records)), hour_number(last_hour(records)))
-    if worth_pruning(records, growth=_USUAL_GROWTH):
-        totals = _totals_of_contenders(records, blacklist, spans, top_n)
-    else:
-        totals = _span_totals(unlisted_page_totals(records, blacklist, "view_hour"), spans)
+    totals = _totals_of_contenders(records, blacklist, spans, top_n)
     span_end = numbered_hour(F.col("hour")).alias("last_hour")
     top = most_viewed(totals, *_SPAN_KEY, top_n=top_n)
     return top.select(span_end, "domain_code", "place", "page_title", "views")

@@ -122,7 +122,7 @@ def spikes(
 
 def namespaces(records: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each domain's traffic by title namespace, and how much of it the blacklist catches."""
-    pages = flag_listed(page_totals(records), blacklist, salts=1)
+    pages = flag_listed(page_totals(records), blacklist, hot_keys=False)
     listed = F.col("listed")
     leader = F.min(F.when(~listed, F.struct(-F.col("views"), "page_title")))
     return pages.groupBy("domain_code", namespace_of(F.col("page_title")).alias("namespace")).agg(

@@ -4,8 +4,9 @@ import re
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from posixpath import basename, commonprefix, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+# `materialize`, or the function that a `workspace` offers in its place.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -34,6 +38,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and absolute path, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob; none if the folder does not exist."""
     found = _glob(spark, pattern)
@@ -90,7 +100,7 @@ def read_lines(spark: SparkSession, location: str) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a local session may leave it unset, and is then given a temporary folder.
+    Only a local session may leave it unset. It then gets a folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -98,8 +108,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewcrest-"))
-    return context.getCheckpointDir()
+    return f"file:{_process_folder().name}"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="viewcrest-", ignore_cleanup_errors=True)
 
 
 def new_location(spark: SparkSession, label: str) -> str:
@@ -126,8 +140,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of any executor and tells Spark the true size. The
     table backs a lazy result, so it is left to the shared folder's retention policy.
     """
-    location = new_location(rows.sparkSession, label)
-    rows.write.parquet(location)
+    return _stored(rows, new_location(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Offer a `materialize` for intermediate tables, which are removed when the block ends."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda rows, name: _stored(rows, f"{folder}/{name}-{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

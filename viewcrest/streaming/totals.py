@@ -91,7 +91,7 @@ def start_leaderboard(
     """
 
     def challengers(changed: DataFrame) -> DataFrame:
-        allowed = exclude_listed(changed, blacklist, salts=1)
+        allowed = exclude_listed(changed, blacklist, hot_keys=False)
         return most_viewed(allowed, "domain_code", top_n=top_n)
 
     def rank(rows: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def start_busy_periods(
         per_hour = batch.groupBy(*PAGE_KEY, F.col("view_hour").alias("first_hour")).agg(
             F.sum("count_views").alias("views"), F.max("count_views").alias("peak_views")
         )
-        allowed = exclude_listed(per_hour, blacklist, salts=1)
+        allowed = exclude_listed(per_hour, blacklist, hot_keys=False)
         return allowed.withColumn("last_hour", F.col("first_hour"))
 
     def join_up(spans: DataFrame) -> DataFrame:
