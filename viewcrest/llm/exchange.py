@@ -190,5 +190,6 @@ def _best_moves(
         units = units[may_move[units]]
         after, before = contexts[units - first].transpose(1, 0, 2)
         scores = move_scores(bigrams, classes[units], after[:, :-1], before[:, :-1], after[:, -1])
+        scores[:, 0] = -np.inf
         gains = scores.max(axis=1) - scores[np.arange(len(units)), classes[units]]
         yield {"unit": units[gains > 1e-6], "target": scores.argmax(axis=1)[gains > 1e-6]}
