@@ -18,9 +18,9 @@ class Lookup:
     Either way a later filter still reaches the scan of the other side.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, may_be_small: bool = True):
         self.table, self.keys = table, keys
-        self.is_small = fits_broadcast(table)
+        self.is_small = may_be_small and fits_broadcast(table)
 
     def join(
         self,
@@ -57,3 +57,10 @@ def join_lookup(
     """One `Lookup.join`. Where repeats cannot matter they are dropped before the size check."""
     table = lookup.distinct() if how in ("left_semi", "left_anti") else lookup
     return Lookup(table, keys).join(rows, how, **options)
+
+
+def join_large(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, **options
+) -> DataFrame:
+    """The shuffled `Lookup.join`, for two tables that both grow in step with the input."""
+    return Lookup(other, keys, may_be_small=False).join(rows, how, **options)

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 # Largest size, uncompressed, at which a lookup table is still broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 64
 _BYTES_PER_VALUE = 8
 
 
