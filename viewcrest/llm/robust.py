@@ -2,7 +2,8 @@
 
 A group's centre and scatter are those of the half of its rows whose covariance has the least
 determinant. That half is found by concentration steps (Rousseeuw and Van Driessen, "A Fast Algorithm
-for the Minimum Covariance Determinant Estimator", 1999) from two deterministic starts.
+for the Minimum Covariance Determinant Estimator", 1999). They start from the median and from a few
+rows picked by hash, on subsets that grow to the half, and the best start is followed to its end.
 
 A step sorts no group. Map tasks add up the moments of their rows in narrow bands of distance, and
 the nearest half is read off those few sums, with the band on its edge counted in part. Every row
@@ -21,6 +22,11 @@ from viewcrest.storage import materialize, workspace
 
 MAX_STEPS = 20
 
+_ROW_STARTS = 3
+
+# The sizes of the subsets, as shares of the half, in the steps that all starts take.
+_TRIAL_SHARES = (0.25, 0.5, 1.0, 1.0)
+
 # The steps end when none lowers a log-determinant by this much.
 _TOLERANCE = 0.01
 _BANDS_PER_DOUBLING = 16
@@ -48,13 +54,16 @@ def robust_distances(
 
     with workspace(rows.sparkSession, "robust-fit") as store:
         fits = store(_starts(points, keys, size), "fits")
+        for share in _TRIAL_SHARES:
+            fits = store(_concentrate(measured(fits), [*keys, "start"], size, share), "fits")
+        best = F.min(F.struct("log_det", "start", "centre", "precision", "gain")).alias("best")
+        fits = fits.groupBy(*keys).agg(best).select(*keys, "best.*")
         for _ in range(max_steps):
-            fits = store(_concentrate(measured(fits), [*keys, "start"], size), "fits")
             if fits.where(F.col("gain") > _TOLERANCE).isEmpty():
                 break
-        best = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
-        chosen = fits.groupBy(*keys).agg(best).select(*keys, "best.centre", "best.precision")
-        return measured(materialize(chosen, "robust-fits")).drop("x", "centre", "precision")
+            fits = store(_concentrate(measured(fits), keys, size), "fits")
+        final = materialize(fits.select(*keys, "centre", "precision"), "robust-fits")
+        return measured(final).drop("x", "centre", "precision")
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -84,10 +93,10 @@ def _distance(size: int) -> Column:
 
 
 def _starts(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Unit balls around the median and the mean. Rounding keeps the median's state small."""
-    median = ", ".join(f"median(rint(4 * x[{i}]) / 4)" for i in range(size))
-    mean = ", ".join(f"avg(x[{i}])" for i in range(size))
-    centres = F.expr(f"array(array({median}), array({mean}))").alias("centres")
+    """Unit balls around the median and some rows. Rounding keeps the median's state small."""
+    median = F.array(*(F.median(F.rint(4 * F.col("x")[i]) / 4) for i in range(size)))
+    picked = (F.min_by("x", F.xxhash64(F.lit(seed), "x")) for seed in range(_ROW_STARTS))
+    centres = F.array(median, *picked).alias("centres")
     identity = ", ".join(f"{int(i == j)}D" for i in range(size) for j in range(size))
     return (
         points.groupBy(*keys)
@@ -97,8 +106,10 @@ def _starts(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     )
 
 
-def _concentrate(measured: DataFrame, fit: Sequence[str], size: int) -> DataFrame:
-    """Refit to the nearest half of the rows. `gain` is the fall of the log-determinant."""
+def _concentrate(
+    measured: DataFrame, fit: Sequence[str], size: int, share: float = 1.0
+) -> DataFrame:
+    """Refit to that `share` of the nearest half. `gain` is the fall of the log-determinant."""
     moments = {f"m{i}": f"x[{i}]" for i in range(size)}
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _pairs(size)}
     band = F.floor(F.log2(F.col("distance") + 0.01) * _BANDS_PER_DOUBLING).alias("band")
@@ -110,7 +121,7 @@ def _concentrate(measured: DataFrame, fit: Sequence[str], size: int) -> DataFram
 
     whole, n = Window.partitionBy(*fit), F.col("n")
     total, nearer = F.sum(n).over(whole), F.sum(n).over(whole.orderBy("band")) - n
-    half = F.least(total, F.floor((total + size + 1) / 2))
+    half = share * F.least(total, F.floor((total + size + 1) / 2))
     weight = F.greatest(F.least(half - nearer, n), F.lit(0)) / n / half
     means = (
         bands.withColumn("weight", weight)
