@@ -27,7 +27,7 @@ from viewcrest.llm.columns import Fields, map_batches, whole_text, with_computed
 from viewcrest.llm.copies import number_repeats
 from viewcrest.llm.files import committed_file, open_file
 from viewcrest.llm.warc_records import info_member, page_member, parse_pages
-from viewcrest.operators.joins import Lookup, join_lookup
+from viewcrest.operators.joins import Lookup, join_large
 from viewcrest.operators.partitioning import spread
 from viewcrest.storage import SUCCESS_MARKER, exists, qualified, workspace
 
@@ -106,7 +106,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.where(~is_revisit)
     offered = responses.select("response_id", F.col("page_id").alias("refers_to"), *columns)
     revisits = records.where(is_revisit).drop(*columns)
-    resolved = join_lookup(revisits, offered, ["response_id"], "left")
+    resolved = join_large(revisits, offered, ["response_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
