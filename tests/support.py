@@ -1,6 +1,7 @@
 """Helpers to build small inputs and compare results."""
 
 import gzip
+import re
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -108,6 +109,11 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def pushed_filters(result):
+    with setting(result.sparkSession, "spark.sql.maxMetadataStringLength", "1000"):
+        return " ".join(re.findall(r"PushedFilters: \[(.*?)\], Read", physical_plan(result)))
+
+
 def partition_sizes(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 

@@ -79,6 +79,19 @@ def test_a_stored_report_is_corrected_queried_and_compared(spark, tables, tmp_pa
     assert titles(spark, listed) == ["C"]
 
 
+def test_refreshes_follow_a_growing_log_and_keep_restated_hours(spark, tables, tmp_path):
+    rows = {name: sql_rows(tmp_path, f"FROM {name}") for name in ("page_views", "blacklist_edits")}
+    delivery = [(hour(0), "aa", title, 3, hour(9)) for title in "BC"]
+    write_tables(tmp_path, {**rows, "restated_views": delivery})
+    for command in ("store-report", "restate-report", "refresh-report"):
+        assert main([command, *tables]) == 0
+    assert titles(spark, tables[-1]) == ["C"]
+    rows["blacklist_edits"].append((2, hour(10), "remove", "aa", "B"))
+    write_tables(tmp_path, rows)
+    assert main(["refresh-report", *tables]) == 0
+    assert titles(spark, tables[-1]) == ["B", "C"]
+
+
 def test_two_absent_reports_do_not_compare_as_equal(tmp_path):
     with pytest.raises(FileNotFoundError, match="No report is stored"):
         main(["compare", "--production", f"{tmp_path}/one", "--staging", f"{tmp_path}/other"])
@@ -139,6 +152,7 @@ def test_a_bucket_name_stands_for_its_location():
         ("-b reports -s 2024-02-30-00", "Invalid date"),
         ("-b reports -e tomorrow", "Invalid date"),
         ("-b Reports", "Invalid bucket name"),
+        ("--output out[v2]", "must not contain"),
         ("-s 2024-02-29-00", "required"),
         ("-b reports --top 0", "at least 1"),
         ("-b reports --conf spark.master", "Expected NAME=VALUE"),

@@ -1,15 +1,23 @@
 """Merging batches into stored tables: repeats, late input and stops at the worst moments."""
 
-import shutil
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_rows, changed_folders, file_states, frame, hour, key
+from tests.support import (
+    assert_rows,
+    changed_folders,
+    file_states,
+    frame,
+    hour,
+    key,
+    pushed_filters,
+    write_tables,
+)
 from viewcrest import storage
 from viewcrest.jobs import daily_merges
+from viewcrest.jobs.arrivals import ChangedBatchError, new_batches
 from viewcrest.jobs.blacklist_table import (
     blacklist_table,
     current_blacklist,
@@ -19,7 +27,9 @@ from viewcrest.jobs.blacklist_table import (
 )
 from viewcrest.jobs.daily_merges import merge_page_totals
 from viewcrest.schemas import ARRIVED_VIEW, PAGE, TABLES
-from viewcrest.sinks.table import PartitionedTable
+from viewcrest.sinks import layers
+from viewcrest.sinks.table import UnfinishedWriteError
+from viewcrest.sources.tables import read_table
 
 FIRST_DAY = [(hour(0), "aa", "A", 5, hour(1)), (hour(-1), "aa", "B", 1, hour(0))]
 SECOND_DAY = [(hour(0), "aa", "A", 7, hour(5)), (hour(4), "aa", "C", 2, hour(5))]
@@ -45,45 +55,79 @@ def test_catching_up_merges_only_new_days_and_a_batch_never_counts_twice(spark,
     merge_page_totals(totals, frame(spark, FIRST_DAY, ARRIVED_VIEW), "2024-02-29")
     assert file_states(totals.location) == before
     assert_totals(totals, TOTALS)
-    assert spark.read.parquet(totals.location).count() == len(TOTALS)
-    assert not any(Path(totals.location, "_backup").iterdir())
 
 
-def stop_while_saving(patch):
-    def fail(*_):
-        raise ConnectionError
+def test_a_new_row_for_a_merged_day_is_refused_until_it_is_merged_on_its_own(spark, totals):
+    straggler = (hour(0), "aa", "B", 10, hour(1))
+    everything = frame(spark, [*FIRST_DAY, straggler, *SECOND_DAY], ARRIVED_VIEW)
+    alone = frame(spark, [straggler], ARRIVED_VIEW)
+    undated = frame(spark, [(*straggler[:4], None)], ARRIVED_VIEW)
+    for arguments in [(everything,), (alone,), (alone, "2024-02-29"), (undated,)]:
+        with pytest.raises(ChangedBatchError):
+            merge_page_totals(totals, *arguments)
+    merge_page_totals(totals, alone, "2024-02-29.late")
+    assert merge_page_totals(totals, everything) == ["2024-03-01"]
+    assert_totals(totals, [("A", 12, 2), ("B", 11, 2), ("C", 2, 1)])
 
-    patch.setattr(storage, "write_lines", fail)
 
+def test_a_day_is_read_by_a_range_that_reaches_the_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"page_views": FIRST_DAY + SECOND_DAY})
+    [(_, rows)] = new_batches(read_table(spark, data_dir, "page_views"), {"2024-02-29": 2})
+    assert "GreaterThanOrEqual(arrived_at,2024-03-01T00:00)" in pushed_filters(rows)
+    assert "LessThan(arrived_at,2024-03-02T00:00)" in pushed_filters(rows)
 
-def stop_between_removing_and_moving_a_partition(patch):
-    def fail(table, _rows, partitions, **_):
-        for value in partitions:
-            shutil.rmtree(Path(table.location, f"bucket={value}"), ignore_errors=True)
-        raise ConnectionError
 
-    patch.setattr(PartitionedTable, "_write", fail)
+def test_a_small_batch_writes_only_its_own_rows(spark, totals):
+    rows = [(hour(0), "aa", f"P{number}", 1, hour(1)) for number in range(5000)]
+    merge_page_totals(totals, frame(spark, rows, ARRIVED_VIEW), "large")
+    before = file_states(totals.location)
+    merge_page_totals(totals, frame(spark, rows[::50], ARRIVED_VIEW), "small")
+    [written] = changed_folders(before, file_states(totals.location))
+    assert spark.read.parquet(f"{totals.location}/{written}").count() == 100
+    assert totals.read().where("row_count = 2").count() == 100
+    assert not any(Path(totals.location, "_pending").iterdir())
 
 
-def stop_before_the_receipt(patch):
-    write = PartitionedTable._write
+def test_layers_are_combined_as_they_pile_up(spark, totals, monkeypatch):
+    monkeypatch.setattr(layers, "FAN_IN", 3)
+    for number in range(2, 11):
+        merge_page_totals(totals, frame(spark, FIRST_DAY, ARRIVED_VIEW), f"copy-{number}")
+    assert_totals(totals, [("A", 50, 10), ("B", 10, 10)])
+    assert spark.read.parquet(totals.location).count() == 4
 
-    def fail(*arguments, **options):
-        write(*arguments, **options)
-        raise ConnectionError
 
-    patch.setattr(PartitionedTable, "_write", fail)
+def stop_at(patch, function, call):
+    """Make the storage fail at that call of one of its functions."""
+    real, calls = getattr(storage, function), iter(range(1, 100))
 
+    def fail_in_time(*arguments):
+        if next(calls) == call:
+            raise ConnectionError
+        real(*arguments)
 
-@pytest.mark.parametrize(
-    "stop",
-    [stop_while_saving, stop_between_removing_and_moving_a_partition, stop_before_the_receipt],
-)
-def test_a_stopped_merge_loses_and_repeats_nothing(spark, totals, monkeypatch, stop):
+    patch.setattr(storage, function, fail_in_time)
+
+
+STOPS = {
+    "before the mark": ("touch", 1),
+    "before any move": ("move_each", 1),
+    "between old and new": ("move_each", 2),
+    "before the receipt": ("move", 1),
+}
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stopped_merge_shows_loses_and_repeats_nothing(spark, totals, monkeypatch, stop):
+    monkeypatch.setattr(layers, "FAN_IN", 2)
     second_day = frame(spark, SECOND_DAY, ARRIVED_VIEW)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        stop(patch)
+        stop_at(patch, *STOPS[stop])
         merge_page_totals(totals, second_day)
+    if stop == "before the mark":
+        assert_totals(totals, [("A", 5, 1), ("B", 1, 1)])
+    else:
+        with pytest.raises(UnfinishedWriteError):
+            totals.read()
     another_batch = frame(spark, [(hour(0), "aa", "A", 100, hour(50))], ARRIVED_VIEW)
     merge_page_totals(totals, another_batch, "x")
     merge_page_totals(totals, second_day)
@@ -97,20 +141,30 @@ def test_stops_in_the_first_batch_and_in_its_recovery_count_nothing_twice(
     both_days = frame(spark, FIRST_DAY + SECOND_DAY, ARRIVED_VIEW)
     for _ in range(2):
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            stop_before_the_receipt(patch)
+            stop_at(patch, *STOPS["before the receipt"])
             merge_page_totals(table, both_days)
-    assert merge_page_totals(table, both_days) == ["2024-02-29", "2024-03-01"]
+    assert merge_page_totals(table, both_days) == ["2024-03-01"]
     assert_totals(table, TOTALS)
 
 
-def test_undoing_a_stopped_merge_never_undoes_a_later_replacement(spark, totals, monkeypatch):
-    corrected = storage.materialize(totals.read().withColumn("total_views", F.lit(50)), "corrected")
+def test_finishing_a_stopped_merge_never_undoes_a_later_replacement(spark, tmp_path, monkeypatch):
+    table = daily_merges.running_report_table(spark, str(tmp_path / "report"))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        stop_before_the_receipt(patch)
-        merge_page_totals(totals, frame(spark, SECOND_DAY, ARRIVED_VIEW))
-    totals.replace(corrected)
-    totals.recover()
-    assert_totals(totals, [("A", 50, 1), ("B", 50, 1)])
+        stop_at(patch, *STOPS["before any move"])
+        table.merge(frame(spark, FIRST_DAY, ARRIVED_VIEW), lambda rows: rows)
+    table.replace(frame(spark, SECOND_DAY[:1], ARRIVED_VIEW))
+    table.recover()
+    assert_rows(table.read().drop("datetime"), [FIRST_DAY[1], SECOND_DAY[0]])
+
+
+@pytest.mark.parametrize("name", ["t[1]", "t{a,b}", "t*", "t?"])
+def test_a_table_whose_location_reads_as_a_pattern_is_refused(spark, tmp_path, name):
+    table = daily_merges.page_totals_table(spark, str(tmp_path / name))
+    with pytest.raises(ValueError, match="must not contain"):
+        merge_page_totals(table, frame(spark, FIRST_DAY, ARRIVED_VIEW))
+    with pytest.raises(ValueError, match="must not contain"):
+        table.read()
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_batch_id_cannot_lead_out_of_the_table(spark, totals):
@@ -143,7 +197,7 @@ def test_the_latest_record_wins_whichever_batch_comes_first(spark, tmp_path):
     for batch_id in ("late", "early", "late"):
         batch = frame(spark, batches[batch_id], ARRIVED_VIEW)
         daily_merges.merge_latest_records(table, batch, batch_id, quarantine=quarantine)
-    assert_rows(table.read().drop(table.partition_by), [(hour(0), "aa", "A", None, hour(9), 3)])
+    assert_rows(table.read(), [(hour(0), "aa", "A", None, hour(9), 3)])
     assert_rows(quarantine.read().drop("batch_id"), keyless)
 
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     assert_rows,
@@ -183,6 +184,7 @@ def test_a_backfill_accounts_for_every_hour(spark, site):
     site.add_dump(3, [" "])
     run_report(spark, *site.locations, key(0))
     account = backfill(spark, *site.locations, key(0), key(4), top_n=1)
+    site.add_dump(1, ["aa Changed_after_the_run 1 0"])
     assert_rows(
         account,
         [
@@ -229,3 +231,54 @@ def test_landing_a_dump_again_replaces_its_rows(spark, site):
     assert_rows(
         table.read().drop("datetime"), [(hour(0), "aa", "A", 1)] * 2 + [(hour(1), "bb", "B", None)]
     )
+
+
+@pytest.mark.parametrize("job", ["report", "gate", "backfill"])
+def test_a_cut_dump_fails_only_its_own_hour(spark, site, tmp_path, caplog, job):
+    paths = [site.add_dump(n, [f"aa P{i} {i} 0" for i in range(5000)]) for n in range(3)]
+    paths[1].write_bytes(paths[1].read_bytes()[:-100])
+    if job == "backfill":
+        account = backfill(spark, *site.locations, key(0), key(3), top_n=1).collect()
+        assert (key(1), "unreadable", 0, 0, 0, 0) in account
+    elif job == "gate":
+        result = run_gated_report(spark, *site.locations, str(tmp_path), key(0), key(3), top_n=1)
+        assert (result.published, result.unreadable) == ([hour(0), hour(2)], [hour(1)])
+    else:
+        work = run_report(spark, *site.locations, key(0), key(3), top_n=1)
+        assert (work.due, work.unreadable) == ([hour(0), hour(2)], [hour(1)])
+    assert site.published(0) == site.published(2) == ["aa P4999 4999"]
+    assert not site.folder(1).exists() and paths[1].name in caplog.text
+
+
+def test_a_long_range_is_worked_off_in_parts_that_outlast_a_failure(spark):
+    done = []
+
+    def job(hours):
+        if len(done) == 2:
+            raise ConnectionError
+        done.append(hours)
+
+    hours = [hour(offset) for offset in range(3 * dumps.HOURS_PER_JOB)]
+    with pytest.raises(ConnectionError):
+        dumps.process_readable(spark, hours, job)
+    assert done[0] + done[1] == hours[: 2 * dumps.HOURS_PER_JOB]
+
+
+@pytest.mark.parametrize("name", ["out[v2]", "out{1}", "out*", "ou?", "o\\ut"])
+def test_an_output_that_reads_as_a_pattern_is_refused_before_any_write(spark, site, name):
+    site.add_dump(0, ["aa A 1 0"])
+    root, before = site.output.parent, file_states(site.output.parent)
+    with pytest.raises(ValueError, match="must not contain"):
+        run_report(spark, *site.locations[:2], str(root / name), key(0))
+    with pytest.raises(ValueError, match="must not contain"):
+        ReportFolders(spark, str(root / name)).write(frame(spark, [], REPORT_ROW), [key(0)])
+    assert file_states(root) == before
+
+
+def test_hours_are_written_in_a_mode_that_every_committer_supports(spark, site, monkeypatch):
+    modes, set_mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda w, mode: modes.append(mode) or set_mode(w, mode))
+    site.add_dump(0, ["aa A 1 0"])
+    site.add_dump(1, [])
+    run_report(spark, *site.locations, key(0), key(2))
+    assert set(modes) == {None}

@@ -10,12 +10,7 @@ from viewcrest import storage
 
 def session(master, folder=None):
     """Just enough of a session to choose a shared folder."""
-    chosen = []
-    context = SimpleNamespace(
-        master=master,
-        setCheckpointDir=chosen.append,
-        getCheckpointDir=lambda: chosen[-1] if chosen else None,
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
 
 
@@ -48,3 +43,10 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert sorted(row.id for row in rows.collect()) == [0, 1, 2]
     folder = storage.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in rows.inputFiles())
+
+
+def test_the_tables_of_a_workspace_end_with_it(spark):
+    with storage.workspace(spark, "work") as store:
+        files = store(spark.range(3), "numbers").inputFiles()
+        assert files and all(storage.exists(spark, path) for path in files)
+    assert not any(storage.exists(spark, path) for path in files)

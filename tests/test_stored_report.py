@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, changed_folders, file_states, frame, hour, key
 from viewcrest.jobs.landing import compact_days, daily_series_table
+from viewcrest.jobs.report_inputs import AppliedBlacklists
 from viewcrest.jobs.report_table import (
     listed_between,
     overwrite_restated,
@@ -76,13 +77,44 @@ def test_a_refresh_rewrites_only_hours_with_a_page_whose_listing_changed(spark,
     ]
     edits = frame(spark, log, TABLES["blacklist_edits"])
     expected = [(f"{row[0]:%Y-%m-%d-%H}", *row[1:]) for row in RECORDS[1:]]
-    for _ in range(2):
+    for offsets in [(0, 2), ()]:
         before = file_states(table.location)
-        assert refresh_after_edits(table, *inputs, edits, top_n=1) == [key(0), key(2)]
-        assert changed_folders(before, file_states(table.location)) == folders(0, 2)
+        assert refresh_after_edits(table, *inputs, edits, top_n=1) == list(map(key, offsets))
+        assert changed_folders(before, file_states(table.location)) == folders(*offsets)
         assert_rows(table.read(), expected)
 
 
+def edit_log(spark, *edits):
+    rows = [(number, hour(9), kind, "aa", title) for number, (kind, title) in enumerate(edits)]
+    return frame(spark, rows, TABLES["blacklist_edits"])
+
+
+@pytest.mark.parametrize("first_run_ends", [True, False])
+def test_a_page_comes_back_when_its_listing_is_undone(
+    spark, table, inputs, monkeypatch, first_run_ends
+):
+    original = table.read().collect()
+    with monkeypatch.context() as patch:
+        if not first_run_ends:
+            patch.setattr(AppliedBlacklists, "settle", lambda _: None)
+        assert refresh_after_edits(table, *inputs, edit_log(spark, ("add", "A")), 1) == [key(0)]
+    undone = edit_log(spark, ("add", "A"), ("remove", "A"))
+    assert refresh_after_edits(table, *inputs, undone, 1) == [key(0)]
+    assert_rows(table.read(), original)
+
+
+def test_a_refresh_ranks_a_restated_hour_from_its_delivery(spark, table, inputs):
+    delivery = [(hour(0), "aa", "A", 100, hour(10)), (hour(0), "aa", "Fixed", 99, hour(10))]
+    restated, edits = frame(spark, delivery, TABLES["restated_views"]), edit_log(spark, ("add", "A"))
+    for _ in range(2):
+        overwrite_restated(table, restated, inputs[1], top_n=1)
+        refresh_after_edits(table, *inputs, edits, top_n=1)
+        assert_rows(table.read([key(0)]), [(key(0), "aa", "Fixed", 99)])
+    store_report(table, *inputs, top_n=1)
+    refresh_after_edits(table, *inputs, edits, top_n=1)
+    assert_rows(table.read([key(0)]), [(key(0), "aa", "Runner_up", 4), (key(0), None, "A", 1)])
+
+
 def test_a_lookup_opens_no_file_outside_its_range(table):
     listed = listed_between(table, key(1), key(3))
     assert {Path(path).parent.name for path in listed.inputFiles()} == folders(1)

@@ -15,6 +15,7 @@ from tests.support import (
     file_states,
     frame,
     hour,
+    key,
 )
 from viewcrest.queries import streams
 from viewcrest.schemas import ARRIVED_VIEW, PAGE, VIEW_COLUMNS
@@ -84,7 +85,7 @@ def test_busy_periods_resume(spark, feed, blacklist, awkward_dir):
     table = totals.busy_periods_table(spark, feed.output)
     feed.run_with_a_stop(lambda: totals.start_busy_periods(feed.records, blacklist, table))
     sql = streams.STREAM_BUSY_PAGE_PERIODS_SQL
-    assert_matches_sql(table.read().drop(table.partition_by), awkward_dir, sql)
+    assert_matches_sql(table.read(), awkward_dir, sql)
 
 
 def test_deduplication_resumes(spark, feed, awkward_dir):
@@ -145,3 +146,28 @@ def test_the_report_follows_dumps_in_any_order_across_a_stop(spark, site):
     assert site.published(0) == ["aa C 2", "aa A 1", "bb B 1"]
     assert (site.published(1), site.published(5)) == ([], ["aa Late_hour 1"])
     assert not site.folder(6).exists()
+
+
+def test_a_misfiled_copy_or_a_damaged_dump_changes_no_other_hour(spark, site):
+    dump = site.add_dump(0, ["aa Right 1 0"])
+    start_report(spark, *site.locations).awaitTermination()
+    before = file_states(site.output)
+    stray = site.add_dump(1, ["aa Next 1 0"]).read_bytes()
+    for folder in ("backup", "2024/2024-01", f"backup/2024/{dump.parent.name}"):
+        (site.source / folder).mkdir(parents=True)
+        (site.source / folder / dump.name).write_bytes(stray)
+    # This damage is made up for the test.
+    site.add_dump(2, []).write_bytes(stray[:-12])
+    start_report(spark, *site.locations).awaitTermination()
+    assert changed_folders(before, file_states(site.output)) == {site.folder(1).name}
+
+
+def test_deduplicating_a_late_record_opens_only_its_own_hour(spark, feed):
+    table = feeds.unique_records_table(spark, feed.output)
+    feed.add([(hour(offset), "aa", "A", 1, hour(2)) for offset in (0, 1)])
+    feeds.start_deduplication(feed.records, table).awaitTermination()
+    for path in Path(feed.output, f"datetime={key(1)}").glob("part-*"):
+        path.write_text("made unreadable for the test")
+    feed.add([(hour(0), "aa", title, 1, hour(99)) for title in "AB"])
+    feeds.start_deduplication(feed.records, table).awaitTermination()
+    assert_rows(table.read([key(0)]).select("page_title"), [("A",), ("B",)])

@@ -103,7 +103,7 @@ def _fetch(args: Namespace) -> int:
     work = mirror_dumps(
         session(args), args.origin, args.source, *_range(args), connections=args.connections
     )
-    return INCOMPLETE if work.missing else 0
+    return 0 if work.is_complete else INCOMPLETE
 
 
 def _report(args: Namespace) -> int:
@@ -120,7 +120,7 @@ def _report(args: Namespace) -> int:
     except MissingInputError as error:
         log.error("Stopped. %s", error)
         return INCOMPLETE
-    return INCOMPLETE if work.missing else 0
+    return 0 if work.is_complete else INCOMPLETE
 
 
 def _gated_report(args: Namespace) -> int:
@@ -134,7 +134,7 @@ def _gated_report(args: Namespace) -> int:
         existing=args.existing,
         max_invalid_share=args.max_invalid_share,
     )
-    return INCOMPLETE if result.missing or result.failed else 0
+    return INCOMPLETE if result.missing or result.unreadable or result.failed else 0
 
 
 def _backfill(args: Namespace) -> int:
@@ -143,7 +143,7 @@ def _backfill(args: Namespace) -> int:
     hours = sorted(account.collect())
     for line in (account.columns, *hours):
         print(*line, sep="\t")
-    return INCOMPLETE if any(hour.status == "missing" for hour in hours) else 0
+    return 0 if all(hour.status in ("done", "skipped") for hour in hours) else INCOMPLETE
 
 
 def _follow(args: Namespace) -> None:
@@ -155,4 +155,4 @@ def _follow(args: Namespace) -> None:
 def _land(args: Namespace) -> int:
     """Load dumps into a typed table partitioned by hour."""
     work = land_dumps(landed_table(session(args), args.table), args.source, *_range(args))
-    return INCOMPLETE if work.missing else 0
+    return 0 if work.is_complete else INCOMPLETE

@@ -4,8 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, date, datetime
-
-from pyspark.sql import functions as F
+from functools import partial
 
 from viewcrest.cli.common import (
     INCOMPLETE,
@@ -19,7 +18,6 @@ from viewcrest.cli.common import (
     positive,
     session,
 )
-from viewcrest.functions.hours import day_of
 from viewcrest.jobs import blacklist_table, daily_merges, landing, report_table
 from viewcrest.jobs.export import export_records
 from viewcrest.sinks.table import PartitionedTable
@@ -55,9 +53,13 @@ def add_commands(commands) -> None:
 
     merge = add_writer("merge", _merge)
     merge.add_argument("kind", choices=["report", "page-totals", "latest-records"])
-    merge.add_argument(
+    batching = merge.add_mutually_exclusive_group()
+    batching.add_argument(
         "--before", type=date.fromisoformat, help="first day of arrival to leave; default: today"
     )
+    batching.add_argument(
+        "--batch-id", help="merge all records as one batch; yyyy-MM-dd.SUFFIX adds to a merged day"
+    )
     add_top(merge)
 
     add_writer("merge-blacklist", _merge_blacklist)
@@ -121,20 +123,20 @@ def _compare(args: Namespace) -> int:
 def _merge(args: Namespace) -> None:
     """Merge each finished day of arrivals in page_views that the table does not hold yet."""
     spark = session(args)
-    finished = day_of(F.col("arrived_at")) < (args.before or datetime.now(UTC).date())
-    records = read_table(spark, args.data, "page_views").where(finished)
+    records = read_table(spark, args.data, "page_views")
     if args.kind == "report":
         table = daily_merges.running_report_table(spark, args.table)
         blacklist = read_table(spark, args.data, "blacklist")
-        days = daily_merges.merge_report_rows(table, records, blacklist=blacklist, top_n=args.top)
+        merge = partial(daily_merges.merge_report_rows, blacklist=blacklist, top_n=args.top)
     elif args.kind == "page-totals":
         table = daily_merges.page_totals_table(spark, args.table)
-        days = daily_merges.merge_page_totals(table, records)
+        merge = daily_merges.merge_page_totals
     else:
         table = daily_merges.latest_records_table(spark, args.table)
         quarantine = daily_merges.keyless_records_table(spark, f"{args.table}-quarantine")
-        days = daily_merges.merge_latest_records(table, records, quarantine=quarantine)
-    log.info("Merged %d days: %s", len(days), ", ".join(days))
+        merge = partial(daily_merges.merge_latest_records, quarantine=quarantine)
+    days = merge(table, records, args.batch_id, before=args.before or datetime.now(UTC).date())
+    log.info("Merged %d batches: %s", len(days), ", ".join(days))
 
 
 def _merge_blacklist(args: Namespace) -> None:

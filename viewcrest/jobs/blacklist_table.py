@@ -11,29 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from viewcrest.plans.blacklist import deciding_states, edit_states, initial_states, still_listed
-from viewcrest.plans.records import page_bucket
-from viewcrest.schemas import BUCKET, COUNT, PAGE, TIME, extended
-from viewcrest.sinks.table import PartitionedTable
+from viewcrest.schemas import COUNT, PAGE, TIME, extended
+from viewcrest.sinks.layers import LayeredTable
 
-_PAGE_STATE = extended(PAGE, edited_at=TIME, edit_id=COUNT, listed=BooleanType(), bucket=BUCKET)
+_PAGE_STATE = extended(PAGE, edited_at=TIME, edit_id=COUNT, listed=BooleanType())
 
 
-def blacklist_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The state of every page that was ever listed or edited, partitioned by a hash of the page."""
-    return PartitionedTable(spark, location, _PAGE_STATE, "bucket", derived_from=page_bucket())
+def blacklist_table(spark: SparkSession, location: str) -> LayeredTable:
+    """The state of every page that was ever listed or edited."""
+    return LayeredTable(spark, location, _PAGE_STATE, deciding_states)
 
 
-def seed_blacklist(table: PartitionedTable, blacklist: DataFrame) -> None:
+def seed_blacklist(table: LayeredTable, blacklist: DataFrame) -> None:
     """Enter the pages that were listed before any edit."""
-    table.merge(initial_states(blacklist), deciding_states)
+    table.merge(initial_states(blacklist))
 
 
-def merge_edits(table: PartitionedTable, edits: DataFrame) -> None:
+def merge_edits(table: LayeredTable, edits: DataFrame) -> None:
     """Merge one batch of the edit log."""
-    table.merge(edit_states(edits), deciding_states)
+    table.merge(edit_states(edits))
 
 
-def current_blacklist(table: PartitionedTable) -> DataFrame:
+def current_blacklist(table: LayeredTable) -> DataFrame:
     """The pages listed now, each with the `last_edit_id` that decided so, if any."""
     return still_listed(table.read())
 

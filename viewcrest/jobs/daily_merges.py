@@ -1,41 +1,28 @@
 """Tables that are kept current by merging newly arrived records into them, batch by batch.
 
 A record may arrive days after its hour. Each `merge_` function takes `records` as one batch with
-the given `batch_id` or, without an id, as one batch per day of arrival, in order. It returns the
-ids it merged. A batch reads only the stored partitions it falls in, and its id is applied once,
-however often it is merged and wherever an earlier run stopped. So pass only days that are over.
+the given `batch_id` or, without an id, as one batch per day of arrival `before` a date; see
+`new_batches`. It returns the ids it merged. An id is applied once, however often it is merged and
+wherever an earlier run stopped.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcrest.functions.hours import day_of
-from viewcrest.operators.exclusion import top_unlisted
+from viewcrest.jobs.arrivals import new_batches
+from viewcrest.operators.exclusion import listed_pages
+from viewcrest.operators.joins import Lookup
 from viewcrest.operators.ranking import top_n_per_group
-from viewcrest.plans.records import counted, hour_text, names_page, page_bucket, view_day
+from viewcrest.plans.records import counted, hour_text, names_page
 from viewcrest.plans.report import TOP_N, file_order, list_order
-from viewcrest.schemas import (
-    ARRIVED_VIEW,
-    BUCKET,
-    BY_LIST,
-    COUNT,
-    DAY,
-    PAGE,
-    PAGE_KEY,
-    TEXT,
-    TIME,
-    extended,
-)
-from viewcrest.sinks.table import PartitionedTable, checked_batch_id
+from viewcrest.schemas import ARRIVED_VIEW, BY_LIST, COUNT, PAGE, PAGE_KEY, TEXT, TIME, extended
+from viewcrest.sinks.layers import LayeredTable
+from viewcrest.sinks.table import PartitionedTable
 
 _PAGE_TOTAL = extended(
-    PAGE,
-    total_views=COUNT,
-    row_count=COUNT,
-    first_hour=TIME,
-    last_hour=TIME,
-    peak_views=COUNT,
-    bucket=BUCKET,
+    PAGE, total_views=COUNT, row_count=COUNT, first_hour=TIME, last_hour=TIME, peak_views=COUNT
 )
 
 
@@ -58,6 +45,7 @@ def merge_report_rows(
     batch_id: str | None = None,
     *,
     blacklist: DataFrame,
+    before: date | None = None,
     top_n: int = TOP_N,
 ) -> list[str]:
     """Let each batch compete with the stored rows of its hours; ties go to the earlier arrival.
@@ -65,28 +53,22 @@ def merge_report_rows(
     Rows are never summed, so one that has lost its place cannot regain it: the stored top rows
     stand in for all earlier input, and a batch's own top rows for the whole batch.
     """
-    order = list_order("arrived_at")
-    batches, keys = _new_batches(table, records, batch_id), [*BY_LIST, "batch_id"]
-    challengers = top_unlisted(batches, blacklist, keys, order, top_n)
 
     def best(rows: DataFrame) -> DataFrame:
-        return top_n_per_group(rows, BY_LIST, order, top_n)
-
-    return table.merge_batches(challengers, best)
-
+        return top_n_per_group(rows, BY_LIST, list_order("arrived_at"), top_n)
 
-def page_totals_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """All-time totals with one row per page, partitioned by a hash of the page."""
-    return PartitionedTable(spark, location, _PAGE_TOTAL, "bucket", derived_from=page_bucket())
+    batches = new_batches(records, table.applied_batches(), batch_id, before)
+    banned = Lookup(listed_pages(blacklist), PAGE_KEY)
+    for batch, rows in batches:
+        table.merge(best(banned.join(rows, "left_anti")), best, batch)
+    return [batch.id for batch, _ in batches]
 
 
-def merge_page_totals(
-    table: PartitionedTable, records: DataFrame, batch_id: str | None = None
-) -> list[str]:
-    """Add each batch to the totals of known pages and insert the new pages."""
+def page_totals_table(spark: SparkSession, location: str) -> LayeredTable:
+    """All-time totals with one row per page."""
 
-    def add_up(rows: DataFrame, *within: str) -> DataFrame:
-        return rows.groupBy(*PAGE_KEY, *within).agg(
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAGE_KEY).agg(
             F.sum("total_views").alias("total_views"),
             F.sum("row_count").alias("row_count"),
             F.min("first_hour").alias("first_hour"),
@@ -94,37 +76,32 @@ def merge_page_totals(
             F.max("peak_views").alias("peak_views"),
         )
 
-    single_totals = counted(_new_batches(table, records, batch_id)).withColumns(
-        {
-            "total_views": F.col("count_views"),
-            "row_count": F.lit(1),
-            "first_hour": F.col("view_hour"),
-            "last_hour": F.col("view_hour"),
-            "peak_views": F.col("count_views"),
-        }
-    )
-    return table.merge_batches(add_up(single_totals, "batch_id"), add_up)
-
-
-def latest_records_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The current record of each page and hour, partitioned by day."""
-    schema = extended(ARRIVED_VIEW, versions=COUNT, view_day=DAY)
-    return PartitionedTable(spark, location, schema, "view_day", derived_from=view_day())
-
-
-def keyless_records_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The quarantine for records that name no page, partitioned by the batch they came in."""
-    return PartitionedTable(spark, location, extended(ARRIVED_VIEW, batch_id=TEXT), "batch_id")
+    return LayeredTable(spark, location, _PAGE_TOTAL, add_up)
 
 
-def merge_latest_records(
-    table: PartitionedTable,
+def merge_page_totals(
+    table: LayeredTable,
     records: DataFrame,
     batch_id: str | None = None,
     *,
-    quarantine: PartitionedTable,
+    before: date | None = None,
 ) -> list[str]:
-    """Upsert each batch by hour and page: the latest arrival wins, then the greatest count."""
+    """Add each batch to the totals of known pages and insert the new pages."""
+    single_totals = {
+        "total_views": F.col("count_views"),
+        "row_count": F.lit(1),
+        "first_hour": F.col("view_hour"),
+        "last_hour": F.col("view_hour"),
+        "peak_views": F.col("count_views"),
+    }
+    batches = new_batches(records, table.applied_batches(), batch_id, before)
+    for batch, rows in batches:
+        table.merge(counted(rows).withColumns(single_totals), batch)
+    return [batch.id for batch, _ in batches]
+
+
+def latest_records_table(spark: SparkSession, location: str) -> LayeredTable:
+    """The current record of each page and hour: the latest arrival, then the greatest count."""
     keys = ["view_hour", *PAGE_KEY]
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -135,15 +112,25 @@ def merge_latest_records(
         )
         return winners.select(*keys, "winner.*", "versions")
 
-    batches = _new_batches(table, records, batch_id)
-    quarantine.replace(batches.where(~names_page()))
-    keyed = batches.where(names_page()).withColumn("versions", F.lit(1).cast(COUNT))
-    return table.merge_batches(keyed, latest)
+    return LayeredTable(spark, location, extended(ARRIVED_VIEW, versions=COUNT), latest)
 
 
-def _new_batches(table: PartitionedTable, records: DataFrame, batch_id: str | None) -> DataFrame:
-    """The records of the batches that the table lacks, each with its `batch_id`."""
-    arrival_day = day_of(F.col("arrived_at"))
-    batch = arrival_day if batch_id is None else F.lit(checked_batch_id(batch_id))
-    applied = batch.cast(TEXT).isin(*table.applied_batches())
-    return records.where(~applied).withColumn("batch_id", batch)
+def keyless_records_table(spark: SparkSession, location: str) -> PartitionedTable:
+    """The quarantine for records that name no page, partitioned by the batch they came in."""
+    return PartitionedTable(spark, location, extended(ARRIVED_VIEW, batch_id=TEXT), "batch_id")
+
+
+def merge_latest_records(
+    table: LayeredTable,
+    records: DataFrame,
+    batch_id: str | None = None,
+    *,
+    quarantine: PartitionedTable,
+    before: date | None = None,
+) -> list[str]:
+    """Upsert each batch by hour and page, and set aside the records that name no page."""
+    batches = new_batches(records, table.applied_batches(), batch_id, before)
+    for batch, rows in batches:
+        quarantine.replace(rows.where(~names_page()).withColumn("batch_id", F.lit(batch.id)))
+        table.merge(rows.where(names_page()).withColumn("versions", F.lit(1)), batch)
+    return [batch.id for batch, _ in batches]

@@ -1,14 +1,15 @@
 """The report job: from hourly dump files to published hour folders.
 
-All due hours are read, ranked and written by one Spark job. A gzip file cannot be split, so the
-hours are what gives the scan its parallelism.
+Many hours are read, ranked and written by one Spark job. A gzip file cannot be split, so the hours
+are what gives the scan its parallelism.
 """
 
 import logging
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,20 @@ from pyspark.sql import functions as F
 from viewcrest.functions.aggregates import total
 from viewcrest.jobs.arguments import checked_location, format_hour, requested_hours
 from viewcrest.operators.exclusion import flag_listed
+from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import hour_text
-from viewcrest.plans.report import TOP_N, as_stored, hourly_report
+from viewcrest.plans.report import TOP_N, as_stored, hourly_report, list_order
+from viewcrest.schemas import BY_LIST, COUNT, TEXT, record
 from viewcrest.sinks.report_folders import ReportFolders
-from viewcrest.sources.dumps import published_hours, read_blacklist, read_dumps
-from viewcrest.sources.tables import text_column
+from viewcrest.sources.dumps import process_readable, published_hours, read_blacklist, read_dumps
+from viewcrest.sources.tables import literal_table
+from viewcrest.storage import workspace
 
 log = logging.getLogger(__name__)
 
+_FIGURES = ("rows_read", "rows_blacklisted", "rows_written", "views_written")
+_ACCOUNT = record(datetime=TEXT, status=TEXT, **dict.fromkeys(_FIGURES, COUNT))
+
 
 class ExistingOutput(StrEnum):
     """What a run does with a requested hour that already has a folder."""
@@ -40,6 +47,17 @@ class WorkList:
     due: list[datetime]
     skipped: list[datetime]
     missing: list[datetime]
+    unreadable: list[datetime] = field(default_factory=list)
+
+    def process(self, spark: SparkSession, job: Callable[[list[datetime]], None]) -> "WorkList":
+        """Run `job` on the due hours, and move those whose dump is damaged to `unreadable`."""
+        unreadable = process_readable(spark, self.due, job)
+        return replace(self, due=sorted(set(self.due) - set(unreadable)), unreadable=unreadable)
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether every requested hour was written or skipped."""
+        return not (self.missing or self.unreadable)
 
     @property
     def due_keys(self) -> list[str]:
@@ -76,15 +94,20 @@ def plan_work(
     return work
 
 
-def publish_hours(
-    folders: ReportFolders, hours: Collection[str], records: DataFrame, blacklist: str, top_n: int
-) -> None:
-    """Write the report of `hours`, whose parsed dumps are `records`, to their folders."""
-    banned = read_blacklist(folders.spark, blacklist)
-    folders.write(as_stored(hourly_report(records, banned, top_n)), hours)
+def publish(folders: ReportFolders, report: DataFrame, hours: Sequence[datetime]) -> None:
+    """Write `report` as the whole content of the folders of `hours`."""
+    folders.write(as_stored(report), [format_hour(hour) for hour in hours])
     log.info("Wrote %d hours to %s.", len(hours), folders.location)
 
 
+def report_hours(
+    source: str, blacklist: str, folders: ReportFolders, top_n: int, hours: Sequence[datetime]
+) -> None:
+    """Read, rank and publish `hours` in one pass."""
+    records = read_dumps(folders.spark, source, hours)
+    publish(folders, hourly_report(records, read_blacklist(folders.spark, blacklist), top_n), hours)
+
+
 def run_report(
     spark: SparkSession,
     source: str,
@@ -102,10 +125,10 @@ def run_report(
 
     Hours are yyyy-MM-dd-HH in UTC; without them the run covers this hour yesterday, by the clock
     `now`. `source` is the root of the dump folders and `blacklist` a text file of pages to leave
-    out. Returns the hours that were written (`due`), `skipped` and `missing`.
+    out. Returns the hours that were written (`due`), `skipped`, `missing` and `unreadable`.
 
-    An hour without a dump blocks no other. With `stop_at_missing`, the run writes only the hours
-    before the first such one and raises `MissingInputError`.
+    An hour whose dump is absent or damaged blocks no other. With `stop_at_missing`, the run writes
+    only the hours before the first absent one and raises `MissingInputError`.
     """
     source, blacklist = checked_location(source), checked_location(blacklist)
     folders = ReportFolders(spark, checked_location(output))
@@ -113,8 +136,7 @@ def run_report(
     stops = stop_at_missing and bool(work.missing)
     if stops:
         work = replace(work, due=[hour for hour in work.due if hour < work.missing[0]])
-    if work.due:
-        publish_hours(folders, work.due_keys, read_dumps(spark, source, work.due), blacklist, top_n)
+    work = work.process(spark, partial(report_hours, source, blacklist, folders, top_n))
     if stops:
         raise MissingInputError(work.missing[0], work)
     return work
@@ -132,40 +154,47 @@ def backfill(
 ) -> DataFrame:
     """Publish every unfinished hour of a range and return an account with one row per hour.
 
-    `status` is `done`, `missing` (no dump) or `skipped` (finished earlier). The numbers tell how
-    many rows this run read, dropped as blacklisted and wrote, and how many views those hold.
+    `status` is `done`, `missing` (no dump), `unreadable` (a damaged one) or `skipped` (finished
+    earlier). The numbers tell how many rows this run read, dropped as blacklisted and wrote, and
+    how many views those hold. Each dump is parsed once, for both the report and the account.
     """
-    work = run_report(
-        spark,
-        source,
-        blacklist,
-        output,
-        start,
-        end,
-        top_n=top_n,
-        existing=ExistingOutput.REDO_UNFINISHED,
-    )
-    records = read_dumps(spark, checked_location(source), work.due)
-    read = (
-        flag_listed(records, read_blacklist(spark, blacklist))
-        .groupBy("view_hour")
-        .agg(F.count("*").alias("rows_read"), F.count_if("listed").alias("rows_blacklisted"))
-        .select(hour_text(), "rows_read", "rows_blacklisted")
-    )
-    written = (
-        ReportFolders(spark, checked_location(output))
-        .read(work.due_keys)
-        .groupBy("datetime")
-        .agg(F.count("*").alias("rows_written"), total("count_views").alias("views_written"))
+    source, blacklist = checked_location(source), checked_location(blacklist)
+    folders = ReportFolders(spark, checked_location(output))
+    requested = requested_hours(start, end)
+    figures = {format_hour(hour): dict.fromkeys(_FIGURES, 0) for hour in requested}
+
+    def report_and_count(hours: list[datetime]) -> None:
+        flagged = flag_listed(read_dumps(spark, source, hours), read_blacklist(spark, blacklist))
+        with workspace(spark, "backfill") as store:
+            records = store(flagged, "records")
+            allowed = records.where(~F.col("listed"))
+            publish(folders, top_n_per_group(allowed, BY_LIST, list_order(), top_n), hours)
+            written = folders.read([format_hour(hour) for hour in hours])
+            figures.update({row.datetime: row.asDict() for row in _count(records, written).collect()})
+
+    work = plan_work(source, folders, requested, ExistingOutput.REDO_UNFINISHED)
+    work = work.process(spark, report_and_count)
+    outcomes = {
+        "done": work.due,
+        "missing": work.missing,
+        "unreadable": work.unreadable,
+        "skipped": work.skipped,
+    }
+    account = [
+        {"datetime": key, "status": status, **figures[key]}
+        for status, hours in outcomes.items()
+        for key in map(format_hour, hours)
+    ]
+    return literal_table(spark, _ACCOUNT, account)
+
+
+def _count(records: DataFrame, written: DataFrame) -> DataFrame:
+    """The figures of each hour that has records."""
+    read = records.groupBy("view_hour").agg(
+        F.count("*").alias("rows_read"), F.count_if("listed").alias("rows_blacklisted")
     )
-    statuses = (
-        _with_status(spark, work.due, "done")
-        .unionByName(_with_status(spark, work.missing, "missing"))
-        .unionByName(_with_status(spark, work.skipped, "skipped"))
+    kept = written.groupBy("datetime").agg(
+        F.count("*").alias("rows_written"), total("count_views").alias("views_written")
     )
-    return statuses.join(read, "datetime", "left").join(written, "datetime", "left").fillna(0)
-
-
-def _with_status(spark: SparkSession, hours: list[datetime], status: str) -> DataFrame:
-    keys = text_column(spark, "datetime", [format_hour(hour) for hour in hours])
-    return keys.withColumn("status", F.lit(status))
+    keyed = read.select(hour_text(), "rows_read", "rows_blacklisted")
+    return keyed.join(kept, "datetime", "left").fillna(0)

@@ -1,9 +1,11 @@
 """Typed tables that spare later jobs the parsing and the bulk of the raw input."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from viewcrest.jobs.arguments import checked_location, requested_hours
+from viewcrest.jobs.arguments import checked_location, format_hour, requested_hours
 from viewcrest.jobs.hourly_report import WorkList
 from viewcrest.plans.records import hour_text, view_day
 from viewcrest.plans.summaries import daily_page_sketches
@@ -36,10 +38,13 @@ def land_dumps(table: PartitionedTable, source: str, start: str, end: str) -> Wo
     """
     source, hours = checked_location(source), requested_hours(start, end)
     due = published_hours(table.spark, source, hours)
+
+    def land(part: list[datetime]) -> None:
+        keys = [format_hour(hour) for hour in part]
+        table.replace(read_dumps(table.spark, source, part), keys, rebalance=False)
+
     work = WorkList(due, skipped=[], missing=sorted(set(hours) - set(due)))
-    if due:
-        table.replace(read_dumps(table.spark, source, due), work.due_keys, rebalance=False)
-    return work
+    return work.process(table.spark, land)
 
 
 def daily_series_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -65,6 +70,7 @@ def sketch_days(table: PartitionedTable, records: DataFrame) -> None:
 
 
 def _replace_days(table: PartitionedTable, records: DataFrame, rows: DataFrame) -> None:
+    table.recover()
     # A stored day must be emptied if none of its records yields a row any more.
     days = table.partitions_of(records.select(view_day())) if table.partitions() else []
     table.replace(rows, days)

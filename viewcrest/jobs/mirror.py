@@ -63,7 +63,7 @@ def _fetch(
             .text(f"{incoming}/dumps", compression="gzip")
         )
         for file_no, hour in enumerate(hours):
-            for part in storage.matching(spark, f"{incoming}/dumps/file_no={file_no}/part-*"):
+            for part in storage.matching(spark, f"{incoming}/dumps/file_no={file_no}", "part-*"):
                 storage.move(spark, part, dump_path(source, hour))
                 fetched.append(hour)
     return fetched

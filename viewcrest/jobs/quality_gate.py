@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from viewcrest.jobs.arguments import checked_location, format_hour, requested_hours
-from viewcrest.jobs.hourly_report import ExistingOutput, plan_work, publish_hours
+from viewcrest.jobs.hourly_report import ExistingOutput, plan_work, publish
 from viewcrest.plans.line_quality import CAUSES, MAX_INVALID_SHARE, classify_lines, file_quality
-from viewcrest.plans.records import hour_text, is_invalid
-from viewcrest.plans.report import TOP_N
-from viewcrest.schemas import COUNT, TEXT, record
+from viewcrest.plans.records import hour_text
+from viewcrest.plans.report import TOP_N, hourly_report
+from viewcrest.schemas import COUNT, TEXT, TIME, record
 from viewcrest.session import run_together
 from viewcrest.sinks.report_folders import ReportFolders
 from viewcrest.sinks.table import PartitionedTable
-from viewcrest.sources.dumps import dump_path, read_dump_lines, read_dumps
-from viewcrest.storage import materialize
+from viewcrest.sources.dumps import read_blacklist, read_dump_lines
+from viewcrest.storage import Store, workspace
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ class GateResult:
     failed: list[datetime]
     skipped: list[datetime]
     missing: list[datetime]
+    unreadable: list[datetime]
 
 
 def quarantine_table(spark: SparkSession, audit: str) -> PartitionedTable:
@@ -81,7 +82,7 @@ def run_gated_report(
     """Like `run_report`, but from valid lines only and not for hours with too many invalid ones.
 
     The shares and the invalid lines are kept below `audit`. A failed hour gets no folder, so the
-    next run tries it again.
+    next run tries it again. Each dump is parsed once, for both the audit and the report.
     """
     if not 0 <= max_invalid_share <= 1:
         raise ValueError(f"The limit is a share from 0 to 1, not {max_invalid_share}.")
@@ -90,28 +91,34 @@ def run_gated_report(
     work = plan_work(source, folders, requested_hours(start, end, now), ExistingOutput(existing))
 
     failed = []
-    if work.due:
-        lines = read_dump_lines(spark, [dump_path(source, hour) for hour in work.due])
-        failed = _audit_lines(lines, audit, work.due_keys, max_invalid_share)
+
+    def gate(hours: list[datetime]) -> None:
+        banned = read_blacklist(spark, blacklist)
+        classified = classify_lines(read_dump_lines(spark, source, hours))
+        text_if_invalid = F.when(F.col("verdict").isin(*CAUSES), F.col("line_text"))
+        with workspace(spark, "gate") as store:
+            lines = store(classified.withColumn("line_text", text_if_invalid), "lines")
+            keys = [format_hour(hour) for hour in hours]
+            failed.extend(_audit_lines(lines, audit, keys, max_invalid_share, store))
+            if sound := sorted(set(hours) - set(failed)):
+                passed = F.col("view_hour").isin([F.lit(str(hour)).cast(TIME) for hour in sound])
+                records = lines.where(passed & (F.col("verdict") == "valid"))
+                publish(folders, hourly_report(records, banned, top_n), sound)
+
+    work = work.process(spark, gate)
     if failed:
         log.error("Too many invalid lines in: %s", ", ".join(map(format_hour, failed)))
-
-    sound = sorted(set(work.due) - set(failed))
-    if sound:
-        records = read_dumps(spark, source, sound).where(~is_invalid())
-        publish_hours(folders, [format_hour(hour) for hour in sound], records, blacklist, top_n)
-    return GateResult(sound, failed, work.skipped, work.missing)
+    published = sorted(set(work.due) - set(failed))
+    return GateResult(published, failed, work.skipped, work.missing, work.unreadable)
 
 
 def _audit_lines(
-    lines: DataFrame, audit: str, hours: list[str], max_invalid_share: float
+    lines: DataFrame, audit: str, hours: list[str], max_invalid_share: float, store: Store
 ) -> list[datetime]:
-    """Fill both audit tables from one scan and return the hours over the limit."""
-    spark = lines.sparkSession
-    invalid = F.col("verdict").isin(*CAUSES)
-    text_if_invalid = F.when(invalid, F.col("line_text")).alias("line_text")
-    grouped = classify_lines(lines).groupBy("view_hour", "file_name", "verdict", text_if_invalid)
-    tally = materialize(grouped.agg(F.count("*").alias("lines")), "line-tally")
+    """Fill both audit tables from classified lines and return the hours over the limit."""
+    spark, invalid = lines.sparkSession, F.col("verdict").isin(*CAUSES)
+    grouped = lines.groupBy("view_hour", "file_name", "verdict", "line_text")
+    tally = store(grouped.agg(F.count("*").alias("lines")), "tally")
     quality = file_quality(tally, max_invalid_share)
     jobs = [
         quality.where("over_limit").select("view_hour").collect,

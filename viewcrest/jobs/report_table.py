@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.jobs.arguments import format_hour, requested_hours
+from viewcrest.jobs.report_inputs import AppliedBlacklists, AppliedDeliveries
 from viewcrest.operators.comparison import row_differences
 from viewcrest.operators.exclusion import only_listed
 from viewcrest.operators.joins import join_lookup
-from viewcrest.plans.blacklist import changed_pages, edited_blacklist
+from viewcrest.plans.blacklist import edited_blacklist
 from viewcrest.plans.records import hour_text, latest_deliveries
 from viewcrest.plans.report import TOP_N, as_stored, file_order, hourly_report
 from viewcrest.schemas import LIST_KEY, PAGE_KEY, REPORT_ROW
@@ -39,8 +40,10 @@ def store_report(
 
     Other hours are not touched, and the same input always leaves the same rows.
     """
+    table.recover()
     hours = _hours_of(table, records) if table.partitions() else []
-    table.replace(as_stored(hourly_report(records, blacklist, top_n)), hours)
+    AppliedDeliveries(table).forget(hours)
+    _remake(table, records, blacklist, hours, top_n)
 
 
 def overwrite_restated(
@@ -48,7 +51,8 @@ def overwrite_restated(
 ) -> list[str]:
     """Remake each hour that was delivered again from its newest delivery; return those hours."""
     hours = _hours_of(table, restated)
-    table.replace(as_stored(hourly_report(latest_deliveries(restated), blacklist, top_n)), hours)
+    delivered = AppliedDeliveries(table).record(latest_deliveries(restated), hours)
+    _remake(table, delivered, blacklist, hours, top_n)
     return hours
 
 
@@ -59,23 +63,35 @@ def refresh_after_edits(
     edits: DataFrame,
     top_n: int = TOP_N,
 ) -> list[str]:
-    """Bring a report made with `blacklist` in line with `edits` to it; return the hours rewritten.
+    """Bring the report in line with `blacklist` as `edits` leave it; return the hours rewritten.
 
-    Only lists with a record of a page whose listing changed are ranked again. The other lists of
-    their hours are carried over from the table.
+    The edited list is compared with those that the stored hours were last made with, so refreshes,
+    restatements and new hours may follow each other in any order. Only lists with a record of a
+    page whose listing changed are ranked again, those of a restated hour from its delivery.
+    `records` must cover all other stored hours.
     """
-    affected = only_listed(records, changed_pages(blacklist, edits))
+    table.recover()
+    applied, stored_hours = AppliedBlacklists(table), table.partitions()
+    if not applied.in_use():
+        applied.record(blacklist)
+    banned = applied.record(edited_blacklist(blacklist, edits))
+    records = AppliedDeliveries(table).laid_over(records)
+    affected = only_listed(records, applied.disputed_pages())
     lists = materialize(affected.select(*LIST_KEY).distinct(), "stale-lists")
-    their_records = join_lookup(records, lists, LIST_KEY, "left_semi", nulls_match=True)
-    remade = hourly_report(their_records, edited_blacklist(blacklist, edits), top_n)
-    stale = lists.select(hour_text(), "domain_code")
+    hours = _hours_of(table, lists)
+    if new_hours := set(hours).difference(stored_hours):
+        # An hour without a folder has no lists to carry over.
+        lists = lists.union(records.select(*LIST_KEY).where(hour_text().isin(new_hours)))
 
     def swap_lists(stored: DataFrame) -> DataFrame:
-        kept = join_lookup(stored, stale, stale.columns, "left_anti", nulls_match=True, hot_keys=False)
-        return kept.unionByName(as_stored(remade))
-
-    hours = table.partitions_of(stale)
-    table.update(hours, swap_lists)
+        stale = lists.select(hour_text(), "domain_code")
+        kept = join_lookup(stored, stale, stale.columns, "left_anti", nulls_match=True)
+        their_records = join_lookup(records, lists, LIST_KEY, "left_semi", nulls_match=True)
+        return kept.unionByName(as_stored(hourly_report(their_records, banned, top_n)))
+
+    if hours:
+        table.update(hours, swap_lists)
+    applied.settle()
     return hours
 
 
@@ -99,5 +115,12 @@ def compare_versions(production: PartitionedTable, staging: PartitionedTable) ->
     return row_differences(production.read(), staging.read())
 
 
+def _remake(
+    table: PartitionedTable, records: DataFrame, blacklist: DataFrame, hours: list[str], top_n: int
+) -> None:
+    banned = AppliedBlacklists(table).record(blacklist)
+    table.replace(as_stored(hourly_report(records, banned, top_n)), hours)
+
+
 def _hours_of(table: PartitionedTable, records: DataFrame) -> list[str]:
     return table.partitions_of(records.select("view_hour").distinct().select(hour_text()))

@@ -52,13 +52,6 @@ def edited_blacklist(blacklist: DataFrame, edits: DataFrame) -> DataFrame:
     return still_listed(deciding_states(initial_states(blacklist).unionByName(edit_states(edits))))
 
 
-def changed_pages(blacklist: DataFrame, edits: DataFrame) -> DataFrame:
-    """The pages that `edits`, taken together, put on `blacklist` or take off it."""
-    before = listed_pages(blacklist).withColumn("was_listed", F.lit(True))
-    both = deciding_states(edit_states(edits)).join(before, list(PAGE_KEY), "left")
-    return both.where(F.col("listed") != F.col("was_listed").isNotNull()).select(*PAGE_KEY)
-
-
 def listing_periods(blacklist: DataFrame, edits: DataFrame) -> DataFrame:
     """The unbroken runs of hours that began with a page on the blacklist.
 

@@ -13,9 +13,9 @@ CAUSES = ("no_domain", "no_count", "bad_count")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add to each `line_text` a `verdict`: blank, valid, or the first of `CAUSES` that applies."""
+    """Add to each `line_text` its fields and a `verdict`: blank, valid or the first of `CAUSES`."""
     line, fields = F.col("line_text"), F.col("_fields")
-    domain_code, _, count_views = typed_fields(fields, PAGE_VIEW)
+    domain_code, page_title, count_views = typed_fields(fields, PAGE_VIEW)
     verdict = (
         F.when(is_blank(line), "blank")
         .when(domain_code.isNull(), "no_domain")
@@ -24,7 +24,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     split = lines.withColumn("_fields", split_fields(line, PAGE_VIEW))
-    return split.withColumn("verdict", verdict).drop("_fields")
+    typed = split.select("*", domain_code, page_title, count_views, verdict.alias("verdict"))
+    return typed.drop("_fields")
 
 
 def file_quality(tally: DataFrame, max_invalid_share: float = MAX_INVALID_SHARE) -> DataFrame:

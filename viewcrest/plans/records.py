@@ -13,9 +13,6 @@ from viewcrest.storage import materialize
 # The scheduled run reports on an hour this many hours after the hour began.
 REPORT_DELAY_HOURS = HOURS_PER_DAY
 
-# Part of the layout of stored tables: changing it means rebuilding them.
-PAGE_BUCKETS = 16
-
 
 def names_page() -> Column:
     """Whether a record has both a domain and a title."""
@@ -47,14 +44,6 @@ def hour_text() -> Column:
     return hour_key(F.col("view_hour")).alias("datetime")
 
 
-def page_bucket() -> Column:
-    """The partition of a page in tables that have no time to be partitioned by.
-
-    Spark shuffles by the same hash, so a task that has just grouped by page holds few buckets.
-    """
-    return F.pmod(F.hash(*PAGE_KEY), F.lit(PAGE_BUCKETS)).alias("bucket")
-
-
 def counted(records: DataFrame) -> DataFrame:
     """The records that add to a page's traffic."""
     return records.where(is_counted())

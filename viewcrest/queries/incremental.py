@@ -35,7 +35,7 @@ def page_totals_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     """The stored all-time totals of each page after each day's arrivals have been added."""
     table = page_totals_table(spark, new_location(spark, "page-totals"))
     merge_page_totals(table, read_table(spark, data_dir, "page_views"))
-    return table.read().drop("bucket")
+    return table.read()
 
 
 PAGE_TOTALS_INCREMENTAL_MERGE_SQL = f"""
@@ -51,7 +51,7 @@ def latest_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = latest_records_table(spark, new_location(spark, "latest-records"))
     quarantine = keyless_records_table(spark, new_location(spark, "keyless-records"))
     merge_latest_records(table, read_table(spark, data_dir, "page_views"), quarantine=quarantine)
-    return table.read().drop("view_day")
+    return table.read()
 
 
 LATEST_RECORD_UPSERT_SQL = """

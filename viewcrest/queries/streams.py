@@ -45,7 +45,7 @@ def stream_busy_page_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a page kept drawing 50 views an hour, single quiet hours aside."""
     table = totals.busy_periods_table(spark, new_location(spark, "busy-periods"))
     totals.start_busy_periods(*_stream_and_blacklist(spark, data_dir), table).awaitTermination()
-    return table.read().drop("bucket")
+    return table.read()
 
 
 STREAM_BUSY_PAGE_PERIODS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.sources.delimited import DEFAULT_FORMAT, Options
+from viewcrest.storage import literal
 
 _WRITE_DEFAULTS: Options = {
     **DEFAULT_FORMAT,
@@ -46,4 +47,4 @@ def write_delimited(
     else:
         files = rows.repartition(file_count)
     settings = {**_WRITE_DEFAULTS, **(options or {})}
-    files.write.mode("errorifexists").options(**settings).csv(location)
+    files.write.mode("errorifexists").options(**settings).csv(literal(location))

@@ -1,13 +1,25 @@
-"""Replacing some `column=value` folders of a dataset while leaving the others untouched."""
+"""Writing some `column=value` folders of a dataset while leaving the others untouched.
 
-from collections.abc import Collection, Sequence
+Rows are first written, in Spark's plainest mode, to a new folder below `_pending`. So any output
+committer will do, and neither a retried task nor a rerun after a crash doubles a row. Finished
+partitions are then moved into place. A folder that one replaces is not deleted but kept below
+`_replaced`, which nothing reads and a retention policy may clear.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import basename
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from viewcrest import storage
 from viewcrest.sources.delimited import Options
 from viewcrest.sources.tables import empty_table
 
+PENDING = "_pending"
+REPLACED = "_replaced"
+
 
 def partition_folder(location: str, column: str, value: str) -> str:
     """The folder of one partition."""
@@ -18,11 +30,12 @@ def list_partitions(
     spark: SparkSession, location: str, column: str, pattern: str = "*"
 ) -> list[str]:
     """The values of the partition folders in which the glob `column=pattern` finds anything."""
-    paths = storage.matching(spark, partition_folder(location, column, pattern))
-    return [_partition_of(path, column) for path in paths]
+    paths = storage.matching(spark, location, f"{column}={pattern}")
+    return [path.rpartition(f"/{column}=")[2].partition("/")[0] for path in paths]
 
 
-def replace_partitions(
+@contextmanager
+def staged_partitions(
     rows: DataFrame,
     location: str,
     column: str,
@@ -31,32 +44,33 @@ def replace_partitions(
     order: Sequence[Column | str],
     file_format: str,
     options: Options,
-) -> None:
-    """Make `rows` the content of the partitions they fall in, each file sorted by `order`.
+) -> Iterator[str]:
+    """Write `rows` to a staging folder, each file sorted by `order`, and offer it for the block.
 
-    Spark writes to a staging folder of this job alone and moves finished partitions into place, so
-    a retried task or a rerun after a crash doubles nothing. It passes over partitions that get no
-    rows; those in `expected` are written empty, so that no old row survives in them.
+    Those of the `expected` partitions for which the write saw no row are staged empty.
     """
-    spark = rows.sparkSession
-
-    def data_files() -> set[str]:
-        any_expected = partition_folder(location, column, f"{{{','.join(expected)}}}")
-        return set(storage.matching(spark, f"{any_expected}/part-*")) if expected else set()
-
-    # File names carry the id of the job that wrote them, so a new name marks a written partition.
-    before = data_files()
-    (
-        rows.sortWithinPartitions(column, *order)
-        .write.partitionBy(column)
-        .options(partitionOverwriteMode="dynamic", **options)
-        .save(location, file_format, "overwrite")
-    )
-    written = {_partition_of(path, column) for path in data_files() - before}
-    for value in set(expected) - written:
+    spark, seen = rows.sparkSession, Observation()
+    watched = rows.observe(seen, F.collect_set(F.col(column).cast("string")).alias("written"))
+    with storage.scratch_folder(spark, "write", f"{location}/{PENDING}") as staging:
+        writer = watched.sortWithinPartitions(column, *order).write.options(**options)
+        writer.save(f"{staging}/rows", file_format, partitionBy=column)
         no_rows = empty_table(spark, rows.drop(column).schema).write.options(**options)
-        no_rows.save(partition_folder(location, column, value), file_format, "overwrite")
+        for value in expected and set(expected).difference(seen.get["written"]):
+            no_rows.save(partition_folder(f"{staging}/rows", column, value), file_format)
+        yield staging
+
+
+def swap_in(spark: SparkSession, staging: str, location: str, column: str) -> None:
+    """Put the staged partitions in place of the stored ones. A second call finishes a stopped one."""
+    staged = list_partitions(spark, f"{staging}/rows", column)
+    outdated = set(staged).intersection(list_partitions(spark, location, column))
+    aside = f"{location}/{REPLACED}/{basename(staging)}"
+    storage.move_each(spark, [f"{column}={value}" for value in outdated], location, aside)
+    storage.move_each(spark, [f"{column}={value}" for value in staged], f"{staging}/rows", location)
 
 
-def _partition_of(path: str, column: str) -> str:
-    return path.rpartition(f"/{column}=")[2].partition("/")[0]
+def add_files(spark: SparkSession, staging: str, location: str) -> None:
+    """Add the staged files to the stored partitions. A second call finishes a stopped one."""
+    staged = storage.matching(spark, f"{staging}/rows", "*=*/part-*")
+    names = ["/".join(path.split("/")[-2:]) for path in staged]
+    storage.move_each(spark, names, f"{staging}/rows", location)

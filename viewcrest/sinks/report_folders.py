@@ -16,7 +16,7 @@ from viewcrest.operators.partitioning import spread
 from viewcrest.plans.report import file_order
 from viewcrest.schemas import PAGE_KEY, PAGE_VIEW, REPORT_ROW
 from viewcrest.session import run_together
-from viewcrest.sinks.partitions import list_partitions, partition_folder, replace_partitions
+from viewcrest.sinks.partitions import list_partitions, partition_folder, staged_partitions, swap_in
 from viewcrest.sources.tables import empty_table
 
 # Report lines have the plain layout of the dumps. The CSV writer cannot be told never to quote, so
@@ -58,7 +58,7 @@ class ReportFolders:
         never looks finished. One task writes each hour, which holds only N rows per domain.
         """
         lines = report.select("datetime", *map(_plain, PAGE_KEY), "count_views")
-        replace_partitions(
+        with staged_partitions(
             spread(lines, "datetime", at_most=len(hours)),
             self.location,
             "datetime",
@@ -66,7 +66,8 @@ class ReportFolders:
             order=file_order(),
             file_format="csv",
             options=_PLAIN_TEXT,
-        )
+        ) as staging:
+            swap_in(self.spark, staging, self.location, "datetime")
         markers = [f"{self.folder(hour)}/{storage.SUCCESS_MARKER}" for hour in hours]
         run_together(self.spark, [partial(storage.touch, self.spark, path) for path in markers])
 
@@ -77,7 +78,7 @@ class ReportFolders:
             return empty_table(self.spark, REPORT_ROW)
         lines = (
             self.spark.read.schema("value string, datetime string")
-            .option("basePath", self.location)
+            .option("basePath", storage.literal(self.location))
             .text([self.folder(hour) for hour in sorted(hours)])
         )
         # Unlike in a dump, a line of spaces counts here: it is a row of nulls.

@@ -1,7 +1,6 @@
 """Plain partitioned Parquet tables that can be updated a few partitions at a time."""
 
 import re
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import KW_ONLY, dataclass
 from posixpath import basename, dirname
@@ -12,20 +11,33 @@ from pyspark.sql.types import StructType
 
 from viewcrest import storage
 from viewcrest.operators.partitioning import spread
-from viewcrest.sinks.partitions import list_partitions, partition_folder, replace_partitions
+from viewcrest.sinks.partitions import (
+    PENDING,
+    add_files,
+    list_partitions,
+    partition_folder,
+    staged_partitions,
+    swap_in,
+)
 from viewcrest.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A batch may come from a few tasks. Small row groups let many tasks share the reading of it.
-_SPLITTABLE = {"parquet.block.size": 4 * 1024 * 1024}
 
+@dataclass(frozen=True)
+class Batch:
+    """What a table remembers of a batch: its id and, if they were counted, its input records."""
 
-def checked_batch_id(batch_id: str) -> str:
-    """A batch id, which must be usable as the name of a file."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", batch_id):
-        raise ValueError(f"A batch id must be usable as a file name: {batch_id!r}")
-    return batch_id
+    id: str
+    n_records: int = 0
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", self.id):
+            raise ValueError(f"A batch id must be usable as a file name: {self.id!r}")
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A table is between two states, because a write to it is under way or was stopped."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,8 +49,10 @@ class PartitionedTable:
     rows do not bring it along. Files are sorted by `order`, and with `single_files`, which suits
     partitions of bounded size, each partition is one file.
 
-    The hidden folders `_backup` and `_applied` make updates safe to interrupt and to repeat. A
-    table has one writer at a time.
+    New rows are written once, beside the old, and marked when complete. A write that stops before
+    that mark changes nothing. One that stops after it is finished by the next write, and until then
+    the table refuses to be read. A write that names a `Batch` leaves a receipt in `_applied` and
+    takes effect at most once. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -60,12 +74,17 @@ class PartitionedTable:
         values = rows.select(self._partition_value()).distinct()
         return sorted(str(value) for (value,) in values.collect())
 
-    def applied_batches(self) -> set[str]:
-        """The ids of the batches that the table already holds."""
-        return {basename(path) for path in storage.matching(self.spark, self._receipt("*"))}
+    def applied_batches(self) -> dict[str, int]:
+        """The number of records of each batch that the table holds, by id. For writers only."""
+        self.recover()
+        receipts = storage.matching(self.spark, f"{self.location}/_applied", "[^.]*")
+        parts = (basename(path).partition("@") for path in receipts)
+        return {batch_id: int(n_records or 0) for batch_id, _, n_records in parts}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `partitions`, by default of all. No other folder is opened."""
+        if self._unfinished_writes():
+            raise UnfinishedWriteError(f"Let the job that writes {self.location} end, or rerun it.")
         stored = self.partitions() if partitions is None else self._stored_among(partitions)
         if not stored:
             return empty_table(self.spark, self.schema)
@@ -82,68 +101,48 @@ class PartitionedTable:
         costs a shuffle, which rows can do without if each task holds few partitions anyway.
         """
         self.recover()
-        self._write(rows, partitions, rebalance)
+        self._write(rows, "swap", partitions, rebalance=rebalance)
 
-    def merge(self, rows: DataFrame, combine: Transform, batch_id: str | None = None) -> None:
+    def append(self, rows: Callable[[], DataFrame], batch: Batch) -> None:
+        """Add rows, which may depend on the stored ones, without rewriting any file."""
+        if batch.id not in self.applied_batches():
+            self._write(rows(), "add", batch=batch, rebalance=True)
+
+    def merge(self, rows: DataFrame, combine: Transform, batch: Batch | None = None) -> None:
         """Upsert `rows`, rewriting only the partitions they fall in.
 
         `combine` reduces the stored and the new rows, given as one table, to those to keep.
         """
-        self.update(self.partitions_of(rows), self._combined_with(rows, combine), batch_id)
-
-    def merge_batches(self, rows: DataFrame, combine: Transform) -> list[str]:
-        """`merge` the rows of each `batch_id` in turn, in the order of the ids, and return those.
-
-        The rows are computed and split once, so that a batch reads its own share and no more.
-        """
-        rows = self._conform(rows, "batch_id")
-        with storage.scratch_folder(self.spark, "batches") as folder:
-            rows.write.partitionBy("batch_id").options(**_SPLITTABLE).parquet(f"{folder}/rows")
-            batches = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-            touched = batches.groupBy("batch_id").agg(F.collect_set(self.partition_by)).collect()
-            for batch_id, values in sorted(touched):
-                change = self._combined_with(batches.where(F.col("batch_id") == batch_id), combine)
-                self.update([str(value) for value in values], change, str(batch_id))
-        return [str(batch_id) for batch_id, _ in sorted(touched)]
+        with storage.cached(self._conform(rows)) as new:
+            self.update(self.partitions_of(new), lambda old: combine(old.unionByName(new)), batch)
 
     def update(
-        self, partitions: Collection[str], change: Transform, batch_id: str | None = None
+        self, partitions: Collection[str], change: Transform, batch: Batch | None = None
     ) -> None:
-        """Replace the rows of `partitions` with `change` of them, at most once per `batch_id`.
-
-        The old rows are saved before any file is replaced, and the batch gets its receipt last. If
-        a run stops in between, the next write first puts the saved rows back, so rows are neither
-        lost nor counted twice.
-        """
-        batch_id = checked_batch_id(batch_id or uuid.uuid4().hex)
-        self.recover()
-        if not partitions or storage.exists(self.spark, self._receipt(batch_id)):
-            return
-        with storage.scratch_folder(self.spark, batch_id, f"{self.location}/_backup") as backup:
-            if self._stored_among(partitions):
-                self.read(partitions).write.parquet(f"{backup}/rows")
-            storage.write_lines(self.spark, f"{backup}/partitions", partitions)
-            storage.touch(self.spark, f"{backup}/saved")
-            self._write(change(self._saved_rows(backup)), partitions, rebalance=False)
-            storage.touch(self.spark, self._receipt(batch_id))
+        """Replace the rows of `partitions` with `change` of them."""
+        applied = self.applied_batches()
+        if not batch or batch.id not in applied:
+            self._write(change(self.read(partitions)), "swap", partitions, batch)
 
     def recover(self) -> None:
-        """Undo an update that began to replace partitions but did not finish."""
-        for marker in storage.matching(self.spark, f"{self.location}/_backup/*/saved"):
-            backup = dirname(marker)
-            endings = (self._receipt(basename(backup).rpartition("-")[0]), f"{backup}/restored")
-            if not any(storage.exists(self.spark, ending) for ending in endings):
-                partitions = storage.read_lines(self.spark, f"{backup}/partitions")
-                self._write(self._saved_rows(backup), partitions, rebalance=True)
-                storage.touch(self.spark, f"{backup}/restored")
-
-    def _write(self, rows: DataFrame, partitions: Collection[str], rebalance: bool) -> None:
+        """Finish a write that stopped while its rows were being moved into place."""
+        for marker in self._unfinished_writes():
+            self._finish(marker)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        how: str,
+        partitions: Collection[str] = (),
+        batch: Batch | None = None,
+        rebalance: bool = False,
+    ) -> None:
         rows, partition = self._conform(rows), F.col(self.partition_by)
         if self.single_files:
             rows = spread(rows, partition)
         elif rebalance:
             rows = rows.hint("rebalance", partition)
-        replace_partitions(
+        with staged_partitions(
             rows,
             self.location,
             self.partition_by,
@@ -151,25 +150,30 @@ class PartitionedTable:
             order=self.order,
             file_format="parquet",
             options={"compression": self.compression},
-        )
+        ) as staging:
+            marker = f"{staging}/{how}+{batch.id}@{batch.n_records}" if batch else f"{staging}/{how}+"
+            storage.touch(self.spark, marker)
+            self._finish(marker)
+
+    def _unfinished_writes(self) -> list[str]:
+        """The marks of complete staging folders. Each names how to apply it, and its receipt."""
+        return storage.matching(self.spark, f"{self.location}/{PENDING}", "*/{swap,add}+*")
+
+    def _finish(self, marker: str) -> None:
+        staging, (how, _, receipt) = dirname(marker), basename(marker).partition("+")
+        if how == "swap":
+            swap_in(self.spark, staging, self.location, self.partition_by)
+        else:
+            add_files(self.spark, staging, self.location)
+        done = f"{self.location}/_applied/{receipt}" if receipt else f"{staging}/done"
+        storage.move(self.spark, marker, done)
 
     def _partition_value(self) -> Column:
         return F.col(self.partition_by) if self.derived_from is None else self.derived_from
 
-    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn(self.partition_by, self._partition_value())
-        return placed.select(*self.schema.names, *extra)
-
-    def _combined_with(self, rows: DataFrame, combine: Transform) -> Transform:
-        return lambda stored: combine(stored.unionByName(self._conform(rows)))
+        return placed.select(*self.schema.names)
 
     def _stored_among(self, partitions: Collection[str]) -> list[str]:
         return sorted(set(partitions).intersection(self.partitions())) if partitions else []
-
-    def _saved_rows(self, backup: str) -> DataFrame:
-        if not storage.exists(self.spark, f"{backup}/rows"):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{backup}/rows")
-
-    def _receipt(self, batch_id: str) -> str:
-        return f"{self.location}/_applied/{batch_id}"

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from viewcrest.storage import literal
+
 Options = Mapping[str, str | bool | int]
 
 # Space-separated and without a header. The rest makes every value but empty text survive a write
@@ -29,4 +31,4 @@ def read_delimited(
     which makes each file one task; pass `multiLine=False` to split large uncompressed files.
     """
     settings = {**DEFAULT_FORMAT, "mode": "PERMISSIVE", "multiLine": True, **(options or {})}
-    return spark.read.schema(schema).options(**settings).csv(location)
+    return spark.read.schema(schema).options(**settings).csv(literal(location))

@@ -4,25 +4,34 @@ A source keeps the dump of each hour at yyyy/yyyy-MM/pageviews-yyyyMMdd-HH0000.g
 end of the hour.
 """
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from math import ceil
 from posixpath import basename
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewcrest import storage
 from viewcrest.functions.fields import is_blank, split_fields, typed_fields
-from viewcrest.functions.locations import dump_hour
+from viewcrest.functions.locations import dump_file_name, dump_folder, dump_hour
 from viewcrest.schemas import PAGE, PAGE_VIEW
 from viewcrest.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH, text_column
 from viewcrest.sources.web import download_lines, is_web_address
 
+log = logging.getLogger(__name__)
+
 # The least compressed input that is worth a task of its own.
 MIN_TASK_BYTES = 256 * 1024
 
+# A job takes so many hours, or one for each core if that is more.
+HOURS_PER_JOB = 168
+
 _LINES_PER_RUN = 1024
 _DUMP_GLOB = "pageviews-????????-??0000.gz"
 
@@ -38,18 +47,39 @@ def published_hours(spark: SparkSession, source: str, hours: Sequence[datetime])
     return [hour for hour in hours if dump_path(source, hour) in present]
 
 
-def read_dumps(spark: SparkSession, source: str, hours: Sequence[datetime]) -> DataFrame:
-    """The records of the dumps of `hours`: view_hour, domain_code, page_title and count_views."""
-    return read_dump_files(spark, [dump_path(source, hour) for hour in hours])
+def process_readable(
+    spark: SparkSession, hours: Sequence[datetime], job: Callable[[list[datetime]], None]
+) -> list[datetime]:
+    """Run `job`, which reads dumps, on many `hours` at a time. Return those it could not read.
+
+    What the job has done for earlier hours stays if it fails for later ones. If it fails because a
+    dump is cut short or corrupt, it is run again without that hour, so it must be safe to repeat.
+    No part of such a dump is used.
+    """
+    unreadable, step = [], max(HOURS_PER_JOB, spark.sparkContext.defaultParallelism)
+    for first in range(0, len(hours), step):
+        by_name = {basename(dump_path("", hour)): hour for hour in hours[first : first + step]}
+        while by_name:
+            try:
+                job(list(by_name.values()))
+                break
+            except (Py4JJavaError, PySparkException) as error:
+                named = re.search(r"\[FAILED_READ_FILE\b.*?(pageviews-[0-9-]+\.gz)", str(error))
+                if not named or named[1] not in by_name:
+                    raise
+                log.error("The dump %s cannot be read, so its hour is left out.", named[1])
+                unreadable.append(by_name.pop(named[1]))
+    return sorted(unreadable)
 
 
-def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of the dumps at `paths`, which are of different hours, in one scan."""
-    return parse_lines(read_dump_lines(spark, paths), PAGE_VIEW, keep=["view_hour"])
+def read_dumps(spark: SparkSession, source: str, hours: Sequence[datetime]) -> DataFrame:
+    """The records of the dumps of `hours`: view_hour, domain_code, page_title and count_views."""
+    return parse_lines(read_dump_lines(spark, source, hours), PAGE_VIEW, keep=["view_hour"])
 
 
-def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The raw lines of the dumps at `paths`: file_name, line_text and view_hour."""
+def read_dump_lines(spark: SparkSession, source: str, hours: Sequence[datetime]) -> DataFrame:
+    """The raw lines of the dumps of `hours`, in one scan: file_name, line_text and view_hour."""
+    paths = [dump_path(source, hour) for hour in hours]
     # Parsing a name costs as much as parsing a line, so it is done once per file. The table of
     # names has one short row per hour.
     names = text_column(spark, "file_name", [basename(path) for path in paths])
@@ -60,10 +90,12 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def watch_dumps(
     spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream with one row per dump that lands below `source`: path, view_hour and modified_at.
+    """A stream of the `view_hour` of each dump that lands in its place below `source`.
 
-    Files rather than lines are streamed, so that a dump without lines still announces its hour.
+    Files rather than lines are streamed, so that a dump without lines still announces its hour. A
+    copy in any other folder is ignored.
     """
+    source = storage.qualified(spark, source)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -71,8 +103,9 @@ def watch_dumps(
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(source)
     )
-    hour = dump_hour(F.substring_index("path", "/", -1)).alias("view_hour")
-    return files.select("path", hour, F.col("modificationTime").alias("modified_at")).dropna()
+    hour = dump_hour(F.substring_index("path", "/", -1))
+    its_place = F.concat_ws("/", F.lit(source.rstrip("/")), dump_folder(hour), dump_file_name(hour))
+    return files.where(F.col("path") == its_place).select(hour.alias("view_hour"))
 
 
 def read_blacklist(spark: SparkSession, location: str) -> DataFrame:
@@ -80,7 +113,7 @@ def read_blacklist(spark: SparkSession, location: str) -> DataFrame:
     if is_web_address(location):
         downloaded = parse_lines(download_lines(spark, [location]), PAGE)
         return storage.materialize(downloaded, "blacklist")
-    return parse_lines(spark.read.text(location).toDF("line_text"), PAGE)
+    return parse_lines(spark.read.text(storage.literal(location)).toDF("line_text"), PAGE)
 
 
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

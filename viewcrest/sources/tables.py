@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from viewcrest.functions.literals import array_literal
 from viewcrest.schemas import TABLES
+from viewcrest.storage import literal
 
 # A file stream ignores files much older than the newest it has seen. No input is too old here.
 ANY_FILE_AGE = "36500d"
@@ -16,7 +17,7 @@ FILES_PER_BATCH = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,7 +38,7 @@ def stream_table(
     return (
         spark.readStream.schema(TABLES[name])
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
     )
 
 
@@ -50,3 +51,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def text_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A short list, such as a run's hours, as a one-column table that needs no Python worker."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(array_literal(values)).alias(name))
+
+
+def literal_table(spark: SparkSession, schema: StructType, rows: Sequence[dict]) -> DataFrame:
+    """A few rows of texts and numbers as a table that needs no Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(F.inline(array_literal(rows, schema.simpleString())))

@@ -4,8 +4,8 @@ import re
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from posixpath import basename, commonprefix, dirname
 
@@ -14,22 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 # `materialize`, or the function that a `workspace` offers in its place.
 Store = Callable[[DataFrame, str], DataFrame]
 
 
+def literal(location: str) -> str:
+    """A location, which must name one place. Spark and Hadoop would read some as patterns."""
+    if special := re.search(r"[*?\[\]{}\\]", str(location)):
+        raise ValueError(f"A location must not contain {special[0]!r}: {location}")
+    return str(location)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, _PATH_CLASS)(literal(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, path = _resolve(spark, pattern)
-    return file_system.globStatus(path) or ()
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, _ = _resolve(spark, folder)
+    return file_system.globStatus(_java(spark, _PATH_CLASS)(f"{folder}/{pattern}")) or ()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -44,9 +53,9 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a Hadoop glob; none if the folder does not exist."""
-    found = _glob(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a Hadoop glob; none if there is no such folder."""
+    found = _glob(spark, folder, pattern)
     if not found:
         return []
     # Joined in the JVM, the paths reach Python in one call instead of several each.
@@ -62,8 +71,8 @@ def file_sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
         by_folder[dirname(path)][basename(path)] = path
     return {
         wanted[name]: status.getLen()
-        for wanted in by_folder.values()
-        for status in _glob(spark, f"{commonprefix(list(wanted.values()))}*")
+        for folder, wanted in by_folder.items()
+        for status in _glob(spark, folder, f"{literal(commonprefix(list(wanted)))}*")
         if (name := status.getPath().getName()) in wanted
     }
 
@@ -77,26 +86,22 @@ def move(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"Could not move {location} to {target}.")
 
 
+def move_each(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
+    """`move` some relative paths, known to be free in `target`, with few calls to the storage."""
+    (file_system, _), path = _resolve(spark, source), _java(spark, _PATH_CLASS)
+    for folder in {dirname(f"{target}/{name}") for name in names}:
+        file_system.mkdirs(path(folder))
+    for name in names:
+        if not file_system.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
+            raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with its parent folders, unless it is there already."""
     file_system, path = _resolve(spark, location)
     file_system.createNewFile(path)
 
 
-def write_lines(spark: SparkSession, location: str, lines: Iterable[str]) -> None:
-    """Write a short list, such as partition names, to a file that must not exist yet."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
-        stream.write("\n".join(lines).encode())
-
-
-def read_lines(spark: SparkSession, location: str) -> list[str]:
-    """Read a list written by `write_lines`."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.open(path)) as stream:
-        return stream.readAllBytes().decode().splitlines()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
@@ -118,7 +123,7 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/viewcrest/{label}-{uuid.uuid4().hex}"
+    return literal(f"{shared_folder(spark)}/viewcrest/{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager

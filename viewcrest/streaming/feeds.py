@@ -6,16 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewcrest.functions.aggregates import total
 from viewcrest.operators.exclusion import flag_listed
-from viewcrest.plans.records import is_invalid, is_late, view_day
-from viewcrest.schemas import ARRIVED_VIEW, COUNT, DAY, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
-from viewcrest.sinks.table import PartitionedTable
+from viewcrest.operators.joins import join_lookup
+from viewcrest.plans.records import hour_text, is_invalid, is_late
+from viewcrest.schemas import ARRIVED_VIEW, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
+from viewcrest.sinks.table import Batch, PartitionedTable
+from viewcrest.storage import literal
 from viewcrest.streaming.launch import launch
 
 
 def unique_records_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """Distinct records, partitioned by day and, below that, by the batch that first saw them."""
-    schema = extended(HOURLY_VIEW, view_day=DAY, batch_no=COUNT)
-    return PartitionedTable(spark, location, schema, "view_day")
+    """Distinct records, partitioned by hour."""
+    schema = extended(HOURLY_VIEW, datetime=TEXT)
+    return PartitionedTable(spark, location, schema, "datetime", derived_from=hour_text())
 
 
 def start_deduplication(
@@ -25,20 +27,19 @@ def start_deduplication(
 
     A repeat may come after any delay, so `dropDuplicates` would have to keep a second copy of the
     whole feed as state, and would send all copies of a record to one task. Instead each batch is
-    reduced in its map tasks and checked against the stored days it has records for.
+    reduced in its map tasks and checked against the stored hours it has records for. Of those, only
+    the rows that share a hash with a row of the batch are kept for the comparison.
     """
 
+    def unseen(arrived: DataFrame) -> DataFrame:
+        row_hash = F.xxhash64(*VIEW_COLUMNS).alias("row_hash")
+        hours = table.partitions_of(arrived.select("view_hour").distinct())
+        stored = table.read(hours).select(*VIEW_COLUMNS, row_hash)
+        suspects = join_lookup(stored, arrived.select(row_hash), ["row_hash"], "left_semi")
+        return _not_in(arrived, suspects.drop("row_hash"))
+
     def append_unseen(batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.select(*VIEW_COLUMNS, view_day())
-        earlier = table.read(table.partitions_of(arrived)).where(F.col("batch_no") < batch_no)
-        # A replay sees the same earlier batches and replaces its own folders with the same rows.
-        (
-            _not_in(arrived, earlier.select(*arrived.columns))
-            .withColumn("batch_no", F.lit(batch_no))
-            .write.partitionBy("view_day", "batch_no")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(table.location, mode="overwrite")
-        )
+        table.append(lambda: unseen(batch.select(*VIEW_COLUMNS)), Batch(f"batch-{batch_no}"))
 
     writer = records.writeStream.foreachBatch(append_unseen)
     return launch(table.spark, writer, table.location, every)
@@ -73,7 +74,7 @@ def start_routing(
 
 def read_routed(spark: SparkSession, output: str) -> DataFrame:
     """The routed records. Spark's log of the sink hides the files of unfinished batches."""
-    return spark.read.schema(extended(ARRIVED_VIEW, route=TEXT)).parquet(output)
+    return spark.read.schema(extended(ARRIVED_VIEW, route=TEXT)).parquet(literal(output))
 
 
 def route_totals(routed: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from viewcrest.storage import literal
+
 # State per page outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +27,7 @@ def launch(
         spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         # A stream copies the session's settings when it starts.
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{literal(output)}/_checkpoint")
     finally:
         for name in unset:
             spark.conf.unset(name)

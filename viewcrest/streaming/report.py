@@ -1,15 +1,15 @@
 """The hourly report, published continuously as dumps land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewcrest.jobs.arguments import checked_location
-from viewcrest.jobs.hourly_report import publish_hours
-from viewcrest.plans.records import hour_text
+from viewcrest.jobs.hourly_report import report_hours
 from viewcrest.plans.report import TOP_N
 from viewcrest.sinks.report_folders import ReportFolders
-from viewcrest.sources.dumps import read_dump_files, watch_dumps
+from viewcrest.sources.dumps import process_readable, watch_dumps
 from viewcrest.sources.tables import FILES_PER_BATCH
 from viewcrest.streaming.launch import launch
 
@@ -24,20 +24,19 @@ def start_report(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish an hour's folder whenever its dump appears, whole, anywhere below `source`.
+    """Publish an hour's folder whenever its dump appears, whole, in its place below `source`.
 
     A dump is an hour's entire input, so the stream needs no state and takes files in any order.
-    Replaying a batch writes the same folders again.
+    Replaying a batch writes the same folders again. A damaged dump is logged and blocks no other;
+    once it is mended, `run_report` publishes its hour.
     """
     source, blacklist, output = map(checked_location, (source, blacklist, output))
 
     def publish(files: DataFrame, _batch_no: int) -> None:
         session = files.sparkSession
-        newest = F.max_by("path", F.struct("modified_at", "path"))
-        paths = dict(files.groupBy(hour_text()).agg(newest).collect())
-        if paths:
-            records = read_dump_files(session, list(paths.values()))
-            publish_hours(ReportFolders(session, output), list(paths), records, blacklist, top_n)
+        hours = sorted(hour for (hour,) in files.collect())
+        job = partial(report_hours, source, blacklist, ReportFolders(session, output), top_n)
+        process_readable(session, hours, job)
 
     writer = watch_dumps(spark, source, files_per_batch).writeStream.foreachBatch(publish)
     return launch(spark, writer, output, every)

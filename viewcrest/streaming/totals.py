@@ -9,23 +9,19 @@ from viewcrest.functions.aggregates import total
 from viewcrest.operators.exclusion import exclude_listed
 from viewcrest.operators.periods import merge_periods
 from viewcrest.plans.rankings import most_viewed
-from viewcrest.plans.records import (
-    PAGE_BUCKETS,
-    is_invalid,
-    names_page,
-    page_bucket,
-    page_totals,
-    view_day,
-)
+from viewcrest.plans.records import is_invalid, names_page, page_totals, view_day
 from viewcrest.plans.report import TOP_N
 from viewcrest.schemas import BUCKET, COUNT, DAY, LIST_KEY, PAGE_KEY, TEXT, TIME, record
-from viewcrest.sinks.table import PartitionedTable, Transform
-from viewcrest.storage import cached
+from viewcrest.sinks.layers import LayeredTable
+from viewcrest.sinks.table import Batch, PartitionedTable, Transform
 from viewcrest.streaming.launch import launch
 
 BUSY_MIN_VIEWS = 50
 BUSY_MAX_STEP_HOURS = 2
 
+# Part of the layout of the leaderboard: changing it means rebuilding that.
+_DOMAIN_BUCKETS = 16
+
 _MEASURES = ("row_count", "invalid_rows", "views", "max_views")
 _DOMAIN_TOTAL = record(
     view_hour=TIME, domain_code=TEXT, **dict.fromkeys(_MEASURES, COUNT), view_day=DAY
@@ -38,7 +34,6 @@ _BUSY_PERIOD = record(
     last_hour=TIME,
     views=COUNT,
     peak_views=COUNT,
-    bucket=BUCKET,
 )
 
 
@@ -70,7 +65,7 @@ def start_domain_totals(
 
 def leaderboard_table(spark: SparkSession, location: str) -> PartitionedTable:
     """Each domain's most viewed pages of all time, partitioned by a hash of the domain."""
-    bucket = F.pmod(F.hash("domain_code"), F.lit(PAGE_BUCKETS))
+    bucket = F.pmod(F.hash("domain_code"), F.lit(_DOMAIN_BUCKETS))
     return PartitionedTable(
         spark, location, _LEADER, "bucket", derived_from=bucket, order=["domain_code", "place"]
     )
@@ -101,42 +96,42 @@ def start_leaderboard(
     return _start_merging(page_totals(records), table, challengers, rank, every)
 
 
-def busy_periods_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The periods of heavy traffic of each page, partitioned by a hash of the page."""
-    order = [*PAGE_KEY, "first_hour"]
-    return PartitionedTable(
-        spark, location, _BUSY_PERIOD, "bucket", derived_from=page_bucket(), order=order
-    )
+def busy_periods_table(
+    spark: SparkSession, location: str, max_step: int = BUSY_MAX_STEP_HOURS
+) -> LayeredTable:
+    """The periods of heavy traffic of each page: its busy hours, at most `max_step` hours apart."""
+
+    def join_up(spans: DataFrame) -> DataFrame:
+        views, peak = F.sum("views").alias("views"), F.max("peak_views").alias("peak_views")
+        return merge_periods(spans, PAGE_KEY, max_step, views, peak)
+
+    return LayeredTable(spark, location, _BUSY_PERIOD, join_up)
 
 
 def start_busy_periods(
     records: DataFrame,
     blacklist: DataFrame,
-    table: PartitionedTable,
+    table: LayeredTable,
     *,
     min_views: int = BUSY_MIN_VIEWS,
-    max_step: int = BUSY_MAX_STEP_HOURS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Track the periods in which a page has records of `min_views`, at most `max_step` hours apart.
+    """Track the periods in which a page has records of at least `min_views`.
 
     A session window would need a watermark and so drop late records. Here the stored periods are
     the state, and a late record extends or joins them however old they are.
     """
-    busy = records.where(names_page() & (F.col("count_views") >= min_views))
 
-    def busy_hours(batch: DataFrame) -> DataFrame:
+    def merge(batch: DataFrame, batch_no: int) -> None:
         per_hour = batch.groupBy(*PAGE_KEY, F.col("view_hour").alias("first_hour")).agg(
             F.sum("count_views").alias("views"), F.max("count_views").alias("peak_views")
         )
         allowed = exclude_listed(per_hour, blacklist, hot_keys=False)
-        return allowed.withColumn("last_hour", F.col("first_hour"))
-
-    def join_up(spans: DataFrame) -> DataFrame:
-        views, peak = F.sum("views").alias("views"), F.max("peak_views").alias("peak_views")
-        return merge_periods(spans, PAGE_KEY, max_step, views, peak)
+        spans = allowed.withColumn("last_hour", F.col("first_hour"))
+        table.merge(spans, Batch(f"batch-{batch_no}"))
 
-    return _start_merging(busy, table, busy_hours, join_up, every)
+    busy = records.where(names_page() & (F.col("count_views") >= min_views))
+    return launch(table.spark, busy.writeStream.foreachBatch(merge), table.location, every)
 
 
 def _start_merging(
@@ -148,8 +143,7 @@ def _start_merging(
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_no: int) -> None:
         # Even a batch that the table already holds is read in full, which commits its state.
-        with cached(to_rows(batch)) as rows:
-            table.merge(rows, combine, f"batch-{batch_no}")
+        table.merge(to_rows(batch), combine, Batch(f"batch-{batch_no}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge)
     return launch(table.spark, writer, table.location, every)
