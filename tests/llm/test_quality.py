@@ -22,7 +22,8 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     pieces, random = ["a ", "b ", "A ", "c\n", "\n", " \n", "#|", "😀", "\r", " "], Random(0)
     rows = [(n, "".join(random.choices(pieces, k=n))) for n in range(120)] + odd_documents()
     rows += [(200 + n, " ".join(map(str, [*range(15), *range(15 + n)]))) for n in (19, 20, 29, 30)]
-    verdicts = assess_quality(with_clashing_columns(spark, [(*r, None, None) for r in rows], SOURCED))
+    docs = with_clashing_columns(spark, [(*row, None, None) for row in rows], SOURCED)
+    verdicts = assess_quality(docs)
     assert_rows(verdicts.select("doc_id", *COUNTS), [(i, *plain.text_counts(t)) for i, t in rows])
     assert verdicts.where("kept IS NULL OR base_failed AND kept").isEmpty()
     assert "Python" not in physical_plan(verdicts) and "Arrow" not in physical_plan(verdicts)
@@ -53,10 +54,8 @@ def test_a_third_of_outliers_does_not_bend_the_fit(spark):
     limit = chi_square_quantile(0.999, 2)
     assert (distances[:600] < limit).mean() > 0.98 and (distances[600:] > limit).mean() > 0.98
 
-    # The fit is that of its own nearest half, widened as two dimensions need.
-    half = points[np.argsort(distances)[:451]]
-    scatter = np.cov(half.T, bias=True) / (1 - np.log(2)) + np.eye(2)
-    offsets = points - half.mean(axis=0)
+    # The distances are those that one would get from the sound rows alone.
+    scatter, offsets = np.cov(bulk.T) + np.eye(2), points - bulk.mean(axis=0)
     expected = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(scatter), offsets)
     assert distances == pytest.approx(expected, rel=0.15, abs=0.1)
 

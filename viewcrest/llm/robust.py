@@ -1,9 +1,10 @@
 """Robust Mahalanobis distances within groups of any size, in DataFrame functions only.
 
-A group's centre and scatter are those of the half of its rows whose covariance has the least
-determinant. That half is found by concentration steps (Rousseeuw and Van Driessen, "A Fast Algorithm
-for the Minimum Covariance Determinant Estimator", 1999). They start from the median and from a few
-rows picked by hash, on subsets that grow to the half, and the best start is followed to its end.
+A group's centre and scatter are first those of the half of its rows whose covariance has the least
+determinant, and then those of all rows that are plausible under that fit (Rousseeuw and Van
+Driessen, "A Fast Algorithm for the Minimum Covariance Determinant Estimator", 1999). The half is
+found by concentration steps. They start from the median and from a few rows picked by hash, on
+subsets that grow to the half, and the best start is followed to its end.
 
 A step sorts no group. Map tasks add up the moments of their rows in narrow bands of distance, and
 the nearest half is read off those few sums, with the band on its edge counted in part. Every row
@@ -23,6 +24,7 @@ from viewcrest.storage import materialize, workspace
 MAX_STEPS = 20
 
 _ROW_STARTS = 3
+_PLAUSIBLE_SHARE = 0.975
 
 # The sizes of the subsets, as shares of the half, in the steps that all starts take.
 _TRIAL_SHARES = (0.25, 0.5, 1.0, 1.0)
@@ -62,8 +64,10 @@ def robust_distances(
             if fits.where(F.col("gain") > _TOLERANCE).isEmpty():
                 break
             fits = store(_concentrate(measured(fits), keys, size), "fits")
-        final = materialize(fits.select(*keys, "centre", "precision"), "robust-fits")
-        return measured(final).drop("x", "centre", "precision")
+        cut_off = chi_square_quantile(_PLAUSIBLE_SHARE, size)
+        plausible = _moments(measured(fits).where(F.col("distance") <= cut_off), keys, size)
+        final = _refit(plausible, keys, size, _PLAUSIBLE_SHARE).select(*keys, "centre", "precision")
+        return measured(materialize(final, "robust-fits")).drop("x", "centre", "precision")
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -85,8 +89,9 @@ def _pairs(size: int) -> list[tuple[int, int]]:
 
 
 def _distance(size: int) -> Column:
+    offsets = [f"(x[{i}] - centre[{i}])" for i in range(size)]
     terms = (
-        f"{2 - (i == j)} * precision[{i * size + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+        f"{2 - (i == j)} * precision[{i * size + j}] * {offsets[i]} * {offsets[j]}"
         for i, j in _pairs(size)
     )
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))
@@ -109,31 +114,39 @@ def _starts(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def _concentrate(
     measured: DataFrame, fit: Sequence[str], size: int, share: float = 1.0
 ) -> DataFrame:
-    """Refit to that `share` of the nearest half. `gain` is the fall of the log-determinant."""
-    moments = {f"m{i}": f"x[{i}]" for i in range(size)}
-    moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _pairs(size)}
-    band = F.floor(F.log2(F.col("distance") + 0.01) * _BANDS_PER_DOUBLING).alias("band")
-    bands = measured.groupBy(*fit, band).agg(
+    """Refit to that `share` of the nearest half of the rows."""
+    band = F.floor(F.log2(F.col("distance") + 0.01) * _BANDS_PER_DOUBLING)
+    bands = _moments(measured.withColumn("band", band), [*fit, "band"], size)
+    whole, n = Window.partitionBy(*fit), F.col("n")
+    total, nearer = F.sum(n).over(whole), F.sum(n).over(whole.orderBy("band")) - n
+    wanted = share * F.least(total, F.floor((total + size + 1) / 2))
+    weight = F.greatest(F.least(wanted - nearer, n), F.lit(0)) / n
+    return _refit(bands.withColumn("weight", weight), fit, size, 0.5)
+
+
+def _products(size: int) -> dict[str, str]:
+    first = {f"m{i}": f"x[{i}]" for i in range(size)}
+    return first | {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _pairs(size)}
+
+
+def _moments(measured: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The number `n` of rows and the sums of their `_products`, to be counted with a `weight`."""
+    return measured.groupBy(*keys).agg(
         F.count("*").alias("n"),
+        F.lit(1.0).alias("weight"),
         F.max("log_det").alias("before"),
-        *(F.expr(f"sum({moment}) AS {name}") for name, moment in moments.items()),
+        *(F.expr(f"sum({product}) AS {name}") for name, product in _products(size).items()),
     )
 
-    whole, n = Window.partitionBy(*fit), F.col("n")
-    total, nearer = F.sum(n).over(whole), F.sum(n).over(whole.orderBy("band")) - n
-    half = share * F.least(total, F.floor((total + size + 1) / 2))
-    weight = F.greatest(F.least(half - nearer, n), F.lit(0)) / n / half
-    means = (
-        bands.withColumn("weight", weight)
-        .groupBy(*fit)
-        .agg(
-            F.max("before").alias("before"),
-            *(F.expr(f"sum(weight * {name}) AS {name}") for name in moments),
-        )
-    )
 
-    # The inner half of a normal sample is narrower than the whole by this factor.
-    widening = 0.5 / _chi_square_share(chi_square_quantile(0.5, size), size + 2)
+def _refit(moments: DataFrame, fit: Sequence[str], size: int, coverage: float) -> DataFrame:
+    """Fit to the moments of the inner rows. `gain` is the fall of the log-determinant."""
+    means = moments.groupBy(*fit).agg(
+        F.max("before").alias("before"),
+        *(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in _products(size)),
+    )
+    # The inner part of a normal sample is narrower than the whole by this factor.
+    widening = coverage / _chi_square_share(chi_square_quantile(coverage, size), size + 2)
     scatter = (
         f"{widening}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}"
         for i in range(size)
