@@ -28,7 +28,8 @@ def edited(text, n_edits, seed):
     """A text with words replaced, deleted or inserted at random."""
     random, words = Random(seed), text.split()
     for _ in range(n_edits):
-        place, (removed, added) = random.randrange(len(words)), random.choice([(1, 1), (1, 0), (0, 1)])
+        place = random.randrange(len(words))
+        removed, added = random.choice([(1, 1), (1, 0), (0, 1)])
         words[place : place + removed] = random.choices(WORDS, k=added)
     return " ".join(words)
 

@@ -48,8 +48,9 @@ def near_duplicate_classes(rows):
             if 4 * shared >= 3 * (len(small) + len(large) - shared):
                 labels = [labels[i] if label == labels[j] else label for label in labels]
     least = {}
-    for doc_id, label in sorted((row[0], label) for row, label in zip(rows, labels) if row[0] is not None):
-        least.setdefault(label, doc_id)
+    for (doc_id, _), label in zip(rows, labels):
+        if doc_id is not None:
+            least[label] = min(doc_id, least.get(label, doc_id))
     return [
         (doc_id, len(own), least.get(label), doc_id == least.get(label))
         for (doc_id, _), own, label in zip(rows, sets, labels)
@@ -74,7 +75,8 @@ def text_counts(text):
     repeats = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 50 or 2 * len(repeats) > len(own)
-    return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(repeats), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(own), len("".join(own)), n_symbols, n_dup_lines, len(repeats), failed
 
 
 def tokenizer(name=DEFAULT_VOCABULARY):

@@ -19,7 +19,8 @@ def test_odd_rows_chains_and_pairs_at_the_limit(spark):
     rows = odd_documents()
     for seed in range(20):
         # With 104 words a text has 100 shingles, of which the shorter one has 75 or 74.
-        rows += [(100 + seed, first_words(seed, 104)), (200 + seed, first_words(seed, 79 - seed % 2))]
+        rows.append((100 + seed, first_words(seed, 104)))
+        rows.append((200 + seed, first_words(seed, 79 - seed % 2)))
     rows += [(1000 - length, first_words("chain", length)) for length in range(40, 200, 10)]
     expected = plain.near_duplicate_classes(rows)
     assert (200, 75, 100, False) in expected and (201, 74, 201, True) in expected

@@ -85,9 +85,10 @@ def test_contamination(spark, sample_dir, documents):
 
 def test_repeated_passages(spark, sample_dir, documents):
     outcomes = plain.without_repeats([text for _, text in documents], 200)
+    sizes = [(doc_id, len(text.encode())) for doc_id, text in documents]
     expected = [
-        (i, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (i, text), (spans, kept) in zip(documents, outcomes)
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for (doc_id, size), (spans, kept) in zip(sizes, outcomes)
     ]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
 

@@ -25,7 +25,8 @@ def test_odd_rows_overlaps_and_passages_at_the_limit(spark):
     digits = "".join(Random(0).choices("0123456789", k=1000))
     texts = [f"{mark}{digits[:200]}{mark}{digits[300:499]}{mark}" for mark in "ab"]
     texts += [digits[500:650], digits[650:800], digits[500:800], "z" * 200, "y" * 201, "é" * 20_000]
-    texts += [f"{prose('inner', 50)} between {prose('inner', 50)}", prose("long", 40_000)[30_000:36_000]]
+    texts += [f"{prose('inner', 50)} between {prose('inner', 50)}"]
+    texts += [prose("long", 40_000)[30_000:36_000]]
     texts += [edited(prose("near", 300), 4, seed) for seed in range(10)]
     assert_exact(spark, [*odd_documents(), *enumerate(texts, 100)], 200)
 

@@ -42,7 +42,8 @@ def test_automata_find_every_start_and_the_longest_end(pattern, text):
     finder, whole = start_finder([pattern]), matcher(pattern)
     starting = finder.accepts[finder.states(np.frombuffer(text.encode(), np.uint8)[::-1])[::-1]]
     for start in range(len(text)):
-        ends = [end for end in range(start, len(text) + 1) if re.fullmatch(pattern, text[start:end])]
+        later = range(start, len(text) + 1)
+        ends = [end for end in later if re.fullmatch(pattern, text[start:end])]
         assert starting[start] == bool(ends)
         assert whole.longest_match(text.encode(), start) == max(ends, default=start)
 

@@ -1,10 +1,10 @@
 """The sample of suffixes that is enough to find all repeated windows, and the search within it.
 
-A window's anchor is its minimizer: the leftmost of its short substrings with the least hash (Roberts
-et al., Bioinformatics 2004). Equal windows have the same anchor at the same place, and a run of
-neighbouring windows shares one. Such a run is described by its text's `row`, the anchor's hash
-`key`, the `start` of its first window, its `n_windows`, and the `lead` from there to the anchor. Its
-`context` is the bytes of all its windows.
+A window's anchor is its minimizer: the leftmost of its short substrings with the least hash
+(Roberts et al., Bioinformatics 2004). Equal windows have the same anchor at the same place, and a
+run of neighbouring windows shares one. Such a run is described by its text's `row`, the anchor's
+hash `key`, the `start` of its first window, its `n_windows`, and the `lead` from there to the
+anchor. Its `context` is the bytes of all its windows.
 """
 
 from collections.abc import Iterator

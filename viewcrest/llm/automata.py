@@ -1,9 +1,9 @@
 """Regular expressions compiled into minimal deterministic automata over bytes.
 
 Patterns may use ASCII literals, escapes, classes, `.`, groups, `|`, `?`, `*`, `+`, `{m,n}` and a
-leading `(?i)`. Anchors, look-around, back references and lazy repeats are refused. A pattern becomes
-a position automaton (Glushkov), then a deterministic one by subset construction, which Moore's
-partition refinement minimises.
+leading `(?i)`. Anchors, look-around, back references and lazy repeats are refused. A pattern
+becomes a position automaton (Glushkov), then a deterministic one by subset construction, which
+Moore's partition refinement minimises.
 """
 
 import re

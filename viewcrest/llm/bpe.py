@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary. Nothing is shuffled.
 
-A task encodes each distinct piece of a batch once, in two tiers. A minimal perfect hash resolves the
-pieces that are tokens themselves. The others are merged from their bytes, lowest rank first, by a
-heap over a linked list, so that even a piece of a million bytes takes only n log n steps.
+A task encodes each distinct piece of a batch once, in two tiers. A minimal perfect hash resolves
+the pieces that are tokens themselves. The others are merged from their bytes, lowest rank first, by
+a heap over a linked list, so that even a piece of a million bytes takes only n log n steps.
 """
 
 import base64

@@ -1,11 +1,11 @@
 """An index that finds passages in texts although some of their words were edited.
 
-A CGK walk copies the word under its pointer at each step, and then moves on or stays, as a coin that
-depends on the step and the word decides. Two walks that an edit has parted tend to meet again, so a
-small edit distance becomes a small Hamming distance (Chakraborty, Goldenberg and Koucký, STOC 2016).
-A key samples a few steps of the walk, and independent walks are repeated until a copy with the most
-edits allowed shares a key with its passage often enough (Zhang and Zhang, "EmbedJoin", KDD 2017).
-Each collision is verified by the exact edit distance. Words are compared by 64-bit hashes.
+A CGK walk copies the word under its pointer at each step, and then moves on or stays, as a coin
+that depends on the step and the word decides. Two walks that an edit has parted tend to meet again,
+so a small edit distance becomes a small Hamming distance (Chakraborty, Goldenberg and Koucký, STOC
+2016). A key samples a few steps of the walk, and independent walks are repeated until a copy with
+the most edits allowed shares a key with its passage often enough (Zhang and Zhang, "EmbedJoin", KDD
+2017). Each collision is verified by the exact edit distance. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator

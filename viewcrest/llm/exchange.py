@@ -1,12 +1,13 @@
 """Exchange clustering: classes that maximise the likelihood of a class bigram model.
 
-The items to cluster are numbered *units*. Unit 0 is the edge of a text, and keeps class 0 to itself.
-The bigram counts of the corpus are shuffled once, into blocks that hold all left and right
-neighbours of a few units. In each step the tasks then work out, for a part of their units, the exact
-gain of a move to every class, and those units move together (Uszkoreit and Brants, "Distributed Word
-Clustering for Large Scale Class-Based Language Modeling in Machine Translation", ACL 2008).
-
-Only the class of each unit and the counts of pairs of classes pass through the Spark driver. A block
+The items to cluster are numbered *units*. Unit 0 is the edge of a text, and keeps class 0 to
+itself. The bigram counts of the corpus are shuffled once, into blocks that hold all left and right
+neighbours of a few units. In each step the tasks then work out, for a part of their units, the
+exact gain of a move to every class, and those units move together (Uszkoreit and Brants,
+"Distributed Word Clustering for Large Scale Class-Based Language Modeling in Machine Translation",
+ACL 2008).
+
+Only the class of each unit and the counts of pairs of classes are ever collected. A block
 has one count per unit and neighbour at most, however frequent its units are.
 """
 

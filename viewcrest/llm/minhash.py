@@ -54,7 +54,7 @@ class Similarity:
 
 
 class Shingles:
-    """The shingles of some texts, with A-Z in lower case. A short text has one, an empty one none."""
+    """The shingles of some texts, A-Z in lower case. A short text has one, an empty text none."""
 
     def __init__(self, texts: pa.Array, width: int):
         self.vocabulary, codes, word_bounds = split_words(pc.ascii_lower(texts))
@@ -92,7 +92,7 @@ class Shingles:
         """For each text that has shingles, a row of keys: a least hash and its coordinate."""
         multipliers = np.random.PCG64(_SEED).random_raw(coordinates) | np.uint64(1)
         starts = self.bounds[:-1][self.counts > 0]
-        least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in multipliers], 1)
+        least = np.stack([np.minimum.reduceat(hashes * odd, starts) for odd in multipliers], axis=1)
         return least.view(np.int64) >> _COORDINATE_BITS << _COORDINATE_BITS | np.arange(coordinates)
 
 

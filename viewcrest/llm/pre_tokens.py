@@ -1,7 +1,7 @@
 """Cutting texts into the pieces that byte-pair merges stay within.
 
-The pieces are the matches of `PATTERN`. Its cuts depend only on neighbouring characters, so they are
-found for a whole batch by array comparisons, many times faster than a regular expression would.
+The pieces are the matches of `PATTERN`. Its cuts depend only on neighbouring characters, so they
+are found for a whole batch by array comparisons, many times faster than a regular expression would.
 """
 
 import sys

@@ -91,7 +91,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = robust_distances(counts.where("NOT base_failed"), ["group"], rules.features)
     rows = measured.unionByName(counts.where("base_failed"), allowMissingColumns=True)
     near = F.col("distance") <= chi_square_quantile(1 - rules.tail, len(rules.features))
-    return rows.withColumns({"kept": F.coalesce(near, F.lit(False)), "distance": F.sqrt("distance")})
+    return rows.withColumns({"kept": ~F.col("base_failed") & near, "distance": F.sqrt("distance")})
 
 
 def _counts(texts: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each document's `token_ids` and `n_tokens`, with digests of the ids and what they decode to."""
+    """Each document's `token_ids` and `n_tokens`, with digests of the ids and their decoding."""
     decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), codec), codec)
     return with_computed(decoded, _digest_ids, F.col("token_ids"), "ids_sha256 string").select(
         "doc_id",

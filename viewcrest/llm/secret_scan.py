@@ -1,8 +1,8 @@
 """Finding and redacting credentials with one automaton for all rules.
 
-A single pass over the bytes of a batch finds where any rule's matches start, at a cost that does not
-depend on the number of rules. Only the matched bytes are read again, to find where they end. The
-job shuffles nothing.
+A single pass over the bytes of a batch finds where any rule's matches start, at a cost that does
+not depend on the number of rules. Only the matched bytes are read again, to find where they end.
+The job shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence

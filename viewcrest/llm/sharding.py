@@ -103,7 +103,7 @@ def _split_until_fit(weights: DataFrame, max_bytes: int, store: Store) -> DataFr
 
 
 def _weigh_buckets(weights: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
-    """The occupied buckets of the depths `first` to `last`; whether each, and its parent, splits."""
+    """The occupied buckets of depths `first` to `last`; whether each, and its parent, splits."""
     totals = {"n_documents": F.sum, "n_bytes": F.sum, "low": F.min, "high": F.max}
     merged = [total(name).alias(name) for name, total in totals.items()]
     rows = weights.selectExpr("1L AS n_documents", "n_bytes", "address AS low", "address AS high")

@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcrest.llm.arrays import SLICE_SIZE, byte_strings, slices
@@ -130,7 +130,7 @@ def _records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _sort_key():
+def _sort_key() -> Column:
     return F.concat_ws("\0", F.coalesce("url", F.lit("")), "record_id").cast("binary")
 
 
