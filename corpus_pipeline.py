@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, that with the least id. Wordless texts all stay."""
+    """Keep one row, with the least id, of each class of near copies. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
