@@ -1,5 +1,7 @@
 """Ranking, joins and ranges: their results, and that no hot key ends up in one task."""
 
+from itertools import combinations
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -12,15 +14,19 @@ from tests.support import (
     partition_sizes,
     physical_plan,
     plain_report,
+    pushed_filters,
     setting,
     sql_rows,
 )
+from viewcrest import storage
 from viewcrest.operators import sizes
 from viewcrest.operators.comparison import row_differences
-from viewcrest.operators.exclusion import SHORTLIST_FACTOR, exclude_listed, flag_listed
+from viewcrest.operators.exclusion import exclude_listed, flag_listed
+from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.overlap import set_overlaps
 from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import CHUNK_SIZE, expand_range
-from viewcrest.operators.ranking import contenders, top_n_per_group
+from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.report import hourly_report
 from viewcrest.schemas import HOURLY_VIEW, PAGE
 from viewcrest.sources.tables import views_and_blacklist
@@ -52,20 +58,18 @@ def test_report_of_any_length_matches_plain_sorting(spark, awkward_dir, top_n):
     assert_rows(report.drop("place"), expected)
 
 
-def test_contenders_include_ties_and_all_of_a_group_that_lacks_n_positive_rows(spark):
-    kept = [("a", 2**63 - 1), ("a", 40), ("a", 40), (None, 1), (None, 1)]
-    kept += [("b", 5), ("b", 0), ("b", -1), ("b", None)]
-    beaten = [("a", 9), ("a", 0), ("a", -(2**63)), ("a", None), (None, 0)]
-    rows = frame(spark, kept + beaten, "key string, value long")
-    assert_rows(contenders(rows, ["key"], "value", 2), kept)
+@pytest.mark.usefixtures("either_join")
+def test_the_report_needs_no_shared_folder_with_either_join(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(storage, "shared_folder")
+    assert not hourly_report(*views_and_blacklist(spark, sample_dir)).isEmpty()
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("spare", [-5, 0, 1, 2])
-def test_a_list_is_exact_when_the_blacklist_uses_up_its_shortlist(spark, spare):
+@pytest.mark.parametrize("banned", [14, 39, 40])
+def test_a_list_is_exact_when_the_blacklist_takes_most_of_it(spark, banned):
     domains = ["aa", "bb", None]
     records = [(hour(0), domain, f"P{i}", 100 - i) for domain in domains for i in range(40)]
-    blacklist = [("aa", f"P{i}") for i in range(2 * SHORTLIST_FACTOR - spare)]
+    blacklist = [("aa", f"P{i}") for i in range(banned)]
     report = hourly_report(frame(spark, records, HOURLY_VIEW), frame(spark, blacklist, PAGE), 2)
     assert_rows(report.drop("place"), plain_report(records, blacklist, 2))
 
@@ -83,7 +87,8 @@ def test_the_blacklist_matches_exact_pages_and_never_null(spark):
 
 def test_the_report_shuffles_only_rows_that_can_be_listed(spark, sample_dir):
     plan = physical_plan(hourly_report(*views_and_blacklist(spark, sample_dir)))
-    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning")
+    of_records = plan.partition("BroadcastExchange")[0]
+    after_shuffle, before_shuffle = of_records.split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before_shuffle
     assert "BroadcastHashJoin" in before_shuffle and "Join" not in after_shuffle
     assert "arrived_at" not in plan
@@ -97,14 +102,63 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, sample_dir,
         assert "Broadcast" not in physical_plan(exclude_listed(records, blacklist))
 
 
+def test_a_compressed_lookup_is_judged_by_its_distinct_rows_in_memory(spark, monkeypatch):
+    def stored(suffix):
+        title = F.concat(F.repeat(F.lit("x"), 1000), suffix.cast("string")).alias("page_title")
+        pages = spark.range(5000).select(F.lit("aa").alias("domain_code"), title)
+        return storage.materialize(pages, "blacklist")
+
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 1_000_000)
+    rows = frame(spark, [("aa", "x")], PAGE)
+    assert "Broadcast" not in physical_plan(exclude_listed(rows, stored(F.col("id"))))
+    repeats = physical_plan(exclude_listed(rows, stored(F.col("id") % 2)))
+    assert "HashAggregate" in repeats.partition("BroadcastExchange")[2]
+
+
+@pytest.mark.parametrize("value", ["struct(text)", "array(struct(text))", "binary(text)"])
+def test_nested_keys_are_measured_in_full(spark, monkeypatch, value):
+    texts = spark.range(100).selectExpr("repeat('x', 1000) || id AS text")
+    keys = texts.selectExpr(f"{value} AS key")
+    assert 100_000 < sizes.measured_bytes(keys) < 110_000
+    maps = texts.selectExpr(f"map(text, {value}) AS pairs")
+    assert 200_000 < sizes.measured_bytes(maps) < 220_000
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 50_000)
+    joined = join_lookup(keys, keys, ["key"], "left_semi")
+    assert "Broadcast" not in physical_plan(joined) and joined.count() == 100
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_filter_reaches_the_scan_through_the_blacklist(spark, sample_dir):
+    allowed = exclude_listed(*views_and_blacklist(spark, sample_dir))
+    assert "GreaterThan(count_views,100)" in pushed_filters(allowed.where("count_views > 100"))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_copies_of_one_row_are_spread_over_the_reducers_of_a_join(spark):
     copies = spark.range(0, 3200, numPartitions=32).select(
         F.lit("aa").alias("domain_code"), F.when(F.col("id") >= 0, "Hot").alias("page_title")
     )
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        loads = partition_sizes(exclude_listed(copies, frame(spark, [("aa", "Other")], PAGE)))
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "500"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "500"),
+    ):
+        allowed = exclude_listed(copies, frame(spark, [("aa", "Other")], PAGE))
+        loads, counted = partition_sizes(allowed), allowed.groupBy(*PAGE.names).count()
+        assert_rows(counted, [("aa", "Hot", 3200)])
     assert sum(loads) == 3200 and max(loads) < 1600
+    assert "skew=true" in physical_plan(counted)
+
+
+def test_overlaps_of_more_sets_than_one_bit_mask_holds(spark):
+    sets = {f"s{step}": set(range(0, 1000, step)) for step in range(1, 150)} | {"alone": {-1}}
+    members = [(name, element) for name, elements in sets.items() for element in elements]
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if sets[a] & sets[b]
+    ]
+    table = frame(spark, members, "name string, element long")
+    assert_rows(set_overlaps(table, "name", "element"), expected)
 
 
 def test_a_list_longer_than_sparks_group_limit_is_still_cut_per_task(spark):

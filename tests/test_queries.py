@@ -26,7 +26,7 @@ def test_realistic_tables(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, name):
+def test_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
 
 

@@ -277,7 +277,12 @@ def test_an_output_that_reads_as_a_pattern_is_refused_before_any_write(spark, si
 
 def test_hours_are_written_in_a_mode_that_every_committer_supports(spark, site, monkeypatch):
     modes, set_mode = [], DataFrameWriter.mode
-    monkeypatch.setattr(DataFrameWriter, "mode", lambda w, mode: modes.append(mode) or set_mode(w, mode))
+
+    def noting(writer, mode):
+        modes.append(mode)
+        return set_mode(writer, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "mode", noting)
     site.add_dump(0, ["aa A 1 0"])
     site.add_dump(1, [])
     run_report(spark, *site.locations, key(0), key(2))

@@ -105,7 +105,8 @@ def test_a_page_comes_back_when_its_listing_is_undone(
 
 def test_a_refresh_ranks_a_restated_hour_from_its_delivery(spark, table, inputs):
     delivery = [(hour(0), "aa", "A", 100, hour(10)), (hour(0), "aa", "Fixed", 99, hour(10))]
-    restated, edits = frame(spark, delivery, TABLES["restated_views"]), edit_log(spark, ("add", "A"))
+    restated = frame(spark, delivery, TABLES["restated_views"])
+    edits = edit_log(spark, ("add", "A"))
     for _ in range(2):
         overwrite_restated(table, restated, inputs[1], top_n=1)
         refresh_after_edits(table, *inputs, edits, top_n=1)

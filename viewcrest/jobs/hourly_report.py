@@ -170,7 +170,8 @@ def backfill(
             allowed = records.where(~F.col("listed"))
             publish(folders, top_n_per_group(allowed, BY_LIST, list_order(), top_n), hours)
             written = folders.read([format_hour(hour) for hour in hours])
-            figures.update({row.datetime: row.asDict() for row in _count(records, written).collect()})
+            for row in _count(records, written).collect():
+                figures[row.datetime] = row.asDict()
 
     work = plan_work(source, folders, requested, ExistingOutput.REDO_UNFINISHED)
     work = work.process(spark, report_and_count)

@@ -1,6 +1,7 @@
 """Each regularly viewed page's normal hourly level, by iterated sigma clipping."""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
@@ -21,13 +22,16 @@ def clipped_baselines(
 
     Hours further than `max_deviations` standard deviations from the mean are discarded together,
     again and again until none is. A page has one value per hour, so its array is bounded by the
-    calendar. The test needs squares of 64-bit counts, which only Python's integers hold exactly.
+    calendar.
     """
+    if max_deviations < 1:
+        raise ValueError(f"A limit of {max_deviations} deviations could discard every hour.")
 
-    @F.pandas_udf(_CLIPPED)
-    def clip(series: pd.Series) -> pd.DataFrame:
-        results = [_clip(values.tolist(), max_deviations) for values in series]
-        return pd.DataFrame(results, columns=_CLIPPED.names)
+    @F.arrow_udf(_CLIPPED)
+    def clip(series: pa.Array) -> pa.Array:
+        sizes = series.value_lengths().to_numpy().astype(np.int64)
+        columns = _clip(series.flatten().to_numpy(), sizes, max_deviations)
+        return pa.StructArray.from_arrays(columns, _CLIPPED.names)
 
     return (
         page_totals(records, "view_hour")
@@ -39,12 +43,36 @@ def clipped_baselines(
     )
 
 
-def _clip(values: list[int], max_deviations: int) -> tuple[int, float, int]:
-    passes = 0
-    while True:
-        count, total = len(values), sum(values)
-        limit = max_deviations**2 * (count * sum(value * value for value in values) - total**2)
-        kept = [value for value in values if (count * value - total) ** 2 <= limit]
-        if len(kept) == count:
-            return count, total / count, passes
-        values, passes = kept, passes + 1
+def _clip(values: np.ndarray, sizes: np.ndarray, max_deviations: int) -> list[np.ndarray]:
+    """The size, mean and number of rounds of consecutive series of `sizes`, all clipped at once."""
+    rounds = np.zeros(len(sizes), np.int32)
+    while (is_far := _outlying(values, sizes, max_deviations)).any():
+        discarded = _sums(is_far.astype(np.int64), sizes)
+        values, sizes, rounds = values[~is_far], sizes - discarded, rounds + (discarded > 0)
+    return [sizes, _sums(values, sizes) / sizes, rounds]
+
+
+def _outlying(values: np.ndarray, sizes: np.ndarray, max_deviations: int) -> np.ndarray:
+    """Decide in floating point, and in exact integers for a series with a value at its limit."""
+    offsets = values - np.repeat(values[np.cumsum(sizes) - sizes], sizes)
+    deviation, limit = _deviations(offsets.astype(float), sizes, max_deviations)
+    is_far = deviation > limit
+    is_close = _sums(np.abs(deviation - limit) < 1e-9 * limit, sizes) > 0
+    redone = np.repeat(is_close, sizes)
+    deviation, limit = _deviations(offsets[redone].astype(object), sizes[is_close], max_deviations)
+    is_far[redone] = deviation > limit
+    return is_far
+
+
+def _deviations(
+    values: np.ndarray, sizes: np.ndarray, max_deviations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's squared deviation and its limit, both scaled so that nothing is divided."""
+    counts, totals = sizes.astype(values.dtype), _sums(values, sizes)
+    limits = max_deviations**2 * (counts * _sums(values * values, sizes) - totals * totals)
+    deviations = np.repeat(counts, sizes) * values - np.repeat(totals, sizes)
+    return deviations * deviations, np.repeat(limits, sizes)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.cumsum(sizes) - sizes)

@@ -1,6 +1,6 @@
 """Groups of leading pages whose traffic jumps and falls together, which point to one event."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcrest.operators.components import connected_components
@@ -36,11 +36,12 @@ def co_trending_groups(
         .agg(F.sum("views").alias("views"), F.sum("active_hours").alias("active_hours"))
         .where(F.col("active_hours") >= min_hours)
     )
-    top = most_viewed(exclude_listed(regular, blacklist, hot_keys=False), "domain_code", top_n=top_n)
+    allowed = exclude_listed(regular, blacklist, hot_keys=False)
+    top = most_viewed(allowed, "domain_code", top_n=top_n)
 
-    hours = records.select("view_hour").distinct().agg(F.collect_list("view_hour").alias("hours"))
-    numbered = hours.select(F.posexplode(F.sort_array("hours")).alias("position", "view_hour"))
-    positions = materialize(numbered, "hours")
+    position = F.row_number().over(Window.orderBy("view_hour")) - 1
+    hours = records.select("view_hour").distinct()
+    positions = materialize(hours.withColumn("position", position), "hours")
     series = materialize(
         page_totals(records_of(records, top), "view_hour")
         .join(positions, "view_hour")

@@ -1,57 +1,55 @@
-"""Exact overlaps between a modest number of very large sets."""
+"""Exact overlaps between very large sets."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from viewcrest.functions.literals import array_literal
-from viewcrest.schemas import COUNT, TEXT, record
-from viewcrest.sources.tables import empty_table
+from viewcrest.operators.joins import join_lookup
 from viewcrest.storage import materialize
 
-_OVERLAP = record(first=TEXT, second=TEXT, shared=COUNT, jaccard=DoubleType())
+# The sets of a pattern in blocks of 64, each a bit mask.
+_MASKS = """
+inline(transform(array_distinct(transform(numbers, n -> n DIV 64)), b -> named_struct(
+    'block', b,
+    'mask', aggregate(filter(numbers, n -> n DIV 64 = b), 0L, (m, n) -> m | 1L << int(n % 64))
+)))"""
 
 
 def set_overlaps(members: DataFrame, set_name: str, element: str) -> DataFrame:
     """The number of `shared` elements and the Jaccard index of each two sets that intersect.
 
-    `members` has one row per set and element. An element that lies in many sets is never expanded
-    into pairs: it becomes one sparse 0/1 vector over the sets, equal vectors are counted together,
-    and the sum of the vectors of a set's elements is that set's row of the overlap matrix. Only the
-    names of intersecting sets are collected, and the result has at least half as many rows.
+    `members` has one row per set and element. Elements that lie in the same sets are counted
+    together, as one pattern. A pattern is never expanded into pairs: its sets become bit masks, and
+    the map tasks add up the bits of the masks of a set's patterns to that set's row of overlaps.
     """
+    numbered = F.monotonically_increasing_id()
     patterns = materialize(
         members.groupBy(element)
         .agg(F.sort_array(F.collect_list(set_name)).alias("sets"))
         .groupBy("sets")
-        .agg(F.count("*").alias("elements")),
+        .agg(F.count("*").alias("elements"))
+        .withColumn("pattern", numbered),
         "set-patterns",
-    )
-    each_set = F.explode("sets").alias("first")
-    in_several = patterns.where(F.size("sets") > 1)
-    names = sorted(row[0] for row in in_several.select(each_set).distinct().collect())
-    if not names:
-        return empty_table(members.sparkSession, _OVERLAP)
+    ).select("pattern", "elements", F.explode("sets").alias("name"))
+    sizes = patterns.groupBy("name").agg(F.sum("elements").alias("size"))
+    sets = materialize(sizes.withColumn("number", numbered), "sets")
 
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="sets", outputCol="vector")
-    pairs = (
-        encoder.transform(in_several)
-        .select(each_set, "vector", "elements")
-        .groupBy("first")
-        .agg(vector_to_array(Summarizer.sum(F.col("vector"), F.col("elements"))).alias("row"))
-        .select("first", F.posexplode("row").alias("position", "shared"))
+    bit_sums = ", ".join(f"sum(getbit(mask, {bit}) * elements)" for bit in range(64))
+    overlaps = (
+        join_lookup(patterns, sets.drop("size"), ["name"], "inner")
+        .groupBy("pattern", "elements")
+        .agg(F.collect_list("number").alias("numbers"))
+        .selectExpr("*", _MASKS)
+        .select(F.explode("numbers").alias("one"), "block", "mask", "elements")
+        .groupBy("one", "block")
+        .agg(F.expr(f"array({bit_sums})").alias("row"))
+        .select("one", "block", F.posexplode("row").alias("bit", "shared"))
         .where(F.col("shared") > 0)
-        .withColumn("second", F.get(array_literal(names), F.col("position")))
-        .where(F.col("first") < F.col("second"))
+        .withColumn("other", 64 * F.col("block") + F.col("bit"))
     )
-    sizes = patterns.select(each_set, "elements").groupBy("first").agg(F.sum("elements"))
-    shared = F.round("shared").cast(COUNT)
-    jaccard = shared / (F.col("first_size") + F.col("second_size") - shared)
+    jaccard = F.col("shared") / (F.col("first_size") + F.col("second_size") - F.col("shared"))
     return (
-        pairs.join(sizes.toDF("first", "first_size"), "first")
-        .join(sizes.toDF("second", "second_size"), "second")
-        .select("first", "second", shared.alias("shared"), jaccard.alias("jaccard"))
+        overlaps.join(sets.toDF("first", "first_size", "one"), "one")
+        .join(sets.toDF("second", "second_size", "other"), "other")
+        .where(F.col("first") < F.col("second"))
+        .select("first", "second", "shared", jaccard.alias("jaccard"))
     )

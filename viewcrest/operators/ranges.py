@@ -48,8 +48,8 @@ def last_hour(rows: DataFrame) -> Column:
 
 def clock_hours(rows: DataFrame) -> DataFrame:
     """Every `view_hour` from a table's least to its greatest, with or without rows."""
-    span = rows.agg(hours_through(F.min("view_hour"), F.max("view_hour")).alias("hours"))
-    return span.select(F.explode("hours").alias("view_hour"))
+    span = rows.agg(F.min("view_hour").alias("start"), (F.max("view_hour") + hours(1)).alias("end"))
+    return expand_hours(span, "start", "end").select("view_hour")
 
 
 def fill_hours(series: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:

@@ -16,9 +16,10 @@ FAN_IN = 16
 class LayeredTable:
     """The `combine` of all batches merged so far, which must not depend on their order or grouping.
 
-    A batch is reduced and written as a folder `layer=N` of its own, so merging it reads and rewrites
-    nothing. Every 16th batch is combined with the 15 layers before it, every 256th also with the 15
-    made that way, and so on. A row is thus rewritten only a few times, and a reader meets few layers.
+    A batch is reduced and written as a folder `layer=N` of its own, so merging it reads and
+    rewrites nothing. Every 16th batch is combined with the 15 layers before it, every 256th also
+    with the 15 made that way, and so on. A row is thus rewritten only a few times, and a reader
+    meets few layers.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, combine: Transform):

@@ -61,7 +61,7 @@ def staged_partitions(
 
 
 def swap_in(spark: SparkSession, staging: str, location: str, column: str) -> None:
-    """Put the staged partitions in place of the stored ones. A second call finishes a stopped one."""
+    """Let the staged partitions replace the stored ones. A second call finishes a stopped one."""
     staged = list_partitions(spark, f"{staging}/rows", column)
     outdated = set(staged).intersection(list_partitions(spark, location, column))
     aside = f"{location}/{REPLACED}/{basename(staging)}"

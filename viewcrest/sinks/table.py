@@ -151,7 +151,8 @@ class PartitionedTable:
             file_format="parquet",
             options={"compression": self.compression},
         ) as staging:
-            marker = f"{staging}/{how}+{batch.id}@{batch.n_records}" if batch else f"{staging}/{how}+"
+            receipt = f"{batch.id}@{batch.n_records}" if batch else ""
+            marker = f"{staging}/{how}+{receipt}"
             storage.touch(self.spark, marker)
             self._finish(marker)
 

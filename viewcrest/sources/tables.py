@@ -55,4 +55,5 @@ def text_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFr
 
 def literal_table(spark: SparkSession, schema: StructType, rows: Sequence[dict]) -> DataFrame:
     """A few rows of texts and numbers as a table that needs no Python worker."""
-    return spark.range(0, 1, numPartitions=1).select(F.inline(array_literal(rows, schema.simpleString())))
+    structs = array_literal(rows, schema.simpleString())
+    return spark.range(0, 1, numPartitions=1).select(F.inline(structs))
