@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from viewcrest.llm.columns import packed, whole_text
 from viewcrest.llm.robust import chi_square_quantile, robust_distances
-from viewcrest.operators.joins import join_lookup
 from viewcrest.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,27 +61,18 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     part in the fit. A null language or source forms a group like any other, repeated rows count as
     often as they occur, and groups of up to eight documents are too small to have outliers.
     """
-    return _verdicts(docs, rules).drop("group", "fingerprint")
+    return _verdicts(docs, F.col("doc_id"), rules).drop("group")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `assess_quality` keeps."""
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select("fingerprint")
-    rows = docs.select(packed(), _fingerprint(rules))
-    return join_lookup(rows, rejected, ["fingerprint"], "left_anti").select("document.*")
+    return _verdicts(docs, packed(), rules).where("kept").select("document.*")
 
 
-def _group(rules: QualityRules) -> Column:
-    return F.to_json(F.struct(*rules.groups)).alias("group")
-
-
-def _fingerprint(rules: QualityRules) -> Column:
-    """A digest of all that a verdict depends on."""
-    return F.unhex(F.sha2(F.concat(_group(rules), whole_text()), 256)).alias("fingerprint")
-
-
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = docs.select("doc_id", _group(rules), _fingerprint(rules), whole_text().alias("text"))
+def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """The verdicts with a `carried` column, which is stored beside the counts to spare a join."""
+    group = F.to_json(F.struct(*rules.groups)).alias("group")
+    texts = docs.select(carried, group, whole_text().alias("text"))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     counts = materialize(_counts(texts), "text-counts")
