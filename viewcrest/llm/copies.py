@@ -9,13 +9,14 @@ from viewcrest.storage import materialize
 
 
 def number_documents(docs: DataFrame) -> DataFrame:
-    """Each `document`, packed, with a unique number `row`, its `text` and that text's `digest`.
+    """Each `document`, packed, with a unique number `row`, its `text`, `n_bytes` and `digest`.
 
     The table is written to the shared folder, so the numbers hold across passes and retries.
     """
     row = F.monotonically_increasing_id().alias("row")
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-    numbered = materialize(docs.select(row, digest, packed()), "documents")
+    n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    numbered = materialize(docs.select(row, n_bytes, digest, packed()), "documents")
     return numbered.withColumn("text", whole_text("document.text"))
 
 
@@ -29,7 +30,32 @@ def exact_copies(numbered: DataFrame) -> DataFrame:
 def without_copies(numbered: DataFrame, copies: DataFrame) -> DataFrame:
     """One row for each distinct text."""
     surplus = copies.where(F.col("row") != F.col("original")).select("row")
-    return join_rows(numbered, surplus, "left_anti")
+    return RowSet(surplus).drop(numbered)
+
+
+class RowSet:
+    """Some values of `row`, to pick from a table that is too wide to shuffle without need.
+
+    Row numbers are dense, so the set is kept as bit masks. It then passes the size check for a
+    broadcast with up to 64 times as many rows as a list of them would.
+    """
+
+    def __init__(self, chosen: DataFrame):
+        mask = F.expr("bit_or(1L << int(row % 64)) AS _mask")
+        self._masks = Lookup(chosen.groupBy(F.expr("row DIV 64 AS _word")).agg(mask), ["_word"])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that are in the set."""
+        return self._with_bit(rows, 1)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not."""
+        return self._with_bit(rows, 0)
+
+    def _with_bit(self, rows: DataFrame, bit: int) -> DataFrame:
+        placed = rows.selectExpr("*", "row DIV 64 AS _word")
+        masked = self._masks.join(placed, "left", hot_keys=False)
+        return masked.where(f"getbit(nvl(_mask, 0), int(row % 64)) = {bit}").drop("_word", "_mask")
 
 
 def join_rows(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -3,8 +3,9 @@
 1. Texts that are exact copies are repeated whole, and one of each stands for all.
 2. Each text names its anchors, about one per 75 bytes (`viewcrest.llm.anchors`). Only their hashes
    are shuffled, and an anchor that the corpus has once is done with.
-3. The suffixes at the other anchors are bucketed by anchor and sorted (`viewcrest.llm.suffix_sort`).
-   Their common prefixes, checked on the bytes, tell which windows are repeated.
+3. The suffixes at the other anchors are bucketed by anchor and sorted
+   (`viewcrest.llm.suffix_sort`). Their common prefixes, checked on the bytes, tell which windows
+   are repeated.
 4. An anchor with too many suffixes for one task is cut into parts. Each part passes one of each of
    its distinct windows to a further pass, keyed by the whole window, until no bucket is cut.
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from viewcrest.llm.anchors import CONTEXT, FINDING, RUN, cut_contexts, find_runs, match_buckets
 from viewcrest.llm.arrays import byte_strings, slices
 from viewcrest.llm.columns import Fields, ceil_div, map_batches
-from viewcrest.llm.copies import exact_copies, join_rows, number_documents, without_copies
-from viewcrest.operators.joins import join_lookup
+from viewcrest.llm.copies import RowSet, exact_copies, number_documents, without_copies
+from viewcrest.operators.joins import join_large
 from viewcrest.operators.partitioning import spread
 from viewcrest.storage import Store, materialize, workspace
 
@@ -48,19 +49,23 @@ def remove_repeated_spans(
         raise ValueError("A span needs at least one byte, and a bucket at least four suffixes.")
     numbered = number_documents(docs)
     with workspace(docs.sparkSession, "repeated-spans") as store:
-        long_enough = numbered.where(F.octet_length("text") >= min_bytes)
-        copies = store(exact_copies(store(long_enough.select("row", "digest"), "digests")), "copies")
+        copies = store(exact_copies(numbered.where(F.col("n_bytes") >= min_bytes)), "copies")
         texts = without_copies(numbered.select("row", "text"), copies)
         whole = copies.select("row", F.lit(0).alias("start"), F.lit(_TO_THE_END).alias("end"))
         found = reduce(DataFrame.union, _ranges(texts, min_bytes, bucket_suffixes, store), whole)
         listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
         ranges = materialize(found.groupBy("row").agg(listed), "repeated-ranges")
-    rows = join_rows(numbered.select("row", "document.doc_id", "text"), ranges, "left")
+    rows, touched = numbered.select("row", "document.doc_id", "n_bytes", "text"), RowSet(ranges)
     fields = (
         f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
         "removed array<struct<start: long, end: long>>, kept binary"
     )
-    return map_batches(rows, _cut_out, fields)
+    cut = map_batches(_beside_texts(touched.keep(rows), ranges), _cut_out, fields)
+    return cut.union(touched.drop(rows).selectExpr("doc_id", "n_bytes", "array()", "binary(text)"))
+
+
+def _beside_texts(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    return join_large(texts, lists, ["row"], "inner", hot_keys=False)
 
 
 def _ranges(texts: DataFrame, window: int, limit: int, store: Store) -> Iterator[DataFrame]:
@@ -68,7 +73,8 @@ def _ranges(texts: DataFrame, window: int, limit: int, store: Store) -> Iterator
     runs = store(map_batches(texts, partial(find_runs, window=window), RUN), "runs")
     while not runs.isEmpty():
         wanted = store(_bucketed(runs, limit, store), "wanted")
-        contexts = map_batches(join_rows(texts, wanted), partial(cut_contexts, window=window), CONTEXT)
+        listed = _beside_texts(RowSet(wanted).keep(texts), wanted)
+        contexts = map_batches(listed, partial(cut_contexts, window=window), CONTEXT)
         buckets = spread(contexts, "bucket").sortWithinPartitions("bucket")
         found = store(map_batches(buckets, partial(match_buckets, window=window), FINDING), "found")
         yield found.where("key IS NULL").drop("key")
@@ -83,7 +89,7 @@ def _bucketed(runs: DataFrame, limit: int, store: Store) -> DataFrame:
     bucket = F.xxhash64("key", F.pmod(F.xxhash64("row", "start", "parts"), F.col("parts")))
     is_cut = F.col("parts") > 1
     run = F.struct(bucket.alias("bucket"), is_cut.alias("is_cut"), "start", "n_windows", "lead")
-    repeated = join_lookup(runs, parts, ["key"], "inner")
+    repeated = join_large(runs, parts, ["key"], "inner")
     return repeated.groupBy("row").agg(F.collect_list(run).alias("runs"))
 
 
@@ -93,7 +99,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         removed = [_merged(ranges.values, len(text)) for ranges, text in zip(rows["ranges"], texts)]
         yield {
             "doc_id": rows["doc_id"],
-            "n_bytes": list(map(len, texts)),
+            "n_bytes": rows["n_bytes"],
             "removed": removed,
             "kept": list(map(_without, texts, removed)),
         }
