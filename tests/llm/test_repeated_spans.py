@@ -4,10 +4,12 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import DOCUMENT, edited, odd_documents, prose, with_clashing_columns
+from viewcrest.llm.anchors import find_runs
 from viewcrest.llm.repeated_spans import remove_repeated_spans
 from viewcrest.llm.suffix_sort import hash_base, sort_suffixes
 
@@ -27,6 +29,8 @@ def test_odd_rows_overlaps_and_passages_at_the_limit(spark):
     texts += [digits[500:650], digits[650:800], digits[500:800], "z" * 200, "y" * 201, "é" * 20_000]
     texts += [f"{prose('inner', 50)} between {prose('inner', 50)}"]
     texts += [prose("long", 40_000)[30_000:36_000]]
+    periodic = [f"{prose(n, 9)}{(prose(-n, 20)[:n] * 250)[: 196 + 3 * n]}." for n in range(1, 70)]
+    texts += [*periodic, *(text[-205:] for text in periodic[::5])]
     texts += [edited(prose("near", 300), 4, seed) for seed in range(10)]
     assert_exact(spark, [*odd_documents(), *enumerate(texts, 100)], 200)
 
@@ -43,6 +47,11 @@ def test_short_windows_over_two_letters(spark):
     assert_exact(spark, list(enumerate(texts)), 13, bucket_suffixes=16)
 
 
+def test_periodic_text_gives_few_runs():
+    rows = pa.record_batch({"row": [1, 2], "text": ["x" * 1_000_000, "word " * 200_000]})
+    assert sum(len(runs["key"]) for runs in find_runs(iter([rows]), 200)) < 500
+
+
 def test_each_bucket_is_sorted_even_if_the_first_hashes_collide():
     suffixes = np.random.default_rng(0).integers(1, 3, (300, 11)).astype(np.uint16)
     bounds, rows = np.array([0, 1, 3, 10, 300]), suffixes.tolist()

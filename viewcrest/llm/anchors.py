@@ -5,6 +5,9 @@ A window's anchor is its minimizer: the leftmost of its short substrings with th
 run of neighbouring windows shares one. Such a run is described by its text's `row`, the anchor's
 hash `key`, the `start` of its first window, its `n_windows`, and the `lead` from there to the
 anchor. Its `context` is the bytes of all its windows.
+
+Periodic text would have a run for every period. All but the first of such equal neighbours are
+joined into one that `is_echo`: its windows are known to be repeated, and need no sorting.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from viewcrest.llm.arrays import byte_strings, raw_bytes, run_bounds, slices, wh
 from viewcrest.llm.columns import Fields
 from viewcrest.llm.suffix_sort import hash_base, powers, sort_suffixes
 
-RUN = "row long, key long, start int, n_windows int, lead int"
+RUN = "row long, key long, start int, n_windows int, lead int, is_echo boolean"
 CONTEXT = "row long, bucket long, is_cut boolean, start int, lead int, context binary"
 FINDING = "row long, start int, end int, key long"
 
@@ -32,9 +35,8 @@ def find_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Fields
         data, bounds = raw_bytes(rows["text"])
         offsets = range(0, len(data) - window + 1, _CHUNK_WINDOWS)
         if chunks := [finder.runs(data, bounds, offset) for offset in offsets]:
-            texts, keys, starts, n_windows, leads = map(np.concatenate, zip(*chunks))
-            numbers = rows["row"].take(texts)
-            yield dict(row=numbers, key=keys, start=starts, n_windows=n_windows, lead=leads)
+            runs = {name: np.concatenate([chunk[name] for chunk in chunks]) for name in chunks[0]}
+            yield {**runs, "row": rows["row"].take(runs["text"])}
 
 
 class _RunFinder:
@@ -47,7 +49,7 @@ class _RunFinder:
         self.places = np.arange(len(self.rising))
         self.place_mask = (1 << len(self.rising).bit_length()) - 1
 
-    def runs(self, data: np.ndarray, bounds: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
+    def runs(self, data: np.ndarray, bounds: np.ndarray, offset: int) -> Fields:
         """The runs of the chunk of windows that starts at `offset`."""
         chunk = data[offset : offset + _CHUNK_WINDOWS + self.window - 1]
         prefixes = np.zeros(len(chunk) + 1, np.uint64)
@@ -65,7 +67,34 @@ class _RunFinder:
         fits = offset + cuts[:-1] + self.window <= bounds[texts + 1]
         texts, starts, n_windows = texts[fits], cuts[:-1][fits], np.diff(cuts)[fits]
         anchors = least[starts] & self.place_mask
-        return texts, hashes[anchors], offset + starts - bounds[texts], n_windows, anchors - starts
+        keys, leads = hashes[anchors], anchors - starts
+
+        is_echo = self._equals_previous(chunk, texts, keys, starts, n_windows)
+        firsts, ends = np.flatnonzero(np.diff(np.pad(is_echo, 1))).reshape(-1, 2).T
+        n_windows[firsts] *= ends - firsts + 1
+        starts[firsts], stays = starts[firsts - 1], ~is_echo
+        stays[firsts] = True
+        runs = dict(text=texts, key=keys, n_windows=n_windows, lead=leads, is_echo=is_echo)
+        runs["start"] = offset + starts - bounds[texts]
+        return {name: values[stays] for name, values in runs.items()}
+
+    def _equals_previous(
+        self,
+        chunk: np.ndarray,
+        texts: np.ndarray,
+        keys: np.ndarray,
+        starts: np.ndarray,
+        n_windows: np.ndarray,
+    ) -> np.ndarray:
+        """Whether each run has the same context as the one before it in its text."""
+        is_equal, width = np.zeros(len(keys), bool), 2 * self.window
+        alike = 1 + np.flatnonzero((np.diff(keys) | np.diff(texts) | np.diff(n_windows)) == 0)
+        if alike.size:
+            contexts = sliding_window_view(np.pad(chunk, (0, width)), width)
+            differs = contexts[starts[alike]] != contexts[starts[alike - 1]]
+            within = np.arange(width) < n_windows[alike, None] + self.window - 1
+            is_equal[alike] = ~(differs & within).any(axis=1)
+        return is_equal
 
 
 def cut_contexts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Fields]:

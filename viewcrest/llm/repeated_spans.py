@@ -71,6 +71,8 @@ def _beside_texts(texts: DataFrame, lists: DataFrame) -> DataFrame:
 def _ranges(texts: DataFrame, window: int, limit: int, store: Store) -> Iterator[DataFrame]:
     """For each pass, the ranges of bytes in which it finds repeated windows."""
     runs = store(map_batches(texts, partial(find_runs, window=window), RUN), "runs")
+    yield runs.where("is_echo").selectExpr("row", "start", f"start + n_windows + {window - 1}")
+    runs = runs.where("NOT is_echo")
     while not runs.isEmpty():
         wanted = store(_bucketed(runs, limit, store), "wanted")
         listed = _beside_texts(RowSet(wanted).keep(texts), wanted)
