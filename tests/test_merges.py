@@ -111,8 +111,9 @@ def stop_at(patch, function, call):
 STOPS = {
     "before the mark": ("touch", 1),
     "before any move": ("move_each", 1),
-    "between old and new": ("move_each", 2),
-    "before the receipt": ("move", 1),
+    "after setting aside": ("move", 1),
+    "before moving in": ("move_each", 2),
+    "before the receipt": ("move", 2),
 }
 
 
@@ -139,14 +140,28 @@ def test_stops_in_the_first_batch_and_in_its_recovery_count_nothing_twice(
 ):
     table = daily_merges.page_totals_table(spark, str(tmp_path / "totals"))
     both_days = frame(spark, FIRST_DAY + SECOND_DAY, ARRIVED_VIEW)
-    for _ in range(2):
+    for receipt_move in (2, 1):
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            stop_at(patch, *STOPS["before the receipt"])
+            stop_at(patch, "move", receipt_move)
             merge_page_totals(table, both_days)
     assert merge_page_totals(table, both_days) == ["2024-03-01"]
     assert_totals(table, TOTALS)
 
 
+def test_a_folder_that_was_moved_only_in_part_is_completed(spark, tmp_path, monkeypatch):
+    table = daily_merges.keyless_records_table(spark, str(tmp_path))
+    rows = frame(spark, FIRST_DAY + SECOND_DAY, ARRIVED_VIEW).selectExpr("*", "'x' AS batch_id")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_at(patch, *STOPS["before moving in"])
+        table.replace(rows.repartitionByRange(3, "count_views"), rebalance=False)
+    moved, copied, _ = tmp_path.glob("_pending/*/rows/*/part-*")
+    (tmp_path / "batch_id=x").mkdir()
+    moved.rename(tmp_path / "batch_id=x" / moved.name)
+    (tmp_path / "batch_id=x" / copied.name).write_bytes(copied.read_bytes())
+    table.recover()
+    assert_rows(table.read().drop("batch_id"), FIRST_DAY + SECOND_DAY)
+
+
 def test_finishing_a_stopped_merge_never_undoes_a_later_replacement(spark, tmp_path, monkeypatch):
     table = daily_merges.running_report_table(spark, str(tmp_path / "report"))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):

@@ -6,9 +6,9 @@ partitions are then moved into place. A folder that one replaces is not deleted
 `_replaced`, which nothing reads and a retention policy may clear.
 """
 
+import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,17 +60,23 @@ def staged_partitions(
         yield staging
 
 
-def swap_in(spark: SparkSession, staging: str, location: str, column: str) -> None:
-    """Let the staged partitions replace the stored ones. A second call finishes a stopped one."""
+def set_aside(spark: SparkSession, staging: str, location: str, column: str) -> None:
+    """Clear the places of the staged partitions."""
     staged = list_partitions(spark, f"{staging}/rows", column)
     outdated = set(staged).intersection(list_partitions(spark, location, column))
-    aside = f"{location}/{REPLACED}/{basename(staging)}"
+    aside = f"{location}/{REPLACED}/{uuid.uuid4().hex}"
     storage.move_each(spark, [f"{column}={value}" for value in outdated], location, aside)
+
+
+def move_in(spark: SparkSession, staging: str, location: str, column: str) -> None:
+    """Move the staged partitions to their places, which must be free."""
+    staged = list_partitions(spark, f"{staging}/rows", column)
     storage.move_each(spark, [f"{column}={value}" for value in staged], f"{staging}/rows", location)
 
 
 def add_files(spark: SparkSession, staging: str, location: str) -> None:
-    """Add the staged files to the stored partitions. A second call finishes a stopped one."""
+    """Give the stored partitions the staged files they lack. This also ends a stopped `move_in`."""
     staged = storage.matching(spark, f"{staging}/rows", "*=*/part-*")
-    names = ["/".join(path.split("/")[-2:]) for path in staged]
-    storage.move_each(spark, names, f"{staging}/rows", location)
+    names = ("/".join(path.split("/")[-2:]) for path in staged)
+    lacking = [name for name in names if not storage.exists(spark, f"{location}/{name}")]
+    storage.move_each(spark, lacking, f"{staging}/rows", location)

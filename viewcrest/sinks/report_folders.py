@@ -16,7 +16,13 @@ from viewcrest.operators.partitioning import spread
 from viewcrest.plans.report import file_order
 from viewcrest.schemas import PAGE_KEY, PAGE_VIEW, REPORT_ROW
 from viewcrest.session import run_together
-from viewcrest.sinks.partitions import list_partitions, partition_folder, staged_partitions, swap_in
+from viewcrest.sinks.partitions import (
+    list_partitions,
+    move_in,
+    partition_folder,
+    set_aside,
+    staged_partitions,
+)
 from viewcrest.sources.tables import empty_table
 
 # Report lines have the plain layout of the dumps. The CSV writer cannot be told never to quote, so
@@ -67,7 +73,8 @@ class ReportFolders:
             file_format="csv",
             options=_PLAIN_TEXT,
         ) as staging:
-            swap_in(self.spark, staging, self.location, "datetime")
+            set_aside(self.spark, staging, self.location, "datetime")
+            move_in(self.spark, staging, self.location, "datetime")
         markers = [f"{self.folder(hour)}/{storage.SUCCESS_MARKER}" for hour in hours]
         run_together(self.spark, [partial(storage.touch, self.spark, path) for path in markers])
 

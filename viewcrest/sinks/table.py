@@ -15,9 +15,10 @@ from viewcrest.sinks.partitions import (
     PENDING,
     add_files,
     list_partitions,
+    move_in,
     partition_folder,
+    set_aside,
     staged_partitions,
-    swap_in,
 )
 from viewcrest.sources.tables import empty_table
 
@@ -162,12 +163,16 @@ class PartitionedTable:
 
     def _finish(self, marker: str) -> None:
         staging, (how, _, receipt) = dirname(marker), basename(marker).partition("+")
+        adding = f"{staging}/add+{receipt}"
         if how == "swap":
-            swap_in(self.spark, staging, self.location, self.partition_by)
+            set_aside(self.spark, staging, self.location, self.partition_by)
+            # From here on a folder in place is new, even if an object store has moved only part.
+            storage.move(self.spark, marker, adding)
+            move_in(self.spark, staging, self.location, self.partition_by)
         else:
             add_files(self.spark, staging, self.location)
         done = f"{self.location}/_applied/{receipt}" if receipt else f"{staging}/done"
-        storage.move(self.spark, marker, done)
+        storage.move(self.spark, adding, done)
 
     def _partition_value(self) -> Column:
         return F.col(self.partition_by) if self.derived_from is None else self.derived_from
