@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from viewcrest.llm.arrays import Words, bounds_of, raw_bytes, slices, split_words
 from viewcrest.llm.columns import Fields, computed, map_batches, whole_text
-from viewcrest.llm.copies import join_rows
 from viewcrest.llm.exchange import BLOCK, cluster_units, count_neighbours, merge_blocks
-from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.joins import join_large
 from viewcrest.storage import materialize, workspace
 
 _ENDING_BYTES = 3
@@ -113,7 +112,7 @@ class ClassModel:
 
 
 def train_class_model(docs: DataFrame, training: Training = Training()) -> ClassModel:
-    """Count the words and bigrams of all documents, repeated ones included, and cluster the words."""
+    """Count the words and bigrams of all rows, repeated ones too, and cluster the words."""
     texts = docs.select(whole_text().alias("text"))
     words = map_batches(texts, _count_words, "word string, n long")
     counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -150,11 +149,11 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     unlisted = scored.select("row", F.explode("unlisted").alias("word"))
     joined = (
-        join_lookup(unlisted, model.counts, ["word"], "inner")
+        join_large(unlisted, model.counts, ["word"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("n") + 1)).alias("joined"))
     )
-    rows = join_rows(scored.drop("unlisted"), materialize(joined, "rare-words"), "left")
+    rows = scored.drop("unlisted").join(joined, "row", "left")
 
     n_tokens = F.col("n_words") + 1
     n_known = F.col("n_listed") + F.coalesce("n_joined", F.lit(0)) + int(model.n_texts > 0)
