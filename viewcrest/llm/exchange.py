@@ -21,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from viewcrest.llm.arrays import SLICE_SIZE, byte_strings, run_bounds
+from viewcrest.llm.arrays import byte_strings, run_bounds
 from viewcrest.llm.columns import Fields, map_batches
 from viewcrest.operators.partitioning import spread
 
@@ -29,6 +29,10 @@ BLOCK = "block long, cells binary"
 
 _UNITS_PER_BLOCK = 32
 
+# How much a task gathers before it adds up, which bounds its memory.
+_TOKENS_PER_COUNT = 1_000_000
+_CELLS_PER_MERGE = 500_000
+
 # A cell is the number of a unit, one bit for the side, and the number of a neighbour.
 _UNIT_BITS = 24
 _UNIT_MASK = (1 << _UNIT_BITS) - 1
@@ -39,13 +43,12 @@ def count_neighbours(streams: Iterable[np.ndarray]) -> Iterator[Fields]:
     """Partial blocks of counts from streams of units, which start and end with the edge unit."""
     held = []
     for units in streams:
-        left, right = units[:-1].astype(np.int64), units[1:].astype(np.int64)
-        held += [left << _UNIT_SHIFT | right, right << _UNIT_SHIFT | 1 << _UNIT_BITS | left]
-        if sum(map(len, held)) >= 2 * SLICE_SIZE:
-            yield _partial_blocks(held)
+        held.append(units[1:].astype(np.int32))
+        if sum(map(len, held)) >= _TOKENS_PER_COUNT:
+            yield from _partial_blocks(np.concatenate(held))
             held = []
     if held:
-        yield _partial_blocks(held)
+        yield from _partial_blocks(np.concatenate(held))
 
 
 def merge_blocks(partial_blocks: DataFrame) -> DataFrame:
@@ -132,12 +135,18 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
             yield block, *_unpack(packed)
 
 
-def _partial_blocks(occurrences: list[np.ndarray]) -> Fields:
-    cells, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-    blocks = (cells >> _UNIT_SHIFT) // _UNITS_PER_BLOCK
-    bounds = run_bounds(blocks)
-    packed = [_pack(cells[start:end], counts[start:end]) for start, end in pairwise(bounds)]
-    return {"block": blocks[bounds[:-1]], "cells": packed}
+def _partial_blocks(units: np.ndarray) -> Iterator[Fields]:
+    """Count the neighbours on each side in turn. The edge at the end also precedes the start."""
+    for side, shift in enumerate((-1, 1)):
+        cells = units.astype(np.int64) << _UNIT_SHIFT
+        cells |= np.roll(units, shift) | side << _UNIT_BITS
+        cells.sort()
+        runs = run_bounds(cells)
+        cells, counts = cells[runs[:-1]], np.diff(runs)
+        blocks = cells // (_UNITS_PER_BLOCK << _UNIT_SHIFT)
+        bounds = run_bounds(blocks)
+        packed = [_pack(cells[start:end], counts[start:end]) for start, end in pairwise(bounds)]
+        yield {"block": blocks[bounds[:-1]], "cells": packed}
 
 
 def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
@@ -145,7 +154,7 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         held, added = [], 0
         for _, cells, counts in parts:
             held.append((cells, counts))
-            if (added := added + len(cells)) >= SLICE_SIZE:
+            if (added := added + len(cells)) >= _CELLS_PER_MERGE:
                 held, added = [_summed(held)], 0
         yield {"block": [block], "cells": [_pack(*_summed(held))]}
 
