@@ -64,3 +64,10 @@ def test_odd_rows_on_both_sides(spark):
     assert found == [[]] * len(clean) + [row[2] for row in leaks]
     assert_rows(drop_contaminated(docs, benchmark), docs.collect()[: len(clean)])
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_an_item_spread_over_blocks_is_reported_once(spark):
+    text = ITEMS[2][1]
+    variants = frame(spark, [(1, edited(text, n_edits, 0)) for n_edits in range(5)], ITEM)
+    found = find_contamination(frame(spark, [(1, text)], DOCUMENT), variants, block_bytes=500)
+    assert found.first().matches == [(1, 0)]

@@ -7,11 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Bytes of text, or items of lists, that are worked on at once. This bounds a task's memory.
 SLICE_SIZE = 2 * 1024 * 1024
 
+# The usual multiplier for hashing: 2**64 over the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Words(NamedTuple):
     """The words of some texts. Text `i` is `vocabulary[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -35,7 +37,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The numbers of many ranges, one range after the other."""
     bounds = bounds_of(sizes)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
@@ -66,8 +68,19 @@ def byte_strings(strings: pa.Array) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, byte_strings(strings)), np.uint64)
+    """A 64-bit hash of each string: its bytes times a random number for each place, scrambled."""
+    data, bounds = raw_bytes(strings)
+    sizes = np.diff(bounds)
+    factors = np.random.PCG64(0).random_raw(sizes.max(initial=0))[ranges(0, sizes)]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(factors * data + factors, out=sums[1:])
+    return scrambled(scrambled(np.diff(sums[bounds])))
+
+
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of 64-bit numbers that hides their linear relations."""
+    products = hashes * MIXER
+    return products ^ products >> np.uint64(32)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:

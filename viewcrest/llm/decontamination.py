@@ -6,11 +6,12 @@ a shuffle. Every window of every text is considered; `viewcrest.llm.edit_search`
 
 from dataclasses import dataclass
 from math import ceil
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.llm.arrays import hash_strings, split_words
@@ -84,18 +85,25 @@ def _matched(
         if block:
             # Ending the pass here means that a task never holds more than one block.
             rows = materialize(rows, "matches")
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block)
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         search = _ItemSearch(own.toArrow(), rule)
         found = rows.select("*", computed(search, whole_text("document.text"), f"found {kind}"))
         rows = found.select("document", F.sort_array(F.concat("matches", "found")).alias("matches"))
-    return rows
+
+    def is_closest(match: Column, place: Column) -> Column:
+        return (place == 0) | ~match["item_id"].eqNullSafe(F.get("matches", place - 1)["item_id"])
+
+    # The rows of one item may lie in several blocks, each of which has then reported it.
+    return rows.withColumn("matches", F.filter("matches", is_closest))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the normalised words of texts, and the bounds of each text among them."""
     written = split_words(texts)
-    spaced = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), _BREAK, r" \1 ")
-    plain = split_words(spaced)
+    trimmed = pc.ascii_trim(pc.utf8_lower(written.vocabulary), punctuation)
+    is_mixed = pc.invert(pc.ascii_is_alnum(trimmed))
+    spaced = pc.replace_substring_regex(trimmed.filter(is_mixed), _BREAK, r" \1 ")
+    plain = split_words(pc.replace_with_mask(trimmed, is_mixed, spaced))
     parts = pa.LargeListArray.from_arrays(plain.bounds, hash_strings(plain.vocabulary)[plain.codes])
     words = parts.take(written.codes)
     return words.values.to_numpy(), words.offsets.to_numpy()[written.bounds]

@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 
-from viewcrest.llm.arrays import ranges, run_bounds
+from viewcrest.llm.arrays import MIXER, ranges, run_bounds
 
 # The lengths of passages are bits of one machine word.
 MAX_PASSAGE_WORDS = 64
@@ -23,7 +23,6 @@ MAX_PASSAGE_WORDS = 64
 # Steps sampled per key and walks per window, from the most selective to the most forgiving.
 _DESIGNS = ((4, 16), (3, 32), (2, 32), (2, 64))
 _SLOTS_PER_BIGRAM = 8
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,7 +100,10 @@ class _Table:
 
     def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of windows, and the numbers of passages, that share a key."""
-        keys = self.walks.keys(windows)
+        # Repetitive text has the same window many times over, and one walk does for them all.
+        as_bytes = windows.view(f"V{windows[0].nbytes}").ravel()
+        _, firsts, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
+        keys = self.walks.keys(windows[firsts])[copies]
         low, high = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
         rows = np.repeat(np.arange(keys.size) // keys.shape[1], high - low)
         return rows, self.numbers[ranges(low, high - low)]
@@ -135,7 +137,7 @@ class PassageIndex:
                     yield text, number, edits
 
     def _bigram_slots(self, words: np.ndarray) -> np.ndarray:
-        mixed = (words[..., :-1] * _MIXER + words[..., 1:]) >> np.uint64(64 - self.slot_bits)
+        mixed = (words[..., :-1] * MIXER + words[..., 1:]) >> np.uint64(64 - self.slot_bits)
         return mixed.view(np.int64)
 
     def _possible_windows(self, padded: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

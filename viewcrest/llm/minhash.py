@@ -15,6 +15,7 @@ from viewcrest.llm.arrays import (
     hash_strings,
     ranges,
     run_bounds,
+    scrambled,
     split_words,
     whole_groups,
 )
@@ -22,7 +23,6 @@ from viewcrest.llm.columns import Fields
 
 _COORDINATE_BITS = 8
 _SEED = 20240229
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,7 @@ class Shingles:
         of_word = np.append(hash_strings(self.vocabulary), np.uint64(1))
         hashes = np.zeros(self.bounds[-1], np.uint64)
         for codes in self.words:
-            hashes = (hashes ^ of_word[codes]) * _MIXER
-            hashes ^= hashes >> np.uint64(32)
+            hashes = scrambled(hashes ^ of_word[codes])
         return hashes
 
     def numbers(self) -> np.ndarray:

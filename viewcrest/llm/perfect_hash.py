@@ -11,9 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewcrest.llm.arrays import hash_strings, run_bounds
-
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+from viewcrest.llm.arrays import MIXER, hash_strings, run_bounds
 
 
 class PerfectHash:
@@ -53,4 +51,4 @@ class PerfectHash:
         return (hashes % np.uint64(len(self.keys))).astype(np.int64)
 
     def _displaced(self, hashes: np.ndarray, pilots: np.ndarray) -> np.ndarray:
-        return self._buckets(hashes * (2 * pilots.astype(np.uint64) + 1) * _MIXER >> np.uint64(32))
+        return self._buckets(hashes * (2 * pilots.astype(np.uint64) + 1) * MIXER >> np.uint64(32))
