@@ -4,9 +4,10 @@
 2. Two signatures that agree in T coordinates still share a list when each skips its T - 1 longest
    (Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String Searches",
    ICDE 2008). Only the remaining prefix is merged, so lists made by boilerplate are rarely read.
-3. Lists with the same least member form a neighbourhood. A task merges its lists, counts each
-   candidate's collisions in the skipped ones too, and confirms those with T on the full sets. It
-   emits a spanning forest, never the pairs.
+3. A list is led by the least text that any of its members shares a list with, and the lists of one
+   leader form a neighbourhood. A task merges them, counts each candidate's collisions in the
+   skipped lists too, and confirms those with T on the full sets. It emits a spanning forest, not
+   the pairs.
 4. A neighbourhood too large for one task is first dealt into overlapping random tiles, which
    connect most of it at linear cost. Members outside its largest class are then tiled against all
    others, so no link between classes is lost. That step costs their number times the whole.
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.llm.columns import ceil_div, computed, map_batches
-from viewcrest.llm.copies import exact_copies, join_rows, number_documents, without_copies
+from viewcrest.llm.copies import RowSet, exact_copies, join_rows, number_documents, without_copies
 from viewcrest.llm.minhash import Similarity, link_tiles, sign
 from viewcrest.operators.components import connected_components
-from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.joins import join_large, join_lookup
 from viewcrest.operators.partitioning import spread
 from viewcrest.storage import Store, materialize, workspace
 
@@ -49,7 +50,7 @@ def drop_near_duplicates(
     """Exactly one row of each class, with the least `doc_id`, even if that id is repeated."""
     numbered = number_documents(docs)
     dropped = _classes(numbered, similarity, tile_bytes).where("row != keeper").select("row")
-    return join_rows(numbered, dropped, "left_anti").select("document.*")
+    return RowSet(dropped).drop(numbered).select("document.*")
 
 
 def _classes(numbered: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -62,12 +63,11 @@ def _classes(numbered: DataFrame, similarity: Similarity, tile_bytes: int) -> Da
         distinct = without_copies(signed.select("row", "signature"), copies)
         prefixes = store(_prefixes(distinct, similarity.min_matches, store), "prefixes")
         members = store(_neighbourhoods(prefixes), "members")
-        texts = join_rows(numbered, members.select("row").distinct(), "left_semi")
-        texts = store(texts.select("row", "text"), "texts")
+        texts = store(RowSet(members).keep(numbered.select("row", "text")), "texts")
         members = store(_weighed(members, texts, similarity, tile_bytes), "members")
 
         def links(tiled: DataFrame) -> DataFrame:
-            rows = join_rows(tiled.select("row", "tile", "label", "keys"), texts)
+            rows = join_large(tiled.select("row", "tile", "label", "keys"), texts, ["row"], "inner")
             in_order = spread(rows, "tile").sortWithinPartitions("tile", "row")
             join = partial(link_tiles, similarity=similarity)
             return store(map_batches(in_order, join, "label long, other long"), "links")
@@ -84,7 +84,7 @@ def _prefixes(signed: DataFrame, min_matches: int, store: Store) -> DataFrame:
     """The postings of `row` under `key` that are left when each row skips its longest lists."""
     postings = signed.select("row", F.explode("signature").alias("key"))
     lengths = store(postings.groupBy("key").count().where("count > 1"), "lengths")
-    shared = join_lookup(postings, lengths, ["key"], "inner")
+    shared = join_large(postings, lengths, ["key"], "inner")
     longest_first = F.sort_array(F.collect_list(F.struct("count", "key")), asc=False)
     rows = shared.groupBy("row").agg(longest_first["key"].alias("keys"))
     return rows.select("row", F.explode(F.slice("keys", min_matches, F.size("keys"))).alias("key"))
@@ -92,9 +92,15 @@ def _prefixes(signed: DataFrame, min_matches: int, store: Store) -> DataFrame:
 
 def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     """For each `leader`, each `row` on the lists that it leads, with the `keys` of those lists."""
-    lists = prefixes.groupBy("key").agg(F.min("row").alias("leader"), F.count("*").alias("n"))
-    led = join_lookup(prefixes, lists.where("n > 1").drop("n"), ["key"], "inner")
-    return led.groupBy("leader", "row").agg(F.collect_list("key").alias("keys"))
+
+    def least_on_list(postings: DataFrame, column: str) -> DataFrame:
+        lists = postings.groupBy("key").agg(F.min(column).alias("leader"), F.count("*").alias("n"))
+        return join_large(prefixes, lists.where("n > 1").drop("n"), ["key"], "inner")
+
+    keys = F.collect_list("key").alias("keys")
+    rows = least_on_list(prefixes, "row").groupBy("row").agg(F.min("leader").alias("met"), keys)
+    led = least_on_list(rows.select("met", F.explode("keys").alias("key")), "met")
+    return led.groupBy("leader", "row").agg(keys)
 
 
 def _weighed(
