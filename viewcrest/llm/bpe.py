@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.llm.arrays import bounds_of, byte_strings, cut_bytes, raw_bytes
-from viewcrest.llm.columns import whole_text, with_computed
+from viewcrest.llm.columns import Fields, whole_text, with_computed
 from viewcrest.llm.perfect_hash import PerfectHash
 from viewcrest.llm.pre_tokens import PreTokenizer
 
@@ -130,3 +130,19 @@ def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return with_computed(
         rows, lambda ids: {"decoded": codec.decode(ids)}, F.col("token_ids"), "decoded binary"
     )
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, in one Python worker instead of two.
+
+    `packed_ids` has the ids once more, as little-endian 32-bit integers for a flat token file.
+    """
+
+    def both(texts: pa.Array) -> Fields:
+        ids = codec.encode(texts)
+        data, bounds = ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy().astype(np.int64)
+        packed = cut_bytes(data.view(np.uint8), bounds * _ID.itemsize)
+        return {"token_ids": ids, "packed_ids": packed, "decoded": codec.decode(ids)}
+
+    fields = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_computed(docs, both, whole_text(), fields)

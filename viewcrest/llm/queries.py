@@ -4,17 +4,12 @@ Each gives one row per document or page. Where an operator's output is a text, a
 file, the query reports its size and digest, so that two runs can be compared cheaply.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcrest.llm.arrays import bounds_of
-from viewcrest.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from viewcrest.llm.bpe import BytePairCodec, encode_and_decode
 from viewcrest.llm.class_model import score_documents, train_class_model
-from viewcrest.llm.columns import Fields, whole_text, with_computed
+from viewcrest.llm.columns import whole_text
 from viewcrest.llm.decontamination import find_contamination
 from viewcrest.llm.near_duplicates import near_duplicate_classes
 from viewcrest.llm.quality import assess_quality
@@ -109,22 +104,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, with digests of the ids and their decoding."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), codec), codec)
-    return with_computed(decoded, _digest_ids, F.col("token_ids"), "ids_sha256 string").select(
+    return encode_and_decode(docs.select("doc_id", "text"), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _digest_ids(ids: pa.Array) -> Fields:
-    flat, bounds = ids.flatten().to_numpy().astype("<u4"), bounds_of(ids.value_lengths().to_numpy())
-    digests = [hashlib.sha256(flat[start:end]).hexdigest() for start, end in pairwise(bounds)]
-    return {"ids_sha256": digests}
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and with how few edits."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
