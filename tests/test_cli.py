@@ -152,7 +152,7 @@ def test_a_bucket_name_stands_for_its_location():
         ("-b reports -s 2024-02-30-00", "Invalid date"),
         ("-b reports -e tomorrow", "Invalid date"),
         ("-b Reports", "Invalid bucket name"),
-        ("--output out[v2]", "must not contain"),
+        ("--output /", "Invalid location"),
         ("-s 2024-02-29-00", "required"),
         ("-b reports --top 0", "at least 1"),
         ("-b reports --conf spark.master", "Expected NAME=VALUE"),

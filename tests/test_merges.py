@@ -173,13 +173,14 @@ def test_finishing_a_stopped_merge_never_undoes_a_later_replacement(spark, tmp_p
 
 
 @pytest.mark.parametrize("name", ["t[1]", "t{a,b}", "t*", "t?"])
-def test_a_table_whose_location_reads_as_a_pattern_is_refused(spark, tmp_path, name):
+def test_a_table_whose_location_reads_as_a_pattern_holds_its_own_rows(spark, tmp_path, name):
+    lookalike = daily_merges.page_totals_table(spark, str(tmp_path / "t1"))
+    merge_page_totals(lookalike, frame(spark, [(hour(0), "aa", "A", 90, hour(1))], ARRIVED_VIEW))
     table = daily_merges.page_totals_table(spark, str(tmp_path / name))
-    with pytest.raises(ValueError, match="must not contain"):
-        merge_page_totals(table, frame(spark, FIRST_DAY, ARRIVED_VIEW))
-    with pytest.raises(ValueError, match="must not contain"):
-        table.read()
-    assert not any(tmp_path.iterdir())
+    two_days = [(hour(0), "aa", "A", 5, hour(1)), (hour(3), "aa", "A", 7, hour(4))]
+    assert len(merge_page_totals(table, frame(spark, two_days, ARRIVED_VIEW))) == 2
+    assert merge_page_totals(table, frame(spark, two_days, ARRIVED_VIEW)) == []
+    assert_rows(table.read(), [("aa", "A", 12, 2, hour(0), hour(3), 7)])
 
 
 def test_a_batch_id_cannot_lead_out_of_the_table(spark, totals):

@@ -1,10 +1,12 @@
 """Every query against its SQL definition, on realistic, awkward and empty tables."""
 
 import inspect
+import shutil
 
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
+from viewcrest import storage
 from viewcrest.queries import catalog
 from viewcrest.queries.report import REPORT_ROWS_SQL
 
@@ -33,3 +35,12 @@ def test_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["report_refresh_after_blacklist_edits", "sorted_views_export", "stream_record_routing"]
+)
+def test_folders_whose_names_read_as_patterns(spark, awkward_dir, tmp_path, monkeypatch, name):
+    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "data[1]"))
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared{a,b}*"))
+    assert_matches_sql(QUERIES[name](spark, data_dir), awkward_dir, DEFINITIONS[name])

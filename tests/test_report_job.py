@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import (
+    DumpSite,
     assert_rows,
     changed_folders,
     file_states,
@@ -264,15 +265,55 @@ def test_a_long_range_is_worked_off_in_parts_that_outlast_a_failure(spark):
     assert done[0] + done[1] == hours[: 2 * dumps.HOURS_PER_JOB]
 
 
-@pytest.mark.parametrize("name", ["out[v2]", "out{1}", "out*", "ou?", "o\\ut"])
-def test_an_output_that_reads_as_a_pattern_is_refused_before_any_write(spark, site, name):
-    site.add_dump(0, ["aa A 1 0"])
-    root, before = site.output.parent, file_states(site.output.parent)
-    with pytest.raises(ValueError, match="must not contain"):
-        run_report(spark, *site.locations[:2], str(root / name), key(0))
-    with pytest.raises(ValueError, match="must not contain"):
-        ReportFolders(spark, str(root / name)).write(frame(spark, [], REPORT_ROW), [key(0)])
-    assert file_states(root) == before
+@pytest.mark.parametrize("name", ["ou[t]", "ou{t}", "out*", "ou?", "o\\ut", "out[", "o{u t"])
+def test_locations_that_read_as_patterns_name_one_place(spark, tmp_path, name):
+    def make_site(folder, lines):
+        (tmp_path / folder).mkdir()
+        made = DumpSite(tmp_path / folder)
+        made.add_dump(0, lines)
+        made.add_dump(1, lines)
+        return made
+
+    lookalike, site = make_site("out", ["aa Other 9"]), make_site(name, ["aa A 1", "aa Banned 2"])
+    lookalike.folder(1).mkdir(parents=True)
+    site.blacklist.write_text("aa Banned\n")
+    run_report(spark, *site.locations, key(0))
+    before = file_states(site.output)
+    work = run_report(spark, *site.locations, key(0), key(2))
+    assert (work.skipped, work.due) == ([hour(0)], [hour(1)])
+    assert changed_folders(before, file_states(site.output)) == {site.folder(1).name}
+    stored = ReportFolders(spark, str(site.output)).read()
+    assert_rows(stored, [(key(0), "aa", "A", 1), (key(1), "aa", "A", 1)])
+
+
+def test_an_hour_that_cannot_be_moved_into_place_holds_back_no_other(spark, site, monkeypatch):
+    def refusing(spark, location, target, move=storage.move):
+        if target.endswith(key(1)):
+            raise PermissionError(target)
+        move(spark, location, target)
+
+    for offset in range(3):
+        site.add_dump(offset, ["aa A 1 0"])
+    with monkeypatch.context() as patch, pytest.raises(PermissionError, match=key(1)):
+        patch.setattr(storage, "move", refusing)
+        run_report(spark, *site.locations, key(0), key(3))
+    assert ReportFolders(spark, str(site.output)).finished() == {key(0), key(2)}
+    assert run_report(spark, *site.locations, key(0), key(3)).due == [hour(1)]
+
+
+def test_repaired_dumps_are_added_and_a_further_run_changes_nothing(spark, site):
+    lines = [f"aa P{i} {i} 0" for i in range(500)]
+    for path in [site.add_dump(offset, lines) for offset in range(3)][1:]:
+        path.write_bytes(path.read_bytes()[: path.stat().st_size // 2])
+    assert run_report(spark, *site.locations, key(0), key(3)).unreadable == [hour(1), hour(2)]
+    first = file_states(site.output)
+    site.add_dump(1, lines)
+    site.add_dump(2, lines)
+    assert run_report(spark, *site.locations, key(0), key(3)).due == [hour(1), hour(2)]
+    second = file_states(site.output)
+    assert changed_folders(first, second) == {site.folder(1).name, site.folder(2).name}
+    assert run_report(spark, *site.locations, key(0), key(3)).due == []
+    assert file_states(site.output) == second
 
 
 def test_hours_are_written_in_a_mode_that_every_committer_supports(spark, site, monkeypatch):

@@ -7,8 +7,6 @@ from urllib.parse import urlsplit
 from viewcrest.functions.hours import HOUR_KEY_PATTERN
 from viewcrest.functions.locations import BUCKET_NAME_PATTERN, REPORT_PREFIX
 from viewcrest.plans.records import REPORT_DELAY_HOURS
-from viewcrest.sources.web import is_web_address
-from viewcrest.storage import literal
 
 HOUR = timedelta(hours=1)
 
@@ -54,14 +52,14 @@ def bucket_location(bucket_name: str) -> str:
 
 
 def checked_location(location: str) -> str:
-    """A path or URI without its trailing slash. It must name one place, in a valid bucket."""
+    """A path or URI without its trailing slash. If it names a bucket, that must be valid."""
     trimmed = (location or "").rstrip("/")
     if not trimmed.strip():
         raise ValueError(f"Invalid location {location!r}.")
     parts = urlsplit(location)
     if parts.scheme in ("s3", "s3a"):
         _checked_bucket(parts.netloc)
-    return trimmed if is_web_address(location) else literal(trimmed)
+    return trimmed
 
 
 def _checked_bucket(name: str) -> str:

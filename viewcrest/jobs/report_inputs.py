@@ -57,7 +57,7 @@ class AppliedBlacklists:
         return sorted(int(basename(dirname(path))) for path in markers)
 
     def _read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(PAGE).parquet(f"{self.location}/{version}")
+        return self.spark.read.schema(PAGE).parquet(storage.escaped(f"{self.location}/{version}"))
 
 
 class AppliedDeliveries:

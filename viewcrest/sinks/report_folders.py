@@ -18,7 +18,6 @@ from viewcrest.schemas import PAGE_KEY, PAGE_VIEW, REPORT_ROW
 from viewcrest.session import run_together
 from viewcrest.sinks.partitions import (
     list_partitions,
-    move_in,
     partition_folder,
     set_aside,
     staged_partitions,
@@ -60,8 +59,9 @@ class ReportFolders:
     def write(self, report: DataFrame, hours: Collection[str]) -> None:
         """Publish report rows as the whole content of `hours`, all in one Spark job.
 
-        An hour without rows gets an empty file. Markers are set last, so an interrupted write
-        never looks finished. One task writes each hour, which holds only N rows per domain.
+        An hour without rows gets an empty file. One task writes each hour, which holds only N rows
+        per domain. Each is then moved into place and marked on its own, so an hour that fails there
+        never looks finished and holds back no other.
         """
         lines = report.select("datetime", *map(_plain, PAGE_KEY), "count_views")
         with staged_partitions(
@@ -74,9 +74,8 @@ class ReportFolders:
             options=_PLAIN_TEXT,
         ) as staging:
             set_aside(self.spark, staging, self.location, "datetime")
-            move_in(self.spark, staging, self.location, "datetime")
-        markers = [f"{self.folder(hour)}/{storage.SUCCESS_MARKER}" for hour in hours]
-        run_together(self.spark, [partial(storage.touch, self.spark, path) for path in markers])
+            staged = list_partitions(self.spark, f"{staging}/rows", "datetime")
+            run_together(self.spark, [partial(self._publish, staging, hour) for hour in staged])
 
     def read(self, hours: Collection[str] | None = None) -> DataFrame:
         """The rows of `hours`, by default of all finished ones. No other folder is opened."""
@@ -85,13 +84,18 @@ class ReportFolders:
             return empty_table(self.spark, REPORT_ROW)
         lines = (
             self.spark.read.schema("value string, datetime string")
-            .option("basePath", storage.literal(self.location))
-            .text([self.folder(hour) for hour in sorted(hours)])
+            .option("basePath", self.location)
+            .text([storage.escaped(self.folder(hour)) for hour in sorted(hours)])
         )
         # Unlike in a dump, a line of spaces counts here: it is a row of nulls.
         fields = lines.select("datetime", split_fields(F.col("value"), PAGE_VIEW).alias("fields"))
         return fields.select("datetime", *typed_fields(F.col("fields"), PAGE_VIEW))
 
+    def _publish(self, staging: str, hour: str) -> None:
+        staged = partition_folder(f"{staging}/rows", "datetime", hour)
+        storage.move(self.spark, staged, self.folder(hour))
+        storage.touch(self.spark, f"{self.folder(hour)}/{storage.SUCCESS_MARKER}")
+
     def _hours_with(self, inner_path: str, hours: Collection[str] | None) -> set[str]:
         pattern = f"{commonprefix(list(hours or ()))}*{inner_path}"
         found = list_partitions(self.spark, self.location, "datetime", pattern)

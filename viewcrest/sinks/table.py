@@ -91,7 +91,7 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         folders = [partition_folder(self.location, self.partition_by, value) for value in stored]
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*map(storage.escaped, folders)).select(*self.schema.names)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] = (), *, rebalance: bool = True

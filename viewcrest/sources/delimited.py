@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewcrest.storage import literal
+from viewcrest.storage import escaped
 
 Options = Mapping[str, str | bool | int]
 
@@ -31,4 +31,4 @@ def read_delimited(
     which makes each file one task; pass `multiLine=False` to split large uncompressed files.
     """
     settings = {**DEFAULT_FORMAT, "mode": "PERMISSIVE", "multiLine": True, **(options or {})}
-    return spark.read.schema(schema).options(**settings).csv(literal(location))
+    return spark.read.schema(schema).options(**settings).csv(escaped(location))

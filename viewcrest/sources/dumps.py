@@ -101,7 +101,7 @@ def watch_dumps(
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(pathGlobFilter=_DUMP_GLOB, recursiveFileLookup=True)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(source)
+        .load(storage.escaped(source))
     )
     hour = dump_hour(F.substring_index("path", "/", -1))
     its_place = F.concat_ws("/", F.lit(source.rstrip("/")), dump_folder(hour), dump_file_name(hour))
@@ -113,7 +113,7 @@ def read_blacklist(spark: SparkSession, location: str) -> DataFrame:
     if is_web_address(location):
         downloaded = parse_lines(download_lines(spark, [location]), PAGE)
         return storage.materialize(downloaded, "blacklist")
-    return parse_lines(spark.read.text(storage.literal(location)).toDF("line_text"), PAGE)
+    return parse_lines(spark.read.text(storage.escaped(location)).toDF("line_text"), PAGE)
 
 
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +135,7 @@ def _balanced_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
 
     def scan(files: set[str]) -> DataFrame:
-        text = spark.read.schema("line_text string").text(sorted(files))
+        text = spark.read.schema("line_text string").text(sorted(map(storage.escaped, files)))
         return text.select("_metadata.file_name", "line_text")
 
     sizes = storage.file_sizes(spark, paths)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from viewcrest.functions.literals import array_literal
 from viewcrest.schemas import TABLES
-from viewcrest.storage import literal
+from viewcrest.storage import escaped
 
 # A file stream ignores files much older than the newest it has seen. No input is too old here.
 ANY_FILE_AGE = "36500d"
@@ -17,7 +17,7 @@ FILES_PER_BATCH = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{escaped(data_dir)}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,7 +38,7 @@ def stream_table(
     return (
         spark.readStream.schema(TABLES[name])
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
+        .parquet(f"{escaped(data_dir)}/{{{name}.parquet}}")
     )
 
 

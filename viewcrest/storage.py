@@ -20,11 +20,13 @@ _PATH_CLASS = "org.apache.hadoop.fs.Path"
 Store = Callable[[DataFrame, str], DataFrame]
 
 
-def literal(location: str) -> str:
-    """A location, which must name one place. Spark and Hadoop would read some as patterns."""
-    if special := re.search(r"[*?\[\]{}\\]", str(location)):
-        raise ValueError(f"A location must not contain {special[0]!r}: {location}")
-    return str(location)
+def escaped(location: str) -> str:
+    """The glob that matches just this location.
+
+    Spark's readers take every path as a glob, so each must pass through here. Its writers and its
+    option `basePath` take a path as it is.
+    """
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(location))
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -32,13 +34,13 @@ def _java(spark: SparkSession, class_name: str):
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = _java(spark, _PATH_CLASS)(literal(location))
+    path = _java(spark, _PATH_CLASS)(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, _ = _resolve(spark, folder)
-    return file_system.globStatus(_java(spark, _PATH_CLASS)(f"{folder}/{pattern}")) or ()
+    return file_system.globStatus(_java(spark, _PATH_CLASS)(f"{escaped(folder)}/{pattern}")) or ()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -72,7 +74,7 @@ def file_sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
     return {
         wanted[name]: status.getLen()
         for folder, wanted in by_folder.items()
-        for status in _glob(spark, folder, f"{literal(commonprefix(list(wanted)))}*")
+        for status in _glob(spark, folder, f"{escaped(commonprefix(list(wanted)))}*")
         if (name := status.getPath().getName()) in wanted
     }
 
@@ -123,7 +125,7 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return literal(f"{shared_folder(spark)}/viewcrest/{label}-{uuid.uuid4().hex}")
+    return f"{shared_folder(spark)}/viewcrest/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -157,7 +159,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 
 def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escaped(location))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from viewcrest.operators.joins import join_lookup
 from viewcrest.plans.records import hour_text, is_invalid, is_late
 from viewcrest.schemas import ARRIVED_VIEW, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
 from viewcrest.sinks.table import Batch, PartitionedTable
-from viewcrest.storage import literal
+from viewcrest.storage import escaped, exists
 from viewcrest.streaming.launch import launch
 
 
@@ -74,7 +74,9 @@ def start_routing(
 
 def read_routed(spark: SparkSession, output: str) -> DataFrame:
     """The routed records. Spark's log of the sink hides the files of unfinished batches."""
-    return spark.read.schema(extended(ARRIVED_VIEW, route=TEXT)).parquet(literal(output))
+    # Spark looks for that log under the path as given, and takes it for a glob only without one.
+    path = output if exists(spark, f"{output}/_spark_metadata") else escaped(output)
+    return spark.read.schema(extended(ARRIVED_VIEW, route=TEXT)).parquet(path)
 
 
 def route_totals(routed: DataFrame) -> DataFrame:
