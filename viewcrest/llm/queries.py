@@ -17,14 +17,14 @@ from viewcrest.llm.repeated_spans import remove_repeated_spans
 from viewcrest.llm.secret_scan import find_secrets
 from viewcrest.llm.sharding import write_shards
 from viewcrest.llm.warc import read_warc, resolve_revisits, write_warc
-from viewcrest.storage import materialize, new_location, qualified
+from viewcrest.storage import escaped, materialize, new_location
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `documents`, `pages` or `benchmark`, with whatever further columns it has."""
-    return spark.read.parquet(qualified(spark, f"{data_dir}/{name}.parquet"))
+    return spark.read.parquet(f"{escaped(data_dir)}/{name}.parquet")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

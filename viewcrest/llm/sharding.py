@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewcrest.llm.columns import packed, whole_text
 from viewcrest.llm.copies import number_repeats
 from viewcrest.operators.joins import join_lookup
-from viewcrest.storage import Store, materialize, qualified, workspace
+from viewcrest.storage import Store, escaped, materialize, qualified, workspace
 
 MAX_SHARD_BYTES = 16 * 1024 * 1024
 
@@ -62,7 +62,7 @@ def write_shards(
     in_order = assigned.repartition("shard").sortWithinPartitions("shard", key)
     in_order.write.parquet(f"{location}/documents", partitionBy="shard", compression="zstd")
     shards.write.parquet(f"{location}/shards")
-    return spark.read.schema(assigned.schema).parquet(f"{location}/documents")
+    return spark.read.schema(assigned.schema).parquet(f"{escaped(location)}/documents")
 
 
 def _addressed(docs: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,7 @@ from viewcrest.llm.files import open_file
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.partitioning import spread
 from viewcrest.operators.ranges import expand_range
-from viewcrest.storage import materialize, qualified
+from viewcrest.storage import escaped, materialize, qualified
 
 BLOCK_TOKENS = 4 * 1024 * 1024
 
@@ -44,7 +44,7 @@ def count_tokens(
     if not np.iinfo(kind).min <= separator <= np.iinfo(kind).max:
         raise ValueError(f"Ids of type {dtype} cannot hold the separator {separator}.")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(qualified(spark, location)).select("path", "length")
+    files = reader.load(escaped(qualified(spark, location))).select("path", "length")
     n_blocks = ceil_div(F.col("length"), block_tokens * kind.itemsize)
     blocks = spread(expand_range(files, F.lit(0).cast("long"), n_blocks, "block"), "path", "block")
     scan = partial(_scan_blocks, separator=separator, kind=kind, block_tokens=block_tokens)

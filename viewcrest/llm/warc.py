@@ -29,7 +29,7 @@ from viewcrest.llm.files import committed_file, open_file
 from viewcrest.llm.warc_records import info_member, page_member, parse_pages
 from viewcrest.operators.joins import Lookup, join_large
 from viewcrest.operators.partitioning import spread
-from viewcrest.storage import SUCCESS_MARKER, exists, qualified, workspace
+from viewcrest.storage import SUCCESS_MARKER, escaped, exists, qualified, workspace
 
 MAX_FILE_BYTES = 1_000_000_000
 MIN_REVISIT_BYTES = 100
@@ -87,7 +87,7 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
     if not _is_finished(spark, location):
         raise FileNotFoundError(f"{location} holds no finished archive.")
     # A run stopped just before its marker has left the same rows as the run that repeated it.
-    return spark.read.schema(_MANIFEST).json(f"{location}/manifest").distinct()
+    return spark.read.schema(_MANIFEST).json(f"{escaped(location)}/manifest").distinct()
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
