@@ -1,15 +1,27 @@
 """Submitted report runs as a table: their validity, their hours and the work still open."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcrest.functions.hours import hour_key, hour_number, hours, parse_hour_key, start_of_hour
+from viewcrest.functions.hours import (
+    HOURS_PER_DAY,
+    hour_key,
+    hour_number,
+    hours,
+    parse_hour_key,
+    seconds_between,
+    start_of_hour,
+)
 from viewcrest.functions.locations import dump_file_name, dump_folder, is_bucket_name
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.periods import merge_periods
-from viewcrest.operators.ranges import expand_hours
+from viewcrest.operators.ranges import expand_hours, expand_range
 from viewcrest.plans.inventory import hour_objects, published_dumps
 from viewcrest.plans.records import REPORT_DELAY_HOURS, hour_text
+from viewcrest.storage import SUCCESS_MARKER
+
+# A run is slow if its last hour is finished more than this long after its submission.
+SLOW_AFTER_SECONDS = 3600
 
 
 def with_bounds(requests: DataFrame) -> DataFrame:
@@ -91,6 +103,63 @@ def runs_to_submit(pending: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(
+    requests: DataFrame, listing: DataFrame, slow_after: int = SLOW_AFTER_SECONDS
+) -> DataFrame:
+    """For each request that names a bucket and some hours, whether and when those were finished.
+
+    An hour is finished at the time of its marker. Of the `hours_asked`, `hours_before` were
+    finished before the submission and `hours_open` are not yet. `wait_seconds` runs from the
+    submission to the last finish, and is null while any hour is open. `status` is the first of
+    `incomplete`, `redundant` (nothing was left to do), `slow` and `ok` that applies.
+
+    Requests meet markers a day at a time, so a long range costs one row per day, and the many
+    requests of a busy bucket are never paired with all its markers.
+    """
+    start, end, submitted_at = F.col("start"), F.col("end"), F.col("submitted_at")
+    ranges = (
+        with_bounds(requests.where(F.col("bucket_name").isNotNull()))
+        .withColumns({edge: hour_number(F.col(f"{edge}_hour")) for edge in ("start", "end")})
+        .select("request_id", "bucket_name", submitted_at, start, end)
+    )
+    first_day = F.when(start < end, F.floor(start / HOURS_PER_DAY))
+    days = expand_range(ranges, first_day, F.ceil(end / HOURS_PER_DAY), "day")
+    met = join_lookup(days, _daily_finishes(listing), ["bucket_name", "day"], "left")
+    finishes = F.filter("finishes", lambda finish: finish["hour"].between(start, end - 1))["time"]
+
+    def count(times: Column) -> Column:
+        return F.zeroifnull(F.sum(F.array_size(times)))
+
+    counted = met.groupBy(ranges.columns).agg(
+        (end - start).alias("hours_asked"),
+        count(F.filter(finishes, lambda time: time < submitted_at)).alias("hours_before"),
+        (end - start - count(finishes)).alias("hours_open"),
+        F.max(F.array_max(finishes)).alias("last_finish"),
+    )
+    wait = F.greatest(seconds_between(submitted_at, F.col("last_finish")), F.lit(0))
+    status = (
+        F.when(F.col("hours_open") > 0, "incomplete")
+        .when(F.col("hours_before") == F.col("hours_asked"), "redundant")
+        .when(wait > slow_after, "slow")
+        .otherwise("ok")
+    )
+    verdict = {"wait_seconds": F.when(F.col("hours_open") == 0, wait), "status": status}
+    return counted.withColumns(verdict).drop("submitted_at", "start", "end", "last_finish")
+
+
+def _daily_finishes(listing: DataFrame) -> DataFrame:
+    """Per bucket and numbered `day`, up to 24 `finishes`: an `hour` and its marker's `time`."""
+    hour = hour_number(parse_hour_key(F.col("datetime"))).alias("hour")
+    return (
+        hour_objects(listing)
+        .where(F.col("name") == SUCCESS_MARKER)
+        .groupBy("bucket_name", hour)
+        .agg(F.max("modified_at").alias("time"))
+        .groupBy("bucket_name", F.floor(F.col("hour") / HOURS_PER_DAY).alias("day"))
+        .agg(F.collect_list(F.struct("hour", "time")).alias("finishes"))
+    )
+
+
 def _demand(requests: DataFrame) -> DataFrame:
     """The `request_count` of every `datetime` that is asked for in a bucket.
 

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewcrest.plans.inventory import folder_states, outdated_folders, source_coverage
-from viewcrest.plans.requests import open_hours, request_hours, runs_to_submit, validate_requests
+from viewcrest.plans.requests import (
+    open_hours,
+    request_hours,
+    request_outcomes,
+    runs_to_submit,
+    validate_requests,
+)
 from viewcrest.queries.shared_sql import DUMP_END, HOUR_KEY, exact_hour
 from viewcrest.sources.tables import read_table, read_tables
 
 _BOUNDS = f"""bounds AS (
-    SELECT request_id, bucket_name,
+    SELECT request_id, bucket_name, submitted_at,
            CASE WHEN start_date IS NULL THEN date_trunc('hour', submitted_at) - INTERVAL 1 DAY
                 ELSE {exact_hour("start_date")} END AS start_hour,
            CASE WHEN coalesce(end_date, '') = '' THEN start_hour + INTERVAL 1 HOUR
@@ -22,7 +28,7 @@ asked AS (
            strftime(view_hour + INTERVAL 1 HOUR, '%Y/%Y-%m') AS source_folder,
            strftime(view_hour + INTERVAL 1 HOUR, 'pageviews-%Y%m%d-%H0000.gz') AS source_file
     FROM (
-        SELECT request_id, bucket_name,
+        SELECT request_id, bucket_name, submitted_at,
                unnest(range(start_hour, end_hour, INTERVAL 1 HOUR)) AS view_hour
         FROM bounds
     )
@@ -106,6 +112,34 @@ FROM ready GROUP BY bucket_name, view_hour - to_hours(position)
 """
 
 
+def run_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each submitted run's hours were finished, and how long that took."""
+    return request_outcomes(*read_tables(spark, data_dir, "run_requests", "output_listing"))
+
+
+RUN_REQUEST_ALERTS_SQL = f"""
+WITH {_ASKED},
+markers AS (SELECT *, 'pageviews/datetime=' || datetime || '/_SUCCESS' AS object_key FROM asked),
+objects AS (
+    SELECT bucket_name, object_key, max(modified_at) AS finish FROM output_listing GROUP BY ALL
+),
+counted AS (
+    SELECT request_id, bucket_name, count(*) AS hours_asked,
+           count(*) FILTER (finish < submitted_at) AS hours_before,
+           count(*) - count(finish) AS hours_open,
+           CASE WHEN hours_open = 0
+                THEN greatest(max(epoch_us(finish) - epoch_us(submitted_at)), 0) // 1000000 END
+               AS wait_seconds
+    FROM markers LEFT JOIN objects USING (bucket_name, object_key)
+    WHERE bucket_name IS NOT NULL GROUP BY request_id, bucket_name
+)
+SELECT *, CASE WHEN hours_open > 0 THEN 'incomplete'
+               WHEN hours_before = hours_asked THEN 'redundant'
+               WHEN wait_seconds > 3600 THEN 'slow' ELSE 'ok' END AS status
+FROM counted
+"""
+
+
 def source_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour, whether its dump is in place, misfiled or missing, and how late it came."""
     return source_coverage(read_table(spark, data_dir, "source_files"))
