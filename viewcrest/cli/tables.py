@@ -18,7 +18,7 @@ from viewcrest.cli.common import (
     positive,
     session,
 )
-from viewcrest.jobs import blacklist_table, daily_merges, landing, report_table
+from viewcrest.jobs import blacklist_table, daily_merges, landing, report_history, report_table
 from viewcrest.jobs.export import export_records
 from viewcrest.sinks.table import PartitionedTable
 from viewcrest.sources.tables import read_table, read_tables, stream_table
@@ -41,6 +41,17 @@ def add_commands(commands) -> None:
     add_top(add_writer("restate-report", _restate_report))
     add_top(add_writer("refresh-report", _refresh_report))
 
+    revise = add_writer("revise-report", _revise_report)
+    revise.add_argument(
+        "--before", type=date.fromisoformat, help="first day to leave; default: today"
+    )
+    add_top(revise)
+
+    history = add_command(commands, "report-history", _report_history)
+    add_location(history, "--table", "folder of the revised report")
+    history.add_argument("--as-of", type=date.fromisoformat, help="give just this day's report")
+    add_result(history)
+
     lookup = add_command(commands, "lookup", _lookup)
     add_location(lookup, "--table", "folder of the stored report")
     add_range(lookup, required=True)
@@ -98,6 +109,30 @@ def _run_on_report(args: Namespace, job: Callable[..., object], *inputs: str) ->
     job(table, *read_tables(spark, args.data, *inputs), top_n=args.top)
 
 
+def _revise_report(args: Namespace) -> None:
+    """Revise a report for each finished day of arrivals, deliveries and edits, keeping its past."""
+    spark = session(args)
+    inputs = ("page_views", "restated_views", "blacklist", "blacklist_edits")
+    days = report_history.revise_report(
+        report_history.revisions_table(spark, args.table),
+        report_history.ReportSources(*read_tables(spark, args.data, *inputs)),
+        before=args.before or datetime.now(UTC).date(),
+        top_n=args.top,
+    )
+    log.info("Applied %d revisions: %s", len(days), ", ".join(days))
+
+
+def _report_history(args: Namespace) -> None:
+    """Tell who held each place of a revised report on which days."""
+    table = report_history.revisions_table(session(args), args.table)
+    if not table.partitions():
+        raise FileNotFoundError(f"No revisions are stored at {args.table}.")
+    if args.as_of:
+        deliver(report_history.report_as_of(table, args.as_of), args)
+    else:
+        deliver(report_history.place_history(table), args)
+
+
 def _stored_report(args: Namespace, location: str) -> PartitionedTable:
     """A report that must exist, lest a mistyped folder pass for an empty one."""
     table = report_table.report_table(session(args), location)

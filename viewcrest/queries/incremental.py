@@ -11,8 +11,14 @@ from viewcrest.jobs.daily_merges import (
     page_totals_table,
     running_report_table,
 )
-from viewcrest.queries.shared_sql import COUNTED, LIST_ORDER
-from viewcrest.sources.tables import read_table, views_and_blacklist
+from viewcrest.jobs.report_history import (
+    ReportSources,
+    place_history,
+    revise_report,
+    revisions_table,
+)
+from viewcrest.queries.shared_sql import COUNTED, LIST_ORDER, PAGE_STATES
+from viewcrest.sources.tables import read_table, read_tables, views_and_blacklist
 from viewcrest.storage import new_location
 
 
@@ -61,3 +67,54 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY view_hour, domain_code, page_title
     ORDER BY arrived_at DESC, count_views DESC NULLS LAST)
 """
+
+
+def report_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held each place on which days, as late records, corrections and edits came in."""
+    inputs = ("page_views", "restated_views", "blacklist", "blacklist_edits")
+    table = revisions_table(spark, new_location(spark, "report-revisions"))
+    revise_report(table, ReportSources(*read_tables(spark, data_dir, *inputs)))
+    return place_history(table)
+
+
+REPORT_REVISION_HISTORY_SQL = f"""
+WITH {PAGE_STATES},
+days AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS number, lead(day) OVER (ORDER BY day) AS next
+    FROM (
+        SELECT arrived_at::DATE AS day FROM page_views
+        UNION SELECT delivered_at::DATE FROM restated_views
+        UNION SELECT edited_at::DATE FROM blacklist_edits
+    )
+),
+banned AS (
+    SELECT day, domain_code, page_title
+    FROM days JOIN states ON edited_at IS NULL OR edited_at::DATE <= day
+    QUALIFY listed AND 1 = row_number() OVER (
+        PARTITION BY day, domain_code, page_title ORDER BY edited_at DESC NULLS LAST, edit_id DESC)
+),
+delivered AS (
+    SELECT * FROM days JOIN restated_views ON delivered_at::DATE <= day
+    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY day, view_hour)
+),
+arrived AS (SELECT * FROM days JOIN page_views ON arrived_at::DATE <= day),
+known AS (
+    SELECT * FROM delivered
+    UNION ALL BY NAME
+    SELECT * FROM arrived ANTI JOIN delivered USING (day, view_hour)
+),
+places AS (
+    SELECT *, row_number() OVER (PARTITION BY day, view_hour, domain_code ORDER BY {LIST_ORDER})
+        AS place
+    FROM known ANTI JOIN banned USING (day, domain_code, page_title)
+    QUALIFY place <= 25
+),
+runs AS (
+    SELECT *, number - row_number() OVER (
+        PARTITION BY view_hour, domain_code, place, page_title, count_views ORDER BY day) AS run
+    FROM places
+)
+SELECT view_hour, domain_code, place::INT AS place, min(day) AS valid_from,
+       last(next ORDER BY day) AS valid_to, page_title, count_views
+FROM runs GROUP BY view_hour, domain_code, place, page_title, count_views, run
+"""

@@ -4,6 +4,7 @@ All times are zone-less and mean UTC. A page is an exact pair of domain code and
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -19,6 +20,8 @@ COUNT = LongType()
 TIME = TimestampNTZType()
 DAY = DateType()
 BUCKET = IntegerType()
+PLACE = IntegerType()
+FLAG = BooleanType()
 
 
 def record(**columns: DataType) -> StructType:

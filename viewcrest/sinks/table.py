@@ -94,7 +94,12 @@ class PartitionedTable:
         return reader.parquet(*map(storage.escaped, folders)).select(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] = (), *, rebalance: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        *,
+        batch: Batch | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of `partitions`.
 
@@ -102,7 +107,8 @@ class PartitionedTable:
         costs a shuffle, which rows can do without if each task holds few partitions anyway.
         """
         self.recover()
-        self._write(rows, "swap", partitions, rebalance=rebalance)
+        if not batch or batch.id not in self.applied_batches():
+            self._write(rows, "swap", partitions, batch, rebalance)
 
     def append(self, rows: Callable[[], DataFrame], batch: Batch) -> None:
         """Add rows, which may depend on the stored ones, without rewriting any file."""
