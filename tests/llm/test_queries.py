@@ -1,5 +1,6 @@
 """The corpus queries on the sample tables, against plain Python, and on empty tables."""
 
+import shutil
 import struct
 import zlib
 from collections import Counter
@@ -13,7 +14,9 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpus import stored_rows
 from tests.support import assert_rows
+from viewcrest import storage
 from viewcrest.llm import queries
+from viewcrest.llm.token_counts import count_tokens
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +131,16 @@ def test_empty_tables(spark, sample_dir, tmp_path, query):
     for name in ("documents.parquet", "pages.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_folders_whose_names_read_as_patterns(spark, sample_dir, documents, tmp_path, monkeypatch):
+    folder = tmp_path / "corpus[v2]"
+    folder.mkdir()
+    for name in ("documents.parquet", "pages.parquet"):
+        shutil.copy(f"{sample_dir}/{name}", folder)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared{a,b}*"))
+    assert queries.document_shards(spark, str(folder)).count() == len(documents)
+    pages = queries.archived_pages(spark, str(folder)).select("page_id")
+    assert_rows(pages, stored_rows(sample_dir, "pages", "page_id"))
+    (folder / "ids[0].bin").write_bytes(struct.pack("<5H", 7, 8, 0, 9, 0))
+    assert_rows(count_tokens(spark, str(folder / "ids[0].bin"), 0).select("n_tokens"), [(2,), (1,)])
