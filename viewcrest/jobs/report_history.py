@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcrest.jobs.arrivals import ChangedBatchError, new_batches
-from viewcrest.operators.exclusion import flag_listed
-from viewcrest.operators.joins import Lookup, join_lookup
+from viewcrest.operators.exclusion import listed_pages
+from viewcrest.operators.joins import Lookup
 from viewcrest.plans.blacklist import edit_states, edited_blacklist
 from viewcrest.plans.report import TOP_N, hourly_report
 from viewcrest.schemas import (
@@ -128,7 +128,7 @@ def _revised(report: DataFrame, sources: ReportSources, day: date, top_n: int) -
 
     is_new = F.col("arrived_at") >= start
     contenders = valid.where(is_new).select(*VIEW_COLUMNS)
-    edited = edit_states(known.edits).where(F.col("edited_at") >= start).select(*PAGE_KEY)
+    edited = edit_states(known.edits).where(F.col("edited_at") >= start)
     earlier = holders if edited.isEmpty() else _reopened(holders, valid.where(~is_new), edited)
     blacklist = edited_blacklist(known.blacklist, known.edits)
     return hourly_report(contenders.union(earlier.select(*VIEW_COLUMNS)), blacklist, top_n)
@@ -140,11 +140,12 @@ def _reopened(holders: DataFrame, earlier: DataFrame, edited: DataFrame) -> Data
     A list that may lose one of its `holders` needs all its rows. Any other needs only its holders
     and the rows of the edited pages.
     """
-    shaken = join_lookup(holders, edited, PAGE_KEY, "left_semi").select(*LIST_KEY).distinct()
+    pages = Lookup(listed_pages(edited).withColumn("edited", F.lit(True)), PAGE_KEY)
+    shaken = pages.join(holders, "left_semi").select(*LIST_KEY).distinct()
     lists = Lookup(shaken.withColumn("shaken", F.lit(True)), LIST_KEY)
-    flagged = lists.join(flag_listed(earlier, edited), "left", nulls_match=True)
+    flagged = lists.join(pages.join(earlier, "left"), "left", nulls_match=True)
     standing = lists.join(holders, "left_anti", nulls_match=True).select(*VIEW_COLUMNS)
-    return standing.union(flagged.where("listed OR shaken").select(*VIEW_COLUMNS))
+    return standing.union(flagged.where("edited OR shaken").select(*VIEW_COLUMNS))
 
 
 def _changes(old: DataFrame, new: DataFrame, day: str) -> DataFrame:

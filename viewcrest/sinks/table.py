@@ -104,7 +104,8 @@ class PartitionedTable:
         """Make `rows` the whole content of the partitions they fall in, and of `partitions`.
 
         Rebalancing gives a small partition one file and splits a large one over many tasks. It
-        costs a shuffle, which rows can do without if each task holds few partitions anyway.
+        costs a shuffle, which rows can do without if each task holds few partitions anyway. A
+        `batch` that the table holds already is not written again.
         """
         self.recover()
         if not batch or batch.id not in self.applied_batches():
