@@ -1,5 +1,6 @@
 """Benchmark items found in texts, against the edit distance of every item to every text."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.llm.corpus import DOCUMENT, edited, odd_documents, prose, with_clashi
 from tests.support import assert_rows, frame, physical_plan
 from viewcrest.llm.decontamination import drop_contaminated, find_contamination
 from viewcrest.llm.edit_search import Walks, least_edits
+from viewcrest.storage import matching, shared_folder
 
 ITEM = "item_id long, text string"
 ITEMS = [(length, prose(f"item {length}", length)) for length in (8, 15, 30, 64)]
@@ -71,3 +73,16 @@ def test_an_item_spread_over_blocks_is_reported_once(spark):
     variants = frame(spark, [(1, edited(text, n_edits, 0)) for n_edits in range(5)], ITEM)
     found = find_contamination(frame(spark, [(1, text)], DOCUMENT), variants, block_bytes=500)
     assert found.first().matches == [(1, 0)]
+
+
+def test_many_blocks_store_the_corpus_once_and_keep_every_row(spark, either_join):
+    def stored_tables() -> int:
+        return len(matching(spark, shared_folder(spark), "viewcrest/*"))
+
+    leak, every_item = " ".join(text for _, text in ITEMS), [(length, 0) for length, _ in ITEMS]
+    rows = [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, prose("clean", 80))]
+    docs, before = with_clashing_columns(spark, rows, DOCUMENT), stored_tables()
+    found = find_contamination(docs, frame(spark, ITEMS, ITEM), block_bytes=200).collect()
+    assert stored_tables() == before + 1
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    assert all(row.matches == (every_item if row.text == leak else []) for row in found)

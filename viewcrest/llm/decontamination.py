@@ -4,7 +4,9 @@ The benchmark is indexed in blocks of bounded size, and the corpus streams past
 a shuffle. Every window of every text is considered; `viewcrest.llm.edit_search` tells how.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from string import punctuation
 
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from viewcrest.llm.arrays import hash_strings, split_words
 from viewcrest.llm.columns import Fields, computed, packed, whole_text
 from viewcrest.llm.edit_search import MAX_PASSAGE_WORDS, PassageIndex
-from viewcrest.storage import materialize
+from viewcrest.operators.joins import join_lookup
+from viewcrest.storage import materialize, workspace
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
@@ -80,15 +83,17 @@ def _matched(
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     n_blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     kind = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, edits: int>>"
-    rows = docs.select(packed(), F.array().cast(kind).alias("matches"))
-    for block in range(n_blocks):
-        if block:
-            # Ending the pass here means that a task never holds more than one block.
-            rows = materialize(rows, "matches")
+
+    def search_for(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         search = _ItemSearch(own.toArrow(), rule)
-        found = rows.select("*", computed(search, whole_text("document.text"), f"found {kind}"))
-        rows = found.select("document", F.sort_array(F.concat("matches", "found")).alias("matches"))
+        return computed(search, whole_text("document.text"), f"found {kind}")
+
+    rows = docs.select(packed(), F.array().cast(kind).alias("matches"))
+    if n_blocks > 1:
+        rows = _searched_in_turn(docs, map(search_for, range(1, n_blocks)))
+    found = rows.select("*", search_for(0))
+    rows = found.select("document", F.sort_array(F.concat("matches", "found")).alias("matches"))
 
     def is_closest(match: Column, place: Column) -> Column:
         return (place == 0) | ~match["item_id"].eqNullSafe(F.get("matches", place - 1)["item_id"])
@@ -97,6 +102,26 @@ def _matched(
     return rows.withColumn("matches", F.filter("matches", is_closest))
 
 
+def _searched_in_turn(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Each `document` with the `matches` of some searches, of which a task holds only one.
+
+    A pass stores just what it finds, under the digest of the text. So the corpus is written once,
+    however many passes there are, and a group of copies leaves one row.
+    """
+    digest = F.unhex(F.sha2(whole_text("document.text"), 256)).alias("digest")
+    texts = docs.select("text").select(packed())
+
+    def hits(search: Column) -> DataFrame:
+        return texts.select("*", search).where("size(found) > 0").select(digest, "found").distinct()
+
+    with workspace(docs.sparkSession, "contamination") as store:
+        found = reduce(DataFrame.union, (store(hits(search), "hits") for search in searches))
+        of_text = found.groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found"))
+        rows = join_lookup(docs.select(packed()).select("*", digest), of_text, ["digest"], "left")
+        matches = F.coalesce("found", F.array()).alias("matches")
+        return materialize(rows.select("document", matches), "matches")
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the normalised words of texts, and the bounds of each text among them."""
     written = split_words(texts)
