@@ -1,19 +1,17 @@
 """Control figures that show whether the input, and so the report, can be trusted."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.aggregates import total
 from viewcrest.functions.hours import hours, seconds_between
-from viewcrest.operators.exclusion import only_listed, top_unlisted
+from viewcrest.operators.exclusion import flag_listed, top_unlisted
 from viewcrest.operators.histograms import cumulative_histogram, percentile_of
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import clock_hours
 from viewcrest.plans.records import is_late, latest_deliveries
 from viewcrest.plans.report import TOP_N, hourly_report, list_order
-from viewcrest.schemas import BY_LIST, LIST_KEY, PAGE_VIEW, VIEW_COLUMNS
+from viewcrest.schemas import BY_LIST, LIST_KEY, PAGE_KEY, PAGE_VIEW, VIEW_COLUMNS
 
 # An hour is unusual if it has this many times more, or fewer, rows than is typical.
 UNUSUAL_FACTOR = 2
@@ -26,43 +24,61 @@ def stage_totals(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -
     is also the first that the blacklist leaves, and only a blacklisted row can come before it.
     """
     rows = records.select(*VIEW_COLUMNS)
+    top = hourly_report(rows, blacklist, top_n).groupBy("view_hour").agg(
+        F.count("*").alias("top_rows"),
+        F.sum("count_views").alias("top_views"),
+        F.min(_position_in_file()).alias("first_top"),
+    )
 
-    def per_hour(part: DataFrame, name: str, *first: Column) -> DataFrame:
-        summary = F.struct(F.count("*").alias("rows"), total("count_views").alias("views"), *first)
-        return part.groupBy("view_hour").agg(summary.alias(name))
-
-    def stage(name: str, figure: Callable[[str], Column], first: Column) -> Column:
+    def stage(name: str, first: Column) -> Column:
         return F.struct(
             F.lit(name).alias("stage"),
-            figure("rows").alias("row_count"),
-            figure("views").alias("total_views"),
+            F.zeroifnull(f"{name}_rows").alias("row_count"),
+            F.zeroifnull(f"{name}_views").alias("total_views"),
             first["domain_code"].alias("first_domain"),
             first["page_title"].alias("first_title"),
             F.bitwise_not(first["inverted_count"]).alias("first_views"),
         )
 
-    top_first = F.col("top.first")
     stages = F.array(
-        stage("read", F.col("read").getField, F.least("banned.first", top_first)),
-        stage("filtered", lambda of: F.col("read")[of] - F.zeroifnull(f"banned.{of}"), top_first),
-        stage("top", lambda of: F.zeroifnull(f"top.{of}"), top_first),
+        stage("read", F.least("first_banned", "first_top")),
+        stage("filtered", F.col("first_top")),
+        stage("top", F.col("first_top")),
+    )
+    per_hour = _input_totals(rows, blacklist).join(top, "view_hour", "left")
+    return per_hour.select("view_hour", F.inline(stages))
+
+
+def _input_totals(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Per hour, the rows and views before and after the blacklist, and the first row it bans.
+
+    One pass reduces an hour to a row for each banned page and a single row for all the others.
+    """
+    listed = F.col("listed")
+    banned_page = (F.when(listed, F.col(name)).alias(name) for name in PAGE_KEY)
+    parts = flag_listed(rows, blacklist).groupBy("view_hour", listed, *banned_page).agg(
+        F.count("*").alias("rows"),
+        F.sum("count_views").alias("views"),
+        F.max("count_views").alias("count_views"),
+    )
+    return parts.groupBy("view_hour").agg(
+        F.sum("rows").alias("read_rows"),
+        F.sum("views").alias("read_views"),
+        F.sum(F.when(~listed, F.col("rows"))).alias("filtered_rows"),
+        F.sum(F.when(~listed, F.col("views"))).alias("filtered_views"),
+        F.min(F.when(listed, _position_in_file())).alias("first_banned"),
     )
-    banned = per_hour(only_listed(rows, blacklist), "banned", _first_in_file())
-    top = per_hour(hourly_report(rows, blacklist, top_n), "top", _first_in_file())
-    parts = per_hour(rows, "read").join(banned, "view_hour", "left").join(top, "view_hour", "left")
-    return parts.select("view_hour", F.inline(stages))
 
 
-def _first_in_file() -> Column:
+def _position_in_file() -> Column:
     # Structs compare ascending with nulls first. Inverting the bits of a count reverses its order
     # and, unlike negation, cannot overflow.
-    position = F.struct(
+    return F.struct(
         "domain_code",
         F.col("count_views").isNull().alias("uncounted"),
         F.bitwise_not("count_views").alias("inverted_count"),
         "page_title",
     )
-    return F.min(position).alias("first")
 
 
 def restatement_changes(records: DataFrame, restated: DataFrame) -> DataFrame:
