@@ -37,6 +37,16 @@ def test_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("either_join", "scans"), [("broadcast", 2), ("shuffle", 1)], indirect=["either_join"]
+)
+def test_stage_totals_share_their_passes_over_the_records(spark, awkward_dir, either_join, scans):
+    totals = QUERIES["report_stage_totals"](spark, awkward_dir)
+    totals.collect()
+    executed = physical_plan(totals).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet [view_hour") == scans
+
+
 @pytest.mark.parametrize(
     "name", ["report_refresh_after_blacklist_edits", "sorted_views_export", "stream_record_routing"]
 )

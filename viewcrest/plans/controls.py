@@ -9,8 +9,9 @@ from viewcrest.operators.exclusion import flag_listed, top_unlisted
 from viewcrest.operators.histograms import cumulative_histogram, percentile_of
 from viewcrest.operators.joins import join_lookup
 from viewcrest.operators.ranges import clock_hours
+from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import is_late, latest_deliveries
-from viewcrest.plans.report import TOP_N, hourly_report, list_order
+from viewcrest.plans.report import TOP_N, list_order
 from viewcrest.schemas import BY_LIST, LIST_KEY, PAGE_KEY, PAGE_VIEW, VIEW_COLUMNS
 
 # An hour is unusual if it has this many times more, or fewer, rows than is typical.
@@ -23,8 +24,9 @@ def stage_totals(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -
     Finding a first row takes a sort, so the records are only counted. The first row of the report
     is also the first that the blacklist leaves, and only a blacklisted row can come before it.
     """
-    rows = records.select(*VIEW_COLUMNS)
-    top = hourly_report(rows, blacklist, top_n).groupBy("view_hour").agg(
+    flagged = flag_listed(records.select(*VIEW_COLUMNS), blacklist)
+    report = top_n_per_group(flagged.where(~F.col("listed")), BY_LIST, list_order(), top_n)
+    top = report.groupBy(F.col("view_hour").alias("top_hour")).agg(
         F.count("*").alias("top_rows"),
         F.sum("count_views").alias("top_views"),
         F.min(_position_in_file()).alias("first_top"),
@@ -45,18 +47,20 @@ def stage_totals(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -
         stage("filtered", F.col("first_top")),
         stage("top", F.col("first_top")),
     )
-    per_hour = _input_totals(rows, blacklist).join(top, "view_hour", "left")
-    return per_hour.select("view_hour", F.inline(stages))
+    # A plain equality would push a null filter into one side only. Without it, both can share the
+    # shuffle of the records that a large blacklist needs.
+    same_hour = F.col("view_hour").eqNullSafe(F.col("top_hour"))
+    return _input_totals(flagged).join(top, same_hour, "left").select("view_hour", F.inline(stages))
 
 
-def _input_totals(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+def _input_totals(flagged: DataFrame) -> DataFrame:
     """Per hour, the rows and views before and after the blacklist, and the first row it bans.
 
     One pass reduces an hour to a row for each banned page and a single row for all the others.
     """
     listed = F.col("listed")
     banned_page = (F.when(listed, F.col(name)).alias(name) for name in PAGE_KEY)
-    parts = flag_listed(rows, blacklist).groupBy("view_hour", listed, *banned_page).agg(
+    parts = flagged.groupBy("view_hour", listed, *banned_page).agg(
         F.count("*").alias("rows"),
         F.sum("count_views").alias("views"),
         F.max("count_views").alias("count_views"),
