@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, changed_folders, file_states, frame, hour, write_tables
 from viewcrest.cli import main
+from viewcrest.jobs import report_history
 from viewcrest.jobs.arrivals import ChangedBatchError
 from viewcrest.jobs.report_history import (
     ReportSources,
@@ -85,3 +86,18 @@ def test_the_commands_revise_the_report_and_show_an_earlier_day(spark, tmp_path)
     main(f"report-history --table {table} --as-of {day(0)} --output {output}".split())
     then = [(hour(0), None, "A", 9, 1), (hour(1), "bb", "C", 7, 1)]
     assert_rows(spark.read.parquet(str(output)), then)
+
+
+def test_an_edit_does_not_rank_the_long_tail_of_its_list_again(spark, tmp_path, monkeypatch):
+    rank, ranked = report_history.hourly_report, []
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(report_history, "hourly_report", counting)
+    tail = [(hour(1), "bb", f"Tail_{number}", 0, on(0)) for number in range(500)]
+    table = revisions_table(spark, str(tmp_path))
+    revise_report(table, sources(spark, RECORDS + tail), top_n=1)
+    assert_rows(place_history(table), HISTORY)
+    assert max(ranked) <= len(RECORDS)

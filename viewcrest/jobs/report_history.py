@@ -6,6 +6,7 @@ No folder is ever rewritten, so the history of earlier days cannot change.
 
 The rows that hold a place stand in for all earlier input of their list. That input is read again
 only on a day with blacklist edits, and ranked again only for an edited page or a list that has one.
+A run narrows its input once to the rows that can hold a place, and its days read only those.
 """
 
 from dataclasses import dataclass
@@ -14,10 +15,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewcrest.functions.hours import day_of
 from viewcrest.jobs.arrivals import ChangedBatchError, new_batches
 from viewcrest.operators.exclusion import listed_pages
 from viewcrest.operators.joins import Lookup
-from viewcrest.plans.blacklist import edit_states, edited_blacklist
+from viewcrest.operators.narrowing import possible_winners
+from viewcrest.plans.blacklist import edit_states, edited_blacklist, initial_states
 from viewcrest.plans.report import TOP_N, hourly_report
 from viewcrest.schemas import (
     BY_LIST,
@@ -32,7 +35,7 @@ from viewcrest.schemas import (
     extended,
 )
 from viewcrest.sinks.table import PartitionedTable
-from viewcrest.storage import workspace
+from viewcrest.storage import Store, workspace
 
 _BY_PLACE = (*BY_LIST, "place")
 _HOLDER = ("page_title", "count_views")
@@ -90,8 +93,10 @@ def revise_report(
         raise ChangedBatchError(f"There is new input for {days[0].id}, before {max(applied)}.")
     with workspace(table.spark, "revisions") as store:
         report = store(report_as_of(table), "report")
+        first, last = date.fromisoformat(days[0].id), date.fromisoformat(days[-1].id)
+        needed = _narrowed(sources.known_on(last), report, first, top_n, store)
         for day in days:
-            revised = store(_revised(report, sources, date.fromisoformat(day.id), top_n), "report")
+            revised = store(_revised(report, needed, date.fromisoformat(day.id), top_n), "report")
             table.replace(_changes(report, revised, day.id), batch=day)
             report = revised
     return [day.id for day in days]
@@ -116,6 +121,34 @@ def _midnight(day: date) -> Column:
     return F.lit(str(day)).cast(TIME)
 
 
+def _narrowed(
+    sources: ReportSources, report: DataFrame, first: date, top_n: int, store: Store
+) -> ReportSources:
+    """The part of `sources` that can bear on a revision of `report` from the day `first` on.
+
+    A row never holds a place if `top_n` rows of pages that are never listed beat it, and came on
+    the same day or in the same delivery: whenever it counts, so do they. Blacklist entries and
+    edits matter only for the pages that remain.
+    """
+    records, states, start = sources.records, edit_states(sources.edits), _midnight(first)
+    if states.where(F.col("edited_at") >= start).isEmpty():
+        records = records.where(F.col("arrived_at") >= start)
+    ever_listed = initial_states(sources.blacklist).unionByName(states).where("listed")
+
+    def contenders(rows: DataFrame, batch: Column) -> DataFrame:
+        batched, keys = rows.withColumn("batch", batch), [*BY_LIST, "batch"]
+        kept = possible_winners(batched, ever_listed, keys, "count_views", top_n)
+        return store(kept.drop("batch"), "contenders")
+
+    records = contenders(records, day_of(F.col("arrived_at")))
+    restated = contenders(sources.restated, F.col("delivered_at"))
+    named = records.select(*PAGE_KEY).union(restated.select(*PAGE_KEY))
+    pages = Lookup(store(listed_pages(named.union(report.select(*PAGE_KEY))), "pages"), PAGE_KEY)
+    blacklist = store(pages.join(sources.blacklist, "left_semi"), "blacklist")
+    edits = store(pages.join(sources.edits, "left_semi"), "edits")
+    return ReportSources(records, restated, blacklist, edits)
+
+
 def _revised(report: DataFrame, sources: ReportSources, day: date, top_n: int) -> DataFrame:
     """The report after `day`, given the `report` before it."""
     known, start = sources.known_on(day), _midnight(day)
