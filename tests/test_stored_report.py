@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, changed_folders, file_states, frame, hour, key
@@ -14,6 +15,7 @@ from viewcrest.jobs.report_table import (
     report_table,
     store_report,
 )
+from viewcrest.operators import partitioning
 from viewcrest.schemas import HOURLY_VIEW, PAGE, TABLES
 
 RECORDS = [
@@ -137,3 +139,17 @@ def test_rerunning_a_day_of_the_daily_series_replaces_just_that_day(spark, tmp_p
     assert_rows(series.read(["2024-03-01"]), [expected])
     compact_days(series, frame(spark, [(hour(3), "aa", "C", 0)], HOURLY_VIEW))
     assert series.read(["2024-03-01"]).isEmpty()
+
+
+@pytest.mark.parametrize("n_pages", [400, 1600])
+def test_a_busier_day_is_compacted_by_more_tasks_not_larger_ones(
+    spark, tmp_path, monkeypatch, n_pages
+):
+    monkeypatch.setattr(partitioning, "ROWS_PER_RANGE", 100, raising=False)
+    titles = [f"P{number}" for number in range(n_pages)]
+    series = daily_series_table(spark, str(tmp_path))
+    compact_days(series, frame(spark, [(hour(3), "aa", title, 8) for title in titles], HOURLY_VIEW))
+    files = tmp_path.glob("view_day=*/part-*")
+    assert max(pq.read_metadata(path).num_rows for path in files) <= 200
+    counts = [0, 8, *[0] * 22]
+    assert_rows(series.read(), [(hour(3).date(), "aa", title, 8, 1, counts) for title in titles])

@@ -56,7 +56,7 @@ def daily_series_table(spark: SparkSession, location: str) -> PartitionedTable:
 
 def compact_days(table: PartitionedTable, records: DataFrame) -> None:
     """Store the daily series of the days in `records`. Rerunning a day replaces it."""
-    _replace_days(table, records, daily_series(records))
+    _replace_days(table, records, daily_series(records), rebalance=False)
 
 
 def page_sketch_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -69,8 +69,10 @@ def sketch_days(table: PartitionedTable, records: DataFrame) -> None:
     _replace_days(table, records, daily_page_sketches(records))
 
 
-def _replace_days(table: PartitionedTable, records: DataFrame, rows: DataFrame) -> None:
+def _replace_days(
+    table: PartitionedTable, records: DataFrame, rows: DataFrame, *, rebalance: bool = True
+) -> None:
     table.recover()
     # A stored day must be emptied if none of its records yields a row any more.
     days = table.partitions_of(records.select(view_day())) if table.partitions() else []
-    table.replace(rows, days)
+    table.replace(rows, days, rebalance=rebalance)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+ROWS_PER_RANGE = 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
@@ -16,3 +18,11 @@ def spread(rows: DataFrame, *keys: Column | str, at_most: int | None = None) ->
     """
     tasks = shuffle_partitions(rows.sparkSession)
     return rows.repartition(min(tasks, at_most or tasks), *keys)
+
+
+def in_ranges(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """Partition up to `n_rows` rows into ranges of `keys` that hold about `ROWS_PER_RANGE` each.
+
+    More rows make more tasks, not larger ones, whatever the session is sized for.
+    """
+    return rows.repartitionByRange(n_rows // ROWS_PER_RANGE + 1, *keys)

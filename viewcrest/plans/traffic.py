@@ -8,6 +8,7 @@ from viewcrest.functions.domains import is_mobile, language_of, project_of
 from viewcrest.functions.hours import HOURS_PER_DAY, hour_number, hours
 from viewcrest.functions.titles import namespace_of
 from viewcrest.operators.exclusion import flag_listed
+from viewcrest.operators.partitioning import in_ranges
 from viewcrest.operators.ranges import fill_hours, first_hour, last_hour
 from viewcrest.plans.records import counted, page_totals, unlisted_page_totals, view_day
 from viewcrest.schemas import BY_PAGE, PAGE_KEY
@@ -69,9 +70,12 @@ def daily_subtotals(records: DataFrame) -> DataFrame:
     return subtotals.select("view_day", "depth", *names, "views", title_count)
 
 
-def views_by_hour_of_day() -> Column:
-    """Aggregate of records: an array of their summed counts in the hours 00 to 23."""
-    hour = F.hour("view_hour")
+def views_by_hour_of_day(hour: Column | None = None) -> Column:
+    """Aggregate of records: an array of their summed counts in the hours 00 to 23.
+
+    `hour` is a record's hour of day, by default that of its `view_hour`.
+    """
+    hour = F.hour("view_hour") if hour is None else hour
     return F.array(*[total("count_views", hour == each) for each in range(HOURS_PER_DAY)])
 
 
@@ -81,11 +85,18 @@ def peak_hour(hourly_views: Column) -> Column:
 
 
 def daily_series(records: DataFrame) -> DataFrame:
-    """One row per page and day, with its 24 hourly counts in an array."""
+    """One row per page and day, with its 24 hourly counts in an array.
+
+    A series is several times as wide as a record, so the records move first and are summed in
+    tasks of bounded size. Each partition of the result is one range of days and pages.
+    """
+    keys, hour = ["view_day", *PAGE_KEY], F.hour("view_hour").alias("hour")
+    rows = counted(records).select(view_day(), *PAGE_KEY, hour, "count_views")
+    hourly_views = views_by_hour_of_day(F.col("hour"))
     days = (
-        counted(records)
-        .groupBy(view_day(), *PAGE_KEY)
-        .agg(F.sum("count_views").alias("views"), views_by_hour_of_day().alias("hourly_views"))
+        in_ranges(rows, records.count(), *keys)
+        .groupBy(*keys)
+        .agg(F.sum("count_views").alias("views"), hourly_views.alias("hourly_views"))
     )
     peak = peak_hour(F.col("hourly_views")).alias("peak_hour")
     return days.select("view_day", *PAGE_KEY, "views", peak, "hourly_views")
