@@ -22,13 +22,14 @@ from viewcrest import storage
 from viewcrest.operators import sizes
 from viewcrest.operators.comparison import row_differences
 from viewcrest.operators.exclusion import exclude_listed, flag_listed
-from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.joins import Lookup, join_lookup
 from viewcrest.operators.overlap import set_overlaps
 from viewcrest.operators.periods import merge_periods
 from viewcrest.operators.ranges import CHUNK_SIZE, expand_range
 from viewcrest.operators.ranking import top_n_per_group
+from viewcrest.plans.blacklist import report_as_of_hour
 from viewcrest.plans.report import hourly_report
-from viewcrest.schemas import HOURLY_VIEW, PAGE
+from viewcrest.schemas import HOURLY_VIEW, PAGE, TABLES
 from viewcrest.sources.tables import views_and_blacklist
 
 PAGES = st.tuples(st.sampled_from(["aa", "AA", None]), st.sampled_from(["", "x", "X", "é", None]))
@@ -94,6 +95,24 @@ def test_the_report_shuffles_only_rows_that_can_be_listed(spark, sample_dir):
     assert "arrived_at" not in plan
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_shuffled_blacklist_meets_only_rows_that_can_be_listed(spark, monkeypatch):
+    join, joined = Lookup.join, []
+
+    def counting(lookup, rows, *arguments, **options):
+        joined.append(rows.count())
+        return join(lookup, rows, *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "join", counting)
+    rows = [(hour(offset), "aa", f"P{i}", 500 - i) for offset in (0, 1) for i in range(500)]
+    records, blacklist = frame(spark, rows, HOURLY_VIEW), frame(spark, [("aa", "P0")], PAGE)
+    edits = [(1, hour(1), "remove", "aa", "P0"), (2, hour(1), "add", "aa", "P1")]
+    as_of = report_as_of_hour(records, blacklist, frame(spark, edits, TABLES["blacklist_edits"]), 2)
+    assert_rows(as_of.drop("place"), [rows[1], rows[2], rows[500], rows[502]])
+    assert_rows(hourly_report(records, blacklist, 2).drop("place"), rows[1:3] + rows[501:503])
+    assert joined == [8, 6]
+
+
 def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, sample_dir, monkeypatch):
     records, blacklist = views_and_blacklist(spark, sample_dir)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):

@@ -251,6 +251,17 @@ def test_a_cut_dump_fails_only_its_own_hour(spark, site, tmp_path, caplog, job):
     assert not site.folder(1).exists() and paths[1].name in caplog.text
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_cut_dump_is_named_when_the_blacklist_is_shuffled(spark, site):
+    paths = [site.add_dump(n, [f"aa P{i} {i} 0" for i in range(5000)]) for n in range(2)]
+    # The damage is made up for the test.
+    paths[1].write_bytes(paths[1].read_bytes()[:-100])
+    site.blacklist.write_text("aa P4999\n")
+    work = run_report(spark, *site.locations, key(0), key(2), top_n=1)
+    assert (work.due, work.unreadable) == ([hour(0)], [hour(1)])
+    assert site.published(0) == ["aa P4998 4998"]
+
+
 def test_a_long_range_is_worked_off_in_parts_that_outlast_a_failure(spark):
     done = []
 

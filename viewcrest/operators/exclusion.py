@@ -4,12 +4,13 @@ Text is compared exactly, null matches nothing, and repeated blacklist rows chan
 `hot_keys=False` says that the rows are already aggregated by page; see `Lookup.join`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcrest.operators.joins import join_lookup
+from viewcrest.operators.joins import Lookup, join_lookup
+from viewcrest.operators.narrowing import possible_winners
 from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.schemas import PAGE_KEY
 
@@ -20,14 +21,23 @@ def listed_pages(blacklist: DataFrame) -> DataFrame:
 
 
 def exclude_listed(
-    rows: DataFrame, blacklist: DataFrame, *, applies: Column | None = None, hot_keys: bool = True
+    rows: DataFrame,
+    blacklist: DataFrame,
+    *,
+    applies: Column | None = None,
+    hot_keys: bool = True,
+    before_shuffle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows whose page is not on the blacklist, unchanged and with their repeats.
 
     `applies` is a condition on a row and an entry, for entries that ban a page only at times.
+    `before_shuffle` may drop rows that the caller can do without, if the join has to move them.
     """
     entries = blacklist.select(*PAGE_KEY) if applies is None else blacklist
-    return join_lookup(rows, entries, PAGE_KEY, "left_anti", condition=applies, hot_keys=hot_keys)
+    banned = Lookup(entries.distinct(), PAGE_KEY)
+    if before_shuffle and not banned.is_small:
+        rows = before_shuffle(rows)
+    return banned.join(rows, "left_anti", condition=applies, hot_keys=hot_keys)
 
 
 def only_listed(rows: DataFrame, blacklist: DataFrame, *, hot_keys: bool = True) -> DataFrame:
@@ -50,6 +60,16 @@ def top_unlisted(
     n: int,
     *,
     applies: Column | None = None,
+    score: str | None = None,
 ) -> DataFrame:
-    """`top_n_per_group` of the rows that `exclude_listed` leaves."""
-    return top_n_per_group(exclude_listed(rows, blacklist, applies=applies), keys, order, n)
+    """`top_n_per_group` of the rows that `exclude_listed` leaves.
+
+    If `order` begins with a column descending, nulls last, name it as `score`. A blacklist that is
+    too large to broadcast is then joined with the `possible_winners` alone.
+    """
+
+    def narrow(every_row: DataFrame) -> DataFrame:
+        return possible_winners(every_row, blacklist, keys, score, n) if score else every_row
+
+    allowed = exclude_listed(rows, blacklist, applies=applies, before_shuffle=narrow)
+    return top_n_per_group(allowed, keys, order, n)

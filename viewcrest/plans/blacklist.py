@@ -90,6 +90,7 @@ def report_as_of_hour(
         list_order(),
         top_n,
         applies=begun & not_over,
+        score="count_views",
     )
 
 

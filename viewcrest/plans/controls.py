@@ -141,7 +141,7 @@ def settling_times(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N)
     winners' arrivals.
     """
     order = list_order("arrived_at")
-    final = top_unlisted(records, blacklist, BY_LIST, order, top_n)
+    final = top_unlisted(records, blacklist, BY_LIST, order, top_n, score="count_views")
     lists = final.groupBy(*BY_LIST).agg(
         F.count_if(is_late()).alias("late_places"), F.max("arrived_at").alias("settled_at")
     )

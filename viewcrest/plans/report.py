@@ -48,7 +48,8 @@ def file_order() -> list[Column]:
 
 def hourly_report(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The report rows of all hours in `records`, with their `place`."""
-    return top_unlisted(records.select(*VIEW_COLUMNS), blacklist, BY_LIST, list_order(), top_n)
+    rows = records.select(*VIEW_COLUMNS)
+    return top_unlisted(rows, blacklist, BY_LIST, list_order(), top_n, score="count_views")
 
 
 def summed_hourly_report(records: DataFrame, blacklist: DataFrame, top_n: int = TOP_N) -> DataFrame:
