@@ -1,6 +1,7 @@
 """Merging batches into stored tables: repeats, late input and stops at the worst moments."""
 
 from functools import partial
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -217,6 +218,24 @@ def test_the_latest_record_wins_whichever_batch_comes_first(spark, tmp_path):
     assert_rows(quarantine.read().drop("batch_id"), keyless)
 
 
+def test_latest_records_cost_one_title_per_page_not_one_per_hour(spark, tmp_path):
+    # The titles are made up for the test: long, and unlike each other.
+    titles = [
+        "".join(sha256(f"{page}/{part}".encode()).hexdigest() for part in range(16))
+        for page in range(2000)
+    ]
+    rows = [(hour(offset), "aa", title, 1, hour(9)) for offset in range(8) for title in titles]
+    table = daily_merges.latest_records_table(spark, str(tmp_path / "latest"))
+    quarantine = daily_merges.keyless_records_table(spark, str(tmp_path / "keyless"))
+    batch = frame(spark, rows, ARRIVED_VIEW)
+    daily_merges.merge_latest_records(table, batch, quarantine=quarantine)
+    stored = sum(path.stat().st_size for path in tmp_path.glob("latest/layer=*/part-*"))
+    assert stored < sum(map(len, titles))
+    assert_rows(table.read(), [(*row, 1) for row in rows])
+    homes = table.read().selectExpr("page_title", "spark_partition_id()").collect()
+    assert len(set(homes)) == len(titles)
+
+
 @pytest.mark.parametrize("order", [("old", "new"), ("new", "old")])
 def test_an_old_edit_that_comes_late_never_undoes_a_newer_one(spark, tmp_path, order):
     batches = {

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewcrest.functions.hours import hour_number
 from viewcrest.jobs.arrivals import new_batches
 from viewcrest.operators.exclusion import listed_pages
 from viewcrest.operators.joins import Lookup
@@ -101,12 +102,18 @@ def merge_page_totals(
 
 
 def latest_records_table(spark: SparkSession, location: str) -> LayeredTable:
-    """The current record of each page and hour: the latest arrival, then the greatest count."""
+    """The current record of each page and hour: the latest arrival, then the greatest count.
+
+    Titles are most of a record's bytes. The hours of a page move and are stored next to each other,
+    so that compression leaves little more than one title for all of them.
+    """
     keys = ["view_hour", *PAGE_KEY]
+    page_and_hour = F.shiftleft(F.xxhash64(*PAGE_KEY), 20).bitwiseXOR(hour_number(F.col(keys[0])))
 
     def latest(rows: DataFrame) -> DataFrame:
         # Spark sorts to find the greatest struct, and sorts fastest by a number that rarely ties.
-        winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        by_key = rows.repartition(*PAGE_KEY).groupBy(page_and_hour, *keys)
+        winners = by_key.agg(
             F.max(F.struct("arrived_at", "count_views")).alias("winner"),
             F.sum("versions").alias("versions"),
         )

@@ -24,7 +24,9 @@ class LayeredTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, combine: Transform):
         self.spark, self.location, self.schema, self.combine = spark, location, schema, combine
-        self._layers = PartitionedTable(spark, location, extended(schema, layer=COUNT), "layer")
+        self._layers = PartitionedTable(
+            spark, location, extended(schema, layer=COUNT), "layer", compression="zstd"
+        )
 
     def applied_batches(self) -> dict[str, int]:
         """The number of records of each batch that the table holds, by id. For writers only."""
