@@ -114,6 +114,30 @@ def pushed_filters(result):
         return " ".join(re.findall(r"PushedFilters: \[(.*?)\], Read", physical_plan(result)))
 
 
+@contextmanager
+def rows_scanned(spark, folder):
+    """Offer a list that gets the number of rows read by each of the block's scans of a folder."""
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {run.executionId() for run in as_java(history.executionsList().takeRight(200))}
+
+    earlier, scans = executions(), []
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        yield scans
+    for run in sorted(executions() - earlier):
+        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(run).toSeq())}
+        scans.extend(
+            int(values[metric.accumulatorId()].replace(",", ""))
+            for node in as_java(history.planGraph(run).allNodes())
+            if node.name().startswith("Scan") and str(folder) in node.desc()
+            for metric in as_java(node.metrics())
+            if metric.name() == "number of output rows" and metric.accumulatorId() in values
+        )
+
+
 def partition_sizes(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 

@@ -4,9 +4,11 @@ from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    arrow_table,
     assert_rows,
     changed_folders,
     file_states,
@@ -14,6 +16,7 @@ from tests.support import (
     hour,
     key,
     pushed_filters,
+    rows_scanned,
     write_tables,
 )
 from viewcrest import storage
@@ -78,6 +81,70 @@ def test_a_day_is_read_by_a_range_that_reaches_the_files(spark, tmp_path):
     assert "LessThan(arrived_at,2024-03-02T00:00)" in pushed_filters(rows)
 
 
+def records_in_files(spark, root, files):
+    folder = root / "page_views.parquet"
+    folder.mkdir(parents=True)
+    for name, rows in files.items():
+        pq.write_table(arrow_table(rows, ARRIVED_VIEW), folder / f"{name}.parquet")
+    return read_table(spark, str(root), "page_views")
+
+
+def odd_day(number):
+    """Six records of one day of arrival, with a repeat and with a null in each optional column."""
+    views = [("aa", "A", number)] * 2 + [("aa", "B", None), ("aa", "", 1)]
+    views += [(None, "A", 2), ("aa", None, 3)]
+    return [(hour(0), *view, hour(24 * number)) for view in views]
+
+
+@pytest.mark.parametrize("derive", [lambda rows: rows, lambda rows: rows.distinct()])
+def test_a_day_has_all_its_records_however_they_are_filed(spark, tmp_path, derive):
+    files = {
+        "a b": [FIRST_DAY[0], SECOND_DAY[0]],
+        "c%20+[1]": FIRST_DAY[1:],
+        "d#?": SECOND_DAY[1:],
+        "empty": [],
+    }
+    batches = new_batches(derive(records_in_files(spark, tmp_path / "x y[1]", files)), {})
+    for (batch, rows), expected in zip(batches, [FIRST_DAY, SECOND_DAY], strict=True):
+        assert batch.n_records == len(expected)
+        assert_rows(rows, expected)
+    assert_rows(batches.together, [(*row, str(row[4].date())) for row in FIRST_DAY + SECOND_DAY])
+
+
+def test_a_first_merge_refuses_a_record_without_a_time_of_arrival(spark, tmp_path):
+    records = records_in_files(spark, tmp_path, {"a": [*FIRST_DAY, (hour(0), "aa", "A", 1, None)]})
+    with pytest.raises(ChangedBatchError, match="1 records for a missing time of arrival"):
+        new_batches(records, {})
+
+
+def test_upserting_many_days_reads_each_record_three_times(spark, tmp_path):
+    records = records_in_files(spark, tmp_path, {number: odd_day(number) for number in range(4)})
+    table = daily_merges.latest_records_table(spark, str(tmp_path / "latest"))
+    quarantine = daily_merges.keyless_records_table(spark, str(tmp_path / "keyless"))
+    with rows_scanned(spark, tmp_path / "page_views.parquet") as scans:
+        daily_merges.merge_latest_records(table, records, quarantine=quarantine)
+    assert sum(scans) == 3 * records.count()
+    latest = [("A", 3, hour(72), 8), ("B", None, hour(72), 4), ("", 1, hour(72), 4)]
+    assert_rows(table.read(), [(hour(0), "aa", *row) for row in latest])
+
+
+def test_keyless_records_are_set_aside_once_and_only_for_due_days(spark, tmp_path, monkeypatch):
+    rows = [row for number in range(4) for row in odd_day(number)]
+    records = records_in_files(spark, tmp_path, {"all": rows})
+    table = daily_merges.latest_records_table(spark, str(tmp_path / "latest"))
+    quarantine = daily_merges.keyless_records_table(spark, str(tmp_path / "keyless"))
+    merge = partial(daily_merges.merge_latest_records, table, records, quarantine=quarantine)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_at(patch, "touch", 3)
+        merge(before=hour(72).date())
+    assert merge(before=hour(72).date()) == ["2024-03-01", "2024-03-02"]
+    before = file_states(tmp_path)
+    assert merge(before=hour(72).date()) == []
+    assert file_states(tmp_path) == before
+    keyless = [row for row in rows if None in row[1:3] and row[4] < hour(72)]
+    assert_rows(quarantine.read(), [(*row, str(row[4].date())) for row in keyless])
+
+
 def test_a_small_batch_writes_only_its_own_rows(spark, totals):
     rows = [(hour(0), "aa", f"P{number}", 1, hour(1)) for number in range(5000)]
     merge_page_totals(totals, frame(spark, rows, ARRIVED_VIEW), "large")

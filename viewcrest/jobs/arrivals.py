Read each day of latest_record_upsert from its own files

Symptom: latest_record_upsert scanned all of page_views twice for every day of arrival, once for the quarantine and once for the upsert.
Evidence: On 7,423,232 records over nine days, each of the 18 daily scans read every record, because Spark skips no Parquet data for a range of zone-less times.
Fix: The pass that counts the days also notes their files, and a day reads only those. Keyless records of all days are set aside in one pass, and a first merge counts its input once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1764 -> 1587 s, shuffle 5.20 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 3.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7224 -> 6291 s, shuffle 31.23 -> 31.24 GB, spill 0.00 -> 0.00 GB, read 121.54 -> 19.37 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1931 -> 1531 s, shuffle 5.32 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 3.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,8 +1,9 @@
 """Cutting arrived records into the batches that a table does not hold yet."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcrest.functions.hours import day_of
-from viewcrest.schemas import TIME
+from viewcrest.schemas import TEXT, TIME
 from viewcrest.sinks.table import Batch
 
 _DAY = timedelta(days=1)
@@ -21,16 +22,31 @@ class ChangedBatchError(ValueError):
     """The input has other records for a batch than the table was given under that id."""
 
 
+@dataclass(frozen=True, eq=False)
+class Batches:
+    """Batches in order, each with its records. `together` has them all, with their `batch_id`."""
+
+    each: list[tuple[Batch, DataFrame]]
+    together: DataFrame
+
+    def __iter__(self) -> Iterator[tuple[Batch, DataFrame]]:
+        return iter(self.each)
+
+    def __len__(self) -> int:
+        return len(self.each)
+
+
 def new_batches(
     records: DataFrame,
     applied: Mapping[str, int],
     batch_id: str | None = None,
     before: date | None = None,
-) -> list[tuple[Batch, DataFrame]]:
+) -> Batches:
     """The batches of `records` that are not `applied`, in order, each with its records.
 
     With a `batch_id` all records are one batch. Without, each day of arrival `before` a date is
-    one, named yyyy-MM-dd, and days are selected by ranges of `arrived_at` that reach the files.
+    one, named yyyy-MM-dd. Spark's Parquet reader skips nothing for a range of zone-less times, so
+    the pass that counts the days also notes their files, and a day is read from those alone.
 
     No record is passed over in silence. If an applied day or batch comes with another number of
     records than it had, nothing is merged. Merge the records that were added to a day as a batch
@@ -39,22 +55,33 @@ def new_batches(
     if batch_id is not None:
         batch = Batch(batch_id, records.count())
         _check_unchanged(batch.id, batch.n_records, applied.get(batch.id, batch.n_records))
-        return [] if batch.id in applied else [(batch, records)]
+        each = [] if batch.id in applied else [(batch, records)]
+        new = records if each else records.limit(0)
+        return Batches(each, new.withColumn("batch_id", F.lit(batch.id)))
 
     merged = Counter()
     for name, n_records in applied.items():
         if of_day := re.fullmatch(r"(\d{4}-\d\d-\d\d)(\..+)?", name):
             merged[date.fromisoformat(of_day[1])] += n_records
-    pending = _records_per_day(records.where(_outside(merged)))
-    # Parquet answers a plain count from its footers. Earlier days are read only if that disagrees.
-    if records.count() != merged.total() + pending.total():
-        for day, n_records in _records_per_day(records).items():
-            _check_unchanged(day or "a missing time of arrival", n_records, (merged + pending)[day])
-    return [
-        (Batch(str(day), n_records), records.where(~_outside([day])))
-        for day, n_records in sorted(pending.items())
-        if before is None or day < before
-    ]
+    file_name = _file_name(records)
+    unmerged = records.where(_outside(merged) | F.col("arrived_at").isNull())
+    pending, files = _records_per_day(unmerged, file_name)
+    _check_unchanged("a missing time of arrival", pending[None], 0)
+    # Parquet answers a plain count from its footers. Earlier days are recounted if that disagrees.
+    if merged and records.count() != merged.total() + pending.total():
+        found, _ = _records_per_day(records, file_name)
+        for day, n_records in found.items():
+            _check_unchanged(day, n_records, (merged + pending)[day])
+
+    def arrived_on(days: list[date]) -> DataFrame:
+        rows, names = records.where(~_outside(days)), {name for day in days for name in files[day]}
+        return rows if None in names else rows.where(file_name.isin(names))
+
+    due = sorted(day for day in pending if before is None or day < before)
+    return Batches(
+        [(Batch(str(day), pending[day]), arrived_on([day])) for day in due],
+        arrived_on(due).withColumn("batch_id", day_of(F.col("arrived_at")).cast(TEXT)),
+    )
 
 
 def _check_unchanged(name: object, found: int, merged: int) -> None:
@@ -62,8 +89,25 @@ def _check_unchanged(name: object, found: int, merged: int) -> None:
         raise ChangedBatchError(f"The input has {found} records for {name}; {merged} were merged.")
 
 
-def _records_per_day(records: DataFrame) -> Counter:
-    return Counter(dict(records.groupBy(day_of(F.col("arrived_at"))).count().collect()))
+def _file_name(records: DataFrame) -> Column:
+    """The name of each record's file; null unless `records` are a plain scan of files.
+
+    After a step such as `distinct`, Spark may name another file each time it computes a record.
+    """
+    plan = records._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRelation" and plan.metadataOutput().nonEmpty():
+        return records.metadataColumn("_metadata")["file_name"]
+    return F.lit(None).cast(TEXT)
+
+
+def _records_per_day(records: DataFrame, file_name: Column) -> tuple[Counter, dict[date, set]]:
+    """How many records arrived on each day, and the names of the files that hold them."""
+    counts, files = Counter(), defaultdict(set)
+    per_file = records.groupBy(day_of(F.col("arrived_at")), file_name).count()
+    for day, name, n_records in per_file.collect():
+        counts[day] += n_records
+        files[day].add(name)
+    return counts, files
 
 
 def _outside(days: Iterable[date]) -> Column:

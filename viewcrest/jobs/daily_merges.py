@@ -135,9 +135,13 @@ def merge_latest_records(
     quarantine: PartitionedTable,
     before: date | None = None,
 ) -> list[str]:
-    """Upsert each batch by hour and page, and set aside the records that name no page."""
+    """Upsert each batch by hour and page, and set aside the records that name no page.
+
+    Those are set aside first, in one pass for all batches, so no batch is applied without them.
+    """
     batches = new_batches(records, table.applied_batches(), batch_id, before)
+    if batches:
+        quarantine.replace(batches.together.where(~names_page()))
     for batch, rows in batches:
-        quarantine.replace(rows.where(~names_page()).withColumn("batch_id", F.lit(batch.id)))
         table.merge(rows.where(names_page()).withColumn("versions", F.lit(1)), batch)
     return [batch.id for batch, _ in batches]
