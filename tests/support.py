@@ -138,6 +138,17 @@ def rows_scanned(spark, folder):
         )
 
 
+def computations(rows):
+    """The same rows, and an accumulator that counts each row whenever it is computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count():
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), counter
+
+
 def partition_sizes(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 

@@ -11,10 +11,13 @@ from tests.support import (
     arrow_table,
     assert_rows,
     changed_folders,
+    computations,
     file_states,
     frame,
     hour,
     key,
+    physical_plan,
+    plain_report,
     pushed_filters,
     rows_scanned,
     write_tables,
@@ -32,6 +35,7 @@ from viewcrest.jobs.blacklist_table import (
 from viewcrest.jobs.daily_merges import merge_page_totals
 from viewcrest.schemas import ARRIVED_VIEW, PAGE, TABLES
 from viewcrest.sinks import layers
+from viewcrest.sinks.partitions import staged_partitions
 from viewcrest.sinks.table import UnfinishedWriteError
 from viewcrest.sources.tables import read_table
 
@@ -270,6 +274,39 @@ def test_late_rows_push_stored_rows_out_of_their_own_hour_only(spark, tmp_path):
     assert_rows(table.read().drop("datetime"), FIRST_DAY + SECOND_DAY)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_all_days_of_a_report_share_one_reading_of_the_blacklist(spark, tmp_path):
+    days = {number: odd_day(number) for number in range(3)}
+    listed = [("aa", ""), ("aa", ""), (None, "A"), ("aa", None)]
+    blacklist, computed = computations(frame(spark, listed, PAGE))
+    table = daily_merges.running_report_table(spark, str(tmp_path / "report"))
+    records = records_in_files(spark, tmp_path, days)
+    daily_merges.merge_report_rows(table, records, blacklist=blacklist, top_n=10)
+    assert computed.value == len(listed)
+    rows = [row for day in days.values() for row in day]
+    assert_rows(table.read().drop("datetime"), plain_report(rows, listed, top_n=10))
+
+
+def test_stored_report_rows_are_shuffled_and_sorted_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def stage(rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        return staged_partitions(rows, *arguments, **options)
+
+    monkeypatch.setattr("viewcrest.sinks.table.staged_partitions", stage)
+    off_the_hour = (hour(0.5), "aa", "A", 1, hour(5))
+    views = [*FIRST_DAY, *SECOND_DAY, off_the_hour]
+    rows = [(view[0], domain, *view[2:]) for view in views for domain in (*"abcdef", None)]
+    table = daily_merges.running_report_table(spark, str(tmp_path))
+    records, blacklist = frame(spark, rows, ARRIVED_VIEW), frame(spark, [], PAGE)
+    daily_merges.merge_report_rows(table, records, blacklist=blacklist, top_n=1)
+    above_the_union, _ = plans[-1].split("Union")
+    assert above_the_union.count("Exchange") == above_the_union.count("Sort [") == 1
+    assert len(list(tmp_path.glob("datetime=*/part-*"))) == len(table.partitions())
+    assert_rows(table.read().drop("datetime"), plain_report(rows, [], top_n=1))
+
+
 def test_the_latest_record_wins_whichever_batch_comes_first(spark, tmp_path):
     table = daily_merges.latest_records_table(spark, str(tmp_path / "latest"))
     quarantine = daily_merges.keyless_records_table(spark, str(tmp_path / "keyless"))

Stop repeating stages for each day of report_merge_late_rows

Symptom: For every day of arrival, report_merge_late_rows scanned and deduplicated the blacklist again, and shuffled the stored rows once to rank them and once more to write them.
Evidence: Nine days of 7,423,232 records took 94 stages and ten scans of the blacklist, and shuffled 6,296,814 rows for a report of 663,691.
Fix: The listed pages are computed once per run. The stored and new top rows of an hour are ranked in the task that writes its file, so ranking and writing share one shuffle and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1022 s, shuffle 0.71 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 1.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 285 MB; at 6 GB of input CPU 5309 -> 4746 s, shuffle 21.11 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 59.16 -> 9.74 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 1064 -> 1054 s, shuffle 0.70 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 1.80 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 285 MB.

@@ -6,6 +6,8 @@ the given `batch_id` or, without an id, as one batch per day of arrival `before`
 wherever an earlier run stopped.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,24 @@ from viewcrest.functions.hours import hour_number
 from viewcrest.jobs.arrivals import new_batches
 from viewcrest.operators.exclusion import listed_pages
 from viewcrest.operators.joins import Lookup
+from viewcrest.operators.partitioning import spread
 from viewcrest.operators.ranking import top_n_per_group
 from viewcrest.plans.records import counted, hour_text, names_page
 from viewcrest.plans.report import TOP_N, file_order, list_order
-from viewcrest.schemas import ARRIVED_VIEW, BY_LIST, COUNT, PAGE, PAGE_KEY, TEXT, TIME, extended
+from viewcrest.schemas import (
+    ARRIVED_VIEW,
+    BY_LIST,
+    COUNT,
+    LIST_KEY,
+    PAGE,
+    PAGE_KEY,
+    TEXT,
+    TIME,
+    extended,
+)
 from viewcrest.sinks.layers import LayeredTable
 from viewcrest.sinks.table import PartitionedTable
+from viewcrest.storage import cached
 
 _PAGE_TOTAL = extended(
     PAGE, total_views=COUNT, row_count=COUNT, first_hour=TIME, last_hour=TIME, peak_views=COUNT
@@ -35,7 +49,7 @@ def running_report_table(spark: SparkSession, location: str) -> PartitionedTable
         extended(ARRIVED_VIEW, datetime=TEXT),
         "datetime",
         derived_from=hour_text(),
-        order=file_order(),
+        order=["view_hour", *file_order()],
         single_files=True,
     )
 
@@ -55,13 +69,21 @@ def merge_report_rows(
     stand in for all earlier input, and a batch's own top rows for the whole batch.
     """
 
-    def best(rows: DataFrame) -> DataFrame:
-        return top_n_per_group(rows, BY_LIST, list_order("arrived_at"), top_n)
+    def best(rows: DataFrame, keys: Sequence[str] = BY_LIST) -> DataFrame:
+        return top_n_per_group(rows, keys, list_order("arrived_at"), top_n)
+
+    def best_of_both(top_rows: DataFrame) -> DataFrame:
+        # A list has at most twice `top_n` rows here, so the task that writes an hour can rank it.
+        return best(spread(top_rows, "datetime"), ["datetime", *LIST_KEY])
 
+    # If the write does not derive `datetime` anew, it reuses the ranking's shuffle and sort.
+    by_hour = replace(table, derived_from=None)
     batches = new_batches(records, table.applied_batches(), batch_id, before)
-    banned = Lookup(listed_pages(blacklist), PAGE_KEY)
-    for batch, rows in batches:
-        table.merge(best(banned.join(rows, "left_anti")), best, batch)
+    with cached(listed_pages(blacklist)) as pages:
+        banned = Lookup(pages, PAGE_KEY)
+        for batch, rows in batches:
+            top_rows = best(banned.join(rows, "left_anti")).withColumn("datetime", hour_text())
+            by_hour.merge(top_rows, best_of_both, batch)
     return [batch.id for batch, _ in batches]
 
 
