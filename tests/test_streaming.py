@@ -171,3 +171,29 @@ def test_deduplicating_a_late_record_opens_only_its_own_hour(spark, feed):
     feed.add([(hour(0), "aa", title, 1, hour(99)) for title in "AB"])
     feeds.start_deduplication(feed.records, table).awaitTermination()
     assert_rows(table.read([key(0)]).select("page_title"), [("A",), ("B",)])
+
+
+@pytest.mark.usefixtures("either_join")
+def test_deduplication_reads_its_first_batch_once_and_later_ones_twice(spark, feed):
+    views = [("aa", "A", 1), ("aa", "A", 1), ("aa", "A", 2), ("aa", "", None), (None, None, None)]
+    batches = [
+        [(hour(offset), *view, hour(9)) for offset in offsets for view in views]
+        for offsets in [(), (0, 2, 2.5), (0, 1, 2, 2.5, 3), (4,)]
+    ]
+    table, read = feeds.unique_records_table(spark, feed.output), []
+    for rows in batches:
+        feed.add(rows)
+        stream = feeds.start_deduplication(feed.records, table)
+        stream.awaitTermination()
+        read.append(sum(progress.numInputRows for progress in stream.recentProgress))
+    assert_rows(table.read().select(*VIEW_COLUMNS), {row[:4] for rows in batches for row in rows})
+    assert read == [len(rows) * times for rows, times in zip(batches, (1, 1, 2, 2))]
+
+
+def test_a_stored_record_without_an_hour_lets_no_other_repeat_through(spark, feed):
+    rows = [(hour(0), "aa", "A", 1, hour(9)), (None, "aa", "A", 1, hour(9))]
+    table = feeds.unique_records_table(spark, feed.output)
+    for batch in (rows * 2, rows[:1]):
+        feed.add(batch)
+        feeds.start_deduplication(feed.records, table).awaitTermination()
+    assert_rows(table.read([key(0)]).select(*VIEW_COLUMNS), [rows[0][:4]])

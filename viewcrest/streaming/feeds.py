Read a batch of stream_deduplicated_views at most twice

Symptom: stream_deduplicated_views read each batch again to list its hours and to size and build a table of its hashes, even when nothing was stored to compare with.
Evidence: A first batch of 7,423,232 records was scanned three times, and 76 MB of hashes were shuffled for a join that Spark then dropped.
Fix: The hours and hashes are computed once per batch, and only for records no later than the last stored hour. A batch is read once if the table is empty, and twice otherwise.
Effect: at 1 GB of input CPU 1425 -> 1086 s, shuffle 7.00 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.86 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6722 -> 4960 s, shuffle 41.86 -> 37.18 GB, spill 0.48 -> 0.85 GB, read 30.18 -> 17.18 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1436 -> 1081 s, shuffle 7.02 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.89 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -10,7 +10,7 @@ from viewcrest.operators.joins import join_lookup
 from viewcrest.plans.records import hour_text, is_invalid, is_late
 from viewcrest.schemas import ARRIVED_VIEW, HOURLY_VIEW, TEXT, VIEW_COLUMNS, extended
 from viewcrest.sinks.table import Batch, PartitionedTable
-from viewcrest.storage import escaped, exists
+from viewcrest.storage import cached, escaped, exists
 from viewcrest.streaming.launch import launch
 
 
@@ -29,17 +29,24 @@ def start_deduplication(
     whole feed as state, and would send all copies of a record to one task. Instead each batch is
     reduced in its map tasks and checked against the stored hours it has records for. Of those, only
     the rows that share a hash with a row of the batch are kept for the comparison.
+
+    A batch is read once for those hours and hashes, unless the table is empty, and once to append.
     """
+    row_hash = F.xxhash64(*VIEW_COLUMNS).alias("row_hash")
 
-    def unseen(arrived: DataFrame) -> DataFrame:
-        row_hash = F.xxhash64(*VIEW_COLUMNS).alias("row_hash")
-        hours = table.partitions_of(arrived.select("view_hour").distinct())
+    def unseen(arrived: DataFrame, probes: DataFrame) -> DataFrame:
+        hours = table.partitions_of(probes.select("view_hour").distinct())
         stored = table.read(hours).select(*VIEW_COLUMNS, row_hash)
-        suspects = join_lookup(stored, arrived.select(row_hash), ["row_hash"], "left_semi")
+        suspects = join_lookup(stored, probes.select("row_hash"), ["row_hash"], "left_semi")
         return _not_in(arrived, suspects.drop("row_hash"))
 
     def append_unseen(batch: DataFrame, batch_no: int) -> None:
-        table.append(lambda: unseen(batch.select(*VIEW_COLUMNS)), Batch(f"batch-{batch_no}"))
+        table.recover()
+        arrived, last_hour = batch.select(*VIEW_COLUMNS), max(table.partitions(), default=None)
+        # No later record can be stored yet. Without a last hour, Spark does not even run the scan.
+        maybe_stored = arrived.where(hour_text() <= F.lit(last_hour))
+        with cached(maybe_stored.select("view_hour", row_hash)) as probes:
+            table.append(lambda: unseen(arrived, probes), Batch(f"batch-{batch_no}"))
 
     writer = records.writeStream.foreachBatch(append_unseen)
     return launch(table.spark, writer, table.location, every)
